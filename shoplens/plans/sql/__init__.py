@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what each named query returns.
+
+Each `<query>.sql` reads the raw tables as views named after them and returns
+the same rows as the Spark query of that name. Tests compare the two.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str | None:
+    """The reference SQL of a named query, or None when it has none."""
+    path = resources.files(__name__).joinpath(f"{name}.sql")
+    return path.read_text(encoding="utf-8") if path.is_file() else None
