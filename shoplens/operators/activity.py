@@ -64,7 +64,8 @@ def dau_backfill(stored: DataFrame, launches: DataFrame) -> DataFrame:
 
     Among stored rows of a device-day the smallest ts wins (ties: smallest
     uid, NULL last); a device-day with no stored row takes its first launch
-    (smallest ts, then seq). One aggregate over the union, keyed on the
+    (smallest ts, then seq). Stored ties beyond uid break on the remaining
+    columns in table order, NULL last. One aggregate over the union, keyed on the
     device-day, with a map-side partial step.
     """
     stored_rows = (stored.select(*DAU_COLUMNS)
@@ -72,7 +73,11 @@ def dau_backfill(stored: DataFrame, launches: DataFrame) -> DataFrame:
                    .withColumn("seq", F.lit(None).cast("bigint")))
     launch_rows = launches_as_rows(launches).withColumn("_src", F.lit(1))
     both = stored_rows.unionByName(launch_rows)
-    order = F.struct("_src", "ts", F.col("uid").isNull().alias("_uid_null"), "uid", "seq")
+    # Remaining ties among stored rows break on the other columns, NULL last,
+    # so the result never depends on partitioning.
+    rest = ["uid", "app_id", "area", "os", "channel", "log_type", "version"]
+    keys = [k for c in rest for k in (F.col(c).isNull(), F.col(c))]
+    order = F.struct(F.col("_src"), F.col("ts"), *keys, F.col("seq"))
     payload = [c for c in DAU_COLUMNS if c not in DEVICE_DAY]
     return (both.groupBy(*DEVICE_DAY)
                 .agg(F.min_by(F.struct(*payload), order).alias("r"))
