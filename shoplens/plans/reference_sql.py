@@ -368,6 +368,38 @@ JOIN (SELECT ring_id, count(*) AS ring_accounts FROM ring GROUP BY ring_id) a US
 JOIN (SELECT ring.ring_id, count(DISTINCT edges.mid) AS ring_devices
       FROM ring JOIN edges USING (uid) GROUP BY ring.ring_id) d USING (ring_id)"""
 
+DAU_STREAM = f"""
+SELECT {DAU_COLS} FROM ({ACTIVE}) a
+WHERE NOT EXISTS (SELECT 1 FROM dau_store d WHERE d.log_date = a.log_date AND d.mid = a.mid)"""
+
+ORDER_STREAM = ORDERS
+
+SEEN_DEVICES = f"""
+SELECT DISTINCT strftime(epoch_ms(ts), '%Y-%m-%d') AS log_date, mid FROM ({LAUNCHES})"""
+
+LOG_COLLECTION = f"""
+SELECT post_id, received_at, strftime(received_at, '%Y-%m-%d') AS log_date,
+       CASE WHEN contains(body, 'event') THEN 'app_event' ELSE 'app_startup' END AS topic,
+       CAST(json_merge_patch(body, json_object('ts', epoch_ms(received_at))) AS VARCHAR) AS value
+FROM log_posts WHERE {_OBJECT_BODY}"""
+
+ARCHIVE_LOGS = f"""
+SELECT strftime(received_at, '%Y-%m-%d') AS log_date, post_id,
+       CAST(json_merge_patch(body, json_object('ts', epoch_ms(received_at))) AS VARCHAR) AS line
+FROM log_posts WHERE {_OBJECT_BODY}"""
+
+CHANGE_FEED_RELAY = f"""
+SELECT seq, CAST(i - 1 AS INTEGER) AS row_index,
+       CAST(json_object_from_pairs AS VARCHAR) AS value
+FROM (SELECT seq, i, to_json(map_from_entries(list_transform(e.rows[i].after,
+                                  lambda x: {{'k': x.name, 'v': x.value}}))) AS json_object_from_pairs
+      FROM (SELECT seq, rows FROM change_entries
+            WHERE entry_type = 'ROWDATA' AND event_type = 'INSERT' AND schema_name = 'shop'
+              AND table_name = 'order_info' AND len(rows) > 0) e,
+           range(1, len(e.rows) + 1) t(i))"""
+
+COUPON_ALERT_STREAM = ALERT_BACKFILL
+
 _BY_NAME = {
     "stamp_logs": STAMP_LOGS,
     "post_rejects": POST_REJECTS,
@@ -407,11 +439,19 @@ _BY_NAME = {
     "throttle_alerts": THROTTLE_ALERTS,
     "alert_backfill": ALERT_BACKFILL,
     "account_rings": ACCOUNT_RINGS,
+    "dau_stream": DAU_STREAM,
+    "order_stream": ORDER_STREAM,
+    "seen_devices": SEEN_DEVICES,
+    "log_collection": LOG_COLLECTION,
+    "archive_logs": ARCHIVE_LOGS,
+    "change_feed_relay": CHANGE_FEED_RELAY,
+    "coupon_alert_stream": COUPON_ALERT_STREAM,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as
 # parsed objects rather than as text.
-JSON_COLUMNS = {"stamp_logs": ["value"]}
+JSON_COLUMNS = {"stamp_logs": ["value"], "log_collection": ["value"], "archive_logs": ["line"],
+                "change_feed_relay": ["value"]}
 
 
 def reference_sql(name: str) -> str | None:
