@@ -1,9 +1,11 @@
-"""JSON column expressions built on Spark's VARIANT type.
-
-A message is parsed once into a variant; member presence and JSON types are
-then read off that value, all JVM-side. Text that is not a JSON object (empty,
-truncated, an array or a bare string) parses to NULL or to a non-object and is
-rejected by `is_object`.
+"""JSON column expressions, all JVM-side.
+
+Two ways in. `with_members` reads chosen top-level members of messages in one
+streaming pass (`from_json`, which skips members it does not need, such as
+long nested extras); members whose JSON type matters are read as VARIANT and
+checked with `schema_of_variant`. `json_object_keys` validates that the text
+is one JSON object. `with_parsed` builds a whole VARIANT, for rewriting an
+object while keeping every member (stamping).
 """
 
 from __future__ import annotations
@@ -31,6 +33,21 @@ def with_parsed(df: DataFrame, text: str, out: str = "_v") -> DataFrame:
     return parsed.withColumn(f"{out}_obj", F.col(out).isNotNull() & opens_object)
 
 
+def with_members(df: DataFrame, text: str, typed: list[str], as_text: list[str],
+                 out: str = "_m") -> DataFrame:
+    """Add struct `out` with `obj` (the text is one JSON object) and `r`, the members.
+
+    Members in `typed` come as VARIANT (so their JSON type can be checked),
+    those in `as_text` as text: strings verbatim, numbers as their text,
+    missing or null as NULL. As in `with_parsed`, the parse is emitted through
+    a one-element generator so filters on it cannot duplicate it.
+    """
+    fields = [f"`{m}` variant" for m in typed] + [f"`{m}` string" for m in as_text]
+    parsed = F.struct(F.json_object_keys(F.col(text)).isNotNull().alias("obj"),
+                      F.from_json(F.col(text), ", ".join(fields)).alias("r"))
+    return df.withColumn(out, F.explode(F.array(parsed)))
+
+
 def _path(name: str) -> str:
     # Top-level member path; names here are plain identifiers.
     return f"$.{name}"
@@ -59,6 +76,16 @@ def is_integer_member(v: Column, name: str) -> Column:
     return F.coalesce(json_type(v, name) == "BIGINT", F.lit(False))
 
 
+def is_string(member: Column) -> Column:
+    """True when a member read as VARIANT holds a JSON string."""
+    return F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
+
+
+def is_integer(member: Column) -> Column:
+    """True when a member read as VARIANT holds a JSON integer that fits a BIGINT."""
+    return F.coalesce(F.schema_of_variant(member) == "BIGINT", F.lit(False))
+
+
 def member_text(v: Column, name: str) -> Column:
     """A top-level member as text: strings verbatim, numbers as their decimal text.
 

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import materialize
+
 # Event kinds the rule looks at, compared exactly (case and blanks matter).
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -29,6 +31,8 @@ WINDOW_MS = 300_000
 SLIDE_MS = 5_000
 MIN_ACCOUNTS = 3
 MINUTE_MS = 60_000
+# The event columns the alert rule reads.
+EVENT_COLUMNS = ["seq", "mid", "uid", "event_id", "item_id", "ts"]
 
 
 def _bucket(ts: Column, slide: int) -> Column:
@@ -78,11 +82,24 @@ def bucket_activity(events: DataFrame, slide: int = SLIDE_MS,
     return events.groupBy("mid", _bucket(F.col("ts"), slide).alias("bucket")).agg(*aggs)
 
 
+# Buckets of one device and hour are placed in the same task before the
+# expansion, so the map-side step of the window aggregate already merges the
+# up to 60 copies a window receives from neighbouring buckets. An hour of a
+# device holds at most 720 bucket summaries, so a busy device is spread over
+# tasks by hour and never lands in one task whole.
+COLOCATE_MS = 3_600_000
+
+
 def _windows_of_buckets(buckets: DataFrame, length: int, slide: int, payload: list[str]) -> DataFrame:
     """Expand each bucket summary into the windows that contain the bucket."""
     n = _check_window(length, slide)
     k = F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k")
-    return (buckets.select("mid", "bucket", *payload, k)
+    block = F.col("bucket") - F.pmod(F.col("bucket"), F.lit(COLOCATE_MS))
+    # An explicit count: adaptive execution would otherwise merge this small
+    # shuffle into few tasks, not knowing that each row expands 60-fold next.
+    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (buckets.repartition(parts, "mid", block)
+                   .select("mid", "bucket", *payload, k)
                    .withColumn("window_end_ms", F.col("bucket") + F.col("_k") * slide)
                    .drop("_k"))
 
@@ -167,9 +184,20 @@ def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
                    .drop("_evs"))
 
 
+def decoded_once(events: DataFrame) -> DataFrame:
+    """The rule's event columns, computed once for the several steps that read them.
+
+    Decoding parses every message's JSON; the alert steps read the events
+    three times (device filter, window summaries, event lists), so the narrow
+    projection is checkpointed and the topic is parsed once.
+    """
+    return materialize(events.select(*EVENT_COLUMNS))
+
+
 def flag_coupon_abuse(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                       length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
     """Every alerting device window, stamped with ts (window end, epoch ms) and alert_id."""
+    events = decoded_once(events)
     flagged = alerting_windows(events, min_accounts, length, slide)
     return (with_window_events(flagged, events, ["mid", "ts"], length, slide)
             .select("mid", "ts", "alert_id", "uids", "item_ids", "events"))
@@ -190,6 +218,7 @@ def alert_backfill(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
     Throttling runs before event lists are gathered, so lists are built for
     at most one window per device and minute.
     """
+    events = decoded_once(events)
     flagged = alerting_windows(events, min_accounts, length, slide)
     kept = throttle_alerts(flagged)
     return (with_window_events(kept, events, ["alert_id"], length, slide)

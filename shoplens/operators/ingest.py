@@ -92,20 +92,24 @@ def archive_lines(posts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- topics
 
-def _parsed_messages(msgs: DataFrame) -> DataFrame:
-    return (J.with_parsed(msgs, "value")
-                .withColumn("_reason",
-                            F.when(~F.col("_v_obj"), F.lit("malformed"))
-                             .when(~J.is_string_member(F.col("_v"), "mid"), F.lit("no_mid"))
-                             .when(~J.is_integer_member(F.col("_v"), "ts"), F.lit("no_ts"))))
+def _parsed_messages(msgs: DataFrame, fields: list[tuple[str, str]] = ()) -> DataFrame:
+    """Messages with `_m` (object flag and members) and `_reason` (NULL when decodable)."""
+    others = [m for m, _ in fields if m not in ("mid", "ts")]
+    parsed = J.with_members(msgs, "value", ["mid", "ts"], others)
+    return parsed.withColumn(
+        "_reason",
+        F.when(~F.col("_m.obj"), F.lit("malformed"))
+         .when(~J.is_string(F.col("_m.r.mid")), F.lit("no_mid"))
+         .when(~J.is_integer(F.col("_m.r.ts")), F.lit("no_ts")))
 
 
 def _decode(msgs: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
-    parsed = _parsed_messages(msgs).where(F.col("_reason").isNull())
-    v = F.col("_v")
+    parsed = _parsed_messages(msgs, fields).where(F.col("_reason").isNull())
     cols = [F.col("seq")]
-    cols += [J.member_text(v, member).alias(column) for member, column in fields]
-    cols.append(J.member_long(v, "ts").alias("ts"))
+    for member, column in fields:
+        value = F.col(f"_m.r.{member}")
+        cols.append((value.cast("string") if member == "mid" else value).alias(column))
+    cols.append(F.col("_m.r.ts").cast("bigint").alias("ts"))
     return parsed.select(*cols)
 
 

@@ -64,3 +64,13 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
     return os.path.join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Checkpoint a DataFrame to the shared work folder and return it.
+
+    Used where one costly input (a parsed topic) feeds several branches of a
+    plan: it is computed once, survives executor loss, and cuts lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
