@@ -4,12 +4,18 @@ Accounts and devices form a bipartite graph with an edge per (uid, mid) that
 claimed a coupon together. A ring is a connected component; its id is the
 smallest account in it (text order).
 
-Components are found by iterated minimum-label propagation as DataFrame joins
-and aggregates: each round moves labels account -> device -> account, then
-jumps each label to its own label's label, which halves the remaining
-distance on long chains. Every round is checkpointed to the shared work folder
-to cut lineage, and the loop ends when no label changes; only that count
-reaches the driver.
+Components are found with DataFrame joins and aggregates, never pairing the
+accounts of a device. Every account carries a label, initially itself; labels
+only decrease and always name an account of the same ring. Each round, every
+device takes the smallest label among its accounts; every account takes the
+smallest label among its devices; and every label tree hooks onto the
+smallest label found anywhere in it (an aggregate grouped by label, so a ring
+shrinks to its smallest neighbour in one round rather than one hop per
+round); pointer jumps (an account takes its label's label) then flatten
+the trees. Rings merge pairwise or faster each round, so rounds grow with the
+logarithm of the ring size, not its diameter. Each round is checkpointed to
+the shared work folder, which cuts lineage and survives executor loss; the
+loop ends when no label changes, and only that count reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.alerts import COUPON
-from shoplens.session import work_dir
+from shoplens.session import materialize
+
+POINTER_JUMPS = 2
 
 
 def claim_edges(events: DataFrame) -> DataFrame:
@@ -28,24 +36,31 @@ def claim_edges(events: DataFrame) -> DataFrame:
                   .select("uid", "mid").distinct())
 
 
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    device_label = (edges.join(labels, "uid")
-                         .groupBy("mid").agg(F.min("label").alias("label")))
-    account_label = (edges.join(device_label, "mid")
-                          .groupBy("uid").agg(F.min("label").alias("label")))
-    parent = account_label.select(F.col("uid").alias("label"), F.col("label").alias("jump"))
-    return (account_label.join(parent, "label", "left")
-                         .select("uid", F.least("label", F.coalesce("jump", "label")).alias("label")))
+def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    claims = edges.join(labels, "uid")
+    device_min = claims.groupBy("mid").agg(F.min("label").alias("dmin"))
+    reached = claims.join(device_min, "mid")
+    account_min = reached.groupBy("uid").agg(F.min("dmin").alias("amin"))
+    tree_min = reached.groupBy("label").agg(F.min("dmin").alias("tmin"))
+    hooked = materialize(
+        labels.join(account_min, "uid", "left").join(tree_min, "label", "left")
+              .select("uid", F.least("label", F.coalesce("amin", "label"),
+                                     F.coalesce("tmin", "label")).alias("label")))
+    # Jumps follow the hooked labels; reading them from the checkpoint keeps
+    # the plan from repeating the round once per jump.
+    parent = hooked.select(F.col("uid").alias("label"), F.col("label").alias("up"))
+    jumped = hooked
+    for _ in range(POINTER_JUMPS):
+        jumped = (jumped.join(parent, "label", "left")
+                        .select("uid", F.least("label", F.coalesce("up", "label")).alias("label")))
+    return jumped
 
 
 def components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(uid, label): the smallest account reachable from each account through shared devices."""
-    spark = edges.sparkSession
-    work_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
+    labels = materialize(edges.select("uid").distinct().withColumn("label", F.col("uid")))
     for _ in range(max_rounds):
-        updated = _propagate(edges, labels).checkpoint()
+        updated = materialize(_round(edges, labels))
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "uid")
                           .where(F.col("label") != F.col("old")).count())
         labels = updated
@@ -56,7 +71,7 @@ def components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
 def account_rings(events: DataFrame) -> DataFrame:
     """(uid, ring_id, ring_accounts, ring_devices) for every account with a coupon claim."""
-    edges = claim_edges(events)
+    edges = materialize(claim_edges(events))
     labels = components(edges)
     accounts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_accounts"))
     devices = (edges.join(labels, "uid").select("label", "mid").distinct()

@@ -39,8 +39,11 @@ def windowed_activity(events: DataFrame, watermark: str = WATERMARK, length: str
                       slide: str = SLIDE) -> DataFrame:
     """Per device and sliding window: coupon accounts and items, click flag, raw events."""
     coupon = F.col("event_id") == F.lit(alerts.COUPON)
+    hour = F.col("ts") - F.pmod(F.col("ts"), F.lit(alerts.COLOCATE_MS))
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (events.withColumn("event_time", F.timestamp_millis("ts"))
                   .withWatermark("event_time", watermark)
+                  .repartition(parts, "mid", hour)
                   .groupBy("mid", F.window("event_time", length, slide).alias("window"))
                   .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
                        F.collect_set(F.when(coupon, F.col("item_id"))).alias("item_ids"),
