@@ -11,7 +11,8 @@ Instead, events are first aggregated per (device, slide bucket): all events of
 one bucket lie in exactly the same windows, so the expansion runs over bucket
 summaries (sets of coupon accounts and items and a click flag), which are
 small and bounded by distinct accounts, not by events. Devices that never
-reach the account threshold are dropped before the expansion. Event lists,
+reach the account threshold are dropped before the expansion; that set of
+devices is broadcast only when counted small. Event lists,
 the only unbounded part of an alert, are gathered last and only for the
 windows that survive.
 """
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import join_key_set
 from shoplens.session import materialize
 
 # Event kinds the rule looks at, compared exactly (case and blanks matter).
@@ -111,7 +113,12 @@ def _merge_sets(c: str) -> Column:
 def window_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS,
                     with_events: bool = False) -> DataFrame:
     """Per (mid, window_end_ms): sorted coupon accounts and items, click flag, optional events."""
-    buckets = bucket_activity(events, slide, with_events)
+    return _windows_of_summaries(bucket_activity(events, slide, with_events), length, slide,
+                                 with_events)
+
+
+def _windows_of_summaries(buckets: DataFrame, length: int, slide: int,
+                          with_events: bool) -> DataFrame:
     payload = ["uids", "item_ids", "clicked"] + (["evs"] if with_events else [])
     windows = _windows_of_buckets(buckets, length, slide, payload)
     aggs = [_merge_sets("uids"), _merge_sets("item_ids"), F.bool_or("clicked").alias("clicked")]
@@ -150,8 +157,12 @@ def _claiming_devices(events: DataFrame, min_accounts: int) -> DataFrame:
 def alerting_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                      length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
     """(mid, ts, alert_id, uids, item_ids) of windows that alert, before throttling."""
-    candidates = events.join(_claiming_devices(events, min_accounts), "mid", "left_semi")
-    act = window_activity(candidates, length, slide)
+    # Bucket summaries are built first, so the device filter runs on rows
+    # already shrunk by a map-side aggregate and spread over (mid, bucket),
+    # never on the raw events of a hot device gathered by mid alone.
+    buckets = join_key_set(bucket_activity(events, slide),
+                           _claiming_devices(events, min_accounts), "mid")
+    act = _windows_of_summaries(buckets, length, slide, with_events=False)
     return (act.where((F.size("uids") >= min_accounts) & ~F.col("clicked"))
                .select("mid", F.col("window_end_ms").alias("ts"),
                        alert_key(F.col("mid"), F.col("window_end_ms")).alias("alert_id"),

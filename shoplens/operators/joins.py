@@ -1,0 +1,27 @@
+"""Joins against key sets whose size is only known at run time.
+
+A set such as "devices that claimed coupons with three accounts" is usually
+small, but nothing bounds it. It is written once to the shared work folder,
+counted, and broadcast only when the count is under a limit; otherwise the
+join shuffles both sides on the key as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoplens.session import materialize
+
+# Largest key set broadcast to every task; a few million short keys stay well
+# under the executors' broadcast memory.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_key_set(rows: DataFrame, keys: DataFrame, on: list[str] | str, how: str = "left_semi",
+                 limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Semi or anti join of `rows` with a distinct key set, broadcast only when it is proven small."""
+    keys = materialize(keys)
+    if keys.count() <= limit:
+        keys = F.broadcast(keys)
+    return rows.join(keys, on, how)

@@ -135,6 +135,25 @@ def order_table(stored: DataFrame, entries: DataFrame, database: str = DATABASE)
     return upsert_orders(stored, to_order_rows(feed_orders(entries, database)))
 
 
+def order_table_days(stored: DataFrame, entries: DataFrame, days: list[str],
+                     database: str = DATABASE) -> DataFrame:
+    """The rows of `order_table` whose create_date is one of `days`, without rebuilding the rest.
+
+    An id's row in the order table is its latest feed insert when the feed
+    inserts it at all, else its stored row. So the rows of some days are the
+    latest feed rows dated on those days, plus the stored rows of those days
+    whose id the feed never inserts. Only those days of the stored table are
+    read (the filter reaches the scan), and the feed is reduced to one row
+    per id; the history of other days is never aggregated.
+    """
+    latest = latest_per_id(to_order_rows(feed_orders(entries, database)), ["seq", "row_index"])
+    on_days = F.col("create_date").isin(list(days))
+    fed = latest.where(on_days).select(*ORDER_COLUMNS)
+    kept = (stored.where(on_days).select(*ORDER_COLUMNS)
+                  .join(latest.select("id"), "id", "left_anti"))
+    return fed.unionByName(kept.select(*ORDER_COLUMNS))
+
+
 def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABASE) -> DataFrame:
     """Apply every order insert, update and delete of the feed to the stored orders.
 

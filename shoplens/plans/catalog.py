@@ -10,6 +10,8 @@ writer last reached.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.order_table(t.order_store, t.change_entries)
 
 
+def report_orders(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
+    """Rows of the order table created on the report day or the day before.
+
+    The dashboard's order reports look at those two days only, so the rest of
+    the stored history is never read or merged.
+    """
+    t = Tables(spark, tables_dir)
+    before = (datetime.date.fromisoformat(day) - datetime.timedelta(days=1)).isoformat()
+    return orders.order_table_days(t.order_store, t.change_entries, [day, before])
+
+
 def feed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.feed_orders(Tables(spark, tables_dir).change_entries)
 
@@ -200,18 +213,18 @@ def scan_order_day(spark: SparkSession, tables_dir: str, date: str | None = None
 
 def revenue_total(spark: SparkSession, tables_dir: str, date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
-    return revenue.revenue_total(order_rows(spark, tables_dir), day)
+    return revenue.revenue_total(report_orders(spark, tables_dir, day), day)
 
 
 def revenue_hourly(spark: SparkSession, tables_dir: str, date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
-    return revenue.revenue_hourly(order_rows(spark, tables_dir), day)
+    return revenue.revenue_hourly(report_orders(spark, tables_dir, day), day)
 
 
 def revenue_day_over_day(spark: SparkSession, tables_dir: str,
                          date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
-    return reports.revenue_day_over_day(order_rows(spark, tables_dir), day)
+    return reports.revenue_day_over_day(report_orders(spark, tables_dir, day), day)
 
 
 # ---------------------------------------------------------------- dashboard
@@ -220,21 +233,21 @@ def daily_totals(spark: SparkSession, tables_dir: str, date: str | None = None,
                  labels: dict[str, str] | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
     return reports.daily_totals(active_devices(spark, tables_dir),
-                                order_rows(spark, tables_dir), day, labels)
+                                report_orders(spark, tables_dir, day), day, labels)
 
 
 def totals_report_json(spark: SparkSession, tables_dir: str, date: str | None = None,
                        labels: dict[str, str] | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
     return reports.totals_report_json(active_devices(spark, tables_dir),
-                                      order_rows(spark, tables_dir), day, labels)
+                                      report_orders(spark, tables_dir, day), day, labels)
 
 
 def hourly_report_json(spark: SparkSession, tables_dir: str, metric: str = "dau",
                        date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
     return reports.hourly_report_json(active_devices(spark, tables_dir),
-                                      order_rows(spark, tables_dir), metric, day)
+                                      report_orders(spark, tables_dir, day), metric, day)
 
 
 # ---------------------------------------------------------------- alerts

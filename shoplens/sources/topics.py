@@ -69,6 +69,21 @@ def write_topic(messages: DataFrame, target: str, checkpoint: str,
                     .option("checkpointLocation", checkpoint).option("path", target))
 
 
+def preview_stream(stream: DataFrame, num_rows: int = 20, truncate: bool = False,
+                   checkpoint: str | None = None) -> DataStreamWriter:
+    """Print the first `num_rows` rows of every micro-batch on the console, for watching a job.
+
+    The console sink collects up to `num_rows` rows of each batch to the
+    driver, so it suits previews only; a checkpoint is optional, as a preview
+    need not resume where it stopped.
+    """
+    writer = (stream.writeStream.format("console")
+                    .option("numRows", str(num_rows)).option("truncate", str(truncate).lower()))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer
+
+
 def trigger_kwargs(trigger: str) -> dict:
     """'available-now' processes what is there and stops; anything else is an interval."""
     if trigger == "available-now":
