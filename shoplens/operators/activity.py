@@ -127,12 +127,17 @@ def new_devices(active: DataFrame, date: str) -> DataFrame:
                  .select(F.lit(date).alias("date"), "new_devices"))
 
 
-def dau_approx(launches: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """(log_date, est_devices): HyperLogLog++ estimate of distinct devices per UTC day.
-
-    Each day keeps one fixed-size sketch (about 48 KB at the default error),
-    merged map-side, so memory does not grow with the number of devices.
+def dau_approx(launches: DataFrame, lg_buckets: int = 16) -> DataFrame:
+    """(log_date, est_devices): HyperLogLog estimate of distinct devices per UTC day.
+
+    Each day keeps one Apache DataSketches HLL sketch of 2^lg_buckets buckets,
+    merged map-side, so memory per day stays fixed however many devices
+    launch. At the default 2^16 buckets the relative standard error is about
+    0.4%, so a 2% error bound holds with about five standard errors to spare;
+    days with few devices are counted exactly, as the sketch keeps a plain
+    list of hashes until it fills.
     """
     return (launches.select(utc_date("ts").alias("log_date"), "mid")
                     .groupBy("log_date")
-                    .agg(F.approx_count_distinct("mid", relative_error).alias("est_devices")))
+                    .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_buckets))
+                          .alias("est_devices")))

@@ -134,8 +134,8 @@ def dau_store_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.dau_store_duplicates(Tables(spark, tables_dir).dau_store)
 
 
-def dau_approx(spark: SparkSession, tables_dir: str, relative_error: float = 0.005) -> DataFrame:
-    return activity.dau_approx(launches(spark, tables_dir), relative_error)
+def dau_approx(spark: SparkSession, tables_dir: str, lg_buckets: int = 16) -> DataFrame:
+    return activity.dau_approx(launches(spark, tables_dir), lg_buckets)
 
 
 def scan_day(spark: SparkSession, tables_dir: str, date: str | None = None) -> DataFrame:

@@ -122,3 +122,14 @@ def test_report_days_equal_the_whole_order_table(spark, tables_root, folder):
     want = whole.where(F.col("create_date").isin(days))
     assert part.count() == want.count() > 0
     assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_approximate_devices_within_bound(spark, tables_root, folder):
+    path = os.path.join(tables_root, folder)
+    exact = (activity.first_startups(catalog.launches(spark, path))
+             .groupBy("log_date").agg(F.count(F.lit(1)).alias("n")))
+    rows = catalog.dau_approx(spark, path).join(exact, "log_date", "full").collect()
+    assert rows
+    for r in rows:
+        assert abs(r.est_devices - r.n) <= max(0.02 * r.n, 2)
