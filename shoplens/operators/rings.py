@@ -15,7 +15,8 @@ round); pointer jumps (an account takes its label's label) then flatten
 the trees. Rings merge pairwise or faster each round, so rounds grow with the
 logarithm of the ring size, not its diameter. Each round is checkpointed to
 the shared work folder, which cuts lineage and survives executor loss; the
-loop ends when no label changes, and only that count reaches the driver.
+loop ends when no label changed in a round, and only that yes or no reaches
+the driver.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def claim_edges(events: DataFrame) -> DataFrame:
 
 
 def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """(uid, label, prev): each account's label after one round, and before it."""
     claims = edges.join(labels, "uid")
     device_min = claims.groupBy("mid").agg(F.min("label").alias("dmin"))
     reached = claims.join(device_min, "mid")
@@ -44,15 +46,17 @@ def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
     tree_min = reached.groupBy("label").agg(F.min("dmin").alias("tmin"))
     hooked = materialize(
         labels.join(account_min, "uid", "left").join(tree_min, "label", "left")
-              .select("uid", F.least("label", F.coalesce("amin", "label"),
-                                     F.coalesce("tmin", "label")).alias("label")))
+              .select("uid", F.col("label").alias("prev"),
+                      F.least("label", F.coalesce("amin", "label"),
+                              F.coalesce("tmin", "label")).alias("label")))
     # Jumps follow the hooked labels; reading them from the checkpoint keeps
     # the plan from repeating the round once per jump.
     parent = hooked.select(F.col("uid").alias("label"), F.col("label").alias("up"))
     jumped = hooked
     for _ in range(POINTER_JUMPS):
         jumped = (jumped.join(parent, "label", "left")
-                        .select("uid", F.least("label", F.coalesce("up", "label")).alias("label")))
+                        .select("uid", "prev",
+                                F.least("label", F.coalesce("up", "label")).alias("label")))
     return jumped
 
 
@@ -61,10 +65,8 @@ def components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     labels = materialize(edges.select("uid").distinct().withColumn("label", F.col("uid")))
     for _ in range(max_rounds):
         updated = materialize(_round(edges, labels))
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "uid")
-                          .where(F.col("label") != F.col("old")).count())
-        labels = updated
-        if changed == 0:
+        labels = updated.select("uid", "label")
+        if updated.where(F.col("label") != F.col("prev")).isEmpty():
             return labels
     raise RuntimeError("account rings did not converge")
 
