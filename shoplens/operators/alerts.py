@@ -10,19 +10,18 @@ Scale plan. Expanding every event into 60 windows multiplies the shuffle by 60.
 Instead, events are first aggregated per (device, slide bucket): all events of
 one bucket lie in exactly the same windows, so the expansion runs over bucket
 summaries (sets of coupon accounts and items and a click flag), which are
-small and bounded by distinct accounts, not by events. Devices that never
-reach the account threshold are dropped before the expansion; that set of
-devices is broadcast only when counted small. Event lists,
+small and bounded by distinct accounts, not by events. Only buckets within
+one window length of enough coupon claims are expanded (`burst_buckets`), so
+quiet stretches of a device's history never are. Event lists,
 the only unbounded part of an alert, are gathered last and only for the
 windows that survive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import join_key_set
 from shoplens.session import materialize
 
 # Event kinds the rule looks at, compared exactly (case and blanks matter).
@@ -92,20 +91,71 @@ def bucket_activity(events: DataFrame, slide: int = SLIDE_MS,
 COLOCATE_MS = 3_600_000
 
 
-def _windows_of_buckets(buckets: DataFrame, length: int, slide: int, payload: list[str]) -> DataFrame:
-    """Expand each bucket summary into the windows that contain the bucket."""
+def _block(bucket: Column) -> Column:
+    return bucket - F.pmod(bucket, F.lit(COLOCATE_MS))
+
+
+def _windows_of_buckets(buckets: DataFrame, length: int, slide: int, payload: list[str],
+                        colocated: bool = False) -> DataFrame:
+    """Expand each bucket summary into the windows that contain the bucket.
+
+    `colocated` says the rows already sit in tasks by (mid, hour block).
+    """
     n = _check_window(length, slide)
     k = F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k")
-    block = F.col("bucket") - F.pmod(F.col("bucket"), F.lit(COLOCATE_MS))
-    # An explicit count: adaptive execution would otherwise merge this small
-    # shuffle into few tasks, not knowing that each row expands 60-fold next.
-    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (buckets.repartition(parts, "mid", block)
-                   .select("mid", "bucket", *payload, k)
+    if not colocated:
+        # An explicit count: adaptive execution would otherwise merge this
+        # small shuffle into few tasks, not knowing that each row expands
+        # 60-fold next.
+        parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets.repartition(parts, "mid", _block(F.col("bucket")))
+    return (buckets.select("mid", "bucket", *payload, k)
                    .withColumn("window_end_ms", F.col("bucket") + F.col("_k") * slide)
                    .drop("_k"))
 
 
+def burst_buckets(buckets: DataFrame, min_accounts: int = MIN_ACCOUNTS,
+                  length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
+    """Bucket summaries that can belong to an alerting window, co-located by (mid, hour block).
+
+    Two buckets share a window only when their starts differ by at most
+    length - slide. A window alerts only when its buckets hold at least
+    `min_accounts` distinct coupon accounts, so a bucket is kept when the
+    buckets within that reach of it hold that many. Every bucket of a window
+    that could alert, its clicks included, is then kept, and the windows
+    left out cannot alert. A device that never has enough accounts close
+    together is dropped whole.
+
+    The sums are range windows over each device's hour block, so a hot
+    device is spread over tasks by hour. A bucket near an hour's edge is
+    also copied into the neighbouring block, whose buckets need it in their
+    sums; only the copy in its own block is kept.
+    """
+    reach = length - slide
+    if 2 * reach >= COLOCATE_MS:
+        raise ValueError("window length must stay under half an hour for the burst filter")
+    block = _block(F.col("bucket"))
+    offset = F.col("bucket") - block
+    copies = F.array(
+        F.struct(block.alias("block"), F.lit(True).alias("home")),
+        F.when(offset <= reach,
+               F.struct((block - COLOCATE_MS).alias("block"), F.lit(False).alias("home"))),
+        F.when(offset >= COLOCATE_MS - reach - slide,
+               F.struct((block + COLOCATE_MS).alias("block"), F.lit(False).alias("home"))))
+    spread = (buckets.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull()))
+                                   .alias("_c"))
+                     .withColumn("_block", F.col("_c.block")))
+    # An explicit count, as adaptive execution would merge this small shuffle
+    # into few tasks, not knowing that the rows expand 60-fold next.
+    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nearby = Window.partitionBy("mid", "_block").orderBy("bucket").rangeBetween(-reach, reach)
+    return (spread.repartition(parts, "mid", "_block")
+                  .withColumn("_near", F.size(F.array_distinct(
+                      F.flatten(F.collect_list("uids").over(nearby)))))
+                  .where(F.col("_c.home") & (F.col("_near") >= min_accounts))
+                  .drop("_c", "_block", "_near"))
+
+
 def _merge_sets(c: str) -> Column:
     return F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
 
@@ -118,9 +168,9 @@ def window_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLI
 
 
 def _windows_of_summaries(buckets: DataFrame, length: int, slide: int,
-                          with_events: bool) -> DataFrame:
+                          with_events: bool, colocated: bool = False) -> DataFrame:
     payload = ["uids", "item_ids", "clicked"] + (["evs"] if with_events else [])
-    windows = _windows_of_buckets(buckets, length, slide, payload)
+    windows = _windows_of_buckets(buckets, length, slide, payload, colocated)
     aggs = [_merge_sets("uids"), _merge_sets("item_ids"), F.bool_or("clicked").alias("clicked")]
     if with_events:
         ordered = F.array_sort(F.collect_list(F.struct("bucket", "evs")))
@@ -146,23 +196,15 @@ def alert_key(mid: Column, ts: Column) -> Column:
     return F.concat_ws("_", mid, minute.cast("string"))
 
 
-def _claiming_devices(events: DataFrame, min_accounts: int) -> DataFrame:
-    """Devices with at least `min_accounts` distinct coupon accounts overall."""
-    return (events.where((F.col("event_id") == F.lit(COUPON)) & F.col("uid").isNotNull())
-                  .select("mid", "uid").distinct()
-                  .groupBy("mid").count()
-                  .where(F.col("count") >= min_accounts).select("mid"))
-
-
 def alerting_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                      length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
-    """(mid, ts, alert_id, uids, item_ids) of windows that alert, before throttling."""
-    # Bucket summaries are built first, so the device filter runs on rows
-    # already shrunk by a map-side aggregate and spread over (mid, bucket),
-    # never on the raw events of a hot device gathered by mid alone.
-    buckets = join_key_set(bucket_activity(events, slide),
-                           _claiming_devices(events, min_accounts), "mid")
-    act = _windows_of_summaries(buckets, length, slide, with_events=False)
+    """(mid, ts, alert_id, uids, item_ids) of windows that alert, before throttling.
+
+    Only buckets near enough coupon claims are expanded into windows, so the
+    60-fold expansion covers bursts, not a device's whole history.
+    """
+    buckets = burst_buckets(bucket_activity(events, slide), min_accounts, length, slide)
+    act = _windows_of_summaries(buckets, length, slide, with_events=False, colocated=True)
     return (act.where((F.size("uids") >= min_accounts) & ~F.col("clicked"))
                .select("mid", F.col("window_end_ms").alias("ts"),
                        alert_key(F.col("mid"), F.col("window_end_ms")).alias("alert_id"),
@@ -199,8 +241,8 @@ def decoded_once(events: DataFrame) -> DataFrame:
     """The rule's event columns, computed once for the several steps that read them.
 
     Decoding parses every message's JSON; the alert steps read the events
-    three times (device filter, window summaries, event lists), so the narrow
-    projection is checkpointed and the topic is parsed once.
+    twice (window summaries, event lists), so the narrow projection is
+    checkpointed and the topic is parsed once.
     """
     return materialize(events.select(*EVENT_COLUMNS))
 

@@ -64,6 +64,31 @@ def test_bucketed_activity_equals_per_event_expansion(spark):
     assert got == want
 
 
+EDGE_SPECS = [
+    "a@3590 b@3600 c@3605",
+    "a@3310 b@3320 click@3599 c@3890",
+    "a@3300 b@3500 c@3899.999 d@3900",
+    "click@3601 a@3400 b@3500 c@3550 a@7199 b@7201 c@7202",
+    "a@10 a@20 a@30 a@40 b@3595 c@3600",
+]
+
+
+@pytest.mark.parametrize("spec", EDGE_SPECS)
+def test_burst_filter_matches_per_event_windows_across_hours(spark, spec):
+    # Bursts straddling the hour edge at 3600 s, where bucket summaries are
+    # copied into the neighbouring hour for the nearby-account count.
+    events = ingest.decode_events(B.burst(spark, spec))
+    coupon = F.col("event_id") == "coupon"
+    pairs = alerts.sliding_events(events).join(events, ["seq", "mid"])
+    slow = (pairs.groupBy("mid", "window_end")
+                 .agg(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
+                      F.bool_or(F.col("event_id") == "clickItem").alias("clicked"))
+                 .where((F.size("uids") >= 3) & ~F.col("clicked")))
+    want = {(int(r.window_end.timestamp() * 1000), tuple(r.uids)) for r in slow.collect()}
+    got = {(r.ts, tuple(r.uids)) for r in alerts.flag_coupon_abuse(events).collect()}
+    assert got == want
+
+
 def test_sliding_events_law(spark):
     events = ingest.decode_events(B.burst(spark, "a@0 b@4.999 c@7"))
     rows = alerts.sliding_events(events).collect()
