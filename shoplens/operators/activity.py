@@ -107,24 +107,27 @@ def dau_hourly(active: DataFrame, date: str) -> DataFrame:
                   .groupBy("log_hour").agg(F.count(F.lit(1)).alias("devices")))
 
 
-def first_days(active: DataFrame) -> DataFrame:
-    """(mid, first_day): the first day each device appears in the active-device table."""
-    return active.groupBy("mid").agg(F.min("log_date").alias("first_day"))
+def new_devices(active: DataFrame, date: str) -> DataFrame:
+    """(date, new_devices): devices whose first active day is the date."""
+    return (day_device_counts(active, date)
+            .select(F.lit(date).alias("date"), "new_devices"))
 
 
-def new_devices(active: DataFrame, date: str) -> DataFrame:
-    """(date, new_devices): devices whose first active day is the date.
+def day_device_counts(active: DataFrame, date: str) -> DataFrame:
+    """(dau, new_devices) of the date from one pass over the device-days up to it.
 
-    Only devices active on the date can be new then, so the per-device first
-    day is computed for those devices alone: a semi join on mid prunes the
-    history before the per-device aggregate.
+    Grouped by device with a map-side partial step: whether the device is
+    active on the date, and its first active day. Equal to `dau_total` and
+    `new_devices` of the date, which each need their own pass.
     """
-    today = active.where(F.col("log_date") == F.lit(date)).select("mid").distinct()
-    earlier = (active.where(F.col("log_date") < F.lit(date)).select("mid")
-                     .join(today, "mid", "left_semi").distinct())
-    return (today.join(earlier, "mid", "left_anti")
-                 .agg(F.count(F.lit(1)).alias("new_devices"))
-                 .select(F.lit(date).alias("date"), "new_devices"))
+    day = F.lit(date)
+    per_device = (active.where(F.col("log_date") <= day)
+                        .groupBy("mid")
+                        .agg(F.bool_or(F.col("log_date") == day).alias("today"),
+                             F.min("log_date").alias("first_day")))
+    return per_device.agg(
+        F.count_if(F.col("today")).alias("dau"),
+        F.count_if(F.col("today") & (F.col("first_day") == day)).alias("new_devices"))
 
 
 def dau_approx(launches: DataFrame, lg_buckets: int = 16) -> DataFrame:

@@ -26,20 +26,23 @@ def _labels(labels: dict[str, str] | None) -> dict[str, str]:
 
 def daily_totals(active: DataFrame, orders: DataFrame, date: str,
                  labels: dict[str, str] | None = None) -> DataFrame:
-    """(position, id, name, value): active devices, new devices and order amount of the date."""
+    """(position, id, name, value): active devices, new devices and order amount of the date.
+
+    Both device counts come from one aggregate over the device-days, the
+    amount from the day's orders; the three rows are a union of the two.
+    """
     names = _labels(labels)
-    parts = {
-        "dau": activity.dau_total(active, date).select(F.col("dau").alias("v")),
-        "new_mid": activity.new_devices(active, date).select(F.col("new_devices").alias("v")),
-        "order_amount": revenue.revenue_total(orders, date).select(F.col("amount").alias("v")),
-    }
-    rows = None
-    for position, metric in enumerate(TOTAL_ORDER, start=1):
-        part = parts[metric].select(
-            F.lit(position).cast("int").alias("position"), F.lit(metric).alias("id"),
-            F.lit(names[metric]).alias("name"), F.col("v").cast(VALUE_TYPE).alias("value"))
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    devices = activity.day_device_counts(active, date).select(
+        F.expr("stack(2, 'dau', dau, 'new_mid', new_devices) AS (id, v)"))
+    amount = revenue.revenue_total(orders, date).select(
+        F.lit("order_amount").alias("id"), F.col("amount").alias("v"))
+    rows = (devices.select("id", F.col("v").cast(VALUE_TYPE).alias("v"))
+                   .unionByName(amount.select("id", F.col("v").cast(VALUE_TYPE).alias("v"))))
+    position = F.array_position(F.array(*[F.lit(m) for m in TOTAL_ORDER]), F.col("id"))
+    name = F.element_at(F.create_map(*[x for m in TOTAL_ORDER
+                                       for x in (F.lit(m), F.lit(names[m]))]), F.col("id"))
+    return rows.select(position.cast("int").alias("position"), "id", name.alias("name"),
+                       F.col("v").alias("value"))
 
 
 def _two_days(table: DataFrame, day_col: str, date: str) -> DataFrame:

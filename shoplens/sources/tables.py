@@ -25,6 +25,22 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Raw inputs whose rows carry JSON text to parse: the costly per-row work.
+MESSAGE_TABLES = {"log_posts", "startup_msgs", "event_msgs", "change_entries"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large topic arrives in many file splits and is left alone; a few big
+    row groups would otherwise parse every message in a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The raw inputs of one folder, read lazily with fixed schemas."""
 
@@ -33,6 +49,8 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in MESSAGE_TABLES:
+            return spread(read_raw(self.spark, self.folder, name))
         if name in RAW_SCHEMAS:
             return read_raw(self.spark, self.folder, name)
         raise AttributeError(name)

@@ -26,7 +26,7 @@ from shoplens.operators import alerts, ingest
 from shoplens.schemas import ALERT_COLUMNS
 from shoplens.session import build_session
 from shoplens.sources.tables import read_alert_table
-from shoplens.sources.topics import read_topic, trigger_kwargs
+from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
 from shoplens.sources.upsert import upsert_partitions
 
 TRIGGER = "5 seconds"
@@ -117,10 +117,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--kafka")
     parser.add_argument("--trigger", default=TRIGGER)
     parser.add_argument("--min-accounts", type=int, default=alerts.MIN_ACCOUNTS)
+    parser.add_argument("--preview", type=int, default=0,
+                        help="also print this many decoded events of every batch")
     args = parser.parse_args(argv)
     spark = build_session("coupon_alert_stream")
     queries = start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
                     args.kafka, args.min_accounts)
+    if args.preview:
+        events = ingest.decode_events(read_topic(spark, args.input, args.kafka))
+        queries.append(preview_stream(events, args.preview)
+                       .trigger(**trigger_kwargs(args.trigger))
+                       .queryName("alert_preview").start())
     spark.streams.awaitAnyTermination()
     for q in queries:
         q.stop()

@@ -22,7 +22,7 @@ from shoplens.operators import activity, ingest
 from shoplens.schemas import DAU_COLUMNS
 from shoplens.session import build_session
 from shoplens.sources.tables import read_dau_table, write_dau_table
-from shoplens.sources.topics import read_topic, trigger_kwargs
+from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
 from shoplens.sources.upsert import path_exists, touched_days
 
 TRIGGER = "3 seconds"
@@ -88,10 +88,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rejects")
     parser.add_argument("--kafka", help="Kafka bootstrap servers")
     parser.add_argument("--trigger", default=TRIGGER, help="interval or 'available-now'")
+    parser.add_argument("--preview", type=int, default=0,
+                        help="also print this many decoded launches of every batch")
     args = parser.parse_args(argv)
     spark = build_session("dau_stream")
     start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
-          args.kafka).awaitTermination()
+          args.kafka)
+    if args.preview:
+        launches = ingest.decode_startups(read_topic(spark, args.input, args.kafka))
+        (preview_stream(launches, args.preview).trigger(**trigger_kwargs(args.trigger))
+         .queryName("dau_preview").start())
+    spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -21,7 +21,7 @@ from shoplens.operators import orders
 from shoplens.schemas import ORDER_COLUMNS
 from shoplens.session import build_session
 from shoplens.sources.tables import read_order_table, write_order_table
-from shoplens.sources.topics import read_change_entries, trigger_kwargs
+from shoplens.sources.topics import preview_stream, read_change_entries, trigger_kwargs
 from shoplens.sources.upsert import upsert_partitions
 
 TRIGGER = "3 seconds"
@@ -81,10 +81,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rejects")
     parser.add_argument("--database", default=orders.DATABASE)
     parser.add_argument("--trigger", default=TRIGGER)
+    parser.add_argument("--preview", type=int, default=0,
+                        help="also print this many masked orders of every batch")
     args = parser.parse_args(argv)
     spark = build_session("order_stream")
     start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
-          args.database).awaitTermination()
+          args.database)
+    if args.preview:
+        rows = orders.to_order_rows(orders.feed_orders(read_change_entries(spark, args.input),
+                                                       args.database))
+        (preview_stream(rows, args.preview).trigger(**trigger_kwargs(args.trigger))
+         .queryName("order_preview").start())
+    spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -80,3 +80,15 @@ def test_seen_devices_once_per_day(spark, tmp_path):
     rows = spark.read.schema("mid string, log_date string").parquet(out).collect()
     assert sorted((r.log_date, r.mid) for r in rows) == [("2026-03-02", "m1"),
                                                          ("2026-03-04", "m1")]
+
+
+def test_dau_job_command_line_with_preview(spark, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "dau")
+    _deliver(spark, source, [B.launch_json("m1", "u1", B.BASE_MS),
+                             B.launch_json("m2", "u2", B.BASE_MS + 1)], 1)
+    spark.streams.resetTerminated()
+    dau_stream.main(["--input", source, "--table", table, "--checkpoint", str(tmp_path / "cp"),
+                     "--trigger", "available-now", "--preview", "3"])
+    for q in spark.streams.active:
+        q.awaitTermination()
+    assert read_dau_table(spark, table).count() == 2
