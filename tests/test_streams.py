@@ -1,9 +1,13 @@
-"""Streaming jobs across restarts and replays, and the console preview, on small made-up topics."""
+"""Streaming jobs across restarts and replays, the console preview, and the text archive."""
+
+import os
+
+from pyspark.sql import functions as F
 
 from shoplens.operators import alerts, ingest
-from shoplens.sources.tables import read_alert_table, read_dau_table
+from shoplens.sources.tables import Tables, read_alert_table, read_dau_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
-from shoplens.streaming import alert_stream, dau_stream, seen_devices
+from shoplens.streaming import alert_stream, dau_stream, log_collection, seen_devices
 from tests import builders as B
 
 HOUR = 3_600_000
@@ -92,3 +96,14 @@ def test_dau_job_command_line_with_preview(spark, tmp_path):
     for q in spark.streams.active:
         q.awaitTermination()
     assert read_dau_table(spark, table).count() == 2
+
+
+def test_archive_round_trip_by_day(spark, tables_root, tmp_path):
+    posts = Tables(spark, os.path.join(tables_root, "odd")).log_posts
+    lines = ingest.archive_lines(posts)
+    path = str(tmp_path / "archive")
+    log_collection.write_archive(lines, path)
+    back = spark.read.schema("value string, log_date string").text(path)
+    want = lines.select(F.col("line").alias("value"), "log_date")
+    assert back.count() == want.count() > 0
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
