@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.alerts import COUPON
+from shoplens.operators.alerts import COUPON, alerting_windows, decoded_once, throttle_alerts
 from shoplens.session import materialize
 
 POINTER_JUMPS = 2
@@ -80,3 +80,26 @@ def account_rings(events: DataFrame) -> DataFrame:
                     .groupBy("label").agg(F.count(F.lit(1)).alias("ring_devices")))
     return (labels.join(accounts, "label").join(devices, "label")
                   .select("uid", F.col("label").alias("ring_id"), "ring_accounts", "ring_devices"))
+
+
+def alert_rings_report(events: DataFrame) -> DataFrame:
+    """Rings of accounts with the alerts raised on their devices, most alerted rings first.
+
+    (ring_id, ring_accounts, ring_devices, alerts, alerted_devices,
+    first_alert_ts, last_alert_ts) for every ring with at least one alert
+    (one per device and minute, as stored). Every account of an alert claimed
+    a coupon on the alert's device, so all of them, and the device, lie in
+    one ring; the ring is found through the alert's first account. Event
+    lists are not needed and not built.
+    """
+    events = decoded_once(events)
+    members = account_rings(events)
+    kept = throttle_alerts(alerting_windows(events))
+    alerted = kept.select("mid", "ts", F.element_at("uids", 1).alias("uid"))
+    return (alerted.join(members, "uid")
+                   .groupBy("ring_id", "ring_accounts", "ring_devices")
+                   .agg(F.count(F.lit(1)).alias("alerts"),
+                        F.count_distinct("mid").alias("alerted_devices"),
+                        F.min("ts").alias("first_alert_ts"),
+                        F.max("ts").alias("last_alert_ts"))
+                   .orderBy(F.desc("alerts"), "ring_id"))

@@ -274,3 +274,7 @@ def alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rings.account_rings(events(spark, tables_dir))
+
+
+def alert_rings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rings.alert_rings_report(events(spark, tables_dir))

@@ -368,6 +368,13 @@ JOIN (SELECT ring_id, count(*) AS ring_accounts FROM ring GROUP BY ring_id) a US
 JOIN (SELECT ring.ring_id, count(DISTINCT edges.mid) AS ring_devices
       FROM ring JOIN edges USING (uid) GROUP BY ring.ring_id) d USING (ring_id)"""
 
+ALERT_RINGS_REPORT = f"""
+SELECT r.ring_id, r.ring_accounts, r.ring_devices, count(*) AS alerts,
+       count(DISTINCT a.mid) AS alerted_devices, min(a.ts) AS first_alert_ts,
+       max(a.ts) AS last_alert_ts
+FROM ({ALERT_BACKFILL}) a JOIN ({ACCOUNT_RINGS}) r ON r.uid = a.uids[1]
+GROUP BY r.ring_id, r.ring_accounts, r.ring_devices"""
+
 DAU_STREAM = f"""
 SELECT {DAU_COLS} FROM ({ACTIVE}) a
 WHERE NOT EXISTS (SELECT 1 FROM dau_store d WHERE d.log_date = a.log_date AND d.mid = a.mid)"""
@@ -446,6 +453,7 @@ _BY_NAME = {
     "archive_logs": ARCHIVE_LOGS,
     "change_feed_relay": CHANGE_FEED_RELAY,
     "coupon_alert_stream": COUPON_ALERT_STREAM,
+    "alert_rings_report": ALERT_RINGS_REPORT,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as
