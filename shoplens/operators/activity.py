@@ -7,7 +7,7 @@ launch of the day. It doubles as the seen set that keeps later launches out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import utc_date, utc_hour
@@ -130,6 +130,40 @@ def day_device_counts(active: DataFrame, date: str) -> DataFrame:
         F.count_if(F.col("today") & (F.col("first_day") == day)).alias("new_devices"))
 
 
+RETENTION_DAYS = (1, 7, 30)
+
+
+def dau_retention(active: DataFrame, after: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """Per first-active day: new devices and the share active again `k` days later.
+
+    (log_date, new_devices, active_after_<k>, share_after_<k> for each k).
+    A device's first day is the smallest log_date of its rows, found by a
+    window over that device's own device-days (one row per day, so even a
+    hot device is a small partition), followed by one aggregate per day.
+    When day + k lies after the last day the table covers, the count and
+    share are NULL rather than zero; that last day is the maximum over the
+    per-day rows, one row per calendar day. The first day of the table
+    counts every device active on it as new.
+    """
+    days = active.select("log_date", "mid").distinct()
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    lagged = days.select(
+        "log_date", first.alias("cohort"),
+        F.datediff(F.to_date("log_date"), F.to_date(first)).alias("lag"))
+    aggs = [F.count_if(F.col("lag") == 0).alias("new_devices"),
+            F.max("log_date").alias("_seen_until")]
+    aggs += [F.count_if(F.col("lag") == k).alias(f"_after_{k}") for k in after]
+    per_day = lagged.groupBy(F.col("cohort").alias("log_date")).agg(*aggs)
+    last_day = F.to_date(F.max("_seen_until").over(Window.partitionBy()))
+    cols = [F.col("log_date"), F.col("new_devices")]
+    for k in after:
+        seen = F.date_add(F.to_date("log_date"), k) <= last_day
+        cols += [F.when(seen, F.col(f"_after_{k}")).alias(f"active_after_{k}"),
+                 F.when(seen, F.round(F.col(f"_after_{k}") / F.col("new_devices"), 4))
+                  .alias(f"share_after_{k}")]
+    return per_day.select(*cols)
+
+
 def dau_approx(launches: DataFrame, lg_buckets: int = 16) -> DataFrame:
     """(log_date, est_devices): HyperLogLog estimate of distinct devices per UTC day.
 

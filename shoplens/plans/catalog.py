@@ -138,6 +138,10 @@ def dau_approx(spark: SparkSession, tables_dir: str, lg_buckets: int = 16) -> Da
     return activity.dau_approx(launches(spark, tables_dir), lg_buckets)
 
 
+def dau_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.dau_retention(active_devices(spark, tables_dir))
+
+
 def scan_day(spark: SparkSession, tables_dir: str, date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
     return _scan_day(Tables(spark, tables_dir).dau_store, day, "log_date")

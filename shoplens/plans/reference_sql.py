@@ -375,6 +375,27 @@ SELECT r.ring_id, r.ring_accounts, r.ring_devices, count(*) AS alerts,
 FROM ({ALERT_BACKFILL}) a JOIN ({ACCOUNT_RINGS}) r ON r.uid = a.uids[1]
 GROUP BY r.ring_id, r.ring_accounts, r.ring_devices"""
 
+def _retained(k: int) -> str:
+    seen = f"CAST(p.log_date AS DATE) + {k} <= last.last_day"
+    return (f"CASE WHEN {seen} THEN p.a{k} END AS active_after_{k}, "
+            f"CASE WHEN {seen} THEN round(p.a{k} / p.new_devices, 4) END AS share_after_{k}")
+
+
+DAU_RETENTION = f"""
+WITH days AS (SELECT DISTINCT log_date, mid FROM ({ACTIVE})),
+firsts AS (SELECT mid, min(log_date) AS cohort FROM days GROUP BY mid),
+lagged AS (
+  SELECT f.cohort, date_diff('day', CAST(f.cohort AS DATE), CAST(d.log_date AS DATE)) AS lag
+  FROM days d JOIN firsts f USING (mid)),
+p AS (
+  SELECT cohort AS log_date, count(*) FILTER (WHERE lag = 0) AS new_devices,
+         count(*) FILTER (WHERE lag = 1) AS a1, count(*) FILTER (WHERE lag = 7) AS a7,
+         count(*) FILTER (WHERE lag = 30) AS a30
+  FROM lagged GROUP BY cohort),
+last AS (SELECT max(CAST(log_date AS DATE)) AS last_day FROM days)
+SELECT p.log_date, p.new_devices, {_retained(1)}, {_retained(7)}, {_retained(30)}
+FROM p, last"""
+
 DAU_STREAM = f"""
 SELECT {DAU_COLS} FROM ({ACTIVE}) a
 WHERE NOT EXISTS (SELECT 1 FROM dau_store d WHERE d.log_date = a.log_date AND d.mid = a.mid)"""
@@ -454,6 +475,7 @@ _BY_NAME = {
     "change_feed_relay": CHANGE_FEED_RELAY,
     "coupon_alert_stream": COUPON_ALERT_STREAM,
     "alert_rings_report": ALERT_RINGS_REPORT,
+    "dau_retention": DAU_RETENTION,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as
