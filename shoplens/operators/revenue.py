@@ -21,3 +21,16 @@ def revenue_hourly(orders: DataFrame, date: str) -> DataFrame:
     return (orders.where((F.col("create_date") == F.lit(date)) & F.col("create_hour").isNotNull())
                   .groupBy("create_hour")
                   .agg(F.sum("total_amount").cast(SUM_TYPE).alias("amount")))
+
+
+def revenue_by_province(orders: DataFrame, date: str) -> DataFrame:
+    """(province_id, create_hour, orders, amount) of one creation day, for the map view.
+
+    Every order of the day with a creation hour counts, whatever its status;
+    a missing province is its own NULL group, and `amount` is NULL where no
+    amount is known.
+    """
+    return (orders.where((F.col("create_date") == F.lit(date)) & F.col("create_hour").isNotNull())
+                  .groupBy("province_id", "create_hour")
+                  .agg(F.count(F.lit(1)).alias("orders"),
+                       F.sum("total_amount").cast(SUM_TYPE).alias("amount")))

@@ -225,6 +225,12 @@ def revenue_hourly(spark: SparkSession, tables_dir: str, date: str | None = None
     return revenue.revenue_hourly(report_orders(spark, tables_dir, day), day)
 
 
+def revenue_by_province(spark: SparkSession, tables_dir: str, date: str | None = None
+                        ) -> DataFrame:
+    day = report_date(spark, tables_dir, date)
+    return revenue.revenue_by_province(report_orders(spark, tables_dir, day), day)
+
+
 def revenue_day_over_day(spark: SparkSession, tables_dir: str,
                          date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)

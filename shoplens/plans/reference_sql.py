@@ -232,6 +232,12 @@ SELECT create_hour, CAST(sum(total_amount) AS DECIMAL(28,2)) AS amount
 FROM ({ORDERS}) WHERE create_date = {REPORT_DATE} AND create_hour IS NOT NULL
 GROUP BY create_hour"""
 
+REVENUE_BY_PROVINCE = f"""
+SELECT province_id, create_hour, count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(28,2)) AS amount
+FROM ({ORDERS}) WHERE create_date = {REPORT_DATE} AND create_hour IS NOT NULL
+GROUP BY province_id, create_hour"""
+
 REVENUE_DAY_OVER_DAY = f"""
 SELECT CASE WHEN create_date = {REPORT_DATE} THEN 'today' ELSE 'yesterday' END AS period,
        create_hour AS hour, CAST(sum(total_amount) AS DECIMAL(28,2)) AS amount
@@ -476,6 +482,7 @@ _BY_NAME = {
     "coupon_alert_stream": COUPON_ALERT_STREAM,
     "alert_rings_report": ALERT_RINGS_REPORT,
     "dau_retention": DAU_RETENTION,
+    "revenue_by_province": REVENUE_BY_PROVINCE,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as
