@@ -9,9 +9,10 @@ launch topic (stored rows win), partitioned by log_date. `alerts` computes
 the coupon-abuse alerts of the whole event topic, one per device and minute,
 partitioned by the alert's UTC day. `orders` applies every order insert,
 update and delete of the change feed to the stored orders, partitioned by
-create_date. Each writes a complete table with overwrite, so re-running it is
-safe; rows are range-partitioned on the table's day and key first, so each
-task writes few, evenly sized files even when one day or key is hot.
+create_date. Each writes a complete new table and refuses a location that
+already exists, so nothing stored is ever replaced; rows are range-partitioned
+on the table's day and key first, so each task writes few, evenly sized files
+even when one day or key is hot.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from shoplens.sources.tables import Tables
 
 def _write(rows: DataFrame, path: str, day_col: str, key: str) -> None:
     (rows.repartitionByRange(day_col, key)
-         .write.mode("overwrite").partitionBy(day_col).parquet(path))
+         .write.mode("errorifexists").partitionBy(day_col).parquet(path))
 
 
 def rebuild_dau(spark: SparkSession, tables_dir: str, table_path: str) -> None:

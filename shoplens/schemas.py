@@ -83,7 +83,17 @@ ORDER_TABLE_SCHEMA = T.StructType([
     for c in ORDER_COLUMNS
 ])
 
-# Stored alerts, keyed by device and minute.
+# The order table location holds appended rows; the row of an id with the
+# highest version (writing batch, then feed order within it) is current.
+# Rows loaded from an earlier writer carry no version and lose to any feed row.
+ORDER_VERSION = ["batch_id", "seq", "row_index"]
+ORDER_LOG_SCHEMA = T.StructType(ORDER_TABLE_SCHEMA.fields + [
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("row_index", T.IntegerType()),
+])
+
+# Stored alerts, keyed by device and minute; the row with the latest ts is current.
 ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
 ALERT_TABLE_SCHEMA = T.StructType([
     T.StructField("alert_id", T.StringType()),

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import (ALERT_COLUMNS, ALERT_TABLE_SCHEMA, DAU_COLUMNS, DAU_TABLE_SCHEMA,
-                              ORDER_COLUMNS, ORDER_TABLE_SCHEMA, RAW_SCHEMAS)
+                              ORDER_COLUMNS, ORDER_LOG_SCHEMA, ORDER_VERSION, RAW_SCHEMAS)
+from shoplens.sources.upsert import latest_per_key
 
 
 def table_path(folder: str, name: str) -> str:
@@ -62,13 +63,19 @@ def read_dau_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_order_table(spark: SparkSession, path: str) -> DataFrame:
-    """The order table written by the order jobs (partitioned by create_date)."""
-    return spark.read.schema(ORDER_TABLE_SCHEMA).parquet(path).select(*ORDER_COLUMNS)
+    """Current orders of the order table (partitioned by create_date): one row per id.
+
+    The location holds every appended row; the one with the highest version
+    is the order's current row, wherever its creation day lies.
+    """
+    rows = spark.read.schema(ORDER_LOG_SCHEMA).parquet(path)
+    return latest_per_key(rows, "id", ORDER_VERSION).select(*ORDER_COLUMNS)
 
 
 def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
-    """The alert table written by the alert jobs (partitioned by alert_date)."""
-    return spark.read.schema(ALERT_TABLE_SCHEMA).parquet(path).select(*ALERT_COLUMNS)
+    """Current alerts of the alert table (partitioned by alert_date): the latest ts per alert_id."""
+    rows = spark.read.schema(ALERT_TABLE_SCHEMA).parquet(path).select(*ALERT_COLUMNS)
+    return latest_per_key(rows, "alert_id", ["ts"]).select(*ALERT_COLUMNS)
 
 
 def day_filter(column: str, date: str | Column) -> Column:
@@ -91,6 +98,13 @@ def write_dau_table(rows: DataFrame, path: str, mode: str = "append") -> None:
     rows.select(*DAU_COLUMNS).write.mode(mode).partitionBy("log_date").parquet(path)
 
 
-def write_order_table(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write order rows partitioned by create_date (NULL dates get the default partition)."""
-    rows.select(*ORDER_COLUMNS).write.mode(mode).partitionBy("create_date").parquet(path)
+def write_order_table(rows: DataFrame, path: str, mode: str = "append") -> None:
+    """Add order rows, with their version columns, partitioned by create_date.
+
+    Missing version columns are written as NULL (rows of an earlier writer);
+    NULL creation days go to the default partition.
+    """
+    versions = [F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in ORDER_VERSION]
+    (rows.select(*ORDER_COLUMNS, *versions)
+         .select(*[F.col(f.name).cast(f.dataType) for f in ORDER_LOG_SCHEMA.fields])
+         .write.mode(mode).partitionBy("create_date").parquet(path))

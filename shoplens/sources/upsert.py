@@ -1,18 +1,18 @@
-"""Keyed upserts into date-partitioned Parquet tables.
-
-Plain Parquet has no MERGE, so an upsert rewrites the day partitions it
-touches: read those partitions, union the incoming rows, keep one row per key,
-write the result to a staging folder (a table cannot be overwritten while it
-is being read), then overwrite exactly those partitions from staging with
-dynamic partition overwrite. Re-running the same batch gives the same table,
-so a replayed micro-batch changes nothing. One writer per table is assumed.
-Large deployments with many keys per batch want a table format with MERGE.
+"""Keyed tables on plain Parquet: append-only writes, the latest row per key on read.
+
+Plain Parquet has no MERGE. Instead of rewriting the partitions a batch
+touches, every batch appends its rows tagged with a version (for orders the
+streaming batch id, then the feed order inside the batch; for alerts the
+alert time), and readers keep the row with the highest version per key: one
+aggregate grouped by key with a map-side partial step. Nothing is rewritten
+or deleted, so a batch costs the same however large the table's days are,
+and a batch replayed after a failure appends rows identical to its first
+attempt's, which the read collapses into one. Compacting a table is writing
+its latest rows to a new location.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,56 +24,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (staging of a finished batch)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def touched_days(rows: DataFrame, day_col: str) -> list:
     """The distinct days of a batch: a short list, the only thing collected to the driver."""
     return [r[0] for r in rows.select(day_col).distinct().collect()]
 
 
-def upsert_partitions(incoming: DataFrame, table_path: str, staging_path: str, key: str,
-                      day_col: str, read_table: Callable[[SparkSession, str], DataFrame],
-                      merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                      key_may_move: bool = False) -> None:
-    """Upsert `incoming` rows into `table_path`, partitioned by `day_col`, keyed by `key`.
+def append_rows(rows: DataFrame, table_path: str, day_col: str) -> None:
+    """Append rows to a table partitioned by `day_col`."""
+    rows.write.mode("append").partitionBy(day_col).parquet(table_path)
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a batch's side output unless an earlier attempt of the batch completed it."""
+    if not path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.write.mode("append").parquet(path)
+
 
-    `merge(stored, incoming)` returns one row per key (`stored` is None for a
-    new table). With `key_may_move`, the days holding stored copies of the
-    incoming keys are found first (a semi join reading two columns), so a key
-    whose day changed is rewritten where it was. `staging_path` must be unique
-    to the batch: when it already holds a complete result (a retry after a
-    failure during the overwrite), the overwrite is finished from it.
-    """
-    spark = incoming.sparkSession
-    if not path_exists(spark, staging_path + "/_SUCCESS"):
-        incoming = incoming.persist()
-        try:
-            days = set(touched_days(incoming, day_col))
-            exists = path_exists(spark, table_path)
-            if exists and key_may_move:
-                keys = incoming.select(key).distinct()
-                stored_keys = read_table(spark, table_path).select(key, day_col)
-                days |= set(touched_days(stored_keys.join(keys, key, "left_semi"), day_col))
-            if not days:
-                return
-            stored = None
-            if exists:
-                known = [d for d in days if d is not None]
-                in_days = F.col(day_col).isin(known)
-                if None in days:
-                    in_days = in_days | F.col(day_col).isNull()
-                stored = read_table(spark, table_path).where(in_days)
-            merged = merge(stored, incoming)
-            merged.write.mode("overwrite").partitionBy(day_col).parquet(staging_path)
-        finally:
-            incoming.unpersist()
-    staged = read_table(spark, staging_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(day_col).parquet(table_path))
-    remove_path(spark, staging_path)
+def latest_per_key(rows: DataFrame, key: str, version: list[str]) -> DataFrame:
+    """One row per key: the one with the highest `version` (NULL versions lowest), all columns."""
+    payload = [c for c in rows.columns if c != key]
+    return (rows.groupBy(key)
+                .agg(F.max_by(F.struct(*payload), F.struct(*version)).alias("r"))
+                .select(key, *[F.col(f"r.{c}").alias(c) for c in payload]))

@@ -5,8 +5,10 @@ device and five-minute window sliding every five seconds behind a 10-second
 watermark, in append mode: a window is emitted once, when the watermark has
 passed its end, so a later click can still veto it until then. Each emitted
 batch keeps the alerting windows, leaves the latest per device and minute,
-and upserts them into the alert table (partitioned by the alert's UTC day);
-the later ts replaces an earlier one. Alerts are never retracted. State lives
+and appends them to the alert table (partitioned by the alert's UTC day);
+reading the table keeps the latest ts per alert id, so a later alert of the
+same device and minute replaces an earlier one, and a replayed batch changes
+nothing. Alerts are never retracted. State lives
 in the RocksDB store and is dropped as the watermark moves on. A second
 query writes the messages that cannot be decoded, with a reason.
 
@@ -25,9 +27,8 @@ from shoplens.functions.time import utc_date
 from shoplens.operators import alerts, ingest
 from shoplens.schemas import ALERT_COLUMNS
 from shoplens.session import build_session
-from shoplens.sources.tables import read_alert_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
-from shoplens.sources.upsert import upsert_partitions
+from shoplens.sources.upsert import append_rows
 
 TRIGGER = "5 seconds"
 WATERMARK = "10 seconds"
@@ -65,24 +66,11 @@ def window_alerts(windows: DataFrame, min_accounts: int = alerts.MIN_ACCOUNTS) -
                            ts.alias("ts")))
 
 
-def _merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    rows = incoming.select(*ALERT_COLUMNS)
-    if stored is not None:
-        rows = stored.select(*ALERT_COLUMNS).unionByName(rows)
-    return (alerts.throttle_alerts(rows).select(*ALERT_COLUMNS)
-            .withColumn("alert_date", utc_date("ts")))
-
-
-def process_batch(windows: DataFrame, batch_id: int, table_path: str, staging_root: str,
+def process_batch(windows: DataFrame, batch_id: int, table_path: str,
                   min_accounts: int) -> None:
-    batch_alerts = window_alerts(windows, min_accounts).withColumn("alert_date", utc_date("ts"))
-    upsert_partitions(batch_alerts.select(*ALERT_COLUMNS, "alert_date"), table_path,
-                      f"{staging_root}/batch={batch_id}", "alert_id", "alert_date",
-                      read_table=_read_with_day, merge=_merge)
-
-
-def _read_with_day(spark: SparkSession, path: str) -> DataFrame:
-    return read_alert_table(spark, path).withColumn("alert_date", utc_date("ts"))
+    kept = alerts.throttle_alerts(window_alerts(windows, min_accounts))
+    append_rows(kept.select(*ALERT_COLUMNS).withColumn("alert_date", utc_date("ts")),
+                table_path, "alert_date")
 
 
 def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -94,10 +82,9 @@ def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
     """Start the alert query and the rejects query; returns both."""
     raw = read_topic(spark, source, kafka_servers, max_files_per_trigger, file_pattern)
     rejects = rejects_path or f"{table_path.rstrip('/')}_rejects"
-    staging = f"{checkpoint.rstrip('/')}/staging"
     windows = windowed_activity(ingest.decode_events(raw), watermark)
     main_query = (windows.writeStream.outputMode("append")
-                  .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, staging,
+                  .foreachBatch(lambda df, bid: process_batch(df, bid, table_path,
                                                               min_accounts))
                   .option("checkpointLocation", f"{checkpoint.rstrip('/')}/alerts")
                   .trigger(**trigger_kwargs(trigger)).queryName("coupon_alerts").start())

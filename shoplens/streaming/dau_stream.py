@@ -23,7 +23,7 @@ from shoplens.schemas import DAU_COLUMNS
 from shoplens.session import build_session
 from shoplens.sources.tables import read_dau_table, write_dau_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
-from shoplens.sources.upsert import path_exists, touched_days
+from shoplens.sources.upsert import path_exists, touched_days, write_once
 
 TRIGGER = "3 seconds"
 TOPIC = "app_startup"
@@ -48,8 +48,8 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path
     batch = batch.persist()
     firsts = None
     try:
-        (ingest.message_rejects(batch, "startup_msgs")
-               .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}"))
+        write_once(ingest.message_rejects(batch, "startup_msgs"),
+                   f"{rejects_path}/batch_id={batch_id}")
         firsts = (activity.first_startups(ingest.decode_startups(batch))
                   .select(*DAU_COLUMNS).persist())
         write_dau_table(new_device_days(firsts, table_path), table_path, mode="append")

@@ -2,10 +2,13 @@
 
 Each micro-batch keeps the order inserts of the subscribed database, flattens
 their after-images, writes rejected orders (reason and id only) to their own
-folder, masks name and phone before anything else is written, keeps the
-highest seq per id, and upserts into the order table partitioned by
-create_date. The upsert rewrites only the days the batch touches; replaying
-a batch gives the same table.
+folder, masks name and phone before anything else is written, and appends
+the orders to the order table, partitioned by create_date, tagged with the
+batch id, seq and row index. Reading the table keeps the highest of those
+per id, which upserts by id: a later insert replaces an earlier one, even
+on another day. A batch appends only its own rows, whatever the table's
+size, and a batch replayed after a failure adds identical rows, which the
+read collapses.
 
     python -m shoplens.streaming.order_stream --input IN --table TABLE --checkpoint CP
 """
@@ -15,55 +18,40 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import orders
-from shoplens.schemas import ORDER_COLUMNS
 from shoplens.session import build_session
-from shoplens.sources.tables import read_order_table, write_order_table
+from shoplens.sources.tables import write_order_table
 from shoplens.sources.topics import preview_stream, read_change_entries, trigger_kwargs
-from shoplens.sources.upsert import upsert_partitions
+from shoplens.sources.upsert import write_once
 
 TRIGGER = "3 seconds"
 
 
-def _merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    if stored is None:
-        return orders.latest_per_id(incoming, ["seq", "row_index"]).select(*ORDER_COLUMNS)
-    return orders.upsert_orders(stored, incoming)
-
-
 def process_batch(entries: DataFrame, batch_id: int, table_path: str, rejects_path: str,
-                  staging_root: str, database: str, key_may_move: bool) -> None:
+                  database: str) -> None:
     entries = entries.persist()
     try:
         feed = orders.feed_orders(entries, database)
-        (orders.order_rejects(feed).write.mode("overwrite")
-               .parquet(f"{rejects_path}/batch_id={batch_id}"))
-        rows = orders.to_order_rows(feed)
-        upsert_partitions(rows, table_path, f"{staging_root}/batch={batch_id}", "id",
-                          "create_date", read_table=read_order_table, merge=_merge,
-                          key_may_move=key_may_move)
+        write_once(orders.order_rejects(feed), f"{rejects_path}/batch_id={batch_id}")
+        rows = orders.to_order_rows(feed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        write_order_table(rows, table_path)
     finally:
         entries.unpersist()
 
 
 def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
           rejects_path: str | None = None, trigger: str = TRIGGER,
-          database: str = orders.DATABASE, key_may_move: bool = False,
-          max_files_per_trigger: int | None = None,
+          database: str = orders.DATABASE, max_files_per_trigger: int | None = None,
           file_pattern: str | None = None) -> StreamingQuery:
-    """Start the job over a folder of change entries.
-
-    `key_may_move` also rewrites the days holding earlier copies of the
-    batch's ids, for feeds where an order's creation day can change.
-    """
+    """Start the job over a folder of change entries."""
     rejects = rejects_path or f"{table_path.rstrip('/')}_rejects"
-    staging = f"{checkpoint.rstrip('/')}/staging"
     stream = read_change_entries(spark, source, max_files_per_trigger, file_pattern)
     return (stream.writeStream
                   .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, rejects,
-                                                              staging, database, key_may_move))
+                                                              database))
                   .option("checkpointLocation", f"{checkpoint.rstrip('/')}/orders")
                   .trigger(**trigger_kwargs(trigger)).queryName("order_stream").start())
 

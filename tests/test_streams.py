@@ -5,9 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from shoplens.operators import alerts, ingest
-from shoplens.sources.tables import Tables, read_alert_table, read_dau_table
+from shoplens.sources.tables import Tables, read_alert_table, read_dau_table, read_order_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
-from shoplens.streaming import alert_stream, dau_stream, log_collection, seen_devices
+from shoplens.streaming import (alert_stream, dau_stream, log_collection, order_stream,
+                                seen_devices)
 from tests import builders as B
 
 HOUR = 3_600_000
@@ -107,3 +108,27 @@ def test_archive_round_trip_by_day(spark, tables_root, tmp_path):
     want = lines.select(F.col("line").alias("value"), "log_date")
     assert back.count() == want.count() > 0
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_order_table_upserts_by_id_across_batches_and_replays(spark, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "orders")
+    first = [B.entry(1, [B.order("1", amount="10.00"), B.order("2", amount="5.00")])]
+    B.entries(spark, first).coalesce(1).write.mode("append").parquet(source)
+    _run(order_stream.start(spark, source, table, str(tmp_path / "cp"),
+                            trigger="available-now"))
+    # Order 1 is inserted again later with another creation day and amount.
+    again = [B.entry(2, [B.order("1", create_time="2026-03-04 08:00:00", amount="12.00")])]
+    B.entries(spark, again).coalesce(1).write.mode("append").parquet(source)
+    _run(order_stream.start(spark, source, table, str(tmp_path / "cp"),
+                            trigger="available-now"))
+    want = {("1", "2026-03-04", "12.00"), ("2", "2026-03-02", "5.00")}
+
+    def current():
+        return {(r.id, r.create_date, str(r.total_amount))
+                for r in read_order_table(spark, table).collect()}
+
+    assert current() == want
+    # A lost checkpoint replays both batches; the table still holds one row per id.
+    _run(order_stream.start(spark, source, table, str(tmp_path / "cp2"),
+                            trigger="available-now"))
+    assert current() == want
