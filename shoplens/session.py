@@ -21,6 +21,9 @@ BASE_CONF = {
     # Commit only each batch's state changes rather than a full snapshot.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints written by iterative jobs are removed by Spark once no plan
+    # refers to them, so the shared folder does not grow with every run.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -1,9 +1,9 @@
 """Message topics as streams: read from Kafka or from a folder of message files.
 
-A topic message has (seq, arrived_at, value). From Kafka, seq is the offset
-within its partition and arrived_at the broker timestamp; offline, topics are
-folders of Parquet files with those three columns, read with the fixed
-schema. Publishing goes to Kafka when servers are given, else to a Parquet
+A topic message has (seq, arrived_at, value). From Kafka, seq combines the
+partition and the offset within it, and arrived_at is the broker timestamp;
+offline, topics are folders of Parquet files with those three columns, read
+with the fixed schema. Publishing goes to Kafka when servers are given, else to a Parquet
 folder partitioned by topic, through Spark's exactly-once file sink.
 """
 
@@ -25,7 +25,10 @@ def read_topic(spark: SparkSession, source: str, kafka_servers: str | None = Non
                     .option("kafka.bootstrap.servers", kafka_servers)
                     .option("subscribe", source)
                     .option("startingOffsets", "earliest").load())
-        return raw.select(F.col("offset").alias("seq"), F.col("timestamp").alias("arrived_at"),
+        # Offsets count within a partition; the partition in the high bits
+        # makes seq unique across the topic and keeps each partition's order.
+        seq = F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")
+        return raw.select(seq.alias("seq"), F.col("timestamp").alias("arrived_at"),
                           F.col("value").cast("string").alias("value"))
     return _files(spark, source, TOPIC_SCHEMA, max_files_per_trigger, file_pattern)
 
