@@ -32,6 +32,9 @@ WINDOW_MS = 300_000
 SLIDE_MS = 5_000
 MIN_ACCOUNTS = 3
 MINUTE_MS = 60_000
+# Most (window, bucket) keys broadcast to the event scan when gathering event
+# lists: about 100 MB of short keys. Past it the events are shuffled instead.
+BROADCAST_KEYS = 2_000_000
 # The event columns the alert rule reads.
 EVENT_COLUMNS = ["seq", "mid", "uid", "event_id", "item_id", "ts"]
 
@@ -216,10 +219,15 @@ def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
     """Add `events`: event kinds of each window (mid, ts = end) in (ts, seq) order.
 
     Each window is expanded into the buckets it covers and equi-joined with
-    the events on (mid, bucket), which turns the range condition into a
-    shuffle join; only the windows given are expanded.
+    the events on (mid, bucket), which turns the range condition into an
+    equi-join; only the windows given are expanded. The windows are written
+    to the work folder and counted: while their (window, bucket) keys stay
+    under `BROADCAST_KEYS` they are broadcast to the event scan, so the
+    events are not shuffled at all; past it both sides are shuffled on
+    (mid, bucket).
     """
     n = _check_window(length, slide)
+    windows = materialize(windows)
     ids = list(dict.fromkeys([*key, "mid"]))
     covered = (windows.select(*dict.fromkeys([*ids, "ts"]),
                               F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k"))
@@ -227,6 +235,8 @@ def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
     ev = (events.where(F.col("event_id").isNotNull())
                 .select("mid", _bucket(F.col("ts"), slide).alias("bucket"),
                         F.col("ts").alias("ets"), "seq", "event_id"))
+    if windows.count() * n <= BROADCAST_KEYS:
+        covered = F.broadcast(covered)
     lists = (covered.join(ev, ["mid", "bucket"])
                     .groupBy(*key)
                     .agg(F.array_sort(F.collect_list(F.struct("ets", "seq", "event_id")))

@@ -272,3 +272,14 @@ def test_hourly_json_shapes(spark):
     out = reports.hourly_report_json(B.dau_rows(spark, []), table, "order_amount",
                                      "2026-03-02").first()
     assert out.json == '{"today":{"09":10.50},"yesterday":{"23":null}}'
+
+
+def test_event_lists_same_with_and_without_broadcast(spark, monkeypatch):
+    events = ingest.decode_events(B.burst(spark, "a@1 b@11 c@21 a@400 b@410 c@420 click@700"))
+    cols = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
+    broadcast = {tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                 for r in alerts.alert_backfill(events).select(*cols).collect()}
+    monkeypatch.setattr(alerts, "BROADCAST_KEYS", 0)
+    shuffled = {tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                for r in alerts.alert_backfill(events).select(*cols).collect()}
+    assert broadcast == shuffled and broadcast
