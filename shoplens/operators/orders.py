@@ -154,14 +154,13 @@ def order_table_days(stored: DataFrame, entries: DataFrame, days: list[str],
     return fed.unionByName(kept.select(*ORDER_COLUMNS))
 
 
-def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABASE) -> DataFrame:
-    """Apply every order insert, update and delete of the feed to the stored orders.
+def feed_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """Every order insert, update and delete of the feed as versioned order rows.
 
-    Copies of one binlog position count once. For each id the last change in
-    (log_file, log_pos, row) order decides: an insert or update puts its
-    converted after-image, a delete removes the row. Images that would be
-    rejected are skipped, so the change before them stands. Everything is one
-    aggregate keyed by id over the stored rows and the changes.
+    (ORDER_COLUMNS, log_file, log_pos, row_index, _deleted). Copies of one
+    binlog position count once. Inserts and updates carry their converted
+    after-image, deletes only the id; images that would be rejected are
+    left out, so the change before them stands.
     """
     base = (entries.where((F.col("entry_type") == F.lit(ROW_DATA))
                           & (F.col("schema_name") == F.lit(database))
@@ -183,11 +182,50 @@ def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABAS
         F.lit(True).alias("_deleted"))
     deletes = deletes.select(*[
         F.col(c).cast(puts.schema[c].dataType) for c in puts.columns])
+    return puts.unionByName(deletes)
+
+
+CHANGE_ORDER = ["log_file", "log_pos", "row_index"]
+
+
+def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """Apply every order insert, update and delete of the feed to the stored orders.
+
+    For each id the last change in (log_file, log_pos, row) order decides: an
+    insert or update puts its converted after-image, a delete removes the
+    row; an id the feed never changes keeps its stored row. Everything is one
+    aggregate keyed by id over the stored rows and the changes.
+    """
     old = stored.select(F.lit(None).cast("string").alias("log_file"),
                         F.lit(None).cast("bigint").alias("log_pos"),
                         F.lit(None).cast("int").alias("row_index"),
                         *ORDER_COLUMNS, F.lit(False).alias("_deleted"))
-    changes = puts.unionByName(deletes).withColumn("_src", F.lit(1))
+    changes = feed_changes(entries, database).withColumn("_src", F.lit(1))
     merged = latest_per_id(old.withColumn("_src", F.lit(0)).unionByName(changes),
-                           ["_src", "log_file", "log_pos", "row_index"])
+                           ["_src", *CHANGE_ORDER])
     return merged.where(~F.col("_deleted")).select(*ORDER_COLUMNS)
+
+
+def merged_days(stored: DataFrame, entries: DataFrame, days: list[str],
+                database: str = DATABASE) -> DataFrame:
+    """The rows of `merge_changes` whose create_date is one of `days`.
+
+    An id's current row is its last change when the feed changes it at all,
+    else its stored row. So only the changes are reduced to one row per id,
+    and only those days of the stored table are read.
+    """
+    latest = latest_per_id(feed_changes(entries, database), CHANGE_ORDER)
+    on_days = F.col("create_date").isin(list(days))
+    fed = latest.where(~F.col("_deleted") & on_days).select(*ORDER_COLUMNS)
+    kept = (stored.where(on_days).select(*ORDER_COLUMNS)
+                  .join(latest.select("id"), "id", "left_anti"))
+    return fed.unionByName(kept.select(*ORDER_COLUMNS))
+
+
+def status_by_hour(current: DataFrame, date: str) -> DataFrame:
+    """(create_hour, order_status, orders, amount) of the current orders created on the date."""
+    return (current.where((F.col("create_date") == F.lit(date))
+                          & F.col("create_hour").isNotNull())
+                   .groupBy("create_hour", "order_status")
+                   .agg(F.count(F.lit(1)).alias("orders"),
+                        F.sum("total_amount").cast("decimal(28,2)").alias("amount")))

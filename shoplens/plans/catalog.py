@@ -210,6 +210,14 @@ def order_cdc_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.merge_changes(t.order_store, t.change_entries)
 
 
+def order_status_by_hour(spark: SparkSession, tables_dir: str, date: str | None = None
+                         ) -> DataFrame:
+    """Current orders of the report day by creation hour and status, after every change."""
+    day = report_date(spark, tables_dir, date)
+    t = Tables(spark, tables_dir)
+    return orders.status_by_hour(orders.merged_days(t.order_store, t.change_entries, [day]), day)
+
+
 def scan_order_day(spark: SparkSession, tables_dir: str, date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date, "order_store", "create_date")
     return _scan_day(Tables(spark, tables_dir).order_store, day, "create_date")

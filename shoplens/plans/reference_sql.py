@@ -281,6 +281,12 @@ SELECT {_ORDER_COLS} FROM (
         UNION ALL SELECT *, 1 FROM ({_MERGE_DELETES}) WHERE id IS NOT NULL)
 ) WHERE rn = 1 AND NOT deleted"""
 
+ORDER_STATUS_BY_HOUR = f"""
+SELECT create_hour, order_status, count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(28,2)) AS amount
+FROM ({ORDER_CDC_MERGE}) WHERE create_date = {REPORT_DATE} AND create_hour IS NOT NULL
+GROUP BY create_hour, order_status"""
+
 # ------------------------------------------------------------------ dashboard
 
 DAILY_TOTALS = f"""
@@ -483,6 +489,7 @@ _BY_NAME = {
     "alert_rings_report": ALERT_RINGS_REPORT,
     "dau_retention": DAU_RETENTION,
     "revenue_by_province": REVENUE_BY_PROVINCE,
+    "order_status_by_hour": ORDER_STATUS_BY_HOUR,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as

@@ -133,3 +133,14 @@ def test_approximate_devices_within_bound(spark, tables_root, folder):
     assert rows
     for r in rows:
         assert abs(r.est_devices - r.n) <= max(0.02 * r.n, 2)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merged_days_equal_the_whole_merge(spark, tables_root, folder):
+    t = Tables(spark, os.path.join(tables_root, folder))
+    whole = orders.merge_changes(t.order_store, t.change_entries)
+    days = [r[0] for r in whole.select("create_date").distinct().collect() if r[0]]
+    part = orders.merged_days(t.order_store, t.change_entries, days)
+    want = whole.where(F.col("create_date").isin(days))
+    assert part.count() == want.count() > 0
+    assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
