@@ -113,6 +113,16 @@ def new_devices(active: DataFrame, date: str) -> DataFrame:
             .select(F.lit(date).alias("date"), "new_devices"))
 
 
+def dau_by_channel(active: DataFrame, date: str) -> DataFrame:
+    """(channel, version, devices): active devices of the date by channel and app version.
+
+    Values are grouped as stored, case and blanks included; a missing value
+    is its own NULL group. Each device counts once, under its first launch.
+    """
+    return (active.where(F.col("log_date") == F.lit(date))
+                  .groupBy("channel", "version").agg(F.count(F.lit(1)).alias("devices")))
+
+
 def day_device_counts(active: DataFrame, date: str) -> DataFrame:
     """(dau, new_devices) of the date from one pass over the device-days up to it.
 

@@ -157,6 +157,11 @@ def dau_hourly(spark: SparkSession, tables_dir: str, date: str | None = None) ->
     return activity.dau_hourly(active_devices(spark, tables_dir), day)
 
 
+def dau_by_channel(spark: SparkSession, tables_dir: str, date: str | None = None) -> DataFrame:
+    day = report_date(spark, tables_dir, date)
+    return activity.dau_by_channel(active_devices(spark, tables_dir), day)
+
+
 def new_devices(spark: SparkSession, tables_dir: str, date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
     return activity.new_devices(active_devices(spark, tables_dir), day)

@@ -184,6 +184,10 @@ DAU_HOURLY = f"""
 SELECT log_hour, count(*) AS devices FROM ({ACTIVE}) WHERE log_date = {REPORT_DATE}
 GROUP BY log_hour"""
 
+DAU_BY_CHANNEL = f"""
+SELECT channel, version, count(*) AS devices FROM ({ACTIVE})
+WHERE log_date = {REPORT_DATE} GROUP BY channel, version"""
+
 NEW_DEVICES = f"""
 SELECT {REPORT_DATE} AS date, count(*) AS new_devices FROM (
   SELECT mid FROM ({ACTIVE}) GROUP BY mid HAVING min(log_date) = {REPORT_DATE})"""
@@ -490,6 +494,7 @@ _BY_NAME = {
     "dau_retention": DAU_RETENTION,
     "revenue_by_province": REVENUE_BY_PROVINCE,
     "order_status_by_hour": ORDER_STATUS_BY_HOUR,
+    "dau_by_channel": DAU_BY_CHANNEL,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as
