@@ -94,17 +94,21 @@ def decode_orders(orders: DataFrame) -> DataFrame:
                     parse_amount("total_amount").alias("total_amount")))
 
 
-def to_order_rows(orders: DataFrame, keep: tuple[str, ...] = ("seq", "row_index")) -> DataFrame:
-    """Accepted feed orders as order-table rows: masked, typed and dated."""
+def order_row_columns() -> list[Column]:
+    """Expressions turning an image's text columns into an order-table row: masked, typed, dated."""
     converted = {
         "consignee": mask_name("consignee"),
         "consignee_tel": mask_phone("consignee_tel"),
         "total_amount": parse_amount("total_amount"),
     }
     cols = [converted.get(c, F.col(c)).alias(c) for c in ORDER_FIELDS]
-    cols += [order_date("create_time").alias("create_date"),
-             order_hour("create_time").alias("create_hour")]
-    return accepted(orders).select(*keep, *cols)
+    return cols + [order_date("create_time").alias("create_date"),
+                   order_hour("create_time").alias("create_hour")]
+
+
+def to_order_rows(orders: DataFrame, keep: tuple[str, ...] = ("seq", "row_index")) -> DataFrame:
+    """Accepted feed orders as order-table rows: masked, typed and dated."""
+    return accepted(orders).select(*keep, *order_row_columns())
 
 
 def latest_per_id(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -140,18 +144,20 @@ def order_table_days(stored: DataFrame, entries: DataFrame, days: list[str],
     """The rows of `order_table` whose create_date is one of `days`, without rebuilding the rest.
 
     An id's row in the order table is its latest feed insert when the feed
-    inserts it at all, else its stored row. So the rows of some days are the
-    latest feed rows dated on those days, plus the stored rows of those days
-    whose id the feed never inserts. Only those days of the stored table are
-    read (the filter reaches the scan), and the feed is reduced to one row
-    per id; the history of other days is never aggregated.
+    inserts it at all, else its stored row. So it is enough to upsert the
+    feed into the stored rows of those days and keep the result's rows of
+    those days: an id stored on another day either has a feed row, which
+    wins anyway, or is not on those days. Only those days of the stored
+    table are read (the filter reaches the scan), and the feed is parsed
+    once, in the same aggregate.
     """
-    latest = latest_per_id(to_order_rows(feed_orders(entries, database)), ["seq", "row_index"])
     on_days = F.col("create_date").isin(list(days))
-    fed = latest.where(on_days).select(*ORDER_COLUMNS)
-    kept = (stored.where(on_days).select(*ORDER_COLUMNS)
-                  .join(latest.select("id"), "id", "left_anti"))
-    return fed.unionByName(kept.select(*ORDER_COLUMNS))
+    return (upsert_orders(stored.where(on_days), to_order_rows(feed_orders(entries, database)))
+            .where(on_days))
+
+
+# Order of changes in the feed: binlog file, position in it, row of the entry.
+CHANGE_ORDER = ["log_file", "log_pos", "row_index"]
 
 
 def feed_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
@@ -159,33 +165,24 @@ def feed_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
 
     (ORDER_COLUMNS, log_file, log_pos, row_index, _deleted). Copies of one
     binlog position count once. Inserts and updates carry their converted
-    after-image, deletes only the id; images that would be rejected are
-    left out, so the change before them stands.
+    after-image, deletes only the id of their before-image; images that
+    would be rejected are left out, so the change before them stands. One
+    projection over the changed rows, so the feed is read once.
     """
     base = (entries.where((F.col("entry_type") == F.lit(ROW_DATA))
                           & (F.col("schema_name") == F.lit(database))
                           & (F.col("table_name") == F.lit(ORDER_TABLE))
                           & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
                    .dropDuplicates(["log_file", "log_pos"]))
-    rows = changed_rows(base)
-    written = (rows.where(F.col("event_type").isin("INSERT", "UPDATE"))
-                   .select("log_file", "log_pos", "row_index", *image_fields(F.col("after"))))
-    puts = to_order_rows(written, keep=("log_file", "log_pos", "row_index")).withColumn(
-        "_deleted", F.lit(False))
-    deleted_id = F.element_at(image_map(F.col("before")), F.lit("id"))
-    deletes = (rows.where(F.col("event_type") == F.lit("DELETE"))
-                   .select("log_file", "log_pos", "row_index", deleted_id.alias("id"))
-                   .where(F.col("id").isNotNull()))
-    deletes = deletes.select(
-        *[F.col(c) if c in ("log_file", "log_pos", "row_index", "id") else F.lit(None).alias(c)
-          for c in ["log_file", "log_pos", "row_index"] + ORDER_COLUMNS],
-        F.lit(True).alias("_deleted"))
-    deletes = deletes.select(*[
-        F.col(c).cast(puts.schema[c].dataType) for c in puts.columns])
-    return puts.unionByName(deletes)
-
-
-CHANGE_ORDER = ["log_file", "log_pos", "row_index"]
+    deleted = F.col("event_type") == F.lit("DELETE")
+    image = F.when(deleted, F.col("before")).otherwise(F.col("after"))
+    flat = changed_rows(base).select(*CHANGE_ORDER, deleted.alias("_deleted"),
+                                     *image_fields(image))
+    kept = F.when(F.col("_deleted"), F.col("id").isNotNull()).otherwise(_reject_reason().isNull())
+    rows = flat.where(kept).select(*CHANGE_ORDER, "_deleted", *order_row_columns())
+    cols = [F.col(c) if c == "id" else F.when(~F.col("_deleted"), F.col(c)).alias(c)
+            for c in ORDER_COLUMNS]
+    return rows.select(*CHANGE_ORDER, *cols, "_deleted")
 
 
 def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABASE) -> DataFrame:
@@ -211,15 +208,12 @@ def merged_days(stored: DataFrame, entries: DataFrame, days: list[str],
     """The rows of `merge_changes` whose create_date is one of `days`.
 
     An id's current row is its last change when the feed changes it at all,
-    else its stored row. So only the changes are reduced to one row per id,
-    and only those days of the stored table are read.
+    else its stored row; so merging the changes into the stored rows of
+    those days alone and keeping the result's rows of those days is exact.
+    Only those days of the stored table are read.
     """
-    latest = latest_per_id(feed_changes(entries, database), CHANGE_ORDER)
     on_days = F.col("create_date").isin(list(days))
-    fed = latest.where(~F.col("_deleted") & on_days).select(*ORDER_COLUMNS)
-    kept = (stored.where(on_days).select(*ORDER_COLUMNS)
-                  .join(latest.select("id"), "id", "left_anti"))
-    return fed.unionByName(kept.select(*ORDER_COLUMNS))
+    return merge_changes(stored.where(on_days), entries, database).where(on_days)
 
 
 def status_by_hour(current: DataFrame, date: str) -> DataFrame:
