@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.time import utc_date
 from shoplens.session import materialize
 
 # Event kinds the rule looks at, compared exactly (case and blanks matter).
@@ -247,6 +248,23 @@ def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
                    .drop("_evs"))
 
 
+def coupon_claims_by_item(events: DataFrame) -> DataFrame:
+    """(log_date, item_id, claims, accounts) of coupon claims per item and UTC day.
+
+    `events` are decoded events of a topic whose redelivered copies were
+    dropped. Claims count events whose event_id is exactly coupon and that
+    name an item; accounts are their distinct non-null uids. Grouping on
+    (day, item) has a map-side partial step, so a hot item sends one row per
+    map task, and the distinct accounts are counted after a distinct step
+    on (day, item, uid).
+    """
+    claims = (events.where((F.col("event_id") == F.lit(COUPON)) & F.col("item_id").isNotNull())
+                    .select(utc_date("ts").alias("log_date"), "item_id", "uid"))
+    return (claims.groupBy("log_date", "item_id")
+                  .agg(F.count(F.lit(1)).alias("claims"),
+                       F.count_distinct("uid").alias("accounts")))
+
+
 def decoded_once(events: DataFrame) -> DataFrame:
     """The rule's event columns, computed once for the several steps that read them.
 

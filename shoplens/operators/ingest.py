@@ -154,3 +154,15 @@ def dedupe_messages(msgs: DataFrame, source: str) -> DataFrame:
 def dedupe_topic_messages(startup_msgs: DataFrame, event_msgs: DataFrame) -> DataFrame:
     return (dedupe_messages(startup_msgs, "startup_msgs")
             .unionByName(dedupe_messages(event_msgs, "event_msgs")))
+
+
+def without_redeliveries(msgs: DataFrame) -> DataFrame:
+    """Messages with redelivered copies dropped: the lowest seq of each identical text.
+
+    Grouped on the text's SHA-256 digest and length, with a map-side
+    partial step, as in `dedupe_messages`.
+    """
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    first = F.min_by(F.struct(*msgs.columns), F.col("seq"))
+    return (msgs.groupBy(digest.alias("_digest"), F.octet_length("value").alias("_len"))
+                .agg(first.alias("m")).select("m.*"))

@@ -301,3 +301,8 @@ def account_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_rings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rings.alert_rings_report(events(spark, tables_dir))
+
+
+def coupon_claims_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = ingest.without_redeliveries(Tables(spark, tables_dir).event_msgs)
+    return alerts.coupon_claims_by_item(ingest.decode_events(msgs))

@@ -412,6 +412,15 @@ last AS (SELECT max(CAST(log_date AS DATE)) AS last_day FROM days)
 SELECT p.log_date, p.new_devices, {_retained(1)}, {_retained(7)}, {_retained(30)}
 FROM p, last"""
 
+_EVENTS_ONCE = _decoded("(SELECT * FROM event_msgs WHERE seq IN "
+                        "(SELECT min(seq) FROM event_msgs GROUP BY value)) AS once", EVENT_FIELDS)
+
+COUPON_CLAIMS_BY_ITEM = f"""
+SELECT strftime(epoch_ms(ts), '%Y-%m-%d') AS log_date, item_id, count(*) AS claims,
+       count(DISTINCT uid) AS accounts
+FROM ({_EVENTS_ONCE}) WHERE event_id = 'coupon' AND item_id IS NOT NULL
+GROUP BY 1, 2"""
+
 DAU_STREAM = f"""
 SELECT {DAU_COLS} FROM ({ACTIVE}) a
 WHERE NOT EXISTS (SELECT 1 FROM dau_store d WHERE d.log_date = a.log_date AND d.mid = a.mid)"""
@@ -495,6 +504,7 @@ _BY_NAME = {
     "revenue_by_province": REVENUE_BY_PROVINCE,
     "order_status_by_hour": ORDER_STATUS_BY_HOUR,
     "dau_by_channel": DAU_BY_CHANNEL,
+    "coupon_claims_by_item": COUPON_CLAIMS_BY_ITEM,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as
