@@ -9,7 +9,7 @@ share one. Sets also take part in the next higher band, to meet partners there.
 
 No link is lost: signatures propose pairs, an exact comparison decides. Groups
 of many near copies are not expanded into all pairs. Members are first compared
-with one representative per signature; only pairs that are still in different
+with representatives of each signature; only pairs that are still in different
 components are compared afterwards.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected
+from shoplens.llm.scratch import Scratch
 from shoplens.llm.text import WordHashes, mix, slices, windows
 from shoplens.session import materialize
 
@@ -73,26 +74,37 @@ def shingle_sets(texts: list[bytes], hashes: WordHashes, size: int) -> list[np.n
     return sets
 
 
+def flattened(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All sets' shingles in a row, and the set that each belongs to."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    flat = np.concatenate(sets) if sets else np.empty(0, np.uint64)
+    return flat, np.repeat(np.arange(len(sets)), sizes)
+
+
 def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     """One 64-bit key per set, equal for equal sets."""
-    return np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets],
-                    np.uint64).view(np.int64)
+    flat, owner = flattened(sets)
+    keys = np.fromiter(map(len, sets), np.uint64, len(sets))
+    np.add.at(keys, owner, mix(flat))
+    return keys.view(np.int64)
 
 
-def sketch(shingles: np.ndarray) -> list[int]:
-    """256 parity bits: two sets' sketches differ in no more bits than the sets in shingles."""
-    bits = np.bincount((mix(shingles ^ GOLDEN) >> np.uint64(56)).astype(np.int64),
-                       minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """256 parity bits per set: two sketches differ in no more bits than the sets in shingles."""
+    flat, owner = flattened(sets)
+    width = 64 * SKETCH_WORDS
+    bits = (mix(flat ^ GOLDEN) >> np.uint64(56)).astype(np.int64)
+    odd = np.bincount(owner * width + bits, minlength=len(sets) * width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), SKETCH_WORDS)
 
 
 def signatures(sets: list[np.ndarray], keys: np.ndarray, bands: Bands
                ) -> tuple[np.ndarray, np.ndarray]:
     """(signature, key) pairs of the sets, each in its own and the next band."""
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    if not sizes.sum():
+    flat, owner = flattened(sets)
+    if not len(flat):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    sizes = np.bincount(owner, minlength=len(sets))
     found, nodes = [], []
     for step in (0, 1):
         band = bands.of(sizes) + step
@@ -132,15 +144,15 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFra
     def profile(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for column in columns:
-            sizes, keys, sketches = [], [], []
+            sizes, keys, bits = [], [], [np.empty((0, SKETCH_WORDS), np.int64)]
             for _, texts in slices(column):
                 sets = shingle_sets(texts, hashes, size)
                 sizes += map(len, sets)
                 keys += [k if len(s) else None for k, s in zip(set_keys(sets).tolist(), sets)]
-                sketches += map(sketch, sets)
+                bits.append(sketches(sets))
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 *[pa.array([s[i] for s in sketches], pa.int64()) for i in range(SKETCH_WORDS)]],
+                 *[pa.array(column) for column in np.concatenate(bits).T]],
                 ["n_shingles", "node", *[f"s{i}" for i in range(SKETCH_WORDS)]])
 
     fields = ", ".join(f"s{i} long" for i in range(SKETCH_WORDS))
@@ -201,50 +213,70 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                  .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
+def _unsettled(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Profiled members of the signatures that sets of different components share."""
+    placed = (members.select("signature", "node").join(sets, "node").join(roots, "node", "left")
+                     .withColumn("root", F.coalesce("root", "node")))
+    split = (placed.groupBy("signature").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
+                   .where("lo < hi").select("signature"))
+    return placed.join(split, "signature", "left_semi")
+
+
 def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
                     percent: int) -> tuple[DataFrame, DataFrame]:
     """(profiles of all rows, (node, root) of linked sets)."""
+    scratch = Scratch(docs.sparkSession, "shingle-join")
     profiles = materialize(_profiles(docs, id_col, text_col, shingle_words))
-    nodes = profiles.where("node IS NOT NULL").dropDuplicates(["node"])
     # One shuffle by signature serves both the grouping and the join.
     rows = _signature_rows(docs, text_col, shingle_words, percent).repartition("signature")
     shared = (rows.groupBy("signature").agg(F.min("node").alias("least"),
                                             F.max("node").alias("most")).where("least < most"))
-    members = materialize(rows.join(shared.select("signature", "least").hint("shuffle_hash"),
-                                    "signature").distinct())
-
+    members = scratch.store(rows.join(shared.select("signature", "least").hint("shuffle_hash"),
+                                      "signature"))
     sketched = ["node", "n_shingles", *[f"s{i}" for i in range(SKETCH_WORDS)]]
-    sets = materialize(nodes.select(*sketched, "text_key")
-                            .join(members.select("node").distinct(), "node", "left_semi"))
+    sets = scratch.store(profiles.where("node IS NOT NULL").dropDuplicates(["node"])
+                                 .join(members.select("node").distinct(), "node", "left_semi")
+                                 .select(*sketched, "text_key"))
     text = F.col(text_col)
-    texts = (docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
-                 .join(sets.select("node", "text_key"), "text_key")
-                 .dropDuplicates(["node"]).select("node", "text"))
+    texts = scratch.store(docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
+                              .join(sets.select("node", "text_key"), "text_key")
+                              .dropDuplicates(["text_key"]).select("node", "text"))
+    x, y = sets.alias("x"), sets.alias("y")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return materialize(_verified(pairs, texts, shingle_words, percent))
 
+    # First, every member against its signature's least node: one comparison
+    # for most copies, as a group's signatures tend to have the same least node.
     pairs = (members.where("node != least").select(F.col("node").alias("a"),
                                                    F.col("least").alias("b")).distinct()
-                    .join(sets.alias("x"), F.col("a") == F.col("x.node"))
-                    .join(sets.alias("y"), F.col("b") == F.col("y.node"))
+                    .join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
                     .where(_may_link("x", "y", percent)).select("a", "b"))
-    links = materialize(_verified(pairs, texts, shingle_words, percent))
+    links = verified(pairs)
     roots = connected(links)
 
-    # What the representatives did not settle: pairs that share a signature
-    # but lie in different components.
-    placed = (members.select("signature", "node").join(sets, "node")
-                     .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    split = (placed.groupBy("signature").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
-                   .where("lo < hi").select("signature"))
-    placed = materialize(placed.join(split, "signature", "left_semi"))
-    rest = (placed.alias("x").join(placed.alias("y"), (F.col("x.signature") == F.col("y.signature"))
-                                   & (F.col("x.root") < F.col("y.root"))
-                                   & _may_link("x", "y", percent))
-                  .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    rest = materialize(rest)
-    if not rest.isEmpty():
-        more = materialize(_verified(rest, texts, shingle_words, percent))
-        if not more.isEmpty():
-            roots = connected(links.union(more))
+    # Then against a member drawn anew for each signature, which joins groups
+    # whose members are not all similar to one of them.
+    left = scratch.store(_unsettled(members, sets, roots))
+    drawn = (left.groupBy("signature")
+                 .agg(F.min_by(F.struct("root", *sketched), F.xxhash64("signature", "node"))
+                       .alias("y")).select("signature", "y.*"))
+    pairs = (left.alias("x").join(drawn.alias("y"), "signature")
+                 .where((F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent))
+                 .select(F.greatest("x.node", "y.node").alias("a"),
+                         F.least("x.node", "y.node").alias("b")).distinct())
+    links = materialize(links.union(verified(pairs)))
+    roots = connected(links)
+
+    # Last, all remaining pairs of different components that share a signature.
+    left = scratch.store(_unsettled(left, sets, roots))
+    pairs = (left.alias("x").join(left.alias("y"), (F.col("x.signature") == F.col("y.signature"))
+                                  & (F.col("x.root") < F.col("y.root"))
+                                  & _may_link("x", "y", percent))
+                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    links = materialize(links.union(verified(pairs)))
+    roots = connected(links)
+    scratch.drop()
     return profiles, roots
 
 
