@@ -1,4 +1,4 @@
-"""Connected components of large link tables, by alternating star contraction."""
+"""Connected components of large link tables, by hooking and pointer jumping."""
 
 from __future__ import annotations
 
@@ -8,40 +8,31 @@ from pyspark.sql import functions as F
 from shoplens.session import materialize
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
-                           F.sum(F.hash("a", "b").cast("long"))).first())
+def _round(edges: DataFrame) -> DataFrame:
+    """(a, b, moved): nodes tied to smaller ones nearer the least node of their component.
 
-
-def _stars(pairs: DataFrame, wider: DataFrame) -> DataFrame:
-    """Every `b` of (a, b) tied to the least node next to `a`; `wider` gives those neighbours."""
-    least = wider.groupBy("a").agg(F.min("b").alias("m"))
-    return (pairs.join(least.withColumn("m", F.least("a", "m")), "a")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct())
+    Each node keeps one tie, to its least neighbour's own least neighbour; its
+    other neighbours are tied to its least one.
+    """
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    above = least.select(F.col("a").alias("m"), F.col("m").alias("top"))
+    jumped = least.join(above, "m", "left").select(
+        "a", F.coalesce("top", "m").alias("b"), F.col("top").isNotNull().alias("moved"))
+    hooked = (edges.join(least, "a").where("b != m")
+                   .select(F.col("b").alias("a"), F.col("m").alias("b"), F.lit(True).alias("moved")))
+    return jumped.union(hooked).groupBy("a", "b").agg(F.max("moved").alias("moved"))
 
 
 def connected(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, root) for every node of (a, b) that is not its component's least node.
 
-    Each round ties a node's larger neighbours, then its smaller ones, to the
-    least node in sight, which shrinks paths as fast as stars. Rounds are
-    checkpointed; only a count and checksum of the links reach the driver.
+    Rounds are checkpointed and go on until nothing moves; only that yes or no
+    reaches the driver.
     """
-    edges = materialize(links.where("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = _fingerprint(edges)
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"),
+                                         F.least("a", "b").alias("b"))
     for _ in range(max_rounds):
-        if not before[0]:
-            break
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _stars(both.where("b > a"), both)
-        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        own = down.select("a", F.col("a").alias("b")).distinct()
-        edges = materialize(_stars(down.union(own), down))
-        after = _fingerprint(edges)
-        if after == before:
-            break
-        before = after
-    else:
-        raise RuntimeError("components did not settle")
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        edges = materialize(_round(edges))
+        if edges.where("moved").isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    raise RuntimeError("components did not settle")

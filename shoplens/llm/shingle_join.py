@@ -29,6 +29,9 @@ from shoplens.llm.text import WordHashes, mix, slices, windows
 from shoplens.session import materialize
 
 SKETCH_WORDS = 4
+# Bits of the map that tells which texts may be wanted, in rows of 4 KB.
+WANTED_BITS = 1 << 27
+MAP_ROW_BITS = 1 << 15
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -213,6 +216,30 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                  .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
+def _wanted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`rows` without most of those whose key is not in `keys`.
+
+    A bitmap of fixed size marks the keys' hashes, so that a later join need not
+    shuffle the texts of all documents. It only ever lets too many rows pass.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(WANTED_BITS))
+    marked = (keys.select(place.alias("p"))
+                  .groupBy(F.expr(f"p div {MAP_ROW_BITS}").cast("int").alias("row"))
+                  .agg(F.bitmap_construct_agg(F.col("p") % MAP_ROW_BITS).alias("bits")).collect())
+    bitmap = {r["row"]: np.frombuffer(bytes(r["bits"]), np.uint8) for r in marked}
+    whole = np.zeros((WANTED_BITS // MAP_ROW_BITS, MAP_ROW_BITS // 8), np.uint8)
+    for row, bits in bitmap.items():
+        whole[row] = bits
+    shared = rows.sparkSession.sparkContext.broadcast(whole.ravel())
+
+    def marked_in(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            at = column.to_numpy(zero_copy_only=False)
+            yield pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return rows.where(F.arrow_udf(marked_in, "boolean")(place))
+
+
 def _unsettled(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Profiled members of the signatures that sets of different components share."""
     placed = (members.select("signature", "node").join(sets, "node").join(roots, "node", "left")
@@ -238,7 +265,8 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                                  .join(members.select("node").distinct(), "node", "left_semi")
                                  .select(*sketched, "text_key"))
     text = F.col(text_col)
-    texts = scratch.store(docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
+    keyed = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
+    texts = scratch.store(_wanted(keyed, sets, "text_key")
                               .join(sets.select("node", "text_key"), "text_key")
                               .dropDuplicates(["text_key"]).select("node", "text"))
     x, y = sets.alias("x"), sets.alias("y")
@@ -253,7 +281,7 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                     .join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
                     .where(_may_link("x", "y", percent)).select("a", "b"))
     links = verified(pairs)
-    roots = connected(links)
+    roots = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
 
     # Then against a member drawn anew for each signature, which joins groups
     # whose members are not all similar to one of them.
@@ -265,7 +293,7 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                  .where((F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent))
                  .select(F.greatest("x.node", "y.node").alias("a"),
                          F.least("x.node", "y.node").alias("b")).distinct())
-    links = materialize(links.union(verified(pairs)))
+    links = links.union(verified(pairs))
     roots = connected(links)
 
     # Last, all remaining pairs of different components that share a signature.
@@ -274,8 +302,9 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                                   & (F.col("x.root") < F.col("y.root"))
                                   & _may_link("x", "y", percent))
                  .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = materialize(links.union(verified(pairs)))
-    roots = connected(links)
+    more = verified(pairs)
+    if not more.isEmpty():
+        roots = connected(links.union(more))
     scratch.drop()
     return profiles, roots
 
