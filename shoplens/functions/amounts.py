@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.schemas import AMOUNT_TYPE
 
 # Optional sign, digits, optional point followed by digits; nothing else.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_amount(text: Column | str) -> Column:

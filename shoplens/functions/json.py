@@ -3,8 +3,8 @@
 Two ways in. `with_members` reads chosen top-level members of messages in one
 streaming pass (`from_json`, which skips members it does not need, such as
 long nested extras); members whose JSON type matters are read as VARIANT and
-checked with `schema_of_variant`. `json_object_keys` validates that the text
-is one JSON object. `with_parsed` builds a whole VARIANT, for rewriting an
+checked with `schema_of_variant`. Both parse the text inside brackets, which
+makes sure that it is one JSON object and nothing else. `with_parsed` builds a whole VARIANT, for rewriting an
 object while keeping every member (stamping).
 """
 
@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse(text: Column | str) -> Column:
-    """Parse JSON text to a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+def _as_list(text: Column | str) -> Column:
+    """The text as the only element of a JSON array.
+
+    Parsers accept a value followed by other text; inside brackets the whole
+    text has to be one value.
+    """
+    return F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit("]"))
 
 
 def with_parsed(df: DataFrame, text: str, out: str = "_v") -> DataFrame:
@@ -25,10 +29,13 @@ def with_parsed(df: DataFrame, text: str, out: str = "_v") -> DataFrame:
     The parse is emitted through a one-element generator. Filters on values
     derived from it cannot be pushed below a generator's output, so the
     optimizer cannot inline the parse into each predicate and run it several
-    times per message. Valid JSON whose first non-blank character is an
-    opening brace is an object, which avoids walking the whole value.
+    times per message. A single value whose first non-blank character is an
+    opening brace is an object. Of members with the same name the last counts.
     """
-    parsed = df.withColumn(out, F.explode(F.array(parse(text))))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    values = F.try_variant_get(F.try_parse_json(_as_list(text)), "$", "array<variant>")
+    parsed = (df.withColumn(out, F.explode(F.array(values)))
+                .withColumn(out, F.when(F.size(out) == 1, F.get(out, F.lit(0)))))
     opens_object = F.col(text).rlike(r"^[ \t\r\n]*\{")
     return parsed.withColumn(f"{out}_obj", F.col(out).isNotNull() & opens_object)
 
@@ -43,9 +50,13 @@ def with_members(df: DataFrame, text: str, typed: list[str], as_text: list[str],
     a one-element generator so filters on it cannot duplicate it.
     """
     fields = [f"`{m}` variant" for m in typed] + [f"`{m}` string" for m in as_text]
-    parsed = F.struct(F.json_object_keys(F.col(text)).isNotNull().alias("obj"),
-                      F.from_json(F.col(text), ", ".join(fields)).alias("r"))
-    return df.withColumn(out, F.explode(F.array(parsed)))
+    values = F.from_json(_as_list(text), f"array<struct<{', '.join(fields).replace('` ', '`:')}>>",
+                         {"allowSingleQuotes": "false"})
+    parsed = df.withColumn(out, F.explode(F.array(values)))
+    one = F.when(F.size(out) == 1, F.get(out, F.lit(0)))
+    opens_object = F.col(text).rlike(r"^[ \t\r\n]*\{")
+    return parsed.withColumn(out, F.struct(
+        F.coalesce(one.isNotNull() & opens_object, F.lit(False)).alias("obj"), one.alias("r")))
 
 
 def _path(name: str) -> str:
@@ -62,20 +73,10 @@ def json_type(v: Column, name: str | None = None) -> Column:
     return F.schema_of_variant(target)
 
 
-def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.coalesce(json_type(v).startswith("OBJECT<"), F.lit(False))
-
-
 def is_string_member(v: Column, name: str) -> Column:
     return F.coalesce(json_type(v, name) == "STRING", F.lit(False))
 
 
-def is_integer_member(v: Column, name: str) -> Column:
-    """True when the member is a JSON integer that fits a BIGINT."""
-    return F.coalesce(json_type(v, name) == "BIGINT", F.lit(False))
-
-
 def is_string(member: Column) -> Column:
     """True when a member read as VARIANT holds a JSON string."""
     return F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
@@ -94,10 +95,6 @@ def member_text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, _path(name), "string")
 
 
-def member_long(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, _path(name), "bigint")
-
-
 def stamp_member(v: Column, name: str, value: Column) -> Column:
     """JSON text of object `v` with top-level member `name` set to `value`.
 

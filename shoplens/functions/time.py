@@ -12,28 +12,41 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
+# The first and last millisecond of years 1 to 9999, the days yyyy-MM-dd can name.
+FIRST_MS = -62_135_596_800_000
+LAST_MS = 253_402_300_799_999
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def has_date(ts_ms: Column | str) -> Column:
+    """Whether epoch milliseconds fall into years 1 to 9999; false for NULL."""
+    return F.coalesce(_col(ts_ms).between(FIRST_MS, LAST_MS), F.lit(False))
+
+
+def _dated(ts_ms: Column | str) -> Column:
+    return F.when(has_date(ts_ms), _col(ts_ms))
+
+
 def utc_date(ts_ms: Column | str) -> Column:
-    """UTC calendar day of epoch milliseconds as yyyy-MM-dd text."""
-    ms = _col(ts_ms)
+    """UTC calendar day of epoch milliseconds as yyyy-MM-dd text, NULL outside years 1 to 9999."""
+    ms = _dated(ts_ms)
     days = ((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / MS_PER_DAY).cast("int")
     return F.date_from_unix_date(days).cast("string")
 
 
 def utc_hour(ts_ms: Column | str) -> Column:
-    """UTC hour of epoch milliseconds as two digits, 00 to 23."""
-    ms = _col(ts_ms)
+    """UTC hour of epoch milliseconds as two digits, NULL outside years 1 to 9999."""
+    ms = _dated(ts_ms)
     hour = (F.pmod(ms, F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
     return F.lpad(hour.cast("string"), 2, "0")
 
 
 def event_time(ts_ms: Column | str) -> Column:
-    """The instant `ts_ms` milliseconds after the epoch."""
-    return F.timestamp_millis(_col(ts_ms))
+    """The instant `ts_ms` milliseconds after the epoch, NULL outside years 1 to 9999."""
+    return F.timestamp_millis(_dated(ts_ms))
 
 
 def epoch_ms(ts: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.time import utc_date, utc_hour
+from shoplens.functions.time import event_time, has_date, utc_date, utc_hour
 from shoplens.schemas import DAU_COLUMNS
 
 DEVICE_DAY = ["log_date", "mid"]
@@ -19,13 +19,13 @@ DEVICE_DAY = ["log_date", "mid"]
 def with_log_time(launches: DataFrame) -> DataFrame:
     """(seq, ts, event_time, log_date, log_hour) of each launch, UTC, from epoch ms."""
     return launches.select(
-        "seq", "ts", F.timestamp_millis("ts").alias("event_time"),
+        "seq", "ts", event_time("ts").alias("event_time"),
         utc_date("ts").alias("log_date"), utc_hour("ts").alias("log_hour"))
 
 
 def dated(launches: DataFrame) -> DataFrame:
-    """Launch rows with log_date and log_hour added (UTC day and hour of ts)."""
-    return launches.withColumn("log_date", utc_date("ts")).withColumn("log_hour", utc_hour("ts"))
+    """Launch rows with log_date and log_hour added; launches at times without a day are left out."""
+    return launches.where(has_date("ts")).withColumn("log_date", utc_date("ts")).withColumn("log_hour", utc_hour("ts"))
 
 
 def first_startups(launches: DataFrame) -> DataFrame:

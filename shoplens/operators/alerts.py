@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.time import utc_date
+from shoplens.functions.time import has_date, utc_date
 from shoplens.session import materialize
 
 # Event kinds the rule looks at, compared exactly (case and blanks matter).
@@ -51,6 +51,7 @@ def sliding_events(events: DataFrame, length: int = WINDOW_MS, slide: int = SLID
     Window ends are the multiples of `slide` in (ts, ts + length].
     """
     ts = F.col("ts")
+    events = events.where(has_date("ts"))
     first_end = _bucket(ts, slide) + slide
     last_end = _bucket(ts + length, slide)
     count = ((last_end - first_end) / slide).cast("int") + 1
@@ -84,7 +85,7 @@ def bucket_activity(events: DataFrame, slide: int = SLIDE_MS,
     ]
     if with_events:
         aggs.append(F.array_sort(F.collect_list(F.struct("ts", "seq", "event_id"))).alias("evs"))
-    return events.groupBy("mid", _bucket(F.col("ts"), slide).alias("bucket")).agg(*aggs)
+    return events.where(has_date("ts")).groupBy("mid", _bucket(F.col("ts"), slide).alias("bucket")).agg(*aggs)
 
 
 # Buckets of one device and hour are placed in the same task before the
@@ -95,8 +96,8 @@ def bucket_activity(events: DataFrame, slide: int = SLIDE_MS,
 COLOCATE_MS = 3_600_000
 
 
-def _block(bucket: Column) -> Column:
-    return bucket - F.pmod(bucket, F.lit(COLOCATE_MS))
+def _block(bucket: Column, length: int = COLOCATE_MS) -> Column:
+    return bucket - F.pmod(bucket, F.lit(length))
 
 
 def _windows_of_buckets(buckets: DataFrame, length: int, slide: int, payload: list[str],
@@ -136,16 +137,16 @@ def burst_buckets(buckets: DataFrame, min_accounts: int = MIN_ACCOUNTS,
     sums; only the copy in its own block is kept.
     """
     reach = length - slide
-    if 2 * reach >= COLOCATE_MS:
-        raise ValueError("window length must stay under half an hour for the burst filter")
-    block = _block(F.col("bucket"))
+    # Blocks of whole hours, long enough that a bucket is near one edge at most.
+    size = COLOCATE_MS * (1 + 2 * length // COLOCATE_MS)
+    block = _block(F.col("bucket"), size)
     offset = F.col("bucket") - block
     copies = F.array(
         F.struct(block.alias("block"), F.lit(True).alias("home")),
         F.when(offset <= reach,
-               F.struct((block - COLOCATE_MS).alias("block"), F.lit(False).alias("home"))),
-        F.when(offset >= COLOCATE_MS - reach - slide,
-               F.struct((block + COLOCATE_MS).alias("block"), F.lit(False).alias("home"))))
+               F.struct((block - size).alias("block"), F.lit(False).alias("home"))),
+        F.when(offset >= size - reach - slide,
+               F.struct((block + size).alias("block"), F.lit(False).alias("home"))))
     spread = (buckets.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull()))
                                    .alias("_c"))
                      .withColumn("_block", F.col("_c.block")))
@@ -233,7 +234,7 @@ def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
     covered = (windows.select(*dict.fromkeys([*ids, "ts"]),
                               F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k"))
                       .select(*ids, (F.col("ts") - F.col("_k") * slide).alias("bucket")))
-    ev = (events.where(F.col("event_id").isNotNull())
+    ev = (events.where(F.col("event_id").isNotNull() & has_date("ts"))
                 .select("mid", _bucket(F.col("ts"), slide).alias("bucket"),
                         F.col("ts").alias("ets"), "seq", "event_id"))
     if windows.count() * n <= BROADCAST_KEYS:
@@ -258,7 +259,8 @@ def coupon_claims_by_item(events: DataFrame) -> DataFrame:
     map task, and the distinct accounts are counted after a distinct step
     on (day, item, uid).
     """
-    claims = (events.where((F.col("event_id") == F.lit(COUPON)) & F.col("item_id").isNotNull())
+    claims = (events.where((F.col("event_id") == F.lit(COUPON)) & F.col("item_id").isNotNull()
+                           & has_date("ts"))
                     .select(utc_date("ts").alias("log_date"), "item_id", "uid"))
     return (claims.groupBy("log_date", "item_id")
                   .agg(F.count(F.lit(1)).alias("claims"),

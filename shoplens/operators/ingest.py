@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import json as J
-from shoplens.functions.time import epoch_ms, utc_date
+from shoplens.functions.time import epoch_ms, has_date, utc_date
 from shoplens.schemas import EVENT_FIELDS, LAUNCH_FIELDS
 
 # Topic names of the collector's routing.
@@ -39,7 +39,7 @@ def stamp_logs(posts: DataFrame) -> DataFrame:
 def post_rejects(posts: DataFrame) -> DataFrame:
     """(post_id, reason, body) of bodies that are not JSON objects: 'empty' or 'malformed'."""
     parsed = _parsed_posts(posts)
-    reason = (F.when(F.coalesce(F.trim(F.col("body")), F.lit("")) == "", F.lit("empty"))
+    reason = (F.when(F.coalesce(F.col("body"), F.lit("")).rlike(r"^\s*\z"), F.lit("empty"))
                .otherwise(F.lit("malformed")))
     return (parsed.where(~F.col("_v_obj"))
                   .select("post_id", reason.alias("reason"), "body"))
@@ -129,6 +129,14 @@ def message_rejects(msgs: DataFrame, source: str) -> DataFrame:
             .select(F.lit(source).alias("source"), "seq", F.col("_reason").alias("reason"), "value"))
 
 
+def stream_rejects(msgs: DataFrame, source: str) -> DataFrame:
+    """Messages a streaming job leaves out: those not decoded, and 'no_date' for impossible times."""
+    seen = F.when(~has_date(F.col("_m.r.ts").try_cast("bigint")), F.lit("no_date"))
+    return (_parsed_messages(msgs).withColumn("_reason", F.coalesce("_reason", seen))
+            .where(F.col("_reason").isNotNull())
+            .select(F.lit(source).alias("source"), "seq", F.col("_reason").alias("reason"), "value"))
+
+
 def topic_rejects(startup_msgs: DataFrame, event_msgs: DataFrame) -> DataFrame:
     """Rejected messages of both topics."""
     return (message_rejects(startup_msgs, "startup_msgs")

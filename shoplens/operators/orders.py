@@ -164,7 +164,7 @@ def feed_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     """Every order insert, update and delete of the feed as versioned order rows.
 
     (ORDER_COLUMNS, log_file, log_pos, row_index, _deleted). Copies of one
-    binlog position count once. Inserts and updates carry their converted
+    binlog position are equal changes, of which readers keep one per id. Inserts and updates carry their converted
     after-image, deletes only the id of their before-image; images that
     would be rejected are left out, so the change before them stands. One
     projection over the changed rows, so the feed is read once.
@@ -172,8 +172,7 @@ def feed_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     base = (entries.where((F.col("entry_type") == F.lit(ROW_DATA))
                           & (F.col("schema_name") == F.lit(database))
                           & (F.col("table_name") == F.lit(ORDER_TABLE))
-                          & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
-                   .dropDuplicates(["log_file", "log_pos"]))
+                          & F.col("event_type").isin("INSERT", "UPDATE", "DELETE")))
     deleted = F.col("event_type") == F.lit("DELETE")
     image = F.when(deleted, F.col("before")).otherwise(F.col("after"))
     flat = changed_rows(base).select(*CHANGE_ORDER, deleted.alias("_deleted"),

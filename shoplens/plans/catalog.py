@@ -288,7 +288,8 @@ def flag_coupon_abuse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def throttle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerts.throttle_alerts(alerts.flag_coupon_abuse(events(spark, tables_dir)))
+    return alerts.alert_backfill(events(spark, tables_dir)).select(
+        "alert_id", "mid", "ts", "uids", "item_ids", "events")
 
 
 def alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,11 +84,10 @@ ORDER_TABLE_SCHEMA = T.StructType([
 ])
 
 # The order table location holds appended rows; the row of an id with the
-# highest version (writing batch, then feed order within it) is current.
+# highest version (the feed's own order, whichever batch wrote it) is current.
 # Rows loaded from an earlier writer carry no version and lose to any feed row.
-ORDER_VERSION = ["batch_id", "seq", "row_index"]
+ORDER_VERSION = ["seq", "row_index"]
 ORDER_LOG_SCHEMA = T.StructType(ORDER_TABLE_SCHEMA.fields + [
-    T.StructField("batch_id", T.LongType()),
     T.StructField("seq", T.LongType()),
     T.StructField("row_index", T.IntegerType()),
 ])

@@ -1,9 +1,8 @@
 """Keyed tables on plain Parquet: append-only writes, the latest row per key on read.
 
 Plain Parquet has no MERGE. Instead of rewriting the partitions a batch
-touches, every batch appends its rows tagged with a version (for orders the
-streaming batch id, then the feed order inside the batch; for alerts the
-alert time), and readers keep the row with the highest version per key: one
+touches, every batch appends its rows tagged with a version (for orders their
+place in the feed; for alerts the alert time), and readers keep the row with the highest version per key: one
 aggregate grouped by key with a map-side partial step. Nothing is rewritten
 or deleted, so a batch costs the same however large the table's days are,
 and a batch replayed after a failure appends rows identical to its first
@@ -34,10 +33,14 @@ def append_rows(rows: DataFrame, table_path: str, day_col: str) -> None:
     rows.write.mode("append").partitionBy(day_col).parquet(table_path)
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Write a batch's side output unless an earlier attempt of the batch completed it."""
-    if not path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
-        rows.write.mode("append").parquet(path)
+def append_rejects(rows: DataFrame, path: str) -> None:
+    """Append a batch's rejected rows; a batch that runs twice appends copies."""
+    rows.write.mode("append").parquet(path)
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected rows, each once, however often its batch was replayed."""
+    return spark.read.parquet(path).distinct()
 
 
 def latest_per_key(rows: DataFrame, key: str, version: list[str]) -> DataFrame:

@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.time import utc_date
+from shoplens.functions.time import has_date, utc_date
 from shoplens.operators import alerts, ingest
 from shoplens.schemas import ALERT_COLUMNS
 from shoplens.session import build_session
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
 from shoplens.sources.upsert import append_rows
+from shoplens.streaming.running import run_to_end
 
 TRIGGER = "5 seconds"
 WATERMARK = "10 seconds"
@@ -42,7 +43,7 @@ def windowed_activity(events: DataFrame, watermark: str = WATERMARK, length: str
     coupon = F.col("event_id") == F.lit(alerts.COUPON)
     hour = F.col("ts") - F.pmod(F.col("ts"), F.lit(alerts.COLOCATE_MS))
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (events.withColumn("event_time", F.timestamp_millis("ts"))
+    return (events.where(has_date("ts")).withColumn("event_time", F.timestamp_millis("ts"))
                   .withWatermark("event_time", watermark)
                   .repartition(parts, "mid", hour)
                   .groupBy("mid", F.window("event_time", length, slide).alias("window"))
@@ -88,7 +89,7 @@ def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                                                               min_accounts))
                   .option("checkpointLocation", f"{checkpoint.rstrip('/')}/alerts")
                   .trigger(**trigger_kwargs(trigger)).queryName("coupon_alerts").start())
-    reject_query = (ingest.message_rejects(raw, "event_msgs").writeStream.format("parquet")
+    reject_query = (ingest.stream_rejects(raw, "event_msgs").writeStream.format("parquet")
                     .option("path", rejects)
                     .option("checkpointLocation", f"{checkpoint.rstrip('/')}/rejects")
                     .trigger(**trigger_kwargs(trigger)).queryName("event_rejects").start())
@@ -115,9 +116,7 @@ def main(argv: list[str] | None = None) -> None:
         queries.append(preview_stream(events, args.preview)
                        .trigger(**trigger_kwargs(args.trigger))
                        .queryName("alert_preview").start())
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        q.stop()
+    run_to_end(queries)
 
 
 if __name__ == "__main__":

@@ -23,7 +23,8 @@ from shoplens.schemas import DAU_COLUMNS
 from shoplens.session import build_session
 from shoplens.sources.tables import read_dau_table, write_dau_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
-from shoplens.sources.upsert import path_exists, touched_days, write_once
+from shoplens.sources.upsert import append_rejects, path_exists, touched_days
+from shoplens.streaming.running import run_to_end
 
 TRIGGER = "3 seconds"
 TOPIC = "app_startup"
@@ -48,8 +49,7 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path
     batch = batch.persist()
     firsts = None
     try:
-        write_once(ingest.message_rejects(batch, "startup_msgs"),
-                   f"{rejects_path}/batch_id={batch_id}")
+        append_rejects(ingest.stream_rejects(batch, "startup_msgs"), rejects_path)
         firsts = (activity.first_startups(ingest.decode_startups(batch))
                   .select(*DAU_COLUMNS).persist())
         write_dau_table(new_device_days(firsts, table_path), table_path, mode="append")
@@ -92,13 +92,13 @@ def main(argv: list[str] | None = None) -> None:
                         help="also print this many decoded launches of every batch")
     args = parser.parse_args(argv)
     spark = build_session("dau_stream")
-    start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
-          args.kafka)
+    queries = [start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
+                     args.kafka)]
     if args.preview:
         launches = ingest.decode_startups(read_topic(spark, args.input, args.kafka))
-        (preview_stream(launches, args.preview).trigger(**trigger_kwargs(args.trigger))
-         .queryName("dau_preview").start())
-    spark.streams.awaitAnyTermination()
+        queries.append(preview_stream(launches, args.preview)
+                       .trigger(**trigger_kwargs(args.trigger)).queryName("dau_preview").start())
+    run_to_end(queries)
 
 
 if __name__ == "__main__":

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import ingest
 from shoplens.session import build_session
 from shoplens.sources.topics import read_posts, trigger_kwargs, write_topic
+from shoplens.streaming.running import run_to_end
 
 
 def write_archive(lines: DataFrame, path: str, checkpoint: str | None = None,
@@ -68,9 +69,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trigger", default="5 seconds")
     args = parser.parse_args(argv)
     spark = build_session("log_collection")
-    start(spark, args.input, args.archive, args.topics, args.rejects, args.checkpoint,
-          args.trigger, args.kafka, args.routing)
-    spark.streams.awaitAnyTermination()
+    run_to_end(start(spark, args.input, args.archive, args.topics, args.rejects, args.checkpoint,
+                     args.trigger, args.kafka, args.routing))
 
 
 if __name__ == "__main__":

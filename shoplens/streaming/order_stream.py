@@ -4,7 +4,7 @@ Each micro-batch keeps the order inserts of the subscribed database, flattens
 their after-images, writes rejected orders (reason and id only) to their own
 folder, masks name and phone before anything else is written, and appends
 the orders to the order table, partitioned by create_date, tagged with the
-batch id, seq and row index. Reading the table keeps the highest of those
+feed's seq and row index. Reading the table keeps the highest of those
 per id, which upserts by id: a later insert replaces an earlier one, even
 on another day. A batch appends only its own rows, whatever the table's
 size, and a batch replayed after a failure adds identical rows, which the
@@ -18,14 +18,14 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import orders
 from shoplens.session import build_session
 from shoplens.sources.tables import write_order_table
 from shoplens.sources.topics import preview_stream, read_change_entries, trigger_kwargs
-from shoplens.sources.upsert import write_once
+from shoplens.sources.upsert import append_rejects
+from shoplens.streaming.running import run_to_end
 
 TRIGGER = "3 seconds"
 
@@ -35,9 +35,8 @@ def process_batch(entries: DataFrame, batch_id: int, table_path: str, rejects_pa
     entries = entries.persist()
     try:
         feed = orders.feed_orders(entries, database)
-        write_once(orders.order_rejects(feed), f"{rejects_path}/batch_id={batch_id}")
-        rows = orders.to_order_rows(feed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_order_table(rows, table_path)
+        append_rejects(orders.order_rejects(feed), rejects_path)
+        write_order_table(orders.to_order_rows(feed), table_path)
     finally:
         entries.unpersist()
 
@@ -73,14 +72,14 @@ def main(argv: list[str] | None = None) -> None:
                         help="also print this many masked orders of every batch")
     args = parser.parse_args(argv)
     spark = build_session("order_stream")
-    start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
-          args.database)
+    queries = [start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
+                     args.database)]
     if args.preview:
         rows = orders.to_order_rows(orders.feed_orders(read_change_entries(spark, args.input),
                                                        args.database))
-        (preview_stream(rows, args.preview).trigger(**trigger_kwargs(args.trigger))
-         .queryName("order_preview").start())
-    spark.streams.awaitAnyTermination()
+        queries.append(preview_stream(rows, args.preview)
+                       .trigger(**trigger_kwargs(args.trigger)).queryName("order_preview").start())
+    run_to_end(queries)
 
 
 if __name__ == "__main__":

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.time import utc_date
+from shoplens.functions.time import has_date, utc_date
 from shoplens.operators import ingest
 from shoplens.session import build_session
 from shoplens.sources.topics import read_topic, trigger_kwargs
@@ -27,7 +27,7 @@ DELAY = "10 minutes"
 
 def seen_device_days(launches: DataFrame, delay: str = DELAY) -> DataFrame:
     """(log_date, mid) once per device and UTC day, from a stream of decoded launches."""
-    return (launches.withColumn("event_time", F.timestamp_millis("ts"))
+    return (launches.where(has_date("ts")).withColumn("event_time", F.timestamp_millis("ts"))
                     .withWatermark("event_time", delay)
                     .withColumn("day", F.window("event_time", "1 day"))
                     .dropDuplicates(["day", "mid"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import alerts, ingest
 from shoplens.sources.tables import Tables, read_alert_table, read_dau_table, read_order_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
+from shoplens.sources.upsert import read_rejects
 from shoplens.streaming import (alert_stream, dau_stream, log_collection, order_stream,
                                 seen_devices)
 from tests import builders as B
@@ -132,3 +133,52 @@ def test_order_table_upserts_by_id_across_batches_and_replays(spark, tmp_path):
     _run(order_stream.start(spark, source, table, str(tmp_path / "cp2"),
                             trigger="available-now"))
     assert current() == want
+
+
+def test_the_feeds_order_decides_across_batches_and_checkpoints(spark, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "orders")
+
+    def deliver(seq, amount, folder=source):
+        rows = [B.entry(seq, [B.order("1", amount=amount)])]
+        B.entries(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+
+    def amount():
+        return [str(r.total_amount) for r in read_order_table(spark, table).collect()]
+
+    deliver(9, "90.00")
+    _run(order_stream.start(spark, source, table, str(tmp_path / "cp"), trigger="available-now"))
+    deliver(4, "40.00")
+    _run(order_stream.start(spark, source, table, str(tmp_path / "cp"), trigger="available-now"))
+    assert amount() == ["90.00"]
+    # A new checkpoint numbers its batches from 0 again.
+    later = str(tmp_path / "later")
+    deliver(12, "120.00", later)
+    _run(order_stream.start(spark, later, table, str(tmp_path / "cp2"), trigger="available-now"))
+    assert amount() == ["120.00"]
+
+
+def test_rejects_survive_a_new_checkpoint_and_replays(spark, tmp_path):
+    table, rejects = str(tmp_path / "dau"), str(tmp_path / "rejects")
+    far = 9223372036854775807  # made up: no calendar day
+    for run, (seq, values) in enumerate([(1, ["{broken", B.launch_json("m1", "u", B.BASE_MS)]),
+                                         (5, [B.launch_json("m2", "u", far)])]):
+        source = str(tmp_path / f"in{run}")
+        _deliver(spark, source, values, seq)
+        for attempt in range(2):
+            _run(dau_stream.start(spark, source, table, str(tmp_path / f"cp{run}{attempt}"),
+                                  rejects, trigger="available-now"))
+    found = sorted((r.seq, r.reason) for r in read_rejects(spark, rejects).collect())
+    assert found == [(1, "malformed"), (5, "no_date")]
+    assert [r.mid for r in read_dau_table(spark, table).collect()] == ["m1"]
+
+
+def test_alert_job_command_line_writes_every_alert(spark, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "alerts")
+    values = [r.value for r in B.burst(spark, "a@1 b@11 c@21").collect()]
+    # Made-up end marker: one event far in the future closes every window.
+    _deliver(spark, source, values + [B.event_json("end", None, "addCart", 4102444800000)], 1)
+    alert_stream.main(["--input", source, "--table", table, "--checkpoint", str(tmp_path / "cp"),
+                       "--trigger", "available-now"])
+    streamed = {(r.alert_id, r.ts) for r in read_alert_table(spark, table).collect()}
+    batch = alerts.alert_backfill(ingest.decode_events(B.burst(spark, "a@1 b@11 c@21")))
+    assert streamed == {(r.alert_id, r.ts) for r in batch.collect()} and streamed
