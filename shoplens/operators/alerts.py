@@ -267,6 +267,22 @@ def coupon_claims_by_item(events: DataFrame) -> DataFrame:
                        F.count_distinct("uid").alias("accounts")))
 
 
+def alert_items_report(alerts: DataFrame) -> DataFrame:
+    """(item_id, mid, alerts, first_ts, last_ts, item_alerts, item_devices) of stored alerts.
+
+    One row per item and device with an alert that names the item. The item's
+    totals come from these rows, one per device, not from the alerts.
+    """
+    named = alerts.select("mid", "ts", F.explode(F.array_distinct("item_ids")).alias("item_id"))
+    rows = (named.where(F.col("item_id").isNotNull()).groupBy("item_id", "mid")
+                 .agg(F.count(F.lit(1)).alias("alerts"), F.min("ts").alias("first_ts"),
+                      F.max("ts").alias("last_ts")))
+    totals = rows.groupBy("item_id").agg(F.sum("alerts").alias("item_alerts"),
+                                         F.count(F.lit(1)).alias("item_devices"))
+    return rows.join(totals, "item_id").select(
+        "item_id", "mid", "alerts", "first_ts", "last_ts", "item_alerts", "item_devices")
+
+
 def decoded_once(events: DataFrame) -> DataFrame:
     """The rule's event columns, computed once for the several steps that read them.
 

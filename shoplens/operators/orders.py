@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.amounts import parse_amount
+from shoplens.functions.json import with_members
 from shoplens.functions.masking import mask_name, mask_phone
 from shoplens.functions.time import order_date, order_hour
 from shoplens.schemas import ORDER_COLUMNS, ORDER_FIELDS
@@ -67,6 +68,16 @@ def feed_orders(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     return rows.select("seq", "row_index", *image_fields(F.col("after")))
 
 
+def topic_orders(messages: DataFrame) -> DataFrame:
+    """(seq, row_index, valid, <order_info columns as text>) of order-topic messages.
+
+    `valid` is false for texts that are not one JSON object.
+    """
+    return with_members(messages, "value", [], ORDER_FIELDS).select(
+        "seq", "row_index", F.col("_m.obj").alias("valid"),
+        *[F.col(f"_m.r.{c}").alias(c) for c in ORDER_FIELDS])
+
+
 def _reject_reason() -> Column:
     return (F.when(F.coalesce(F.length("id"), F.lit(0)) == 0, F.lit("no_id"))
              .when(F.coalesce(F.length("create_time"), F.lit(0)) < MIN_CREATE_TIME,

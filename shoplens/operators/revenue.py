@@ -9,6 +9,35 @@ from pyspark.sql import functions as F
 SUM_TYPE = "decimal(28,2)"
 
 
+def daily_conversion(launches: DataFrame, stored_days: DataFrame, orders: DataFrame) -> DataFrame:
+    """(day, active_accounts, buyers, active_buyers, conversion, orders, amount) per day.
+
+    `launches` and `stored_days` hold (log_date, uid) of active devices;
+    `orders` are rows of the order table. An account counts once a day on each
+    side; missing accounts count nowhere, but their orders do.
+    """
+    active = launches.select("log_date", "uid").union(stored_days.select("log_date", "uid"))
+    dated = orders.where(F.col("create_date").isNotNull())
+    sides = (active.select(F.col("log_date").alias("day"), "uid", F.lit(1).alias("a"),
+                           F.lit(0).alias("b"))
+                   .union(dated.select("create_date", "user_id", F.lit(0), F.lit(1))))
+    accounts = (sides.groupBy("day", "uid").agg(F.max("a").alias("a"), F.max("b").alias("b"))
+                     .withColumn("named", (F.coalesce(F.length("uid"), F.lit(0)) > 0).cast("int"))
+                     .groupBy("day").agg(F.sum(F.col("a") * F.col("named")).alias("active_accounts"),
+                                         F.sum(F.col("b") * F.col("named")).alias("buyers"),
+                                         F.sum(F.col("a") * F.col("b") * F.col("named"))
+                                          .alias("active_buyers")))
+    sales = dated.groupBy(F.col("create_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_amount").cast("decimal(28,2)").alias("amount"))
+    share = F.col("active_buyers") / F.nullif("active_accounts", F.lit(0))
+    return (accounts.join(sales, "day", "left")
+                    .where((F.col("active_accounts") > 0) | F.col("orders").isNotNull())
+                    .select("day", "active_accounts", "buyers", "active_buyers",
+                            share.alias("conversion"),
+                            F.coalesce("orders", F.lit(0)).alias("orders"), "amount"))
+
+
 def revenue_total(orders: DataFrame, date: str) -> DataFrame:
     """(date, amount): exact sum of the day's amounts; NULL when no amount is known."""
     return (orders.where(F.col("create_date") == F.lit(date))

@@ -15,9 +15,14 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.time import utc_date
 from shoplens.operators import activity, alerts, ingest, orders, revenue, rings
 from shoplens.plans import reports
-from shoplens.sources.tables import Tables, scan_day as _scan_day
+from shoplens.plans.compaction import compact, read_compacted
+from shoplens.schemas import ALERT_COLUMNS, ORDER_COLUMNS
+from shoplens.session import run_folder
+from shoplens.sources.tables import Tables, scan_day as _scan_day, write_order_table
+from shoplens.sources.upsert import append_rows
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -307,3 +312,34 @@ def alert_rings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coupon_claims_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = ingest.without_redeliveries(Tables(spark, tables_dir).event_msgs)
     return alerts.coupon_claims_by_item(ingest.decode_events(msgs))
+
+
+def alert_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.alert_items_report(alerts.alert_backfill(events(spark, tables_dir)))
+
+
+def daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return revenue.daily_conversion(activity.dated(launches(spark, tables_dir)), t.dau_store,
+                                    orders.order_table(t.order_store, t.change_entries))
+
+
+# ---------------------------------------------------------------- storage
+
+def compact_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table with every version of the stored orders and the feed, compacted."""
+    t, run = Tables(spark, tables_dir), run_folder(spark, "compact_order_table")
+    write_order_table(t.order_store, f"{run}/orders")
+    write_order_table(orders.to_order_rows(orders.feed_orders(t.change_entries)), f"{run}/orders")
+    compact(spark, "orders", f"{run}/orders", f"{run}/compacted")
+    return read_compacted(spark, "orders", f"{run}/compacted").select(*ORDER_COLUMNS)
+
+
+def compact_alert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert table with every alerting window written to it, compacted."""
+    run = run_folder(spark, "compact_alert_table")
+    rows = alerts.flag_coupon_abuse(events(spark, tables_dir))
+    append_rows(rows.select(*ALERT_COLUMNS).withColumn("alert_date", utc_date("ts")),
+                f"{run}/alerts", "alert_date")
+    compact(spark, "alerts", f"{run}/alerts", f"{run}/compacted")
+    return read_compacted(spark, "alerts", f"{run}/compacted")

@@ -18,6 +18,7 @@ from shoplens.session import run_folder
 from shoplens.sources.tables import Tables, read_dau_table, read_order_table, table_path
 from shoplens.streaming import (change_feed_relay as relay_job, dau_stream as dau_job,
                                 log_collection as collector_job, order_stream as order_job,
+                                order_topic_stream as order_topic_job,
                                 seen_devices as seen_job)
 
 NOW = "available-now"
@@ -98,3 +99,14 @@ def change_feed_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
                              file_pattern=_file("change_entries"))])
     return (spark.read.schema("seq bigint, row_index int, value string, topic string")
                  .parquet(topics).select("seq", "row_index", "value"))
+
+
+def order_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole order table after the relay's order topic is upserted into the stored orders."""
+    run = run_folder(spark, "order_topic_stream")
+    table, topics = f"{run}/orders", f"{run}/topics"
+    order_job.import_stored(Tables(spark, tables_dir).order_store, table)
+    _finish([relay_job.start(spark, tables_dir, topics, f"{run}/relay", trigger=NOW,
+                             file_pattern=_file("change_entries"))])
+    _finish([order_topic_job.start(spark, topics, table, f"{run}/checkpoint", trigger=NOW)])
+    return read_order_table(spark, table)

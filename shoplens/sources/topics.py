@@ -46,6 +46,15 @@ def read_change_entries(spark: SparkSession, source: str,
     return _files(spark, source, CHANGE_ENTRY_SCHEMA, max_files_per_trigger, file_pattern)
 
 
+def read_order_topic(spark: SparkSession, source: str, kafka_servers: str | None = None
+                     ) -> DataFrame:
+    """Stream of (seq, row_index, value) from the order topic, as the change-feed relay wrote it."""
+    if kafka_servers:
+        return read_topic(spark, source, kafka_servers).select(
+            "seq", F.lit(0).alias("row_index"), "value")
+    return _files(spark, source, "seq bigint, row_index int, value string", None, None)
+
+
 def _files(spark: SparkSession, source: str, schema, max_files: int | None,
            pattern: str | None) -> DataFrame:
     """Files of a folder as a stream; `pattern` keeps only matching file names."""
