@@ -41,6 +41,7 @@ def edit_map(owners: dict[int, int], slot_bytes: dict[int, int], shards: int) ->
     Slots without an owner, or whose shard is gone, go to the lightest shard,
     heaviest first. Then slots move from the heaviest to the lightest shard, the
     one closest to half their gap each time, while that lowers the heavier one.
+    A shard that no move can lighten, such as one with a single huge slot, is left.
     """
     owners = {slot: shard for slot, shard in owners.items() if shard < shards}
     load = [0] * shards
@@ -55,13 +56,15 @@ def edit_map(owners: dict[int, int], slot_bytes: dict[int, int], shards: int) ->
         held[shard][slot] = slot_bytes[slot]
         load[shard] = size + slot_bytes[slot]
         heapq.heappush(lightest, (load[shard], shard))
-    for _ in range(len(slot_bytes)):
-        heavy, light = load.index(max(load)), load.index(min(load))
+    improvable = set(range(shards))
+    while improvable:
+        heavy, light = max(improvable, key=lambda s: (load[s], s)), load.index(min(load))
         gap = load[heavy] - load[light]
         movable = [(abs(gap - 2 * size), slot) for slot, size in held[heavy].items()
                    if 0 < size < gap]
         if not movable:
-            break
+            improvable.remove(heavy)
+            continue
         slot = min(movable)[1]
         size = held[heavy].pop(slot)
         held[light][slot] = size
