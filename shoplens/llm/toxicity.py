@@ -130,7 +130,7 @@ def labelled_words(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     texts = (docs.select(F.col(id_col), F.col(text_col).alias("text"))
                  .join(F.broadcast(chosen), id_col).select("toxic", "text"))
     words = texts.mapInArrow(_sample_words, "toxic int, origin long, words array<binary>")
-    return words.dropDuplicates(["toxic", "origin"])
+    return words.groupBy("toxic", "origin").agg(F.min("words").alias("words"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
