@@ -6,15 +6,12 @@ A device window alerts when at least `min_accounts` distinct accounts claimed
 a coupon in it and no product was clicked; at most one alert per device and
 minute is kept, the latest window winning.
 
-Scale plan. Expanding every event into 60 windows multiplies the shuffle by 60.
-Instead, events are first aggregated per (device, slide bucket): all events of
-one bucket lie in exactly the same windows, so the expansion runs over bucket
-summaries (sets of coupon accounts and items and a click flag), which are
-small and bounded by distinct accounts, not by events. Only buckets within
-one window length of enough coupon claims are expanded (`burst_buckets`), so
-quiet stretches of a device's history never are. Event lists,
-the only unbounded part of an alert, are gathered last and only for the
-windows that survive.
+Scale plan. Copying every event into its 60 windows would multiply the shuffle
+by 60. Instead, events are first aggregated per device and slide-sized bucket,
+as all events of one bucket lie in the same windows. Windows are then formed
+inside the tasks that hold a device's buckets of some hours (`bucket_windows`),
+and only where enough accounts claimed coupons. Event lists, the only unbounded
+part of an alert, are gathered last and only for the windows that survive.
 """
 
 from __future__ import annotations
@@ -25,9 +22,10 @@ from pyspark.sql import functions as F
 from shoplens.functions.time import has_date, utc_date
 from shoplens.session import materialize
 
-# Event kinds the rule looks at, compared exactly (case and blanks matter).
+# Event kinds that the rule and the item reports look at, compared exactly (case and blanks matter).
 COUPON = "coupon"
 CLICK = "clickItem"
+CART = "addCart"
 
 WINDOW_MS = 300_000
 SLIDE_MS = 5_000
@@ -88,111 +86,78 @@ def bucket_activity(events: DataFrame, slide: int = SLIDE_MS,
     return events.where(has_date("ts")).groupBy("mid", _bucket(F.col("ts"), slide).alias("bucket")).agg(*aggs)
 
 
-# Buckets of one device and hour are placed in the same task before the
-# expansion, so the map-side step of the window aggregate already merges the
-# up to 60 copies a window receives from neighbouring buckets. An hour of a
-# device holds at most 720 bucket summaries, so a busy device is spread over
-# tasks by hour and never lands in one task whole.
+# A device's buckets are spread over tasks by blocks of whole hours, so that a
+# busy device never lands in one task whole.
 COLOCATE_MS = 3_600_000
 
 
-def _block(bucket: Column, length: int = COLOCATE_MS) -> Column:
-    return bucket - F.pmod(bucket, F.lit(length))
+def _in_blocks(buckets: DataFrame, reach: int, size: int) -> DataFrame:
+    """Buckets placed by (mid, _block), with copies of those near an edge in the next block.
 
-
-def _windows_of_buckets(buckets: DataFrame, length: int, slide: int, payload: list[str],
-                        colocated: bool = False) -> DataFrame:
-    """Expand each bucket summary into the windows that contain the bucket.
-
-    `colocated` says the rows already sit in tasks by (mid, hour block).
-    """
-    n = _check_window(length, slide)
-    k = F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k")
-    if not colocated:
-        # An explicit count: adaptive execution would otherwise merge this
-        # small shuffle into few tasks, not knowing that each row expands
-        # 60-fold next.
-        parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = buckets.repartition(parts, "mid", _block(F.col("bucket")))
-    return (buckets.select("mid", "bucket", *payload, k)
-                   .withColumn("window_end_ms", F.col("bucket") + F.col("_k") * slide)
-                   .drop("_k"))
-
-
-def burst_buckets(buckets: DataFrame, min_accounts: int = MIN_ACCOUNTS,
-                  length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
-    """Bucket summaries that can belong to an alerting window, co-located by (mid, hour block).
-
-    Two buckets share a window only when their starts differ by at most
-    length - slide. A window alerts only when its buckets hold at least
-    `min_accounts` distinct coupon accounts, so a bucket is kept when the
-    buckets within that reach of it hold that many. Every bucket of a window
-    that could alert, its clicks included, is then kept, and the windows
-    left out cannot alert. A device that never has enough accounts close
-    together is dropped whole.
-
-    The sums are range windows over each device's hour block, so a hot
-    device is spread over tasks by hour. A bucket near an hour's edge is
-    also copied into the neighbouring block, whose buckets need it in their
-    sums; only the copy in its own block is kept.
+    `_home` marks the one copy of a bucket that lies in its own block.
     """
-    reach = length - slide
-    # Blocks of whole hours, long enough that a bucket is near one edge at most.
-    size = COLOCATE_MS * (1 + 2 * length // COLOCATE_MS)
-    block = _block(F.col("bucket"), size)
+    block = F.col("bucket") - F.pmod("bucket", F.lit(size))
     offset = F.col("bucket") - block
     copies = F.array(
         F.struct(block.alias("block"), F.lit(True).alias("home")),
         F.when(offset <= reach,
                F.struct((block - size).alias("block"), F.lit(False).alias("home"))),
-        F.when(offset >= size - reach - slide,
+        F.when(offset >= size - reach,
                F.struct((block + size).alias("block"), F.lit(False).alias("home"))))
-    spread = (buckets.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull()))
-                                   .alias("_c"))
-                     .withColumn("_block", F.col("_c.block")))
     # An explicit count, as adaptive execution would merge this small shuffle
-    # into few tasks, not knowing that the rows expand 60-fold next.
+    # into few tasks, not knowing that each row gives up to 60 windows next.
     parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nearby = Window.partitionBy("mid", "_block").orderBy("bucket").rangeBetween(-reach, reach)
-    return (spread.repartition(parts, "mid", "_block")
-                  .withColumn("_near", F.size(F.array_distinct(
-                      F.flatten(F.collect_list("uids").over(nearby)))))
-                  .where(F.col("_c.home") & (F.col("_near") >= min_accounts))
-                  .drop("_c", "_block", "_near"))
-
+    return (buckets.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_c"))
+                   .select(*buckets.columns, F.col("_c.block").alias("_block"),
+                           F.col("_c.home").alias("_home"))
+                   .repartition(parts, "mid", "_block"))
 
-def _merge_sets(c: str) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
 
+def bucket_windows(buckets: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS,
+                   min_accounts: int = 0) -> DataFrame:
+    """(mid, window_end_ms, parts): every window that holds a bucket, with its buckets in order.
 
-def window_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS,
-                    with_events: bool = False) -> DataFrame:
-    """Per (mid, window_end_ms): sorted coupon accounts and items, click flag, optional events."""
-    return _windows_of_summaries(bucket_activity(events, slide, with_events), length, slide,
-                                 with_events)
-
-
-def _windows_of_summaries(buckets: DataFrame, length: int, slide: int,
-                          with_events: bool, colocated: bool = False) -> DataFrame:
-    payload = ["uids", "item_ids", "clicked"] + (["evs"] if with_events else [])
-    windows = _windows_of_buckets(buckets, length, slide, payload, colocated)
-    aggs = [_merge_sets("uids"), _merge_sets("item_ids"), F.bool_or("clicked").alias("clicked")]
-    if with_events:
-        ordered = F.array_sort(F.collect_list(F.struct("bucket", "evs")))
-        all_events = F.flatten(F.transform(ordered, lambda x: x["evs"]))
-        aggs.append(F.transform(F.filter(all_events, lambda e: e["event_id"].isNotNull()),
-                                lambda e: e["event_id"]).alias("events"))
-    return windows.groupBy("mid", "window_end_ms").agg(*aggs)
+    A window belongs to its latest bucket, so each window is built once, from
+    that bucket and those less than a window's length before it. The summaries
+    are shuffled once, and windows are only formed after that. A bucket whose
+    windows cannot hold `min_accounts` coupon accounts forms none.
+    """
+    if length <= 0 or slide <= 0 or length % slide:
+        raise ValueError("window length must be a positive multiple of the slide")
+    reach = length - slide
+    size = COLOCATE_MS * (1 + 2 * length // COLOCATE_MS)
+    in_order = Window.partitionBy("mid", "_block").orderBy("bucket")
+    summary = F.struct(*[c for c in buckets.columns if c != "mid"])
+    rows = (_in_blocks(buckets, reach, size)
+            .select("mid", "bucket", "_home",
+                    F.least(F.col("bucket") + length, F.lead("bucket").over(in_order))
+                     .alias("last_end"),
+                    F.collect_list(summary).over(in_order.rangeBetween(-reach, 0)).alias("near"))
+            .where("_home"))
+    if min_accounts:
+        rows = rows.where(F.size(F.array_distinct(F.flatten("near.uids"))) >= min_accounts)
+    ends = F.sequence(F.col("bucket") + slide, "last_end", F.lit(slide).cast("bigint"))
+    return (rows.select("mid", "near", F.explode(ends).alias("window_end_ms"))
+                .select("mid", "window_end_ms", F.filter(
+                    "near", lambda b: b["bucket"] >= F.col("window_end_ms") - length)
+                    .alias("parts")))
+
+
+def _merged(sets: str) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(sets)))
 
 
 def device_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
     """One row per device and window holding an event: accounts, items, event kinds, click flag."""
-    act = window_activity(events, length, slide, with_events=True)
-    return act.select(
+    windows = bucket_windows(bucket_activity(events, slide, with_events=True), length, slide)
+    kinds = F.filter(F.flatten(F.transform("parts", lambda b: b["evs"]["event_id"])),
+                     lambda kind: kind.isNotNull())
+    return windows.select(
         "mid",
         F.timestamp_millis(F.col("window_end_ms") - length).alias("window_start"),
         F.timestamp_millis("window_end_ms").alias("window_end"),
-        "uids", "item_ids", "events", "clicked")
+        _merged("parts.uids").alias("uids"), _merged("parts.item_ids").alias("item_ids"),
+        kinds.alias("events"), F.exists("parts", lambda b: b["clicked"]).alias("clicked"))
 
 
 def alert_key(mid: Column, ts: Column) -> Column:
@@ -203,17 +168,14 @@ def alert_key(mid: Column, ts: Column) -> Column:
 
 def alerting_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                      length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
-    """(mid, ts, alert_id, uids, item_ids) of windows that alert, before throttling.
-
-    Only buckets near enough coupon claims are expanded into windows, so the
-    60-fold expansion covers bursts, not a device's whole history.
-    """
-    buckets = burst_buckets(bucket_activity(events, slide), min_accounts, length, slide)
-    act = _windows_of_summaries(buckets, length, slide, with_events=False, colocated=True)
-    return (act.where((F.size("uids") >= min_accounts) & ~F.col("clicked"))
-               .select("mid", F.col("window_end_ms").alias("ts"),
-                       alert_key(F.col("mid"), F.col("window_end_ms")).alias("alert_id"),
-                       "uids", "item_ids"))
+    """(mid, ts, alert_id, uids, item_ids) of windows that alert, before throttling."""
+    windows = bucket_windows(bucket_activity(events, slide), length, slide, min_accounts)
+    return (windows.where(~F.exists("parts", lambda b: b["clicked"]))
+                   .select("mid", F.col("window_end_ms").alias("ts"),
+                           alert_key(F.col("mid"), F.col("window_end_ms")).alias("alert_id"),
+                           _merged("parts.uids").alias("uids"),
+                           _merged("parts.item_ids").alias("item_ids"))
+                   .where(F.size("uids") >= min_accounts))
 
 
 def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
@@ -228,7 +190,7 @@ def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
     events are not shuffled at all; past it both sides are shuffled on
     (mid, bucket).
     """
-    n = _check_window(length, slide)
+    n = length // slide
     windows = materialize(windows)
     ids = list(dict.fromkeys([*key, "mid"]))
     covered = (windows.select(*dict.fromkeys([*ids, "ts"]),
@@ -252,21 +214,44 @@ def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
 def coupon_claims_by_item(events: DataFrame) -> DataFrame:
     """(log_date, item_id, claims, accounts) of coupon claims per item and UTC day.
 
-    `events` are decoded events of a topic whose redelivered copies were
-    dropped. Claims count events whose event_id is exactly coupon and that
-    name an item; accounts are their distinct non-null uids. Grouping on
-    (day, item) has a map-side partial step, so a hot item sends one row per
-    map task, and the distinct accounts are counted after a distinct step
-    on (day, item, uid).
+    `events` are decoded events with their message's `text_key`; copies of a
+    message count once. Claims count events whose event_id is exactly coupon
+    and that name an item; accounts are their distinct non-null uids. Only the
+    claims' keys, days, items and accounts are shuffled, not their messages.
     """
     claims = (events.where((F.col("event_id") == F.lit(COUPON)) & F.col("item_id").isNotNull()
                            & has_date("ts"))
-                    .select(utc_date("ts").alias("log_date"), "item_id", "uid"))
+                    .select("text_key", utc_date("ts").alias("log_date"), "item_id", "uid")
+                    .distinct())
     return (claims.groupBy("log_date", "item_id")
                   .agg(F.count(F.lit(1)).alias("claims"),
                        F.count_distinct("uid").alias("accounts")))
 
 
+def item_funnel(events: DataFrame) -> DataFrame:
+    """(item_id, viewers, carted, claimed, claimed_unseen): accounts per item and step.
+
+    An account counts as carted or claimed when it did so at or after its first
+    view of the item, and as claimed_unseen when it only claimed before that or
+    never viewed the item. Each account's steps are first reduced to one row
+    per item, so neither a busy account nor a popular item gathers its events.
+    """
+    def at(kind: str) -> Column:
+        return F.when(F.col("event_id") == F.lit(kind), F.col("ts"))
+
+    steps = (events.where(F.col("uid").isNotNull() & F.col("item_id").isNotNull()
+                          & F.col("event_id").isin(CLICK, CART, COUPON))
+                   .groupBy("item_id", "uid")
+                   .agg(F.min(at(CLICK)).alias("viewed"), F.max(at(CART)).alias("carted"),
+                        F.max(at(COUPON)).alias("claimed")))
+    claimed = F.coalesce(F.col("claimed") >= F.col("viewed"), F.lit(False))
+    return steps.groupBy("item_id").agg(
+        F.count("viewed").alias("viewers"),
+        F.count_if(F.col("carted") >= F.col("viewed")).alias("carted"),
+        F.count_if(claimed).alias("claimed"),
+        F.count_if(F.col("claimed").isNotNull() & ~claimed).alias("claimed_unseen"))
+
+
 def alert_items_report(alerts: DataFrame) -> DataFrame:
     """(item_id, mid, alerts, first_ts, last_ts, item_alerts, item_devices) of stored alerts.
 

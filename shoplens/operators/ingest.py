@@ -103,24 +103,27 @@ def _parsed_messages(msgs: DataFrame, fields: list[tuple[str, str]] = ()) -> Dat
          .when(~J.is_integer(F.col("_m.r.ts")), F.lit("no_ts")))
 
 
-def _decode(msgs: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+def _decode(msgs: DataFrame, fields: list[tuple[str, str]], keep: tuple[str, ...]) -> DataFrame:
     parsed = _parsed_messages(msgs, fields).where(F.col("_reason").isNull())
     cols = [F.col("seq")]
     for member, column in fields:
         value = F.col(f"_m.r.{member}")
         cols.append((value.cast("string") if member == "mid" else value).alias(column))
     cols.append(F.col("_m.r.ts").cast("bigint").alias("ts"))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *keep)
 
 
-def decode_startups(msgs: DataFrame) -> DataFrame:
-    """Typed launch rows: messages that are objects with a string mid and an integer ts."""
-    return _decode(msgs, LAUNCH_FIELDS)
+def decode_startups(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed launch rows: messages that are objects with a string mid and an integer ts.
+
+    `keep` names further columns of the messages to pass on.
+    """
+    return _decode(msgs, LAUNCH_FIELDS, keep)
 
 
-def decode_events(msgs: DataFrame) -> DataFrame:
+def decode_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed event rows: as launches, with the event members."""
-    return _decode(msgs, EVENT_FIELDS)
+    return _decode(msgs, EVENT_FIELDS, keep)
 
 
 def message_rejects(msgs: DataFrame, source: str) -> DataFrame:
@@ -164,13 +167,14 @@ def dedupe_topic_messages(startup_msgs: DataFrame, event_msgs: DataFrame) -> Dat
             .unionByName(dedupe_messages(event_msgs, "event_msgs")))
 
 
-def without_redeliveries(msgs: DataFrame) -> DataFrame:
-    """Messages with redelivered copies dropped: the lowest seq of each identical text.
+def with_text_key(msgs: DataFrame) -> DataFrame:
+    """Messages with `text_key`, equal for identical texts: their SHA-256 digest and length."""
+    return msgs.withColumn("text_key", F.struct(F.unhex(F.sha2("value", 256)).alias("digest"),
+                                                F.octet_length("value").alias("length")))
 
-    Grouped on the text's SHA-256 digest and length, with a map-side
-    partial step, as in `dedupe_messages`.
-    """
-    digest = F.unhex(F.sha2(F.col("value"), 256))
-    first = F.min_by(F.struct(*msgs.columns), F.col("seq"))
-    return (msgs.groupBy(digest.alias("_digest"), F.octet_length("value").alias("_len"))
-                .agg(first.alias("m")).select("m.*"))
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Decoded rows with `text_key`, reduced to the lowest seq of each identical message."""
+    kept = [c for c in rows.columns if c != "text_key"]
+    return (rows.groupBy("text_key").agg(F.min_by(F.struct(*kept), "seq").alias("first"))
+                .select("first.*"))

@@ -8,7 +8,7 @@ name, phone or address); accepted ones are masked before anything is written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.amounts import parse_amount
@@ -171,28 +171,52 @@ def order_table_days(stored: DataFrame, entries: DataFrame, days: list[str],
 CHANGE_ORDER = ["log_file", "log_pos", "row_index"]
 
 
-def feed_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+def feed_changes(entries: DataFrame, database: str = DATABASE,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Every order insert, update and delete of the feed as versioned order rows.
 
-    (ORDER_COLUMNS, log_file, log_pos, row_index, _deleted). Copies of one
-    binlog position are equal changes, of which readers keep one per id. Inserts and updates carry their converted
-    after-image, deletes only the id of their before-image; images that
-    would be rejected are left out, so the change before them stands. One
-    projection over the changed rows, so the feed is read once.
+    (log_file, log_pos, row_index, `keep`, ORDER_COLUMNS, _deleted). Copies of
+    one binlog position are equal changes, of which readers keep one per id.
+    Inserts and updates carry their converted after-image, deletes only the id
+    of their before-image; images that would be rejected are left out, so the
+    change before them stands. One projection over the changed rows, so the
+    feed is read once.
     """
+    place = [*CHANGE_ORDER, *keep]
     base = (entries.where((F.col("entry_type") == F.lit(ROW_DATA))
                           & (F.col("schema_name") == F.lit(database))
                           & (F.col("table_name") == F.lit(ORDER_TABLE))
                           & F.col("event_type").isin("INSERT", "UPDATE", "DELETE")))
     deleted = F.col("event_type") == F.lit("DELETE")
     image = F.when(deleted, F.col("before")).otherwise(F.col("after"))
-    flat = changed_rows(base).select(*CHANGE_ORDER, deleted.alias("_deleted"),
+    flat = changed_rows(base).select(*place, deleted.alias("_deleted"),
                                      *image_fields(image))
     kept = F.when(F.col("_deleted"), F.col("id").isNotNull()).otherwise(_reject_reason().isNull())
-    rows = flat.where(kept).select(*CHANGE_ORDER, "_deleted", *order_row_columns())
+    rows = flat.where(kept).select(*place, "_deleted", *order_row_columns())
     cols = [F.col(c) if c == "id" else F.when(~F.col("_deleted"), F.col(c)).alias(c)
             for c in ORDER_COLUMNS]
-    return rows.select(*CHANGE_ORDER, *cols, "_deleted")
+    return rows.select(*place, *cols, "_deleted")
+
+
+def order_history(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """(id, version, valid_from, valid_to, ...): every state of each order in the feed.
+
+    Each accepted insert or update gives a version, numbered from 1 in the
+    feed's order. It is valid until the next change of the order, a delete
+    included; the current version has no end. Redelivered changes count once,
+    under their lowest seq. Names and phones are masked before any shuffle.
+    An order's own changes are few, so they are put in order in one task.
+    """
+    changes = feed_changes(entries, database, keep=("seq", "execute_time"))
+    in_order = Window.partitionBy("id").orderBy(*CHANGE_ORDER, "seq")
+    place = F.struct(*CHANGE_ORDER)
+    once = (changes.withColumn("_before", F.lag(place).over(in_order))
+                   .where(~place.eqNullSafe(F.col("_before"))))
+    return (once.select("*", F.count(F.when(~F.col("_deleted"), 1)).over(in_order).alias("version"),
+                        F.col("execute_time").alias("valid_from"),
+                        F.lead("execute_time").over(in_order).alias("valid_to"))
+                .where(~F.col("_deleted"))
+                .select("id", "version", "valid_from", "valid_to", *ORDER_COLUMNS[1:]))
 
 
 def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABASE) -> DataFrame:

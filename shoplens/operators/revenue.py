@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Sums of DECIMAL(18,2) amounts are exact DECIMAL(28,2).
 SUM_TYPE = "decimal(28,2)"
+# The order_status of a paid order.
+PAID = "1002"
 
 
 def daily_conversion(launches: DataFrame, stored_days: DataFrame, orders: DataFrame) -> DataFrame:
@@ -63,3 +65,23 @@ def revenue_by_province(orders: DataFrame, date: str) -> DataFrame:
                   .groupBy("province_id", "create_hour")
                   .agg(F.count(F.lit(1)).alias("orders"),
                        F.sum("total_amount").cast(SUM_TYPE).alias("amount")))
+
+
+def alert_orders_report(alerts: DataFrame, orders: DataFrame) -> DataFrame:
+    """(uid, alerts, devices, orders, paid_orders, paid_amount) of accounts named in alerts.
+
+    `orders` are current orders of any date. Both sides are reduced to one row
+    per account before they meet. Accounts without orders stay; an empty
+    account matches no order.
+    """
+    named = (alerts.select("mid", F.explode(F.array_distinct("uids")).alias("uid"))
+                   .groupBy("uid").agg(F.count(F.lit(1)).alias("alerts"),
+                                       F.count_distinct("mid").alias("devices")))
+    paid = F.col("order_status") == F.lit(PAID)
+    bought = (orders.where(F.length("user_id") > 0).groupBy(F.col("user_id").alias("uid"))
+                    .agg(F.count(F.lit(1)).alias("orders"), F.count_if(paid).alias("paid_orders"),
+                         F.sum(F.when(paid, F.col("total_amount"))).cast(SUM_TYPE)
+                          .alias("paid_amount")))
+    return named.join(bought, "uid", "left").select(
+        "uid", "alerts", "devices", F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("paid_orders", F.lit(0)).alias("paid_orders"), "paid_amount")

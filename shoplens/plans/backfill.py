@@ -3,13 +3,17 @@
     python -m shoplens.plans.backfill dau    --input TABLES --table OUT
     python -m shoplens.plans.backfill alerts --input TABLES --table OUT
     python -m shoplens.plans.backfill orders --input TABLES --table OUT
+    python -m shoplens.plans.backfill order_history   --input TABLES --table OUT
+    python -m shoplens.plans.backfill launch_sessions --input TABLES --table OUT
 
 `dau` rebuilds the active-device table from the stored rows and the whole
 launch topic (stored rows win), partitioned by log_date. `alerts` computes
 the coupon-abuse alerts of the whole event topic, one per device and minute,
 partitioned by the alert's UTC day. `orders` applies every order insert,
 update and delete of the change feed to the stored orders, partitioned by
-create_date. Each writes a complete new table and refuses a location that
+create_date. `order_history` keeps every version of each order with its
+validity period, also by create_date. `launch_sessions` attributes the events to
+the launches they follow, by the launch's UTC day. Each writes a complete new table and refuses a location that
 already exists, so nothing stored is ever replaced; rows are range-partitioned
 on the table's day and key first, so each task writes few, evenly sized files
 even when one day or key is hot.
@@ -22,7 +26,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.time import utc_date
-from shoplens.operators import activity, alerts, ingest, orders
+from shoplens.operators import activity, alerts, ingest, orders, sessions
 from shoplens.session import build_session
 from shoplens.sources.tables import Tables
 
@@ -49,7 +53,19 @@ def rebuild_orders(spark: SparkSession, tables_dir: str, table_path: str) -> Non
     _write(orders.merge_changes(t.order_store, t.change_entries), table_path, "create_date", "id")
 
 
-JOBS = {"dau": rebuild_dau, "alerts": rebuild_alerts, "orders": rebuild_orders}
+def write_order_history(spark: SparkSession, tables_dir: str, table_path: str) -> None:
+    _write(orders.order_history(Tables(spark, tables_dir).change_entries), table_path,
+           "create_date", "id")
+
+
+def write_launch_sessions(spark: SparkSession, tables_dir: str, table_path: str) -> None:
+    t = Tables(spark, tables_dir)
+    rows = sessions.launch_sessions(t.startup_msgs, t.event_msgs)
+    _write(rows.withColumn("log_date", utc_date("ts")), table_path, "log_date", "seq")
+
+
+JOBS = {"dau": rebuild_dau, "alerts": rebuild_alerts, "orders": rebuild_orders,
+        "order_history": write_order_history, "launch_sessions": write_launch_sessions}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import utc_date
-from shoplens.operators import activity, alerts, ingest, orders, revenue, rings
+from shoplens.operators import (activity, alerts, ingest, lateness, orders, revenue, rings,
+                                sessions)
 from shoplens.plans import reports
 from shoplens.plans.compaction import compact, read_compacted
 from shoplens.schemas import ALERT_COLUMNS, ORDER_COLUMNS
@@ -120,6 +121,17 @@ def with_log_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.with_log_time(launches(spark, tables_dir))
 
 
+def topic_lateness(spark: SparkSession, tables_dir: str, delay: int = lateness.DELAY_MS
+                   ) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lateness.topic_lateness(t.startup_msgs, t.event_msgs, delay)
+
+
+def launch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sessions.launch_sessions(t.startup_msgs, t.event_msgs)
+
+
 # ---------------------------------------------------------------- active devices
 
 def first_startups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,6 +232,10 @@ def order_cdc_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.merge_changes(t.order_store, t.change_entries)
 
 
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.order_history(Tables(spark, tables_dir).change_entries)
+
+
 def order_status_by_hour(spark: SparkSession, tables_dir: str, date: str | None = None
                          ) -> DataFrame:
     """Current orders of the report day by creation hour and status, after every change."""
@@ -310,14 +326,23 @@ def alert_rings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coupon_claims_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = ingest.without_redeliveries(Tables(spark, tables_dir).event_msgs)
-    return alerts.coupon_claims_by_item(ingest.decode_events(msgs))
+    msgs = ingest.with_text_key(Tables(spark, tables_dir).event_msgs)
+    return alerts.coupon_claims_by_item(ingest.decode_events(msgs, keep=("text_key",)))
+
+
+def item_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.item_funnel(events(spark, tables_dir))
 
 
 def alert_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.alert_items_report(alerts.alert_backfill(events(spark, tables_dir)))
 
 
+def alert_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.alert_orders_report(alerts.alert_backfill(events(spark, tables_dir)),
+                                       order_cdc_merge(spark, tables_dir))
+
+
 def daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return revenue.daily_conversion(activity.dated(launches(spark, tables_dir)), t.dau_store,

@@ -421,6 +421,84 @@ SELECT strftime(epoch_ms(ts), '%Y-%m-%d') AS log_date, item_id, count(*) AS clai
 FROM ({_EVENTS_ONCE}) WHERE event_id = 'coupon' AND item_id IS NOT NULL
 GROUP BY 1, 2"""
 
+_LAUNCHES_ONCE = _decoded("(SELECT * FROM startup_msgs WHERE seq IN "
+                          "(SELECT min(seq) FROM startup_msgs GROUP BY value)) AS once",
+                          LAUNCH_FIELDS)
+
+ITEM_FUNNEL = f"""
+WITH e AS (SELECT item_id, uid, event_id, ts FROM ({EVENTS})
+           WHERE uid IS NOT NULL AND item_id IS NOT NULL
+             AND event_id IN ('clickItem', 'addCart', 'coupon')),
+v AS (SELECT item_id, uid, min(ts) AS first FROM e WHERE event_id = 'clickItem' GROUP BY ALL),
+a AS (
+  SELECT item_id, uid, bool_or(event_id = 'clickItem') AS viewed,
+         coalesce(bool_or(event_id = 'addCart' AND ts >= first), false) AS carted,
+         coalesce(bool_or(event_id = 'coupon' AND ts >= first), false) AS claimed,
+         bool_or(event_id = 'coupon') AS ever_claimed
+  FROM e LEFT JOIN v USING (item_id, uid) GROUP BY item_id, uid)
+SELECT item_id, count(*) FILTER (viewed) AS viewers, count(*) FILTER (carted) AS carted,
+       count(*) FILTER (claimed) AS claimed,
+       count(*) FILTER (ever_claimed AND NOT claimed) AS claimed_unseen
+FROM a GROUP BY item_id"""
+
+ALERT_ORDERS_REPORT = f"""
+WITH a AS (SELECT unnest(uids) AS uid, mid FROM ({ALERT_BACKFILL})),
+n AS (SELECT uid, count(*) AS alerts, count(DISTINCT mid) AS devices FROM a GROUP BY uid)
+SELECT n.uid, n.alerts, n.devices, count(o.id) AS orders,
+       count(*) FILTER (o.order_status = '1002') AS paid_orders,
+       CAST(sum(o.total_amount) FILTER (o.order_status = '1002') AS DECIMAL(28,2)) AS paid_amount
+FROM n LEFT JOIN ({ORDER_CDC_MERGE}) o ON o.user_id = n.uid AND n.uid <> ''
+GROUP BY n.uid, n.alerts, n.devices"""
+
+LAUNCH_SESSIONS = f"""
+WITH l AS ({_LAUNCHES_ONCE}),
+e AS (SELECT * FROM ({_EVENTS_ONCE}) WHERE event_id IS NOT NULL),
+a AS (
+  SELECT e.seq, e.ts, e.event_id, max({{'ts': l.ts, 'seq': l.seq}}).seq AS launch
+  FROM e JOIN l ON l.mid = e.mid AND l.uid IS NOT DISTINCT FROM e.uid AND l.ts <= e.ts
+  GROUP BY e.seq, e.ts, e.event_id),
+f AS (SELECT launch, min({{'ts': ts, 'seq': seq}}) AS view FROM a WHERE event_id = 'clickItem'
+      GROUP BY launch)
+SELECT l.seq, l.mid, l.uid, l.ts, count(a.seq) AS events,
+       count(*) FILTER (a.event_id = 'coupon') AS claims,
+       count(*) FILTER (a.event_id = 'clickItem') AS views,
+       count(*) FILTER (a.event_id = 'coupon'
+                        AND (f.view IS NULL OR {{'ts': a.ts, 'seq': a.seq}} < f.view))
+         AS unseen_claims,
+       max(a.ts) AS last_ts
+FROM l LEFT JOIN a ON a.launch = l.seq LEFT JOIN f ON f.launch = l.seq
+GROUP BY l.seq, l.mid, l.uid, l.ts"""
+
+ORDER_HISTORY = f"""
+WITH t AS (SELECT log_file, log_pos, arg_min(execute_time, seq) AS execute_time
+           FROM change_entries WHERE entry_type = 'ROWDATA' GROUP BY log_file, log_pos),
+c AS (SELECT * FROM ({_MERGE_PUTS}) UNION ALL SELECT * FROM ({_MERGE_DELETES})),
+h AS (
+  SELECT c.*, count(*) FILTER (NOT deleted) OVER w AS version, execute_time AS valid_from,
+         lead(execute_time) OVER w AS valid_to
+  FROM c JOIN t USING (log_file, log_pos)
+  WINDOW w AS (PARTITION BY id ORDER BY log_file, log_pos, row_index))
+SELECT id, version, valid_from, valid_to, {", ".join(ORDER_COLUMNS[1:])} FROM h WHERE NOT deleted"""
+
+
+def _timed(decoded: str, table: str) -> str:
+    return f"""
+    SELECT '{table}' AS source, d.seq, d.ts, strftime(m.arrived_at, '%Y-%m-%d') AS day
+    FROM ({decoded}) d JOIN {table} m USING (seq)
+    WHERE d.ts BETWEEN -62135596800000 AND 253402300799999"""
+
+
+TOPIC_LATENESS = f"""
+WITH m AS ({_timed(LAUNCHES, "startup_msgs")} UNION ALL {_timed(EVENTS, "event_msgs")}),
+late AS (
+  SELECT source, day, greatest(0, coalesce(max(ts) OVER (
+           PARTITION BY source ORDER BY seq
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ts, 0)) AS ms
+  FROM m)
+SELECT source, day, count(*) AS messages, count(*) FILTER (ms > 10000) AS late,
+       max(ms) AS max_late_ms, list_sort(list(ms))[(count(*) * 99 + 99) // 100] AS p99_late_ms
+FROM late GROUP BY source, day"""
+
 DAU_STREAM = f"""
 SELECT {DAU_COLS} FROM ({ACTIVE}) a
 WHERE NOT EXISTS (SELECT 1 FROM dau_store d WHERE d.log_date = a.log_date AND d.mid = a.mid)"""
@@ -505,6 +583,11 @@ _BY_NAME = {
     "order_status_by_hour": ORDER_STATUS_BY_HOUR,
     "dau_by_channel": DAU_BY_CHANNEL,
     "coupon_claims_by_item": COUPON_CLAIMS_BY_ITEM,
+    "item_funnel": ITEM_FUNNEL,
+    "alert_orders_report": ALERT_ORDERS_REPORT,
+    "launch_sessions": LAUNCH_SESSIONS,
+    "order_history": ORDER_HISTORY,
+    "topic_lateness": TOPIC_LATENESS,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as
