@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import activity, ingest
 from shoplens.schemas import DAU_COLUMNS
 from shoplens.session import run_folder
-from shoplens.sources.tables import Tables, read_dau_table, read_order_table, table_path
-from shoplens.streaming import (change_feed_relay as relay_job, dau_stream as dau_job,
+from shoplens.sources.tables import (Tables, read_alert_table, read_dau_table, read_order_table,
+                                     table_path)
+from shoplens.streaming import (alert_stream as alert_job, change_feed_relay as relay_job,
+                                dau_stream as dau_job,
                                 log_collection as collector_job, order_stream as order_job,
                                 order_topic_stream as order_topic_job,
                                 seen_devices as seen_job)
@@ -110,3 +112,13 @@ def order_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                              file_pattern=_file("change_entries"))])
     _finish([order_topic_job.start(spark, topics, table, f"{run}/checkpoint", trigger=NOW)])
     return read_order_table(spark, table)
+
+
+def coupon_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole alert table after the alert stream has read the event topic to its end."""
+    run = run_folder(spark, "coupon_alert_stream")
+    job = {"source": tables_dir, "table_path": f"{run}/alerts", "checkpoint": f"{run}/checkpoint",
+           "file_pattern": _file("event_msgs")}
+    _finish(alert_job.start(spark, trigger=NOW, **job))
+    _finish([alert_job.close_windows(spark, **job)])
+    return read_alert_table(spark, f"{run}/alerts")

@@ -1,25 +1,30 @@
 """Streaming job: coupon-abuse alerts over sliding event-time windows, upserted by alert id.
 
-Events are decoded once, stamped with their event time, and aggregated per
-device and five-minute window sliding every five seconds behind a 10-second
-watermark, in append mode: a window is emitted once, when the watermark has
-passed its end, so a later click can still veto it until then. Each emitted
-batch keeps the alerting windows, leaves the latest per device and minute,
-and appends them to the alert table (partitioned by the alert's UTC day);
-reading the table keeps the latest ts per alert id, so a later alert of the
-same device and minute replaces an earlier one, and a replayed batch changes
-nothing. Alerts are never retracted. State lives
-in the RocksDB store and is dropped as the watermark moves on. A second
-query writes the messages that cannot be decoded, with a reason.
+At most one alert is kept per device and minute: that of the latest alerting
+window that ends in the minute. So events are decoded once, stamped with their
+event time, and gathered per device and minute, each minute with the events of
+all windows that end in it. An event belongs to six such minutes, where single
+five-second windows would keep it sixty times. In append mode a minute is
+emitted once, when the watermark (10 seconds behind) has passed its last
+window, so a later click can still veto its alert until then. Emitted alerts
+are appended to the alert table (partitioned by the alert's UTC day); a
+replayed batch appends equal rows, which readers of the table collapse into
+one. Alerts are never retracted. State lives in the RocksDB store and is
+dropped as the watermark moves on. A second query writes the messages that
+cannot be decoded, with a reason.
 
     python -m shoplens.streaming.alert_stream --input IN --table TABLE --checkpoint CP
+
+Windows of the last minutes stay open for events that may still come. When the
+input is complete, `--trigger available-now --close-windows` reads what is left
+of it and then closes them all.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,47 +38,82 @@ from shoplens.streaming.running import run_to_end
 
 TRIGGER = "5 seconds"
 WATERMARK = "10 seconds"
-LENGTH = "5 minutes"
-SLIDE = "5 seconds"
+NOW = "available-now"
+
+# From the start of a minute's first window to the end of its last one.
+REACH_MS = alerts.WINDOW_MS + alerts.MINUTE_MS - alerts.SLIDE_MS
+# Event time that closes all windows: 2100-01-01 00:00 UTC in epoch milliseconds.
+END_OF_INPUT_MS = 4_102_444_800_000
+END_SCHEMA = "ts bigint"
+
 
+def device_minutes(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """(mid, window, evs): per device and minute, the events of the windows ending in it.
 
-def windowed_activity(events: DataFrame, watermark: str = WATERMARK, length: str = LENGTH,
-                      slide: str = SLIDE) -> DataFrame:
-    """Per device and sliding window: coupon accounts and items, click flag, raw events."""
-    coupon = F.col("event_id") == F.lit(alerts.COUPON)
-    hour = F.col("ts") - F.pmod(F.col("ts"), F.lit(alerts.COLOCATE_MS))
-    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    Windows are five minutes long, whole minutes, so a minute's first window
+    starts on a whole minute too.
+    """
+    event = F.struct("ts", "seq", "event_id", "uid", "item_id")
     return (events.where(has_date("ts")).withColumn("event_time", F.timestamp_millis("ts"))
                   .withWatermark("event_time", watermark)
-                  .repartition(parts, "mid", hour)
-                  .groupBy("mid", F.window("event_time", length, slide).alias("window"))
-                  .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                       F.collect_set(F.when(coupon, F.col("item_id"))).alias("item_ids"),
-                       F.bool_or(F.col("event_id") == F.lit(alerts.CLICK)).alias("clicked"),
-                       F.collect_list(F.struct("ts", "seq", "event_id")).alias("evs")))
-
-
-def window_alerts(windows: DataFrame, min_accounts: int = alerts.MIN_ACCOUNTS) -> DataFrame:
-    """Alert rows of the emitted windows that alert, before throttling."""
-    ts = F.unix_millis(F.col("window.end"))
-    ordered = F.array_sort(F.col("evs"))
-    return (windows.where((F.size("uids") >= min_accounts)
-                          & ~F.coalesce(F.col("clicked"), F.lit(False)))
+                  .groupBy("mid", F.window("event_time", f"{REACH_MS} milliseconds",
+                                           f"{alerts.MINUTE_MS} milliseconds").alias("window"))
+                  .agg(F.collect_list(F.when(F.col("event_id").isNotNull(), event)).alias("evs")))
+
+
+def _claimed(evs: Column, field: str) -> Column:
+    """Distinct values of a field of the coupon claims, in text order."""
+    claims = F.filter(evs, lambda e: (e["event_id"] == F.lit(alerts.COUPON))
+                      & e[field].isNotNull())
+    return F.array_sort(F.array_distinct(F.transform(claims, lambda e: e[field])))
+
+
+def minute_alerts(minutes: DataFrame, min_accounts: int = alerts.MIN_ACCOUNTS) -> DataFrame:
+    """The alert of each device and minute: that of its latest alerting window, if any alerts."""
+    def inside(end: Column) -> Column:
+        return F.filter("evs", lambda e: (e["ts"] >= end - alerts.WINDOW_MS) & (e["ts"] < end))
+
+    def is_alert(end: Column) -> Column:
+        clicked = F.exists(inside(end), lambda e: e["event_id"] == F.lit(alerts.CLICK))
+        return (F.size(_claimed(inside(end), "uid")) >= min_accounts) & ~clicked
+
+    last = F.unix_millis("window.end")
+    ends = F.sequence(last - (alerts.MINUTE_MS - alerts.SLIDE_MS), last,
+                      F.lit(alerts.SLIDE_MS).cast("bigint"))
+    ts = F.col("ts")
+    return (minutes.where(F.size(_claimed(F.col("evs"), "uid")) >= min_accounts)
+                   .select("mid", "evs", F.array_max(F.filter(ends, is_alert)).alias("ts"))
+                   .where(ts.isNotNull())
+                   .select("mid", "ts", F.array_sort(inside(ts)).alias("evs"))
                    .select(alerts.alert_key(F.col("mid"), ts).alias("alert_id"), "mid",
-                           F.array_sort("uids").alias("uids"),
-                           F.array_sort("item_ids").alias("item_ids"),
-                           F.transform(F.filter(ordered, lambda e: e["event_id"].isNotNull()),
-                                       lambda e: e["event_id"]).alias("events"),
-                           ts.alias("ts")))
+                           _claimed(F.col("evs"), "uid").alias("uids"),
+                           _claimed(F.col("evs"), "item_id").alias("item_ids"),
+                           F.col("evs.event_id").alias("events"), "ts"))
 
 
-def process_batch(windows: DataFrame, batch_id: int, table_path: str,
-                  min_accounts: int) -> None:
-    kept = alerts.throttle_alerts(window_alerts(windows, min_accounts))
-    append_rows(kept.select(*ALERT_COLUMNS).withColumn("alert_date", utc_date("ts")),
+def process_batch(minutes: DataFrame, table_path: str, min_accounts: int) -> None:
+    found = minute_alerts(minutes, min_accounts)
+    append_rows(found.select(*ALERT_COLUMNS).withColumn("alert_date", utc_date("ts")),
                 table_path, "alert_date")
 
 
+def _end_folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/end_of_input"
+
+
+def _start_alerts(raw: DataFrame, table_path: str, checkpoint: str, trigger: str,
+                  min_accounts: int, watermark: str) -> StreamingQuery:
+    """The alert query over the topic and the job's own end-of-input signal."""
+    spark, end = raw.sparkSession, _end_folder(checkpoint)
+    spark.createDataFrame([], END_SCHEMA).write.mode("ignore").parquet(end)
+    events = ingest.decode_events(raw).select(*alerts.EVENT_COLUMNS).unionByName(
+        spark.readStream.schema(END_SCHEMA).parquet(end), allowMissingColumns=True)
+    return (device_minutes(events, watermark).writeStream.outputMode("append")
+            .foreachBatch(lambda df, _: process_batch(df, table_path, min_accounts))
+            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/alerts")
+            .trigger(**trigger_kwargs(trigger)).queryName("coupon_alerts").start())
+
+
 def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
           rejects_path: str | None = None, trigger: str = TRIGGER,
           kafka_servers: str | None = None, min_accounts: int = alerts.MIN_ACCOUNTS,
@@ -83,12 +123,7 @@ def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
     """Start the alert query and the rejects query; returns both."""
     raw = read_topic(spark, source, kafka_servers, max_files_per_trigger, file_pattern)
     rejects = rejects_path or f"{table_path.rstrip('/')}_rejects"
-    windows = windowed_activity(ingest.decode_events(raw), watermark)
-    main_query = (windows.writeStream.outputMode("append")
-                  .foreachBatch(lambda df, bid: process_batch(df, bid, table_path,
-                                                              min_accounts))
-                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/alerts")
-                  .trigger(**trigger_kwargs(trigger)).queryName("coupon_alerts").start())
+    main_query = _start_alerts(raw, table_path, checkpoint, trigger, min_accounts, watermark)
     reject_query = (ingest.stream_rejects(raw, "event_msgs").writeStream.format("parquet")
                     .option("path", rejects)
                     .option("checkpointLocation", f"{checkpoint.rstrip('/')}/rejects")
@@ -96,6 +131,19 @@ def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
     return [main_query, reject_query]
 
 
+def close_windows(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                  kafka_servers: str | None = None, min_accounts: int = alerts.MIN_ACCOUNTS,
+                  watermark: str = WATERMARK, file_pattern: str | None = None) -> StreamingQuery:
+    """Emit the alerts of all windows still open, after `start` has read the whole input.
+
+    Events that reach the same checkpoint later count as late and raise no alerts.
+    """
+    (spark.createDataFrame([(END_OF_INPUT_MS,)], END_SCHEMA)
+          .write.mode("append").parquet(_end_folder(checkpoint)))
+    return _start_alerts(read_topic(spark, source, kafka_servers, file_pattern=file_pattern),
+                         table_path, checkpoint, NOW, min_accounts, watermark)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True)
@@ -107,7 +155,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--min-accounts", type=int, default=alerts.MIN_ACCOUNTS)
     parser.add_argument("--preview", type=int, default=0,
                         help="also print this many decoded events of every batch")
+    parser.add_argument("--close-windows", action="store_true",
+                        help="the input is complete: close every window after reading it")
     args = parser.parse_args(argv)
+    if args.close_windows and args.trigger != NOW:
+        parser.error(f"--close-windows needs --trigger {NOW}")
     spark = build_session("coupon_alert_stream")
     queries = start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
                     args.kafka, args.min_accounts)
@@ -117,6 +169,9 @@ def main(argv: list[str] | None = None) -> None:
                        .trigger(**trigger_kwargs(args.trigger))
                        .queryName("alert_preview").start())
     run_to_end(queries)
+    if args.close_windows:
+        run_to_end([close_windows(spark, args.input, args.table, args.checkpoint, args.kafka,
+                                  args.min_accounts)])
 
 
 if __name__ == "__main__":

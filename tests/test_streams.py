@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from shoplens.operators import alerts, ingest
+from shoplens.plans import stream_runs
 from shoplens.sources.tables import Tables, read_alert_table, read_dau_table, read_order_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
 from shoplens.sources.upsert import read_rejects
@@ -54,12 +55,11 @@ def test_alert_stream_across_batches_equals_backfill(spark, tmp_path):
     values = [r.value for r in events]
     _deliver(spark, source, values[:4], 1)
     _deliver(spark, source, values[4:], 5)
-    # Made-up end marker: one event far in the future moves the watermark past every window.
-    _deliver(spark, source, [B.event_json("end", None, "addCart", 4102444800000)], 99)
     queries = alert_stream.start(spark, source, table, str(tmp_path / "cp"),
                                  trigger="available-now", max_files_per_trigger=1)
     for q in queries:
         _run(q)
+    _run(alert_stream.close_windows(spark, source, table, str(tmp_path / "cp")))
     streamed = {(r.alert_id, r.ts, tuple(r.uids), tuple(r.events))
                 for r in read_alert_table(spark, table).collect()}
     batch = alerts.alert_backfill(ingest.decode_events(B.burst(spark, spec)))
@@ -172,13 +172,26 @@ def test_rejects_survive_a_new_checkpoint_and_replays(spark, tmp_path):
     assert [r.mid for r in read_dau_table(spark, table).collect()] == ["m1"]
 
 
-def test_alert_job_command_line_writes_every_alert(spark, tmp_path):
+def test_alert_job_command_line_closes_the_last_windows(spark, tmp_path):
     source, table = str(tmp_path / "in"), str(tmp_path / "alerts")
-    values = [r.value for r in B.burst(spark, "a@1 b@11 c@21").collect()]
-    # Made-up end marker: one event far in the future closes every window.
-    _deliver(spark, source, values + [B.event_json("end", None, "addCart", 4102444800000)], 1)
+    _deliver(spark, source, [r.value for r in B.burst(spark, "a@1 b@11 c@21").collect()], 1)
     alert_stream.main(["--input", source, "--table", table, "--checkpoint", str(tmp_path / "cp"),
-                       "--trigger", "available-now"])
-    streamed = {(r.alert_id, r.ts) for r in read_alert_table(spark, table).collect()}
-    batch = alerts.alert_backfill(ingest.decode_events(B.burst(spark, "a@1 b@11 c@21")))
-    assert streamed == {(r.alert_id, r.ts) for r in batch.collect()} and streamed
+                       "--trigger", "available-now", "--close-windows"])
+    # Windows ending at 25 to 300 seconds hold all three claims: the latest of each minute stays.
+    found = sorted((r.ts - B.BASE_MS, r.uids) for r in read_alert_table(spark, table).collect())
+    assert found == [(sec * 1000, ["a", "b", "c"]) for sec in (55, 115, 175, 235, 295, 300)]
+
+
+def test_a_click_ends_a_minutes_alert_at_its_last_quiet_window(spark):
+    # Every window that ends after 30 seconds holds the click.
+    events = ingest.decode_events(B.burst(spark, "a@1 b@2 c@3 click@30"))
+    found = alert_stream.minute_alerts(alert_stream.device_minutes(events)).collect()
+    assert [(r.ts - B.BASE_MS, r.events) for r in found] == [(30_000, ["coupon"] * 3)]
+
+
+def test_alert_stream_replay_equals_backfill(spark, tables_root):
+    folder = os.path.join(tables_root, "sf0.001")
+    streamed = stream_runs.coupon_alert_stream(spark, folder)
+    batch = alerts.alert_backfill(ingest.decode_events(Tables(spark, folder).event_msgs))
+    assert streamed.columns == batch.columns and batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
