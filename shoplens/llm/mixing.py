@@ -54,9 +54,9 @@ def source_units(volumes: DataFrame, weights: dict[str, float] | None,
         pairs = [F.lit(x) for name, w in weights.items() for x in (name, float(w))]
         weight = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("source"))
                             if pairs else F.lit(0.0), F.lit(0.0))
-    weighed = volumes.select("source", weight.alias("w"))
-    total = weighed.agg(F.sum("w").alias("total"))
-    return weighed.join(F.broadcast(total)).select(
+    weighed = volumes.select("source", weight.alias("w")).selectExpr(
+        "source", "w", "sum(w) OVER () AS total")
+    return weighed.select(
         "source", F.greatest(F.lit(1), F.round(resolution * F.coalesce(
             F.col("w") / F.nullif(F.col("total"), F.lit(0.0)), F.lit(0.0))).cast("int"))
         .alias("units"))
