@@ -18,8 +18,8 @@ def folder(request, tables_root):
 
 
 STREAM_RUNS = ["dau_stream", "order_stream", "seen_devices", "log_collection", "archive_logs",
-               "change_feed_relay"]
-BATCH = sorted(set(_BY_NAME) - set(STREAM_RUNS) - {"coupon_alert_stream"})
+               "change_feed_relay", "coupon_alert_stream"]
+BATCH = sorted(set(_BY_NAME) - set(STREAM_RUNS))
 
 
 @pytest.mark.parametrize("name", BATCH + STREAM_RUNS)
