@@ -6,8 +6,12 @@ A source of weight w releases its block k at time k/w, and it is due by
 no source is ever a whole block ahead of or behind its target share, for as
 long as all sources last.
 
-Weights are whole shares of a period, so the schedule repeats: one period is
-worked out once, as a table of bounded size, and joined to the blocks.
+Slots go to lanes. A source with a notable share has a lane of its own; all
+small sources share one, whose weight is the sum of theirs, and take turns in
+it by their weights. So there can be any number of sources.
+
+Lanes' weights are whole shares of a period, so the schedule repeats: one period
+is worked out once, as a table of bounded size, and joined to the blocks.
 """
 
 from __future__ import annotations
@@ -18,14 +22,20 @@ from pyspark.sql import functions as F
 from shoplens.session import materialize
 
 BLOCK_CHARS = 65_536
-# Time slots that the weights are rounded to; also the most sources allowed.
+# Time slots that the lanes' weights are rounded to.
 RESOLUTION = 1_000
+# Slots of a period that a lane has at least, so that rounding moves its share by a twentieth
+# at most.
+LANE_UNITS = 10
 # Without given weights, a source's weight is its text volume to this power.
 TEMPERATURE = 0.7
 # Parts that each source is counted in, so that no task orders a whole source.
 PARTS = 1_024
+# Turns of the shared lane that are put in order together.
+SPAN_TURNS = 10_000
+GOLDEN_RATIO = 0.6180339887498949
 
-# The period: at each slot, the source whose next released block is due first.
+# The period: at each slot, the lane whose next released block is due first.
 PICKS = """
 aggregate(sequence(0, period - 1),
           named_struct('done', transform(units, u -> 0), 'picks', cast(array() as array<int>)),
@@ -43,10 +53,11 @@ aggregate(sequence(0, period - 1),
 
 def source_units(volumes: DataFrame, weights: dict[str, float] | None,
                  resolution: int = RESOLUTION) -> DataFrame:
-    """(source, units): each source's slots in a period, one at least.
+    """(source, share, rank, lane, units): each source's share and lane, and the lane's slots.
 
-    `volumes` holds (source, chars). Sources missing from `weights` have the
-    least share.
+    `volumes` holds (source, chars). `rank` counts sources from the lightest. It
+    is the lane's number too, except in the shared lane, which is 0. Sources
+    missing from `weights` have one slot of a period together.
     """
     if weights is None:
         weight = F.pow(F.greatest(F.col("chars"), F.lit(1)).cast("double"), F.lit(TEMPERATURE))
@@ -54,39 +65,71 @@ def source_units(volumes: DataFrame, weights: dict[str, float] | None,
         pairs = [F.lit(x) for name, w in weights.items() for x in (name, float(w))]
         weight = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("source"))
                             if pairs else F.lit(0.0), F.lit(0.0))
-    weighed = volumes.select("source", weight.alias("w")).selectExpr(
-        "source", "w", "sum(w) OVER () AS total")
-    return weighed.select(
-        "source", F.greatest(F.lit(1), F.round(resolution * F.coalesce(
-            F.col("w") / F.nullif(F.col("total"), F.lit(0.0)), F.lit(0.0))).cast("int"))
-        .alias("units"))
+    weighed = (volumes.select("source", F.greatest(weight, F.lit(0.0)).alias("w"))
+                      .selectExpr("source", "w", "sum(w) OVER () AS total",
+                                  "count(*) OVER () AS sources")
+                      .selectExpr("source", f"""CASE WHEN total = 0 THEN 1D WHEN w > 0 THEN w
+                                  ELSE total / {resolution} / sources END AS w""")
+                      .selectExpr("source", "w / sum(w) OVER () AS share"))
+    # The lightest sources share a lane until it has a notable share itself.
+    lighter = "ORDER BY share, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (weighed.selectExpr("source", "share",
+                               "row_number() OVER (ORDER BY share, source) AS rank",
+                               f"coalesce(sum(share) OVER ({lighter}), 0) AS lighter")
+                   .withColumn("lane", F.expr(
+                       f"if(share * {resolution} < {LANE_UNITS} OR "
+                       f"(lighter > 0 AND lighter * {resolution} < {LANE_UNITS}), 0, rank)"))
+                   .select("source", "share", "rank", "lane", F.expr(
+                       f"cast(greatest(1, round({resolution} * sum(share) "
+                       "OVER (PARTITION BY lane))) AS int)").alias("units")))
 
 
 def period_table(units: DataFrame) -> DataFrame:
-    """(source, units, period, nth, slot): the slots of one period, `nth` counting a source's own."""
-    packed = (units.agg(F.sort_array(F.collect_list(F.struct("source", "units"))).alias("s"),
+    """(lane, period, nth, slot): the slots of one period, `nth` counting a lane's own."""
+    packed = (units.select("lane", "units").distinct()
+                   .agg(F.sort_array(F.collect_list(F.struct("lane", "units"))).alias("s"),
                         F.sum("units").cast("int").alias("period"))
                    .where("period > 0")
-                   .select(F.col("s.source").alias("sources"), F.col("s.units").alias("units"),
+                   .select(F.col("s.lane").alias("lanes"), F.col("s.units").alias("units"),
                            "period"))
     picked = (packed.withColumn("picks", F.expr(PICKS))
-                    .select("sources", "units", "period", F.posexplode("picks").alias("slot", "i")))
+                    .select("lanes", "period", F.posexplode("picks").alias("slot", "i")))
     return picked.select(
-        F.expr("sources[i]").alias("source"), F.expr("units[i]").alias("units"), "period",
+        F.expr("lanes[i]").alias("lane"), "period",
         (F.expr("row_number() OVER (PARTITION BY i ORDER BY slot)") - 1).alias("nth"), "slot")
 
 
+def shared_turns(units: DataFrame, volumes: DataFrame, block_chars: int) -> DataFrame:
+    """(source, block, turn): the order of all blocks in the shared lane, from 0.
+
+    A source's blocks come at even distances, the first ones spread so that
+    sources of like weight do not all start together.
+    """
+    blocks = (units.where("lane = 0").join(volumes, "source")
+                   .withColumn("weight", F.expr("share / sum(share) OVER ()"))
+                   .select("source", "rank", "weight", F.explode(F.expr(
+                       f"sequence(0L, chars div {int(block_chars)})")).alias("block"))
+                   .withColumn("time", F.expr(
+                       f"(block + pmod(rank * {GOLDEN_RATIO}D, 1D)) / weight"))
+                   .withColumn("span", F.expr(f"cast(time / {SPAN_TURNS} AS long)")))
+    spans = blocks.groupBy("span").count().select("span", F.expr(
+        "coalesce(sum(count) OVER (ORDER BY span "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)").alias("earlier"))
+    return blocks.join(spans, "span").select("source", "block", F.expr(
+        "earlier + row_number() OVER (PARTITION BY span ORDER BY time, source) - 1").alias("turn"))
+
+
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id",
         source_col: str = "source", size: Column | None = None,
         block_chars: int = BLOCK_CHARS, resolution: int = RESOLUTION) -> DataFrame:
     """(row, schedule): each row of `docs` as a struct, with its place in the mixture.
 
     `schedule` holds source, block, slot, release, due and shuffle; sorting by
-    slot and shuffle gives the mixture. Every row is kept once. Once a source
+    slot and shuffle gives the mixture. Every row is kept once. Once a lane
     has run out, its slots stay empty and the others go on in their order.
     `size` defaults to the characters of column `text`, NULL counting as none.
-    Rows with a NULL source form one source, named "". More sources than
-    `resolution` raise an error. An empty table gives no rows.
+    Rows with a NULL source form one source, named "". An empty table gives no
+    rows.
     """
     volume = F.coalesce(F.length("text") if size is None else size, F.lit(0)).cast("long")
     rows = docs.select(
@@ -95,25 +138,29 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str =
         volume.alias("size"), F.xxhash64(id_col, volume).alias("shuffle"))
     rows = rows.withColumn("part", F.pmod("shuffle", F.lit(PARTS)))
     parts = materialize(rows.groupBy("source", "part").agg(F.sum("size").alias("chars")))
-    units = materialize(source_units(
-        parts.groupBy("source").agg(F.sum("chars").alias("chars")), weights, resolution))
-    if units.count() > resolution:
-        raise ValueError(f"more than {resolution} sources: raise the resolution")
+    volumes = parts.groupBy("source").agg(F.sum("chars").alias("chars"))
+    units = materialize(source_units(volumes, weights, resolution))
     table = materialize(period_table(units))
     before = parts.select("source", "part", F.expr(
         "coalesce(sum(chars) OVER (PARTITION BY source ORDER BY part "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)").alias("before"))
-    shares = table.select("source", "units", "period").distinct()
+    shares = (units.select("source", "lane", "units")
+                   .join(F.broadcast(table.select("lane", "period").distinct()), "lane"))
     placed = (rows.withColumn("within", F.expr(
                   "coalesce(sum(size) OVER (PARTITION BY source, part ORDER BY shuffle "
                   "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"))
                   .join(before, ["source", "part"]).join(F.broadcast(shares), "source")
-                  .withColumn("block", F.expr(f"(before + within) div {int(block_chars)}"))
-                  .withColumn("nth", F.expr("cast(block % units as int)")))
-    slots = table.select("source", "nth", F.col("slot").alias("in_period"))
-    return placed.join(F.broadcast(slots), ["source", "nth"]).select("row", F.struct(
+                  .withColumn("block", F.expr(f"(before + within) div {int(block_chars)}")))
+    if units.where("lane = 0").isEmpty():
+        placed = placed.withColumn("turn", F.col("block"))
+    else:
+        placed = (placed.join(shared_turns(units, volumes, block_chars), ["source", "block"],
+                              "left").withColumn("turn", F.coalesce("turn", "block")))
+    slots = table.select("lane", "nth", F.col("slot").alias("in_period"))
+    placed = placed.withColumn("nth", F.expr("cast(turn % units as int)"))
+    return placed.join(F.broadcast(slots), ["lane", "nth"]).select("row", F.struct(
         "source", "block",
-        F.expr("block div units * period + in_period").alias("slot"),
-        F.expr("block * period div units").alias("release"),
-        F.expr("((block + 1) * period + units - 1) div units").alias("due"),
+        F.expr("turn div units * period + in_period").alias("slot"),
+        F.expr("turn * period div units").alias("release"),
+        F.expr("((turn + 1) * period + units - 1) div units").alias("due"),
         "shuffle").alias("schedule"))

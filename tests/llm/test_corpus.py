@@ -126,6 +126,22 @@ def test_every_prefix_of_the_mixture_is_within_a_block_of_its_weights(spark, wei
         assert all(abs(done[s] - (place + 1) * u / total) < 1 for s, u in units.items())
 
 
+@pytest.mark.parametrize("small, large_share", [(300, 0.9), (1500, 0.33)])
+def test_many_small_sources_keep_their_share(spark, small, large_share):
+    names = ["large"] * 6000 + [f"s{i % small}" for i in range(4 * small)]
+    rows = [(i, name, "x" * 10) for i, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    weights = {f"s{i}": (1 - large_share) / small for i in range(small)} | {"large": large_share}
+    mixed = mixing.mix(docs, weights, block_chars=10).collect()
+    assert sorted(r.row.doc_id for r in mixed) == list(range(len(rows)))
+    order = [r.schedule.source for r in sorted(mixed, key=lambda r: r.schedule.slot)]
+    assert len({r.schedule.slot for r in mixed}) == len(rows)
+    for end in (100, 1000, 2000):
+        done = Counter(order[:end])
+        assert abs(done.pop("large") - large_share * end) <= 1 + 0.001 * end
+        assert max(done.values()) <= (1 - large_share) / small * end + 2
+
+
 def test_mixing_odd_tables(spark):
     docs = documents(spark, texts(3, 5))
     assert mixing.mix(docs).count() == docs.count()
