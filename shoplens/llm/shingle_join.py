@@ -36,12 +36,20 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Bands:
-    """Size bands for a threshold in percent: most differing shingles, parts and spare parts."""
+    """Size bands for a threshold in percent: most differing shingles, parts and spare parts.
 
-    def __init__(self, percent: int, largest: int = 1 << 22):
-        self.upper, self.parts, self.spare = [0], [0], [0]
-        while self.upper[-1] < largest:
-            low = self.upper[-1] + 1
+    Bands are added as larger sets come, always up to the one after the largest set's.
+    """
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.upper, self.parts, self.spare = (np.zeros(1, np.int64) for _ in range(3))
+
+    def _extend(self, largest: int) -> None:
+        percent, upper, parts, spares = self.percent, *(
+            column.tolist() for column in (self.upper, self.parts, self.spare))
+        while len(upper) < 2 or upper[-2] < largest:
+            low = upper[-1] + 1
             high = max(low, low * 100 // percent)
             differ = 2 * high * (100 - percent) // (100 + percent)
             spare = 0
@@ -49,12 +57,15 @@ class Bands:
                 # Parts that hold nothing of a set say nothing; allow for those expected.
                 empty = (differ + 1) * math.exp(-max(1, low * percent // 100) / (differ + 1))
                 spare = 1 if differ < 8 else 1 + math.ceil(empty + 4 * math.sqrt(empty))
-            self.upper.append(high)
-            self.parts.append(differ + 1 + spare)
-            self.spare.append(spare)
-        self.upper, self.parts, self.spare = map(np.array, (self.upper, self.parts, self.spare))
+            upper.append(high)
+            parts.append(differ + 1 + spare)
+            spares.append(spare)
+        self.upper, self.parts, self.spare = map(np.array, (upper, parts, spares))
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
+        largest = int(sizes.max(initial=0))
+        if len(self.upper) < 2 or self.upper[-2] < largest:
+            self._extend(largest)
         return np.searchsorted(self.upper, sizes)
 
 

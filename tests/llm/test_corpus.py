@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from shoplens.llm import mixing, neighbour_graph, packing, sharding, shingle_join
+from shoplens.llm.text import mix
 from tests.llm import brute_force
 from tests.llm.test_filters import documents, texts
 
@@ -55,6 +56,13 @@ def test_similar_sets_share_a_signature():
             assert set(found[nodes == 1]) & set(found[nodes == 2])
 
 
+def test_huge_sets_share_a_signature():
+    own = np.unique(mix(np.arange(4_500_000, dtype=np.uint64)))
+    found, nodes = shingle_join.signatures([own, own[50:]], np.array([1, 2]),
+                                           shingle_join.Bands(85))
+    assert len(np.intersect1d(found[nodes == 1], found[nodes == 2]))
+
+
 def test_neighbours_reach_recall_with_copies_and_bad_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 16)) * rng.uniform(0.5, 2, (900, 1))
