@@ -320,11 +320,15 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
     return profiles, roots
 
 
+def _precedence() -> Column:
+    """Orders the profiled rows of a component: by id, those without one last."""
+    return F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
+
+
 def _rooted(profiles: DataFrame, roots: DataFrame) -> DataFrame:
-    """(node, first): the least (id, text_key) in each node's component."""
-    rows = F.min(F.struct("id", "text_key"))
-    nodes = (profiles.where("node IS NOT NULL AND id IS NOT NULL").groupBy("node")
-                     .agg(rows.alias("own"))
+    """(node, first): the row that comes first in each node's component."""
+    nodes = (profiles.where("node IS NOT NULL").groupBy("node")
+                     .agg(F.min(_precedence()).alias("own"))
                      .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     first = nodes.groupBy("root").agg(F.min("own").alias("first"))
     return nodes.join(first, "root").select("node", "first")
@@ -348,15 +352,22 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with one document of each component: the one with the smallest id.
+    """`docs` with one row of each component: the one with the smallest id.
 
-    Documents without words, and rows without an id, all stay.
+    Repeated rows count once, and rows without an id stay only where no other
+    row of their component does. Documents without words link with nothing;
+    they all stay, apart from repeated rows with an id.
     """
     profiles, roots = linked_profiles(docs, id_col, text_col, shingle_words, percent)
-    dropped = (profiles.where("id IS NOT NULL").join(_rooted(profiles, roots), "node")
-                       .where(F.struct("id", "text_key") != F.col("first"))
-                       .select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"))
-                       .distinct())
-    rows = docs.withColumn("_row_key", F.xxhash64(text_col))
-    same = (F.col(id_col) == F.col("_id")) & (F.col("_row_key") == F.col("_text_key"))
-    return rows.join(dropped, same, "left_anti").drop("_row_key")
+    keys = [F.col("id").alias("_id"), F.col("text_key").alias("_text_key")]
+    dropped = materialize(profiles.join(_rooted(profiles, roots), "node")
+                                  .where(_precedence() != F.col("first")).select(*keys).distinct())
+    repeated = materialize(profiles.where("node IS NOT NULL OR id IS NOT NULL")
+                                   .groupBy("id", "text_key").count().where("count > 1")
+                                   .select(*keys).subtract(dropped))
+    same = (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.col("_row_key") == F.col("_text_key"))
+    kept = docs.withColumn("_row_key", F.xxhash64(text_col)).join(dropped, same, "left_anti")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, same, "left_semi").dropDuplicates([id_col, "_row_key"])
+        kept = kept.join(repeated, same, "left_anti").unionByName(once)
+    return kept.drop("_row_key")

@@ -43,6 +43,18 @@ def test_components_equal_comparing_all_pairs(spark, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in expected.values()})
 
 
+def test_one_row_of_each_component_stays(spark):
+    text, other, third = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(1, text), (1, text), (2, text + " end"), (None, text), (3, other), (None, third),
+            (None, third), (None, third + " end"), (4, ""), (4, ""), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = shingle_join.drop_near_copies(docs).collect()
+    named = sorted((r.doc_id, r.text) for r in kept if r.doc_id is not None)
+    assert named == [(1, text), (3, other), (4, "")]
+    unnamed = [r.text for r in kept if r.doc_id is None]
+    assert len(unnamed) == 3 and sum((t or "").startswith(third) for t in unnamed) == 1
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(4)
     bands = shingle_join.Bands(85)
