@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shoplens.llm import mixing, neighbour_graph, packing, sharding, shingle_join
 from shoplens.llm.text import mix
 from tests.llm import brute_force
@@ -168,6 +169,21 @@ def test_mixing_odd_tables(spark):
     assert mixing.mix(docs.limit(0)).isEmpty()
 
 
+def test_sequences_follow_the_written_order(spark, tmp_path):
+    path = str(tmp_path / "mixture")
+    rows = [(i, "word " * (20 if i < 600 else 400)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(path), "").collect()
+    order = [set(r.doc_ids) for r in sorted(packed, key=lambda r: r.sequence_id)]
+    assert sorted(i for ids in order for i in ids) == list(range(1000))
+    assert len({r.sequence_id for r in packed}) == len(packed)
+    # Each file's documents come before the next one's, whatever the files' sizes.
+    middles = [sum(ids) / len(ids) for ids in order]
+    late = [m >= 500 for m in middles]
+    assert late == sorted(late)
+
+
 def test_packed_texts_join_to_the_documents(spark):
     values = texts(2, 60) + ["w " * 64, "w " * 63, " w" * 200]
     rows = [(i, v) for i, v in enumerate(values)]
