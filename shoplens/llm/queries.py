@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (lm_scoring, mixing, neighbour_graph, packing, quality_ledger,
                           secret_scan, sharding, shingle_join, toxicity, url_filter)
+from shoplens.session import run_folder
 
 SHARDS = 40
 
@@ -30,8 +31,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in 40 shards of nearly equal bytes."""
-    rows = sharding.assign_shards(table(spark, folder, "documents"), SHARDS)
+    """All documents in 40 shards of nearly equal bytes; the slot map stays in the work folder."""
+    rows = sharding.assign_shards(table(spark, folder, "documents"), SHARDS,
+                                  map_path=os.path.join(run_folder(spark, "shards"), "map"))
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

@@ -5,13 +5,15 @@ All texts and vectors are made up for the tests.
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from shoplens.llm import mixing, neighbour_graph, packing, sharding, shingle_join
+from shoplens.llm import mixing, neighbour_graph, packing, queries, sharding, shingle_join
 from shoplens.llm.text import mix
+from shoplens.session import work_dir
 from tests.llm import brute_force
 from tests.llm.test_filters import documents, texts
 
@@ -113,6 +115,14 @@ def test_shards_are_level_and_gapless(spark, tmp_path):
     assert sharding.assign_shards(docs.limit(0), 5).isEmpty()
 
 
+def test_the_applied_slot_map_is_stored(spark, tmp_path):
+    documents(spark, texts(8, 60)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.document_shards(spark, str(tmp_path)).collect()
+    [path] = Path(work_dir(spark), "runs").glob("shards-*/map")
+    owners = sharding.load_map(spark, str(path), 1)
+    assert rows and all(owners[r.virtual_slot] == r.shard for r in rows)
+
+
 def test_editing_a_map_levels_shards_with_few_moves():
     rng = random.Random(7)
     sizes = {slot: rng.randint(1, 1000) for slot in range(2000)}
