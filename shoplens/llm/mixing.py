@@ -8,7 +8,9 @@ long as all sources last.
 
 Slots go to lanes. A source with a notable share has a lane of its own; all
 small sources share one, whose weight is the sum of theirs, and take turns in
-it by their weights. So there can be any number of sources.
+it by their weights. So there can be any number of sources. The bound of one
+block holds for lanes; within the shared one, small sources keep their shares
+nearly.
 
 Lanes' weights are whole shares of a period, so the schedule repeats: one period
 is worked out once, as a table of bounded size, and joined to the blocks.
