@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (lm_scoring, mixing, neighbour_graph, packing, quality_ledger,
-                          secret_scan, sharding, shingle_join, toxicity, url_filter)
+                          repeated_passages, secret_scan, sharding, shingle_join, toxicity,
+                          url_filter)
 from shoplens.session import run_folder
 
 SHARDS = 40
@@ -94,3 +95,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbour_graph.nearest(table(spark, folder, "embeddings"), "id % 20 = 0", k=20)
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand elsewhere too."""
+    kept = repeated_passages.drop_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

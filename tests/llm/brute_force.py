@@ -113,3 +113,16 @@ def nearest(rows: list[tuple], queries: list, k: int) -> dict:
     return {q: sorted(((i, math.fsum(a * b for a, b in zip(vectors[q], v)))
                        for i, v in valid if i != q), key=lambda x: (-x[1], x[0]))[:k]
             for q in queries if q in vectors}
+
+
+def without_repeats(values: list[str | None], size: int) -> list[tuple]:
+    """(words, removed words, text of the kept words) for each text."""
+    found = [WORD.findall(t or "") for t in values]
+    windows = Counter(tuple(w[i:i + size]) for w in found for i in range(len(w) - size + 1))
+    made = []
+    for words in found:
+        gone = {i + k for i in range(len(words) - size + 1)
+                if windows[tuple(words[i:i + size])] > 1 for k in range(size)}
+        made.append((len(words), len(gone),
+                     " ".join(w for i, w in enumerate(words) if i not in gone)))
+    return made
