@@ -126,3 +126,22 @@ def without_repeats(values: list[str | None], size: int) -> list[tuple]:
         made.append((len(words), len(gone),
                      " ".join(w for i, w in enumerate(words) if i not in gone)))
     return made
+
+
+def trie(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    """Rows of the trie of (role, text) sequences, by listing every prefix."""
+    members: dict = {}
+    for name, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(name)
+    rows = []
+    for node, names in members.items():
+        below = [n for n in members if n[:len(node)] == node]
+        children = [n for n in below if len(n) == len(node) + 1]
+        parents = {n[:-1] for n in below if n}
+        ends = sorted(n for n in names if len(conversations[n]) == len(node))
+        rows.append((min(names), len(node), min(members[node[:-1]]) if node else None, len(names),
+                     len(children), sum(n not in parents for n in below),
+                     sum((len(members[n]) - 1) * len(WORD.findall(n[-1][1])) for n in below if n),
+                     hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest()))
+    return sorted(rows, key=str)

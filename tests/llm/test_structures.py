@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from shoplens.llm import repeated_passages
+from shoplens.llm import conversation_trie, repeated_passages
 from tests.llm import brute_force
 from tests.llm.test_filters import documents, texts
 
@@ -42,3 +42,44 @@ def test_repeats_of_odd_tables(spark):
     docs = documents(spark, [None, "", "one two"])
     assert [r.n_removed for r in repeated_passages.drop_repeats(docs).collect()] == [0, 0, 0]
     assert repeated_passages.drop_repeats(docs.limit(0)).isEmpty()
+
+
+def turns(spark, conversations):
+    """Turns with an unordered numbering that starts at NULL, and a column of a clashing name."""
+    rows = [(name, place or None, role, text, "own") for name, said in conversations.items()
+            for place, (role, text) in enumerate(said)]
+    random.Random(1).shuffle(rows)
+    return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, "
+                                       "path string")
+
+
+@pytest.mark.parametrize("block_rows, last_block", [(10_000, 20_000), (3, 12)])
+def test_trie_equals_listing_every_prefix(spark, monkeypatch, block_rows, last_block):
+    rng = random.Random(5)
+    said = {}
+    for name in range(120):
+        start = list(said[rng.choice(list(said))]) if said and rng.random() < 0.8 else []
+        more = [(rng.choice("ab"), rng.choice(["", "yes", "no no", "a b\tc"]))
+                for _ in range(rng.choice([0, 0, 1, 2, 5]))]
+        said[name] = start[:rng.randint(0, len(start))] + more
+    said[500] = [("user", f"turn {i}") for i in range(300)]
+    said[501] = said[500][:200]
+    monkeypatch.setattr(conversation_trie, "LAST_BLOCK", last_block)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", block_rows)
+    try:
+        names = spark.createDataFrame([(n,) for n in said], "conv_id long")
+        found = conversation_trie.prefix_nodes(turns(spark, said), names).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((tuple(r) for r in found), key=str) == brute_force.trie(said)
+
+
+def test_odd_conversations(spark):
+    rows = [(1, None, None, None), (1, 1, "a", "x"), (2, 1, "", ""), (2, 2, "a", "x"),
+            (None, 1, "a", "x"), (3, 1, "a", "x"), (3, 1, "a", "x")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    expected = brute_force.trie({1: [("", ""), ("a", "x")], 2: [("", ""), ("a", "x")],
+                                 3: [("a", "x"), ("a", "x")]})
+    found = conversation_trie.prefix_nodes(table).collect()
+    assert sorted((tuple(r) for r in found), key=str) == expected
+    assert conversation_trie.prefix_nodes(table.limit(0)).isEmpty()
