@@ -145,3 +145,41 @@ def trie(conversations: dict[int, list[tuple]]) -> list[tuple]:
                      sum((len(members[n]) - 1) * len(WORD.findall(n[-1][1])) for n in below if n),
                      hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest()))
     return sorted(rows, key=str)
+
+
+def merkle(rows: list[tuple], changed: dict, width: int = 16) -> list[tuple]:
+    """(id, leaf, subroot, root, proof, folded root) for (id, source, fields) rows.
+
+    `changed` maps a leaf to the digest it was found under.
+    """
+    def joined(parts: list[str]) -> str:
+        return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+    def tree(nodes: list[str]) -> tuple[str, list[list]]:
+        paths, of = [[] for _ in nodes], list(range(len(nodes)))
+        while len(nodes) > 1:
+            runs = [nodes[i:i + width] for i in range(0, len(nodes), width)]
+            for leaf, at in enumerate(of):
+                paths[leaf].append((runs[at // width], at % width))
+                of[leaf] = at // width
+            nodes = [joined(run) for run in runs]
+        return nodes[0], paths
+
+    sources: dict = {}
+    for name, source, fields in rows:
+        leaf = joined(["-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields])
+        sources.setdefault(source, []).append((name is not None, name or 0, leaf, name))
+    order = sorted(sources, key=lambda s: (s is not None, (s or "").encode()))
+    made = {s: tree([leaf for *_, leaf, _ in sorted(sources[s], key=lambda r: r[:3])])
+            for s in order}
+    root, above = tree([made[s][0] for s in order])
+    found = []
+    for source, top in zip(order, above):
+        subroot, paths = made[source]
+        for (*_, leaf, name), path in zip(sorted(sources[source], key=lambda r: r[:3]), paths):
+            node, siblings = changed.get(leaf, leaf), []
+            for run, at in path + top:
+                siblings += run[:at] + run[at + 1:]
+                node = joined(run[:at] + [node] + run[at + 1:])
+            found.append((name, leaf, subroot, root, joined(siblings), node))
+    return sorted(found, key=str)

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from shoplens.llm import conversation_trie, repeated_passages
+from shoplens.llm import conversation_trie, manifest, repeated_passages
 from tests.llm import brute_force
 from tests.llm.test_filters import documents, texts
 
@@ -83,3 +83,52 @@ def test_odd_conversations(spark):
     found = conversation_trie.prefix_nodes(table).collect()
     assert sorted((tuple(r) for r in found), key=str) == expected
     assert conversation_trie.prefix_nodes(table.limit(0)).isEmpty()
+
+
+def records(count, sources):
+    """Documents of several sources, one of them holding half of all."""
+    rng = random.Random(count)
+    return [(i, None if i % 50 == 7 else f"s{rng.randrange(sources) if i % 2 else 0}",
+             rng.choice([None, "en", "ü"]), rng.choice([None, 3]), f"text {i} ü")
+            for i in range(count)]
+
+
+RECORD = "doc_id long, source string, lang string, n_chars int, text string"
+
+
+@pytest.mark.parametrize("count, sources", [(9000, 3), (60, 40), (1, 1)])
+def test_witnesses_equal_those_of_one_tree(spark, tmp_path, count, sources):
+    rows = records(count, sources)
+    docs = spark.createDataFrame(rows, RECORD)
+    manifest.append(docs, str(tmp_path / "m"))
+    changed = {r.leaf: "0" * 64 for r in docs.where("doc_id % 5 = 0")
+               .select(manifest.digest().alias("leaf")).collect()}
+    found = manifest.prove(spark, str(tmp_path / "m"),
+                           spark.createDataFrame(list(changed.items()), "leaf string, found string"))
+    expected = brute_force.merkle([(r[0], r[1], r) for r in rows], changed)
+    result = found.collect()
+    assert sorted((tuple(r)[:-1] for r in result), key=str) == expected
+    assert all(r.verified == (r.leaf not in changed) for r in result)
+
+
+def test_appended_documents_extend_the_witnesses(spark, tmp_path):
+    rows = records(9000, 3) + [(9001, "new", None, None, None)]
+    path = str(tmp_path / "m")
+    for start, end in [(0, 1), (1, 4500), (4500, 9001)]:
+        manifest.append(spark.createDataFrame(rows[start:end], RECORD), path)
+    found = manifest.prove(spark, path).collect()
+    expected = brute_force.merkle([(r[0], r[1], r) for r in rows], {})
+    assert sorted((tuple(r)[:-1] for r in found), key=str) == expected
+    assert all(r.verified for r in found)
+
+
+def test_manifests_of_odd_tables(spark, tmp_path):
+    rows = [(None, None, None, None, None), (None, None, None, None, ""), (1, "", None, 1, "a"),
+            (1, "", None, 1, "a"), (1, "a", None, 1, "a")]
+    docs = spark.createDataFrame(rows, RECORD)
+    manifest.append(docs, str(tmp_path / "m"))
+    found = manifest.prove(spark, str(tmp_path / "m")).collect()
+    expected = brute_force.merkle([(r[0], r[1], r) for r in rows], {})
+    assert sorted((tuple(r)[:-1] for r in found), key=str) == expected
+    manifest.append(docs.limit(0), str(tmp_path / "none"))
+    assert manifest.prove(spark, str(tmp_path / "none")).isEmpty()
