@@ -184,7 +184,7 @@ def dau_approx(launches: DataFrame, lg_buckets: int = 16) -> DataFrame:
     days with few devices are counted exactly, as the sketch keeps a plain
     list of hashes until it fills.
     """
-    return (launches.select(utc_date("ts").alias("log_date"), "mid")
+    return (launches.where(has_date("ts")).select(utc_date("ts").alias("log_date"), "mid")
                     .groupBy("log_date")
                     .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_buckets))
                           .alias("est_devices")))

@@ -38,6 +38,16 @@ BROADCAST_KEYS = 2_000_000
 EVENT_COLUMNS = ["seq", "mid", "uid", "event_id", "item_id", "ts"]
 
 
+# Latest times, before or after the epoch, whose windows can be reckoned in milliseconds
+# and written as timestamps (microseconds); both leave ten years of room.
+LAST_WINDOW_MS = (1 << 63) - 1 - 315_360_000_000
+LAST_TIMESTAMP_MS = ((1 << 63) - 1) // 1000 - 315_360_000_000
+
+
+def _within(last_ms: int) -> Column:
+    return F.col("ts").between(-last_ms, last_ms)
+
+
 def _bucket(ts: Column, slide: int) -> Column:
     """Start of the slide-sized bucket holding ts (floor, also for negative ts)."""
     return ts - F.pmod(ts, F.lit(slide))
@@ -46,10 +56,11 @@ def _bucket(ts: Column, slide: int) -> Column:
 def sliding_events(events: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
     """(seq, mid, window_start, window_end): one row per event and window containing it.
 
-    Window ends are the multiples of `slide` in (ts, ts + length].
+    Window ends are the multiples of `slide` in (ts, ts + length]. Events at
+    times that no timestamp can hold are left out.
     """
     ts = F.col("ts")
-    events = events.where(has_date("ts"))
+    events = events.where(_within(LAST_TIMESTAMP_MS))
     first_end = _bucket(ts, slide) + slide
     last_end = _bucket(ts + length, slide)
     count = ((last_end - first_end) / slide).cast("int") + 1
@@ -83,7 +94,8 @@ def bucket_activity(events: DataFrame, slide: int = SLIDE_MS,
     ]
     if with_events:
         aggs.append(F.array_sort(F.collect_list(F.struct("ts", "seq", "event_id"))).alias("evs"))
-    return events.where(has_date("ts")).groupBy("mid", _bucket(F.col("ts"), slide).alias("bucket")).agg(*aggs)
+    return (events.where(_within(LAST_WINDOW_MS))
+                  .groupBy("mid", _bucket(F.col("ts"), slide).alias("bucket")).agg(*aggs))
 
 
 # A device's buckets are spread over tasks by blocks of whole hours, so that a
@@ -149,6 +161,7 @@ def _merged(sets: str) -> Column:
 
 def device_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
     """One row per device and window holding an event: accounts, items, event kinds, click flag."""
+    events = events.where(_within(LAST_TIMESTAMP_MS))
     windows = bucket_windows(bucket_activity(events, slide, with_events=True), length, slide)
     kinds = F.filter(F.flatten(F.transform("parts", lambda b: b["evs"]["event_id"])),
                      lambda kind: kind.isNotNull())
@@ -162,7 +175,7 @@ def device_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLI
 
 def alert_key(mid: Column, ts: Column) -> Column:
     """Alert id: device and epoch minute of the alert time, e.g. mid_1_29541009."""
-    minute = ((ts - F.pmod(ts, F.lit(MINUTE_MS))) / MINUTE_MS).cast("bigint")
+    minute = F.call_function("div", ts - F.pmod(ts, F.lit(MINUTE_MS)), F.lit(MINUTE_MS))
     return F.concat_ws("_", mid, minute.cast("string"))
 
 
@@ -196,7 +209,7 @@ def with_window_events(windows: DataFrame, events: DataFrame, key: list[str],
     covered = (windows.select(*dict.fromkeys([*ids, "ts"]),
                               F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k"))
                       .select(*ids, (F.col("ts") - F.col("_k") * slide).alias("bucket")))
-    ev = (events.where(F.col("event_id").isNotNull() & has_date("ts"))
+    ev = (events.where(F.col("event_id").isNotNull() & _within(LAST_WINDOW_MS))
                 .select("mid", _bucket(F.col("ts"), slide).alias("bucket"),
                         F.col("ts").alias("ets"), "seq", "event_id"))
     if windows.count() * n <= BROADCAST_KEYS:

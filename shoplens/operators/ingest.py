@@ -33,7 +33,7 @@ def stamp_logs(posts: DataFrame) -> DataFrame:
     parsed = _parsed_posts(posts)
     return (parsed.where(F.col("_v_obj"))
                   .select("post_id",
-                          J.stamp_member(F.col("_v"), "ts", epoch_ms("received_at")).alias("value")))
+                          J.stamp_member("body", F.col("_v"), "ts", epoch_ms("received_at")).alias("value")))
 
 
 def post_rejects(posts: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def collect_logs(posts: DataFrame, by: str = "text") -> DataFrame:
         "post_id", "received_at",
         utc_date(received_ms).alias("log_date"),
         topic.alias("topic"),
-        J.stamp_member(F.col("_v"), "ts", received_ms).alias("value"),
+        J.stamp_member("body", F.col("_v"), "ts", received_ms).alias("value"),
     )
 
 

@@ -1,6 +1,9 @@
 """Texts that are almost JSON objects, impossible times, and long alert windows."""
 
+import json
+
 import pytest
+from pyspark.sql.functions import lit
 from pyspark.sql import functions as F
 
 from shoplens.functions.amounts import parse_amount
@@ -15,6 +18,10 @@ BODIES = [
     ('{"mid": "m", "ts": 1} x', False),
     ('{"mid": "m", "ts": 1}{"mid": "m", "ts": 1}', False),
     ('{"mid": "m", "ts": 1}, {"mid": "m", "ts": 1}', False),
+    ('{"mid": "m", "ts": 1}]', False),
+    ('{"mid": "m", "ts": 1}] x', False),
+    ('{"mid": "m", "ts": 1}} x', False),
+    ('{"mid": "m", "ts": 1},', False),
     ("{'mid': 'm', 'ts': 1}", False),
     ('{"mid": "m\nm", "ts": 1}', False),
     ('[{"mid": "m", "ts": 1}]', False),
@@ -70,3 +77,44 @@ def test_alert_windows_of_an_hour_equal_per_event_expansion(spark):
                         .alias("uids"), F.bool_or(F.col("event_id") == "clickItem").alias("click"))
                   .where("size(uids) >= 3 AND NOT click"))
     assert found == {(r.mid, r.ts, tuple(r.uids)) for r in each.collect()} and found
+
+
+@pytest.mark.parametrize("body, others", [
+    ('{"long": 12345678901234567890123456789012345678901, "far": 1e400}',
+     '"long": 12345678901234567890123456789012345678901, "far": 1e400'),
+    ('{"ts": "old \\"x\\"", "far": 1e400}', '"far": 1e400'),
+    ('{"far": 1e400, "ts" : -1.5e3 }', '"far": 1e400'),
+    (' {\n} ', ''),
+    ('{"ts": {"ts": 1}, "a": [1, "}"]}', '"a": [1, "}"]'),
+    ('{"a": {"ts": 1}, "ts": 2}', '"a": {"ts": 1}'),
+    ('{"a": {"ts": 1},\r\n "b": "ü"}', '"a": {"ts": 1}, "b": "ü"'),
+    ('{"\\u0074s": 5, "a": {"ts": 1}}', '"a": {"ts": 1}'),
+])
+def test_stamping_leaves_other_members_as_written(spark, body, others):
+    def read(text):
+        return json.loads(text, parse_int=str, parse_float=str,
+                          object_pairs_hook=lambda pairs: sorted(pairs))
+
+    posts = B.posts(spark, [body])
+    [value] = [r.value for r in ingest.stamp_logs(posts).collect()]
+    expected = "{" + others + ("," if others else "") + f'"ts": {B.BASE_MS}' + "}"
+    assert read(value) == read(expected) and "\n" not in value
+    again = posts.withColumn("body", lit(value))
+    assert read(ingest.stamp_logs(again).first().value) == read(expected)
+
+
+@pytest.mark.parametrize("factor", [1000, 1_000_000])
+def test_times_in_finer_units_raise_alerts(spark, factor):
+    ts = B.BASE_MS * factor
+    claims = B.topic(spark, [B.event_json("m", uid, "coupon", ts + i)
+                             for i, uid in enumerate("abc")])
+    found = alerts.alert_backfill(ingest.decode_events(claims)).collect()
+    ends = {end // 60_000: end for end in range(ts - ts % 5000 + 5000, ts + 300_001, 5000)}
+    assert {r.alert_id: r.ts for r in found} == {f"m_{m}": end for m, end in ends.items()}
+    assert all(r.uids == ["a", "b", "c"] and r.events == ["coupon"] * 3 for r in found)
+
+
+def test_estimates_have_no_row_without_a_day(spark):
+    launches = ingest.decode_startups(B.topic(
+        spark, [B.launch_json("m1", "u", B.BASE_MS), B.launch_json("m2", "u", 1 << 60)]))
+    assert [r.log_date for r in activity.dau_approx(launches).collect()] == ["2026-03-02"]
