@@ -62,10 +62,11 @@ def image_fields(image: Column) -> list[Column]:
     return [F.element_at(m, F.lit(name)).alias(name) for name in ORDER_FIELDS]
 
 
-def feed_orders(entries: DataFrame, database: str = DATABASE) -> DataFrame:
-    """(seq, row_index, <order_info columns as text>) of every inserted order row."""
+def feed_orders(entries: DataFrame, database: str = DATABASE,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """(seq, row_index, `keep`, <order_info columns as text>) of every inserted order row."""
     rows = changed_rows(filter_changes(entries, database))
-    return rows.select("seq", "row_index", *image_fields(F.col("after")))
+    return rows.select("seq", "row_index", *keep, *image_fields(F.col("after")))
 
 
 def topic_orders(messages: DataFrame) -> DataFrame:

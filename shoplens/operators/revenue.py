@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sums of DECIMAL(18,2) amounts are exact DECIMAL(28,2).
@@ -85,3 +85,62 @@ def alert_orders_report(alerts: DataFrame, orders: DataFrame) -> DataFrame:
     return named.join(bought, "uid", "left").select(
         "uid", "alerts", "devices", F.coalesce("orders", F.lit(0)).alias("orders"),
         F.coalesce("paid_orders", F.lit(0)).alias("paid_orders"), "paid_amount")
+
+
+def retractions(versions: DataFrame, place: str) -> DataFrame:
+    """(<place>, create_date, create_hour, orders, amounts, amount): what each new version changes.
+
+    `versions` holds order rows with their feed version and `place`, when they came
+    to count (NULL for rows that were there before). An order counts under its
+    highest version so far; one that replaces another takes that one's order and
+    amount out again (-1), also from another day, and adds its own. `amounts`
+    counts the known amounts. An order has few versions, so they meet in one task.
+    """
+    row = F.struct("seq", "row_index", "create_date", "create_hour", "total_amount")
+    latest = versions.groupBy("id", place).agg(F.max(row).alias("now"))
+    so_far = Window.partitionBy("id").orderBy(F.col(place).asc_nulls_first())
+    steps = (latest.withColumn("now", F.max("now").over(so_far))
+                   .withColumn("before", F.lag("now").over(so_far))
+                   .where(~F.col("now").eqNullSafe(F.col("before"))))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("row")),
+                     F.when(F.col("before").isNotNull(),
+                            F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row"))))
+    amount = F.col("c.row.total_amount")
+    return (steps.select(place, F.explode(signed).alias("c")).where("c IS NOT NULL")
+                 .groupBy(place, "c.row.create_date", "c.row.create_hour")
+                 .agg(F.sum("c.sign").alias("orders"),
+                      F.sum(F.when(amount.isNotNull(), F.col("c.sign")).otherwise(0))
+                       .alias("amounts"),
+                      F.sum(F.col("c.sign") * F.coalesce(amount, F.lit(0))).cast(SUM_TYPE)
+                       .alias("amount")))
+
+
+def revenue_restatements(stored: DataFrame, inserts: DataFrame) -> DataFrame:
+    """How each creation day's orders and revenue changed between two days' closes.
+
+    (create_date, as_of, orders_before, orders, amount_before, amount), one row for
+    each day `as_of` at whose close the figures differ from those of the day before.
+    `inserts` are accepted feed orders with their version and `execute_time`;
+    `stored` orders were there before. Amounts are NULL where none is known.
+    """
+    columns = ["id", "create_date", "create_hour", "total_amount"]
+    old = stored.select(*columns, F.lit(None).cast("bigint").alias("seq"),
+                        F.lit(None).cast("int").alias("row_index"),
+                        F.lit(None).cast("date").alias("as_of"))
+    new = inserts.select(*columns, "seq", "row_index", F.to_date("execute_time").alias("as_of"))
+    steps = (retractions(old.unionByName(new), "as_of").where("create_date IS NOT NULL")
+             .groupBy("create_date", "as_of").agg(*[F.sum(c).alias(c) for c in
+                                                    ("orders", "amounts", "amount")]))
+    in_order = Window.partitionBy("create_date").orderBy(F.col("as_of").asc_nulls_first())
+    closes = steps.select(
+        "create_date", F.col("as_of").cast("string").alias("as_of"),
+        F.sum("orders").over(in_order).alias("orders"),
+        F.when(F.sum("amounts").over(in_order) > 0, F.sum("amount").over(in_order))
+         .cast(SUM_TYPE).alias("amount"), F.col("as_of").alias("_day"))
+    before = Window.partitionBy("create_date").orderBy(F.col("_day").asc_nulls_first())
+    rows = closes.select("create_date", "as_of",
+                         F.coalesce(F.lag("orders").over(before), F.lit(0)).alias("orders_before"),
+                         "orders", F.lag("amount").over(before).alias("amount_before"), "amount")
+    return rows.where(F.col("as_of").isNotNull()
+                      & ((F.col("orders") != F.col("orders_before"))
+                         | ~F.col("amount").eqNullSafe(F.col("amount_before"))))

@@ -349,6 +349,13 @@ def daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     orders.order_table(t.order_store, t.change_entries))
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    feed = orders.feed_orders(t.change_entries, keep=("execute_time",))
+    inserts = orders.to_order_rows(feed, keep=("seq", "row_index", "execute_time"))
+    return revenue.revenue_restatements(t.order_store, inserts)
+
+
 # ---------------------------------------------------------------- storage
 
 def compact_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:

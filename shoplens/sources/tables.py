@@ -93,9 +93,29 @@ def write_dau_table(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write active-device rows partitioned by log_date.
 
     Callers that write many days at once range-partition by (log_date, mid)
-    first, so each task writes few, evenly sized files.
+    first, so each task writes few, evenly sized files. Files are sorted by device
+    and carry a Bloom filter of their devices, so that looking up a few devices
+    reads a few pages however many are stored.
     """
-    rows.select(*DAU_COLUMNS).write.mode(mode).partitionBy("log_date").parquet(path)
+    (rows.select(*DAU_COLUMNS).sortWithinPartitions("log_date", "mid").write.mode(mode)
+         .options(**DEVICE_LOOKUP).partitionBy("log_date").parquet(path))
+
+
+# Parquet settings for finding single devices: a membership filter per row group, and
+# pages small enough to be read for one device.
+DEVICE_LOOKUP = {"parquet.bloom.filter.enabled#mid": "true",
+                 "parquet.page.row.count.limit": "1000"}
+
+
+def stored_device_days(table: DataFrame, days: list[str], devices: list[str]) -> DataFrame:
+    """(log_date, mid) of the given devices on the given days of an active-device table.
+
+    The devices reach the scan as one list, which files, row groups and pages
+    without any of them are skipped by.
+    """
+    table.sparkSession.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", len(devices) + 1)
+    return (table.where(F.col("log_date").isin(days) & F.col("mid").isin(devices))
+                 .select("log_date", "mid"))
 
 
 def write_order_table(rows: DataFrame, path: str, mode: str = "append") -> None:

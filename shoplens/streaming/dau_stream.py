@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import activity, ingest
 from shoplens.schemas import DAU_COLUMNS
 from shoplens.session import build_session
-from shoplens.sources.tables import read_dau_table, write_dau_table
+from shoplens.sources.tables import read_dau_table, stored_device_days, write_dau_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
 from shoplens.sources.upsert import append_rejects, path_exists, touched_days
 from shoplens.streaming.running import run_to_end
@@ -30,19 +30,28 @@ TRIGGER = "3 seconds"
 TOPIC = "app_startup"
 
 
+# Devices of a batch looked up by name; a larger batch, such as a first backlog, is
+# joined with the stored devices of its days instead.
+LOOKUP_DEVICES = 10_000
+
+
 def new_device_days(firsts: DataFrame, table_path: str) -> DataFrame:
     """First launches of the batch whose device-day the table does not hold yet.
 
-    Only the batch's days of the table are read (partition pruning), and only
-    their two key columns.
+    Only the batch's days and devices of the table are read, so a batch costs
+    about the same however many devices the day already has.
     """
     spark = firsts.sparkSession
     days = touched_days(firsts, "log_date")
     if not days or not path_exists(spark, table_path):
         return firsts
-    seen = (read_dau_table(spark, table_path).where(F.col("log_date").isin(days))
-            .select(*activity.DEVICE_DAY).distinct())
-    return firsts.join(seen, activity.DEVICE_DAY, "left_anti")
+    stored = read_dau_table(spark, table_path)
+    devices = [r["mid"] for r in firsts.select("mid").distinct().limit(LOOKUP_DEVICES + 1).collect()]
+    if len(devices) <= LOOKUP_DEVICES:
+        seen = stored_device_days(stored, days, devices)
+    else:
+        seen = stored.where(F.col("log_date").isin(days)).select(*activity.DEVICE_DAY)
+    return firsts.join(seen.distinct(), activity.DEVICE_DAY, "left_anti")
 
 
 def process_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: str) -> None:
