@@ -17,8 +17,9 @@ from shoplens.schemas import DAU_COLUMNS
 from shoplens.session import run_folder
 from shoplens.sources.tables import (Tables, read_alert_table, read_dau_table, read_order_table,
                                      table_path)
+from shoplens.sources.topics import read_change_entries, read_topic
 from shoplens.streaming import (alert_stream as alert_job, change_feed_relay as relay_job,
-                                dau_stream as dau_job,
+                                dau_stream as dau_job, hourly_report as report_job,
                                 log_collection as collector_job, order_stream as order_job,
                                 order_topic_stream as order_topic_job,
                                 seen_devices as seen_job)
@@ -122,3 +123,15 @@ def coupon_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _finish(alert_job.start(spark, trigger=NOW, **job))
     _finish([alert_job.close_windows(spark, **job)])
     return read_alert_table(spark, f"{run}/alerts")
+
+
+def hourly_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report after the job has read both feeds on top of the stored tables."""
+    run = run_folder(spark, "hourly_report")
+    feeds = report_job.feed_shares(
+        read_topic(spark, tables_dir, file_pattern=_file("startup_msgs")),
+        read_change_entries(spark, tables_dir, file_pattern=_file("change_entries")))
+    stored = report_job.stored_shares(spark, tables_dir, tables_dir, _file("dau_store"),
+                                      _file("order_store"))
+    _finish([report_job.start(feeds + stored, f"{run}/report", f"{run}/checkpoint", NOW)])
+    return report_job.read_report(spark, f"{run}/report")
