@@ -51,9 +51,45 @@ def image_map(image: Column) -> Column:
 
 
 def relay_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
-    """(seq, row_index, value): each inserted order row's after-image as one JSON object."""
+    """(seq, row_index, key, value): each inserted order row's id and its after-image as JSON."""
     rows = changed_rows(filter_changes(entries, database))
-    return rows.select("seq", "row_index", F.to_json(image_map(F.col("after"))).alias("value"))
+    return rows.select("seq", "row_index", image_id(F.col("after")).alias("key"),
+                       F.to_json(image_map(F.col("after"))).alias("value"))
+
+
+def image_id(image: Column) -> Column:
+    """The order id of an image, NULL when missing or empty."""
+    return F.nullif(F.element_at(image_map(image), F.lit("id")), F.lit(""))
+
+
+def change_messages(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """(seq, row_index, log_file, log_pos, op, key, value) of every changed order row.
+
+    One message per insert, update or delete, redelivered ones included. `key` is
+    the order id, `value` the after-image as a JSON object of texts, NULL for
+    deletes. The feed position travels with each message, so that readers can tell
+    an order's newest state in whatever order messages reach them.
+    """
+    rows = changed_rows(_order_changes(entries, database))
+    deleted = F.col("event_type") == F.lit("DELETE")
+    return rows.select("seq", "row_index", "log_file", "log_pos", F.col("event_type").alias("op"),
+                       image_id(F.when(deleted, F.col("before")).otherwise(F.col("after")))
+                       .alias("key"),
+                       F.when(~deleted, F.to_json(image_map(F.col("after")))).alias("value"))
+
+
+def message_changes(messages: DataFrame) -> DataFrame:
+    """The changes told by `change_messages`, as versioned order rows.
+
+    Messages that are neither deletes nor JSON objects are left out, like images
+    that would be rejected.
+    """
+    parsed = with_members(messages, "value", [], ORDER_FIELDS)
+    deleted = F.col("op") == F.lit("DELETE")
+    fields = [F.when(deleted, F.col("key") if c == "id" else F.lit(None))
+               .otherwise(F.col(f"_m.r.{c}")).alias(c) for c in ORDER_FIELDS]
+    return _versioned(parsed.where(deleted | F.col("_m.obj"))
+                      .select(*CHANGE_ORDER, deleted.alias("_deleted"), *fields), CHANGE_ORDER)
 
 
 def image_fields(image: Column) -> list[Column]:
@@ -184,14 +220,22 @@ def feed_changes(entries: DataFrame, database: str = DATABASE,
     feed is read once.
     """
     place = [*CHANGE_ORDER, *keep]
-    base = (entries.where((F.col("entry_type") == F.lit(ROW_DATA))
-                          & (F.col("schema_name") == F.lit(database))
-                          & (F.col("table_name") == F.lit(ORDER_TABLE))
-                          & F.col("event_type").isin("INSERT", "UPDATE", "DELETE")))
     deleted = F.col("event_type") == F.lit("DELETE")
     image = F.when(deleted, F.col("before")).otherwise(F.col("after"))
-    flat = changed_rows(base).select(*place, deleted.alias("_deleted"),
-                                     *image_fields(image))
+    return _versioned(changed_rows(_order_changes(entries, database))
+                      .select(*place, deleted.alias("_deleted"), *image_fields(image)), place)
+
+
+def _order_changes(entries: DataFrame, database: str) -> DataFrame:
+    """Entries that insert, update or delete orders of the database."""
+    return entries.where((F.col("entry_type") == F.lit(ROW_DATA))
+                         & (F.col("schema_name") == F.lit(database))
+                         & (F.col("table_name") == F.lit(ORDER_TABLE))
+                         & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+
+
+def _versioned(flat: DataFrame, place: list[str]) -> DataFrame:
+    """Changes in text columns as order-table rows, without images that would be rejected."""
     kept = F.when(F.col("_deleted"), F.col("id").isNotNull()).otherwise(_reject_reason().isNull())
     rows = flat.where(kept).select(*place, "_deleted", *order_row_columns())
     cols = [F.col(c) if c == "id" else F.when(~F.col("_deleted"), F.col(c)).alias(c)
@@ -225,15 +269,19 @@ def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABAS
 
     For each id the last change in (log_file, log_pos, row) order decides: an
     insert or update puts its converted after-image, a delete removes the
-    row; an id the feed never changes keeps its stored row. Everything is one
-    aggregate keyed by id over the stored rows and the changes.
+    row; an id the feed never changes keeps its stored row.
     """
+    return apply_changes(stored, feed_changes(entries, database))
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored orders with each id's last change applied, in one aggregate keyed by id."""
     old = stored.select(F.lit(None).cast("string").alias("log_file"),
                         F.lit(None).cast("bigint").alias("log_pos"),
                         F.lit(None).cast("int").alias("row_index"),
                         *ORDER_COLUMNS, F.lit(False).alias("_deleted"))
-    changes = feed_changes(entries, database).withColumn("_src", F.lit(1))
-    merged = latest_per_id(old.withColumn("_src", F.lit(0)).unionByName(changes),
+    changed = changes.withColumn("_src", F.lit(1))
+    merged = latest_per_id(old.withColumn("_src", F.lit(0)).unionByName(changed),
                            ["_src", *CHANGE_ORDER])
     return merged.where(~F.col("_deleted")).select(*ORDER_COLUMNS)
 

@@ -20,7 +20,9 @@ from shoplens.sources.tables import (Tables, read_alert_table, read_dau_table, r
 from shoplens.sources.topics import read_change_entries, read_topic
 from shoplens.streaming import (alert_stream as alert_job, change_feed_relay as relay_job,
                                 dau_stream as dau_job, hourly_report as report_job,
-                                log_collection as collector_job, order_stream as order_job,
+                                log_collection as collector_job,
+                                order_change_topic as change_topic_job,
+                                order_stream as order_job,
                                 order_topic_stream as order_topic_job,
                                 seen_devices as seen_job)
 
@@ -135,3 +137,11 @@ def hourly_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       _file("order_store"))
     _finish([report_job.start(feeds + stored, f"{run}/report", f"{run}/checkpoint", NOW)])
     return report_job.read_report(spark, f"{run}/report")
+
+
+def order_change_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order change of the feed as published under its order id."""
+    run = run_folder(spark, "order_change_topic")
+    _finish([change_topic_job.start(spark, tables_dir, f"{run}/topics", f"{run}/checkpoint",
+                                    trigger=NOW, file_pattern=_file("change_entries"))])
+    return change_topic_job.read_messages(spark, f"{run}/topics")

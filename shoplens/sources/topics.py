@@ -1,7 +1,9 @@
 """Message topics as streams: read from Kafka or from a folder of message files.
 
 A topic message has (seq, arrived_at, value). From Kafka, seq combines the
-partition and the offset within it, and arrived_at is the broker timestamp;
+partition and the offset within it, and arrived_at is the broker timestamp. Order
+messages are published under their order id and carry their place in the change
+feed as headers, because their order across partitions is lost;
 offline, topics are folders of Parquet files with those three columns, read
 with the fixed schema. Publishing goes to Kafka when servers are given, else to a Parquet
 folder partitioned by topic, through Spark's exactly-once file sink.
@@ -9,7 +11,7 @@ folder partitioned by topic, through Spark's exactly-once file sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -46,13 +48,51 @@ def read_change_entries(spark: SparkSession, source: str,
     return _files(spark, source, CHANGE_ENTRY_SCHEMA, max_files_per_trigger, file_pattern)
 
 
-def read_order_topic(spark: SparkSession, source: str, kafka_servers: str | None = None
-                     ) -> DataFrame:
-    """Stream of (seq, row_index, value) from the order topic, as the change-feed relay wrote it."""
+# A message's place in the change feed and the kind of change.
+FEED_PLACE = {"seq": "bigint", "row_index": "int", "log_file": "string", "log_pos": "bigint",
+              "op": "string"}
+ORDER_MESSAGE = "seq bigint, row_index int, value string"
+CHANGE_MESSAGE = ("seq bigint, row_index int, log_file string, log_pos bigint, op string, "
+                  "key string, value string")
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages in the columns that Kafka takes: topic, key, value, and headers for the place."""
+    headers = [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+               for c in FEED_PLACE if c in messages.columns]
+    key = F.col("key") if "key" in messages.columns else F.lit(None)
+    columns = [F.col("topic"), key.cast("string").alias("key"), F.col("value")]
+    return messages.select(*columns, *([F.array(*headers).alias("headers")] if headers else []))
+
+
+def from_kafka(raw: DataFrame) -> DataFrame:
+    """(key, value, <place in the feed>) of messages read from Kafka with their headers.
+
+    Messages without a place, from an earlier writer, keep the order of their
+    partition and rank below all others.
+    """
+    def header(name: str) -> Column:
+        found = F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))
+        return found["value"].cast("string").try_cast(FEED_PLACE[name])
+
+    unplaced = F.col("offset") - F.lit(1 << 62)
+    place = {c: header(c) for c in FEED_PLACE}
+    place["seq"] = F.coalesce(place["seq"], unplaced)
+    place["row_index"] = F.coalesce(place["row_index"], F.lit(0))
+    return raw.select(F.col("key").cast("string").alias("key"),
+                      F.col("value").cast("string").alias("value"),
+                      *[value.alias(c) for c, value in place.items()])
+
+
+def read_order_topic(spark: SparkSession, source: str, kafka_servers: str | None = None,
+                     schema: str = ORDER_MESSAGE) -> DataFrame:
+    """Stream of the order topic's messages, or of the change topic's with `CHANGE_MESSAGE`."""
     if kafka_servers:
-        return read_topic(spark, source, kafka_servers).select(
-            "seq", F.lit(0).alias("row_index"), "value")
-    return _files(spark, source, "seq bigint, row_index int, value string", None, None)
+        raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+                    .option("subscribe", source).option("startingOffsets", "earliest")
+                    .option("includeHeaders", "true").load())
+        return from_kafka(raw).select(*[field.split()[0] for field in schema.split(", ")])
+    return _files(spark, source, schema, None, None)
 
 
 def _files(spark: SparkSession, source: str, schema, max_files: int | None,
@@ -70,11 +110,11 @@ def write_topic(messages: DataFrame, target: str, checkpoint: str,
                 kafka_servers: str | None = None) -> DataStreamWriter:
     """Publish a stream with `topic` and `value` columns (others kept offline).
 
-    With Kafka servers the message value goes to the topic named in each row;
+    With Kafka servers each message goes to the topic named in its row, under its key;
     offline the rows go to a Parquet folder partitioned by topic.
     """
     if kafka_servers:
-        return (messages.select("topic", "value").writeStream.format("kafka")
+        return (to_kafka(messages).writeStream.format("kafka")
                         .option("kafka.bootstrap.servers", kafka_servers)
                         .option("checkpointLocation", checkpoint))
     return (messages.writeStream.format("parquet").partitionBy("topic")
