@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import utc_date
-from shoplens.operators import (activity, alerts, ingest, lateness, orders, revenue, rings,
-                                sessions)
+from shoplens.operators import (activity, alerts, growth, ingest, late_alerts, lateness, orders,
+                                revenue, rings, sessions)
 from shoplens.plans import reports
 from shoplens.plans.compaction import compact, read_compacted
 from shoplens.schemas import ALERT_COLUMNS, ORDER_COLUMNS
@@ -184,6 +184,10 @@ def new_devices(spark: SparkSession, tables_dir: str, date: str | None = None) -
     return activity.new_devices(active_devices(spark, tables_dir), day)
 
 
+def device_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return growth.device_growth(growth.daily_summaries(active_devices(spark, tables_dir)))
+
+
 def dau_day_over_day(spark: SparkSession, tables_dir: str, date: str | None = None) -> DataFrame:
     day = report_date(spark, tables_dir, date)
     return reports.dau_day_over_day(active_devices(spark, tables_dir), day)
@@ -334,6 +338,10 @@ def item_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.item_funnel(events(spark, tables_dir))
 
 
+def alert_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_alerts.alert_repair(events(spark, tables_dir))
+
+
 def alert_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.alert_items_report(alerts.alert_backfill(events(spark, tables_dir)))
 

@@ -19,7 +19,8 @@ from shoplens.sources.tables import (Tables, read_alert_table, read_dau_table, r
                                      table_path)
 from shoplens.sources.topics import read_change_entries, read_topic
 from shoplens.streaming import (alert_stream as alert_job, change_feed_relay as relay_job,
-                                dau_stream as dau_job, hourly_report as report_job,
+                                dau_stream as dau_job, device_registry as registry_job,
+                                hourly_report as report_job,
                                 log_collection as collector_job,
                                 order_change_topic as change_topic_job,
                                 order_stream as order_job,
@@ -145,3 +146,12 @@ def order_change_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     _finish([change_topic_job.start(spark, tables_dir, f"{run}/topics", f"{run}/checkpoint",
                                     trigger=NOW, file_pattern=_file("change_entries"))])
     return change_topic_job.read_messages(spark, f"{run}/topics")
+
+
+def device_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's profile after the launch topic is read on top of the stored launches."""
+    run = run_folder(spark, "device_registry")
+    stored = registry_job.stored_launches(spark, tables_dir, _file("dau_store"))
+    messages = read_topic(spark, tables_dir, file_pattern=_file("startup_msgs"))
+    _finish([registry_job.start(messages, stored, f"{run}/registry", f"{run}/checkpoint", NOW)])
+    return registry_job.read_registry(spark, f"{run}/registry")
