@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.time import utc_date
 from shoplens.operators import (activity, alerts, growth, ingest, late_alerts, lateness, orders,
                                 revenue, rings, sessions)
-from shoplens.plans import reports
+from shoplens.plans import log_archive, reports
 from shoplens.plans.compaction import compact, read_compacted
 from shoplens.schemas import ALERT_COLUMNS, ORDER_COLUMNS
 from shoplens.session import run_folder
@@ -383,3 +383,10 @@ def compact_alert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                 f"{run}/alerts", "alert_date")
     compact(spark, "alerts", f"{run}/alerts", f"{run}/compacted")
     return read_compacted(spark, "alerts", f"{run}/compacted")
+
+
+def log_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member that apps send, listed from an archive of the stamped logs."""
+    path = f"{run_folder(spark, 'log_members')}/archive"
+    log_archive.write_archive(ingest.archive_lines(Tables(spark, tables_dir).log_posts), path)
+    return log_archive.log_members(log_archive.read_archive(spark, path))
