@@ -45,6 +45,16 @@ def post_rejects(posts: DataFrame) -> DataFrame:
                   .select("post_id", reason.alias("reason"), "body"))
 
 
+def checked_posts(posts: DataFrame) -> DataFrame:
+    """(rejected): for every post whether the collector refuses it."""
+    return _parsed_posts(posts).select((~F.col("_v_obj")).alias("rejected"))
+
+
+def checked_messages(msgs: DataFrame) -> DataFrame:
+    """(rejected): for every topic message whether the decoders drop it."""
+    return _parsed_messages(msgs).select(F.col("_reason").isNotNull().alias("rejected"))
+
+
 def topic_by_text(text: Column) -> Column:
     """The collector's rule: the event topic when the text contains 'event' (case-sensitive)."""
     return F.when(text.contains(EVENT_MARKER), F.lit(EVENT_TOPIC)).otherwise(F.lit(STARTUP_TOPIC))

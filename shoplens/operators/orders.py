@@ -126,6 +126,11 @@ def accepted(orders: DataFrame) -> DataFrame:
     return orders.where(_reject_reason().isNull())
 
 
+def checked_orders(orders: DataFrame) -> DataFrame:
+    """(rejected): for every feed order whether it cannot be stored."""
+    return orders.select(_reject_reason().isNotNull().alias("rejected"))
+
+
 def order_rejects(orders: DataFrame) -> DataFrame:
     """(seq, row_index, id, reason) of feed orders that cannot be stored; no personal fields."""
     return (orders.withColumn("reason", _reject_reason())

@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import activity, ingest
-from shoplens.schemas import DAU_COLUMNS
+from shoplens.schemas import DAU_COLUMNS, ORDER_LOG_SCHEMA
 from shoplens.session import run_folder
+from shoplens.sources.counts import job_totals, read_counts
 from shoplens.sources.tables import (Tables, read_alert_table, read_dau_table, read_order_table,
                                      table_path)
 from shoplens.sources.topics import read_change_entries, read_topic
@@ -43,27 +45,32 @@ def _finish(queries) -> None:
                 raise q.exception()
 
 
-def dau_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dau_stream(spark: SparkSession, tables_dir: str, counts: str | None = None) -> DataFrame:
     """Rows the active-device stream appends to a table seeded with the stored rows."""
     run = run_folder(spark, "dau_stream")
     table = f"{run}/dau"
     stored = Tables(spark, tables_dir).dau_store
     dau_job.import_stored(stored, table)
     _finish([dau_job.start(spark, tables_dir, table, f"{run}/checkpoint", trigger=NOW,
-                           file_pattern=_file("startup_msgs"))])
+                           file_pattern=_file("startup_msgs"), counts_path=counts)])
     seeded = stored.select(*activity.DEVICE_DAY).distinct()
     appended = read_dau_table(spark, table).join(seeded, activity.DEVICE_DAY, "left_anti")
     return appended.select(*DAU_COLUMNS)
 
 
-def order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole order table after the order stream upserts the feed into the stored orders."""
+def _run_order_stream(spark: SparkSession, tables_dir: str, counts: str | None = None) -> str:
+    """Location of an order table with the stored orders, after the job has read the feed."""
     run = run_folder(spark, "order_stream")
     table = f"{run}/orders"
     order_job.import_stored(Tables(spark, tables_dir).order_store, table)
     _finish([order_job.start(spark, tables_dir, table, f"{run}/checkpoint", trigger=NOW,
-                             file_pattern=_file("change_entries"))])
-    return read_order_table(spark, table)
+                             file_pattern=_file("change_entries"), counts_path=counts)])
+    return table
+
+
+def order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole order table after the order stream upserts the feed into the stored orders."""
+    return read_order_table(spark, _run_order_stream(spark, tables_dir))
 
 
 def seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,13 +83,13 @@ def seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .select("log_date", "mid"))
 
 
-def log_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_collection(spark: SparkSession, tables_dir: str, counts: str | None = None) -> DataFrame:
     """Messages the collector published: (post_id, received_at, log_date, topic, value)."""
     run = run_folder(spark, "log_collection")
     topics = f"{run}/topics"
     _finish(collector_job.start(spark, tables_dir, f"{run}/archive", topics, f"{run}/rejects",
                                 f"{run}/checkpoint", trigger=NOW,
-                                file_pattern=_file("log_posts")))
+                                file_pattern=_file("log_posts"), counts_path=counts))
     schema = ("post_id bigint, received_at timestamp, log_date string, value string, "
               "topic string")
     return (spark.read.schema(schema).parquet(topics)
@@ -118,12 +125,13 @@ def order_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_order_table(spark, table)
 
 
-def coupon_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def coupon_alert_stream(spark: SparkSession, tables_dir: str, counts: str | None = None
+                        ) -> DataFrame:
     """The whole alert table after the alert stream has read the event topic to its end."""
     run = run_folder(spark, "coupon_alert_stream")
     job = {"source": tables_dir, "table_path": f"{run}/alerts", "checkpoint": f"{run}/checkpoint",
            "file_pattern": _file("event_msgs")}
-    _finish(alert_job.start(spark, trigger=NOW, **job))
+    _finish(alert_job.start(spark, trigger=NOW, counts_path=counts, **job))
     _finish([alert_job.close_windows(spark, **job)])
     return read_alert_table(spark, f"{run}/alerts")
 
@@ -155,3 +163,22 @@ def device_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_topic(spark, tables_dir, file_pattern=_file("startup_msgs"))
     _finish([registry_job.start(messages, stored, f"{run}/registry", f"{run}/checkpoint", NOW)])
     return registry_job.read_registry(spark, f"{run}/registry")
+
+
+def stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the four feed jobs read, rejected, accepted and stored, counted while they run."""
+    path = f"{run_folder(spark, 'stream_counts')}/counts"
+    table = _run_order_stream(spark, tables_dir, path)
+    written = spark.read.schema(ORDER_LOG_SCHEMA).parquet(table).where("seq IS NOT NULL")
+    outputs = {"log_collection": log_collection(spark, tables_dir, path),
+               "dau_stream": dau_stream(spark, tables_dir, path),
+               "coupon_alert_stream": coupon_alert_stream(spark, tables_dir, path),
+               "order_stream": written.select("id").distinct()}
+    stored = None
+    for job, rows in outputs.items():
+        one = rows.agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("job", F.lit(job))
+        stored = one if stored is None else stored.unionByName(one)
+    zero = F.lit(0).cast("bigint")
+    return stored.join(job_totals(read_counts(spark, path)), "job", "left").select(
+        "job", *[F.coalesce(c, zero).alias(c) for c in ("read_rows", "rejected_rows",
+                                                        "accepted_rows", "stored_rows")])

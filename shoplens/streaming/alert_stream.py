@@ -32,6 +32,7 @@ from shoplens.functions.time import has_date, utc_date
 from shoplens.operators import alerts, ingest
 from shoplens.schemas import ALERT_COLUMNS
 from shoplens.session import build_session
+from shoplens.sources.counts import Counter
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
 from shoplens.sources.upsert import append_rows
 from shoplens.streaming.running import run_to_end
@@ -118,9 +119,9 @@ def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
           rejects_path: str | None = None, trigger: str = TRIGGER,
           kafka_servers: str | None = None, min_accounts: int = alerts.MIN_ACCOUNTS,
           watermark: str = WATERMARK, max_files_per_trigger: int | None = None,
-          file_pattern: str | None = None
+          file_pattern: str | None = None, counts_path: str | None = None
           ) -> list[StreamingQuery]:
-    """Start the alert query and the rejects query; returns both."""
+    """Start the alert query, the rejects query and, with `counts_path`, the counting query."""
     raw = read_topic(spark, source, kafka_servers, max_files_per_trigger, file_pattern)
     rejects = rejects_path or f"{table_path.rstrip('/')}_rejects"
     main_query = _start_alerts(raw, table_path, checkpoint, trigger, min_accounts, watermark)
@@ -128,7 +129,11 @@ def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                     .option("path", rejects)
                     .option("checkpointLocation", f"{checkpoint.rstrip('/')}/rejects")
                     .trigger(**trigger_kwargs(trigger)).queryName("event_rejects").start())
-    return [main_query, reject_query]
+    queries = [main_query, reject_query]
+    if counts_path:
+        counter = Counter(counts_path, "coupon_alert_stream", checkpoint)
+        queries.append(counter.start(ingest.checked_messages(raw), trigger))
+    return queries
 
 
 def close_windows(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -150,6 +155,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--table", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--rejects")
+    parser.add_argument("--counts", help="table of rows read and rejected per batch")
     parser.add_argument("--kafka")
     parser.add_argument("--trigger", default=TRIGGER)
     parser.add_argument("--min-accounts", type=int, default=alerts.MIN_ACCOUNTS)
@@ -162,7 +168,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"--close-windows needs --trigger {NOW}")
     spark = build_session("coupon_alert_stream")
     queries = start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
-                    args.kafka, args.min_accounts)
+                    args.kafka, args.min_accounts, counts_path=args.counts)
     if args.preview:
         events = ingest.decode_events(read_topic(spark, args.input, args.kafka))
         queries.append(preview_stream(events, args.preview)

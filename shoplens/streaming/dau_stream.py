@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import activity, ingest
 from shoplens.schemas import DAU_COLUMNS
 from shoplens.session import build_session
+from shoplens.sources.counts import Counter
 from shoplens.sources.tables import read_dau_table, stored_device_days, write_dau_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
 from shoplens.sources.upsert import append_rejects, path_exists, touched_days
@@ -54,10 +55,13 @@ def new_device_days(firsts: DataFrame, table_path: str) -> DataFrame:
     return firsts.join(seen.distinct(), activity.DEVICE_DAY, "left_anti")
 
 
-def process_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: str,
+                  counter: Counter | None = None) -> None:
     batch = batch.persist()
     firsts = None
     try:
+        if counter:
+            counter.add(ingest.checked_messages(batch), batch_id)
         append_rejects(ingest.stream_rejects(batch, "startup_msgs"), rejects_path)
         firsts = (activity.first_startups(ingest.decode_startups(batch))
                   .select(*DAU_COLUMNS).persist())
@@ -71,13 +75,15 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path
 def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
           rejects_path: str | None = None, trigger: str = TRIGGER,
           kafka_servers: str | None = None, max_files_per_trigger: int | None = None,
-          file_pattern: str | None = None
+          file_pattern: str | None = None, counts_path: str | None = None
           ) -> StreamingQuery:
     """Start the job. `source` is a topic name with Kafka servers, else a folder of messages."""
     rejects = rejects_path or f"{table_path.rstrip('/')}_rejects"
+    counter = Counter(counts_path, "dau_stream", checkpoint) if counts_path else None
     stream = read_topic(spark, source, kafka_servers, max_files_per_trigger, file_pattern)
     return (stream.writeStream
-                  .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, rejects))
+                  .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, rejects,
+                                                              counter))
                   .option("checkpointLocation", checkpoint)
                   .trigger(**trigger_kwargs(trigger))
                   .queryName("dau_stream")
@@ -95,6 +101,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--table", required=True, help="active-device table location")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--rejects")
+    parser.add_argument("--counts", help="table of rows read and rejected per batch")
     parser.add_argument("--kafka", help="Kafka bootstrap servers")
     parser.add_argument("--trigger", default=TRIGGER, help="interval or 'available-now'")
     parser.add_argument("--preview", type=int, default=0,
@@ -102,7 +109,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("dau_stream")
     queries = [start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
-                     args.kafka)]
+                     args.kafka, counts_path=args.counts)]
     if args.preview:
         launches = ingest.decode_startups(read_topic(spark, args.input, args.kafka))
         queries.append(preview_stream(launches, args.preview)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import ingest
 from shoplens.session import build_session
+from shoplens.sources.counts import Counter
 from shoplens.sources.topics import read_posts, trigger_kwargs, write_topic
 from shoplens.streaming.running import run_to_end
 
@@ -43,7 +44,8 @@ def start(spark: SparkSession, source: str, archive_path: str, topics_path: str,
           rejects_path: str, checkpoint: str, trigger: str = "5 seconds",
           kafka_servers: str | None = None, routing: str = "text",
           max_files_per_trigger: int | None = None,
-          file_pattern: str | None = None) -> list[StreamingQuery]:
+          file_pattern: str | None = None, counts_path: str | None = None
+          ) -> list[StreamingQuery]:
     posts = read_posts(spark, source, max_files_per_trigger, file_pattern)
     collected = ingest.collect_logs(posts, by=routing)
     cp = checkpoint.rstrip("/")
@@ -54,7 +56,11 @@ def start(spark: SparkSession, source: str, archive_path: str, topics_path: str,
     rejects = (ingest.post_rejects(posts).writeStream.format("parquet")
                .option("path", rejects_path).option("checkpointLocation", f"{cp}/rejects")
                .trigger(**trigger_kwargs(trigger)).queryName("log_rejects").start())
-    return [archive, topics, rejects]
+    queries = [archive, topics, rejects]
+    if counts_path:
+        counter = Counter(counts_path, "log_collection", checkpoint)
+        queries.append(counter.start(ingest.checked_posts(posts), trigger))
+    return queries
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -64,13 +70,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topics", required=True, help="topic folder (unused with --kafka)")
     parser.add_argument("--rejects", required=True)
     parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--counts", help="table of rows read and rejected per batch")
     parser.add_argument("--kafka")
     parser.add_argument("--routing", choices=["text", "type"], default="text")
     parser.add_argument("--trigger", default="5 seconds")
     args = parser.parse_args(argv)
     spark = build_session("log_collection")
     run_to_end(start(spark, args.input, args.archive, args.topics, args.rejects, args.checkpoint,
-                     args.trigger, args.kafka, args.routing))
+                     args.trigger, args.kafka, args.routing, counts_path=args.counts))
 
 
 if __name__ == "__main__":

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import orders
 from shoplens.session import build_session
+from shoplens.sources.counts import Counter
 from shoplens.sources.tables import write_order_table
 from shoplens.sources.topics import preview_stream, read_change_entries, trigger_kwargs
 from shoplens.sources.upsert import append_rejects
@@ -31,10 +32,12 @@ TRIGGER = "3 seconds"
 
 
 def process_batch(entries: DataFrame, batch_id: int, table_path: str, rejects_path: str,
-                  database: str) -> None:
+                  database: str, counter: Counter | None = None) -> None:
     entries = entries.persist()
     try:
         feed = orders.feed_orders(entries, database)
+        if counter:
+            counter.add(orders.checked_orders(feed), batch_id)
         append_rejects(orders.order_rejects(feed), rejects_path)
         write_order_table(orders.to_order_rows(feed), table_path)
     finally:
@@ -44,13 +47,14 @@ def process_batch(entries: DataFrame, batch_id: int, table_path: str, rejects_pa
 def start(spark: SparkSession, source: str, table_path: str, checkpoint: str,
           rejects_path: str | None = None, trigger: str = TRIGGER,
           database: str = orders.DATABASE, max_files_per_trigger: int | None = None,
-          file_pattern: str | None = None) -> StreamingQuery:
+          file_pattern: str | None = None, counts_path: str | None = None) -> StreamingQuery:
     """Start the job over a folder of change entries."""
+    counter = Counter(counts_path, "order_stream", checkpoint) if counts_path else None
     rejects = rejects_path or f"{table_path.rstrip('/')}_rejects"
     stream = read_change_entries(spark, source, max_files_per_trigger, file_pattern)
     return (stream.writeStream
                   .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, rejects,
-                                                              database))
+                                                              database, counter))
                   .option("checkpointLocation", f"{checkpoint.rstrip('/')}/orders")
                   .trigger(**trigger_kwargs(trigger)).queryName("order_stream").start())
 
@@ -66,6 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--table", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--rejects")
+    parser.add_argument("--counts", help="table of rows read and rejected per batch")
     parser.add_argument("--database", default=orders.DATABASE)
     parser.add_argument("--trigger", default=TRIGGER)
     parser.add_argument("--preview", type=int, default=0,
@@ -73,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("order_stream")
     queries = [start(spark, args.input, args.table, args.checkpoint, args.rejects, args.trigger,
-                     args.database)]
+                     args.database, counts_path=args.counts)]
     if args.preview:
         rows = orders.to_order_rows(orders.feed_orders(read_change_entries(spark, args.input),
                                                        args.database))
