@@ -28,7 +28,7 @@ from shoplens.llm.scratch import Scratch
 from shoplens.llm.text import WordHashes, mix, slices, windows
 from shoplens.session import materialize
 
-SKETCH_WORDS = 4
+SKETCH_WORDS = 16
 # Bits of the map that tells which texts may be wanted, in rows of 4 KB.
 WANTED_BITS = 1 << 27
 MAP_ROW_BITS = 1 << 15
@@ -104,10 +104,10 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """256 parity bits per set: two sketches differ in no more bits than the sets in shingles."""
+    """1024 parity bits per set: two sketches differ in no more bits than the sets in shingles."""
     flat, owner = flattened(sets)
     width = 64 * SKETCH_WORDS
-    bits = (mix(flat ^ GOLDEN) >> np.uint64(56)).astype(np.int64)
+    bits = (mix(flat ^ GOLDEN) % np.uint64(width)).astype(np.int64)
     odd = np.bincount(owner * width + bits, minlength=len(sets) * width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), SKETCH_WORDS)
 
@@ -153,50 +153,52 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (both - shared)
 
 
-def _profiles(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """(id, text_key, n_shingles, node, sketch) of every row; node is NULL for empty sets."""
+def _signature_lists(sets: list[np.ndarray], keys: np.ndarray, seen: set, bands: Bands
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all sets in a row, and how many each has; sets seen before have none."""
+    fresh = []
+    for i, key in enumerate(keys.tolist()):
+        if key not in seen:
+            seen.add(key)
+            fresh.append(i)
+    found, owner = signatures([sets[i] for i in fresh], np.array(fresh, np.int64), bands)
+    return (found[np.argsort(owner, kind="stable")],
+            np.bincount(owner, minlength=len(sets)).astype(np.int64))
+
+
+def _profiles(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """(id, text_key, n_shingles, node, signatures, sketch) of every row.
+
+    `node` is NULL for empty sets. Of copies within one input split the first has signatures.
+    """
     def profile(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
+        hashes, bands, seen = WordHashes(), Bands(percent), set()
         for column in columns:
-            sizes, keys, bits = [], [], [np.empty((0, SKETCH_WORDS), np.int64)]
+            sizes, nodes, bits = [], [], [np.empty((0, SKETCH_WORDS), np.int64)]
+            found, counts = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
             for _, texts in slices(column):
                 sets = shingle_sets(texts, hashes, size)
+                keys = set_keys(sets)
                 sizes += map(len, sets)
-                keys += [k if len(s) else None for k, s in zip(set_keys(sets).tolist(), sets)]
+                nodes += [k if len(s) else None for k, s in zip(keys.tolist(), sets)]
                 bits.append(sketches(sets))
+                signed, number = _signature_lists(sets, keys, seen, bands)
+                found.append(signed)
+                counts.append(number)
+            ends = np.cumsum(np.concatenate(counts)).astype(np.int32)
             yield pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
                  *[pa.array(column) for column in np.concatenate(bits).T]],
-                ["n_shingles", "node", *[f"s{i}" for i in range(SKETCH_WORDS)]])
+                ["n_shingles", "node", "signatures", *[f"s{i}" for i in range(SKETCH_WORDS)]])
 
     fields = ", ".join(f"s{i} long" for i in range(SKETCH_WORDS))
-    udf = F.arrow_udf(profile, f"n_shingles long, node long, {fields}")
+    udf = F.arrow_udf(profile, f"n_shingles long, node long, signatures array<long>, {fields}")
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                 .select("id", F.xxhash64("text").alias("text_key"), udf("text").alias("p"))
                 .select("id", "text_key", "p.*"))
 
 
-def _signature_rows(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
-    """(signature, node) rows; copies within one input split count once."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bands, seen = WordHashes(), Bands(percent), set()
-        for batch in batches:
-            for _, texts in slices(batch.column(0)):
-                sets = shingle_sets(texts, hashes, size)
-                keys = set_keys(sets)
-                fresh = []
-                for i, key in enumerate(keys.tolist()):
-                    if key not in seen:
-                        seen.add(key)
-                        fresh.append(i)
-                if fresh:
-                    found, nodes = signatures([sets[i] for i in fresh], keys[fresh], bands)
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(nodes)],
-                                                     ["signature", "node"])
-
-    return docs.select(text_col).mapInArrow(rows, "signature long, node long")
-
-
 def _may_link(a: str, b: str, percent: int) -> Column:
     """A necessary condition for two profiled sets to be similar, from sizes and sketches."""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
@@ -264,9 +266,11 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                     percent: int) -> tuple[DataFrame, DataFrame]:
     """(profiles of all rows, (node, root) of linked sets)."""
     scratch = Scratch(docs.sparkSession, "shingle-join")
-    profiles = materialize(_profiles(docs, id_col, text_col, shingle_words))
+    signed = scratch.store(_profiles(docs, id_col, text_col, shingle_words, percent))
+    profiles = materialize(signed.drop("signatures"))
     # One shuffle by signature serves both the grouping and the join.
-    rows = _signature_rows(docs, text_col, shingle_words, percent).repartition("signature")
+    rows = (signed.select(F.explode("signatures").alias("signature"), "node")
+                  .repartition("signature"))
     shared = (rows.groupBy("signature").agg(F.min("node").alias("least"),
                                             F.max("node").alias("most")).where("least < most"))
     members = scratch.store(rows.join(shared.select("signature", "least").hint("shuffle_hash"),
