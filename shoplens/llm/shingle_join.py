@@ -266,7 +266,8 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                     percent: int) -> tuple[DataFrame, DataFrame]:
     """(profiles of all rows, (node, root) of linked sets)."""
     scratch = Scratch(docs.sparkSession, "shingle-join")
-    signed = scratch.store(_profiles(docs, id_col, text_col, shingle_words, percent))
+    signing = Scratch(docs.sparkSession, "shingle-signatures")
+    signed = signing.store(_profiles(docs, id_col, text_col, shingle_words, percent))
     profiles = materialize(signed.drop("signatures"))
     # One shuffle by signature serves both the grouping and the join.
     rows = (signed.select(F.explode("signatures").alias("signature"), "node")
@@ -275,6 +276,7 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                                             F.max("node").alias("most")).where("least < most"))
     members = scratch.store(rows.join(shared.select("signature", "least").hint("shuffle_hash"),
                                       "signature"))
+    signing.drop()
     sketched = ["node", "n_shingles", *[f"s{i}" for i in range(SKETCH_WORDS)]]
     sets = scratch.store(profiles.where("node IS NOT NULL").dropDuplicates(["node"])
                                  .join(members.select("node").distinct(), "node", "left_semi")
