@@ -105,15 +105,18 @@ def write_dau_table(rows: DataFrame, path: str, mode: str = "append") -> None:
 # pages small enough to be read for one device.
 DEVICE_LOOKUP = {"parquet.bloom.filter.enabled#mid": "true",
                  "parquet.page.row.count.limit": "1000"}
+# Devices looked up page by page. Spark turns a list up to this long into nested
+# comparisons, which Parquet can only take so deep; longer ones skip whole row groups.
+PAGE_LOOKUPS = 300
 
 
 def stored_device_days(table: DataFrame, days: list[str], devices: list[str]) -> DataFrame:
     """(log_date, mid) of the given devices on the given days of an active-device table.
 
-    The devices reach the scan as one list, which files, row groups and pages
-    without any of them are skipped by.
+    The devices reach the scan as one list. Row groups without any of them are
+    skipped, and for up to `PAGE_LOOKUPS` devices all other pages as well.
     """
-    table.sparkSession.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", len(devices) + 1)
+    table.sparkSession.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", PAGE_LOOKUPS)
     return (table.where(F.col("log_date").isin(days) & F.col("mid").isin(devices))
                  .select("log_date", "mid"))
 

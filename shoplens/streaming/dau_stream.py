@@ -39,8 +39,8 @@ LOOKUP_DEVICES = 10_000
 def new_device_days(firsts: DataFrame, table_path: str) -> DataFrame:
     """First launches of the batch whose device-day the table does not hold yet.
 
-    Only the batch's days and devices of the table are read, so a batch costs
-    about the same however many devices the day already has.
+    Only the batch's days and devices of the table are looked up, so a small batch
+    costs about the same however many devices the day already has.
     """
     spark = firsts.sparkSession
     days = touched_days(firsts, "log_date")

@@ -1,5 +1,6 @@
 """The stored devices of a day as the seen set of the active-device job."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.schemas import DAU_COLUMNS
@@ -37,6 +38,15 @@ def test_a_lookup_reads_as_much_with_ten_times_the_devices(spark, tmp_path):
     assert read[1] <= 1.5 * read[0] and read[1] <= 1000 * len(devices)
 
 
+@pytest.mark.parametrize("count", [300, 9000])
+def test_long_lists_of_devices_are_found(spark, tmp_path, count):
+    path = str(tmp_path / "dau")
+    store(spark, path, 20_000)
+    devices = [f"mid_{i}" for i in range(15_000, 15_000 + count)]
+    seen = stored_device_days(read_dau_table(spark, path), [DAY], devices)
+    assert seen.count() == min(count, 5000)
+
+
 def test_large_and_small_batches_append_the_same_devices(spark, tmp_path, monkeypatch):
     launches = [B.launch_json(f"mid_{i}", "u", B.BASE_MS + i) for i in range(95, 105)]
     found = []
