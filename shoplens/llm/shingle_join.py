@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected
-from shoplens.llm.scratch import Scratch
+from shoplens.llm.scratch import Scratch, short_lived_shuffles
 from shoplens.llm.text import WordHashes, mix, slices, windows
 from shoplens.session import materialize
 
@@ -229,13 +229,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                  .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
-def _wanted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """`rows` without most of those whose key is not in `keys`.
+def _wanted(keys: DataFrame, *key: str) -> Column:
+    """A condition that holds for all rows whose `key` columns are in `keys`, and few others.
 
     A bitmap of fixed size marks the keys' hashes, so that a later join need not
     shuffle the texts of all documents. It only ever lets too many rows pass.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(WANTED_BITS))
+    place = F.pmod(F.xxhash64(*key), F.lit(WANTED_BITS))
     marked = (keys.select(place.alias("p"))
                   .groupBy(F.expr(f"p div {MAP_ROW_BITS}").cast("int").alias("row"))
                   .agg(F.bitmap_construct_agg(F.col("p") % MAP_ROW_BITS).alias("bits")).collect())
@@ -243,14 +243,14 @@ def _wanted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     whole = np.zeros((WANTED_BITS // MAP_ROW_BITS, MAP_ROW_BITS // 8), np.uint8)
     for row, bits in bitmap.items():
         whole[row] = bits
-    shared = rows.sparkSession.sparkContext.broadcast(whole.ravel())
+    shared = keys.sparkSession.sparkContext.broadcast(whole.ravel())
 
     def marked_in(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             at = column.to_numpy(zero_copy_only=False)
             yield pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
 
-    return rows.where(F.arrow_udf(marked_in, "boolean")(place))
+    return F.arrow_udf(marked_in, "boolean")(place)
 
 
 def _unsettled(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -283,7 +283,7 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                                  .select(*sketched, "text_key"))
     text = F.col(text_col)
     keyed = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
-    texts = scratch.store(_wanted(keyed, sets, "text_key")
+    texts = scratch.store(keyed.where(_wanted(sets, "text_key"))
                               .join(sets.select("node", "text_key"), "text_key")
                               .dropDuplicates(["text_key"]).select("node", "text"))
     x, y = sets.alias("x"), sets.alias("y")
@@ -350,7 +350,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     an id joins its component under the others' smallest id. Other columns
     are not read; an empty table gives no rows.
     """
-    profiles, roots = linked_profiles(docs, id_col, text_col, shingle_words, percent)
+    with short_lived_shuffles(docs.sparkSession):
+        profiles, roots = linked_profiles(docs, id_col, text_col, shingle_words, percent)
     return (profiles.join(_rooted(profiles, roots), "node", "left")
                     .select(F.col("id").alias(id_col), "n_shingles",
                             F.coalesce("first.id", "id").alias("component_id")))
@@ -364,16 +365,26 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     row of their component does. Documents without words link with nothing;
     they all stay, apart from repeated rows with an id.
     """
-    profiles, roots = linked_profiles(docs, id_col, text_col, shingle_words, percent)
-    keys = [F.col("id").alias("_id"), F.col("text_key").alias("_text_key")]
-    dropped = materialize(profiles.join(_rooted(profiles, roots), "node")
-                                  .where(_precedence() != F.col("first")).select(*keys).distinct())
-    repeated = materialize(profiles.where("node IS NOT NULL OR id IS NOT NULL")
-                                   .groupBy("id", "text_key").count().where("count > 1")
-                                   .select(*keys).subtract(dropped))
-    same = (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.col("_row_key") == F.col("_text_key"))
-    kept = docs.withColumn("_row_key", F.xxhash64(text_col)).join(dropped, same, "left_anti")
-    if not repeated.isEmpty():
-        once = kept.join(repeated, same, "left_semi").dropDuplicates([id_col, "_row_key"])
-        kept = kept.join(repeated, same, "left_anti").unionByName(once)
-    return kept.drop("_row_key")
+    with short_lived_shuffles(docs.sparkSession):
+        profiles, roots = linked_profiles(docs, id_col, text_col, shingle_words, percent)
+        # Rows to drop, and rows to keep once; none of those without both id and words.
+        listed = materialize(
+            profiles.where("node IS NOT NULL OR id IS NOT NULL")
+                    .join(_rooted(profiles, roots), "node", "left").groupBy("id", "text_key")
+                    .agg(F.coalesce(F.max(_precedence() != F.col("first")), F.lit(False))
+                          .alias("dropped"), F.count(F.lit(1)).alias("copies"))
+                    .where("dropped OR copies > 1"))
+        repeated = listed.where("NOT dropped")
+        some_repeated = not repeated.isEmpty()
+        rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                           F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+        # Only rows that may be listed are shuffled for the joins.
+        rows = rows.withColumn("asked", _wanted(listed, "id", "text_key"))
+    asked = rows.where("asked").alias("x")
+    same = (F.col("x.id").eqNullSafe(F.col("y.id"))) & (F.col("x.text_key") == F.col("y.text_key"))
+    kept = rows.where("NOT asked").select("row").union(
+        asked.join(listed.alias("y"), same, "left_anti").select("row"))
+    if some_repeated:
+        kept = kept.union(asked.join(repeated.alias("y"), same, "left_semi")
+                               .dropDuplicates(["id", "text_key"]).select("row"))
+    return kept.select("row.*")
