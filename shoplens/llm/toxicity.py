@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.text import WordHashes, slices, windows
 from shoplens.session import materialize
 
-# Labelled documents used for fitting, and words that may become features.
+# Labelled documents used for fitting.
 SAMPLE_ROWS = 20_000
-MAX_FEATURES = 2_000
 # A feature's document rates among toxic and clean documents must differ by
 # this many standard errors.
 MIN_Z = 5.0
@@ -134,11 +133,11 @@ def labelled_words(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        sample_rows: int = SAMPLE_ROWS, max_features: int = MAX_FEATURES) -> SeverityModel:
+        sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
     """Fit the severity model on labels (id, toxic 0 or 1).
 
-    Features are the words whose document rate differs clearly between toxic
-    and clean documents. A toxic document is severe when it holds at least
+    Features are all words whose document rate differs clearly between toxic
+    and clean documents; the size of the sample bounds their number. A toxic document is severe when it holds at least
     `SEVERE_WORDS` different words that speak for toxicity. Without labels of
     both kinds the model has no words and grades everything clean.
     """
@@ -154,14 +153,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                     .where((F.col("n") >= MIN_DOCUMENTS) & (F.col("n") < toxic + clean))
                     .withColumn("z", (F.col("t") / toxic - (F.col("n") - F.col("t")) / clean)
                                 / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))))
-    words = [(bytes(r["word"]), r["z"]) for r in
-             counts.where(F.abs("z") >= MIN_Z).orderBy(F.desc(F.abs("z")), "word")
-                   .limit(max_features).select("word", "z").collect()]
+    chosen = materialize(counts.where(F.abs("z") >= MIN_Z).select("word", "z"))
+    words = [(bytes(r["word"]), r["z"]) for r in chosen.orderBy("word").collect()]
     if not words:
         return SeverityModel({}, [20.0, 21.0])
-    vocabulary = F.array(*[F.lit(w) for w, _ in words])
-    rows = sample.select("toxic", F.array_intersect("words", vocabulary).alias("w")).collect()
     place = {w: i for i, (w, _) in enumerate(words)}
+    held = (sample.select("toxic", "origin", F.explode_outer("words").alias("word"))
+                  .join(F.broadcast(chosen), "word", "left")
+                  .groupBy("toxic", "origin")
+                  .agg(F.collect_list(F.when(F.col("z").isNotNull(), F.col("word"))).alias("w")))
+    rows = held.orderBy("toxic", "origin").collect()
     present = [[place[bytes(w)] for w in r["w"]] for r in rows]
     speaks = np.array([z > 0 for _, z in words])
     grades = np.array([r["toxic"] + int(r["toxic"] and speaks[p].sum() >= SEVERE_WORDS)
