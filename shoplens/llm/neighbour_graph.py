@@ -7,7 +7,8 @@ short and long edges. Queries travel in blocks to every shard, walk its graph
 with a beam, and the shards' best are merged by exact scores.
 
 Inner products become distances through one more dimension that gives all
-vectors of a shard the same length.
+vectors of a shard the same length. A shard only takes vectors of like length,
+so that a few very long ones cannot blur the differences among the others.
 """
 
 from __future__ import annotations
@@ -142,10 +143,31 @@ def build_graph(points: np.ndarray, seed: int = 0, degree: int = DEGREE, beam: i
 
 
 def level(vectors: np.ndarray) -> np.ndarray:
-    """Vectors of equal length: distances among them order as inner products with a query."""
-    squares = (vectors ** 2).sum(1)
+    """Vectors of length one: distances among them order as inner products with a query."""
+    scaled = vectors / np.abs(vectors).max()
+    squares = (scaled ** 2).sum(1)
     rest = np.sqrt(np.maximum(squares.max() - squares, 0))
-    return np.hstack([vectors, rest[:, None]]).astype(np.float32)
+    return (np.hstack([scaled, rest[:, None]]) / np.sqrt(squares.max())).astype(np.float32)
+
+
+def length_band(vector: str) -> Column:
+    """The binary order of magnitude of a non-zero vector's length."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x / largest, F.lit(2)))
+    return F.round(F.log2(largest) + F.log2(squares) / 2).cast("int")
+
+
+def sharded(points: DataFrame, shard_rows: int) -> DataFrame:
+    """`points` with their shard: as many shards for each band of lengths as its rows need.
+
+    Doubles have about two thousand orders of magnitude, which bounds the bands.
+    """
+    banded = points.withColumn("band", length_band("vector"))
+    bands = (banded.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("shards"))
+                   .withColumn("first", F.expr("sum(shards) OVER (ORDER BY band) - shards")))
+    return (banded.join(F.broadcast(bands), "band")
+                  .withColumn("shard", F.expr("cast(first + pmod(key, shards) AS int)"))
+                  .drop("band", "shards", "first"))
 
 
 def valid_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -182,7 +204,6 @@ def nearest(rows: DataFrame, query_filter: str, k: int = 20, id_col: str = "vec_
                      .agg(F.slice(F.sort_array(F.collect_list("id")), 1, k + 1).alias("ids")))
     points = materialize(valid.groupBy("key").agg(F.min_by("vector", "id").alias("vector"))
                               .join(members, "key"))
-    shards = max(1, -(-points.count() // shard_rows))
 
     def index(part: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack(part["vector"].to_numpy()).astype(np.float64)
@@ -195,10 +216,10 @@ def nearest(rows: DataFrame, query_filter: str, k: int = 20, id_col: str = "vec_
 
     id_type = valid.schema["id"].dataType.simpleString()
     graphs = materialize(
-        points.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
-              .groupBy("shard").applyInPandas(
-                  index, "shard int, size int, vectors binary, edges binary, entries binary, "
-                         f"members array<array<{id_type}>>"))
+        sharded(points, shard_rows).groupBy("shard").applyInPandas(
+            index, "shard int, size int, vectors binary, edges binary, entries binary, "
+                   f"members array<array<{id_type}>>"))
+    shards = max(1, graphs.count())
 
     queries = valid.where(query_filter).select("id", "vector")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
@@ -218,7 +239,9 @@ def nearest(rows: DataFrame, query_filter: str, k: int = 20, id_col: str = "vec_
                 names = asked.field("id").to_pylist()
                 wanted = np.array(asked.field("vector").to_pylist(), np.float64)
                 points = level(vectors)
-                flat = np.hstack([wanted, np.zeros((len(wanted), 1))]).astype(np.float32)
+                aimed = wanted / np.abs(wanted).max(1, keepdims=True)
+                aimed /= np.sqrt((aimed ** 2).sum(1, keepdims=True))
+                flat = np.hstack([aimed, np.zeros((len(aimed), 1))]).astype(np.float32)
                 found, _ = beam_search(points, edges, entries, flat, min(SEARCH_BEAM, size))
                 members = row["members"].as_py()
                 out = []

@@ -58,6 +58,46 @@ def test_one_row_of_each_component_stays(spark):
     assert len(unnamed) == 3 and sum((t or "").startswith(third) for t in unnamed) == 1
 
 
+def test_columns_of_any_name_pass_the_stages(spark):
+    names = ["_id", "_text_key", "_row_key", "_toxicity", "id", "text_key", "row", "asked", "spans"]
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(i, "web", "en", len(t), t, *range(len(names)))
+            for i, t in enumerate([text, text + " end", "other", "other words"])]
+    docs = spark.createDataFrame([*rows, rows[3]], ["doc_id", "source", "lang", "n_chars", "text",
+                                                    *names])
+    kept = shingle_join.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], *rows[2:]]
+    clean = corpus_pipeline.redact_secrets(spark, docs, "")
+    mixed = corpus_pipeline.order_by_mixture(spark, clean, "")
+    assert mixed.columns == docs.columns
+    assert sorted(map(tuple, mixed.collect())) == sorted([*rows, rows[3]])
+
+
+def test_all_stages_from_documents_to_sequences(spark, tmp_path):
+    rng = random.Random(5)
+    plain, harsh = [f"word{i}" for i in range(400)], ["vile", "rotten", "foul", "nasty"]
+    rows = []
+    for i in range(600):
+        words = rng.choices(plain, k=60) + (harsh if i % 4 == 0 else [])
+        rows.append((i, f"s{i % 3}", "en", " ".join(words), i % 4 == 0, i))
+    rows += [(600 + i, "s0", "en", rows[1][3], False, i) for i in range(20)]
+    rows += [(620, None, None, None, False, 0), (621, "s1", "en", "", False, 0)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, "
+                                        "toxic boolean, _toxicity long")
+    docs = table.selectExpr("doc_id", "source", "lang", "length(text) AS n_chars", "text",
+                            "_toxicity")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table.where("doc_id < 400").selectExpr("doc_id", "int(toxic) AS toxic").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    clean = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert ({r.doc_id for r in clean.collect()} == {r[0] for r in rows if not r[4]})
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    found = [i for r in packed for i in r.doc_ids]
+    assert set(found) - {620, 621} == {r[0] for r in rows[:600] if not r[4]}
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(4)
     bands = shingle_join.Bands(85)
@@ -78,10 +118,12 @@ def test_huge_sets_share_a_signature():
     assert len(np.intersect1d(found[nodes == 1], found[nodes == 2]))
 
 
-def test_neighbours_reach_recall_with_copies_and_bad_vectors(spark):
+@pytest.mark.parametrize("longest", [1, 1e4, 1e100])
+def test_neighbours_reach_recall_with_copies_and_bad_vectors(spark, longest):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 16)) * rng.uniform(0.5, 2, (900, 1))
     vectors[100:400] = vectors[100]
+    vectors[7] *= longest
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(1000, None), (1020, [0.0] * 16), (1040, [None] * 16), (1060, [float("nan")] * 16),
              (1080, [1.0, 2.0]), (None, vectors[0].tolist())]
