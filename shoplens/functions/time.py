@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
+TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
 # The first and last millisecond of years 1 to 9999, the days yyyy-MM-dd can name.
 FIRST_MS = -62_135_596_800_000
 LAST_MS = 253_402_300_799_999
@@ -71,6 +73,15 @@ def order_hour(create_time: Column | str) -> Column:
     return F.substring(_col(create_time), 12, 2)
 
 
+def text_time_ms(text: Column | str) -> Column:
+    """Epoch milliseconds of a yyyy-MM-dd HH:mm:ss text read as UTC, NULL for any other text."""
+    c = _col(text)
+    day = F.unix_date(F.substring(c, 1, 10).try_cast("date")).cast("long")
+    hour, minute, second = (F.substring(c, start, 2).try_cast("long") for start in (12, 15, 18))
+    return F.when(c.rlike(TEXT_TIME),
+                  day * MS_PER_DAY + hour * MS_PER_HOUR + minute * 60_000 + second * 1_000)
+
+
 def previous_day(date: str | Column) -> Column:
     """The calendar day before a yyyy-MM-dd day, as text."""
     day = F.lit(date) if isinstance(date, str) else date

@@ -172,24 +172,27 @@ def latest_per_id(rows: DataFrame, order: list[str]) -> DataFrame:
                 .select("id", *[F.col(f"r.{c}").alias(c) for c in payload]))
 
 
-def upsert_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert_orders(stored: DataFrame, incoming: DataFrame, columns: list[str] = ORDER_COLUMNS
+                  ) -> DataFrame:
     """The order table after upserting order rows: incoming beats stored, then highest seq.
 
+    Only `columns`, which include the id, are read and returned.
     `incoming` holds order-table rows with `seq` and `row_index`. Both sides
     meet in one aggregate keyed by id, so no join against the stored table is
     needed and a hot id cannot hold more than one row per map task.
     """
-    inc = incoming.select(*ORDER_COLUMNS, F.lit(1).alias("_src"), "seq", "row_index")
-    old = stored.select(*ORDER_COLUMNS, F.lit(0).alias("_src"),
+    inc = incoming.select(*columns, F.lit(1).alias("_src"), "seq", "row_index")
+    old = stored.select(*columns, F.lit(0).alias("_src"),
                         F.lit(None).cast("bigint").alias("seq"),
                         F.lit(None).cast("int").alias("row_index"))
     return (latest_per_id(old.unionByName(inc), ["_src", "seq", "row_index"])
-            .select(*ORDER_COLUMNS))
+            .select(*columns))
 
 
-def order_table(stored: DataFrame, entries: DataFrame, database: str = DATABASE) -> DataFrame:
+def order_table(stored: DataFrame, entries: DataFrame, database: str = DATABASE,
+                columns: list[str] = ORDER_COLUMNS) -> DataFrame:
     """The stored orders upserted with the feed's accepted order inserts."""
-    return upsert_orders(stored, to_order_rows(feed_orders(entries, database)))
+    return upsert_orders(stored, to_order_rows(feed_orders(entries, database)), columns)
 
 
 def order_table_days(stored: DataFrame, entries: DataFrame, days: list[str],
@@ -231,11 +234,24 @@ def feed_changes(entries: DataFrame, database: str = DATABASE,
                       .select(*place, deleted.alias("_deleted"), *image_fields(image)), place)
 
 
-def _order_changes(entries: DataFrame, database: str) -> DataFrame:
-    """Entries that insert, update or delete orders of the database."""
+def table_changes(entries: DataFrame, table: str, fields: list[str], database: str = DATABASE
+                  ) -> DataFrame:
+    """(log_file, log_pos, row_index, id, `fields`, deleted): every change of a table, as text.
+
+    Deletes carry their before-image, all others their after-image.
+    """
+    deleted = F.col("event_type") == F.lit("DELETE")
+    image = image_map(F.when(deleted, F.col("before")).otherwise(F.col("after")))
+    return changed_rows(_order_changes(entries, database, table)).select(
+        *CHANGE_ORDER, *[F.element_at(image, F.lit(c)).alias(c) for c in ["id", *fields]],
+        deleted.alias("deleted"))
+
+
+def _order_changes(entries: DataFrame, database: str, table: str = ORDER_TABLE) -> DataFrame:
+    """Entries that insert, update or delete rows of the database's table."""
     return entries.where((F.col("entry_type") == F.lit(ROW_DATA))
                          & (F.col("schema_name") == F.lit(database))
-                         & (F.col("table_name") == F.lit(ORDER_TABLE))
+                         & (F.col("table_name") == F.lit(table))
                          & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
 
 
@@ -269,26 +285,28 @@ def order_history(entries: DataFrame, database: str = DATABASE) -> DataFrame:
                 .select("id", "version", "valid_from", "valid_to", *ORDER_COLUMNS[1:]))
 
 
-def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABASE) -> DataFrame:
+def merge_changes(stored: DataFrame, entries: DataFrame, database: str = DATABASE,
+                  columns: list[str] = ORDER_COLUMNS) -> DataFrame:
     """Apply every order insert, update and delete of the feed to the stored orders.
 
     For each id the last change in (log_file, log_pos, row) order decides: an
     insert or update puts its converted after-image, a delete removes the
     row; an id the feed never changes keeps its stored row.
     """
-    return apply_changes(stored, feed_changes(entries, database))
+    return apply_changes(stored, feed_changes(entries, database), columns)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(stored: DataFrame, changes: DataFrame, columns: list[str] = ORDER_COLUMNS
+                  ) -> DataFrame:
     """Stored orders with each id's last change applied, in one aggregate keyed by id."""
     old = stored.select(F.lit(None).cast("string").alias("log_file"),
                         F.lit(None).cast("bigint").alias("log_pos"),
                         F.lit(None).cast("int").alias("row_index"),
-                        *ORDER_COLUMNS, F.lit(False).alias("_deleted"))
-    changed = changes.withColumn("_src", F.lit(1))
+                        *columns, F.lit(False).alias("_deleted"))
+    changed = changes.select(*CHANGE_ORDER, *columns, "_deleted").withColumn("_src", F.lit(1))
     merged = latest_per_id(old.withColumn("_src", F.lit(0)).unionByName(changed),
                            ["_src", *CHANGE_ORDER])
-    return merged.where(~F.col("_deleted")).select(*ORDER_COLUMNS)
+    return merged.where(~F.col("_deleted")).select(*columns)
 
 
 def merged_days(stored: DataFrame, entries: DataFrame, days: list[str],

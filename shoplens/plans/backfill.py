@@ -5,6 +5,8 @@
     python -m shoplens.plans.backfill orders --input TABLES --table OUT
     python -m shoplens.plans.backfill order_history   --input TABLES --table OUT
     python -m shoplens.plans.backfill launch_sessions --input TABLES --table OUT
+    python -m shoplens.plans.backfill order_attribution --input TABLES --table OUT
+    python -m shoplens.plans.backfill product_sales   --input TABLES --table OUT
 
 `dau` rebuilds the active-device table from the stored rows and the whole
 launch topic (stored rows win), partitioned by log_date. `alerts` computes
@@ -13,7 +15,9 @@ partitioned by the alert's UTC day. `orders` applies every order insert,
 update and delete of the change feed to the stored orders, partitioned by
 create_date. `order_history` keeps every version of each order with its
 validity period, also by create_date. `launch_sessions` attributes the events to
-the launches they follow, by the launch's UTC day. Each writes a complete new table and refuses a location that
+the launches they follow, by the launch's UTC day. `order_attribution` credits
+each order to a launch, by create_date, and `product_sales` sums up what was
+ordered and paid per product. Each writes a complete new table and refuses a location that
 already exists, so nothing stored is ever replaced; rows are range-partitioned
 on the table's day and key first, so each task writes few, evenly sized files
 even when one day or key is hot.
@@ -27,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.time import utc_date
 from shoplens.operators import activity, alerts, ingest, orders, sessions
+from shoplens.plans import catalog
 from shoplens.session import build_session
 from shoplens.sources.tables import Tables
 
@@ -64,8 +69,17 @@ def write_launch_sessions(spark: SparkSession, tables_dir: str, table_path: str)
     _write(rows.withColumn("log_date", utc_date("ts")), table_path, "log_date", "seq")
 
 
+def write_order_attribution(spark: SparkSession, tables_dir: str, table_path: str) -> None:
+    _write(catalog.order_attribution(spark, tables_dir), table_path, "create_date", "id")
+
+
+def write_product_sales(spark: SparkSession, tables_dir: str, table_path: str) -> None:
+    catalog.product_sales(spark, tables_dir).write.mode("errorifexists").parquet(table_path)
+
+
 JOBS = {"dau": rebuild_dau, "alerts": rebuild_alerts, "orders": rebuild_orders,
-        "order_history": write_order_history, "launch_sessions": write_launch_sessions}
+        "order_history": write_order_history, "launch_sessions": write_launch_sessions,
+        "order_attribution": write_order_attribution, "product_sales": write_product_sales}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.time import utc_date
 from shoplens.operators import (activity, alerts, growth, ingest, late_alerts, lateness, orders,
-                                revenue, rings, sessions)
+                                 revenue, rings, sales, sessions)
 from shoplens.plans import log_archive, reports
 from shoplens.plans.compaction import compact, read_compacted
 from shoplens.schemas import ALERT_COLUMNS, ORDER_COLUMNS
@@ -364,6 +364,23 @@ def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_restatements(t.order_store, inserts)
 
 
+def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with the device and channel of its account's last launch before it."""
+    t, columns = Tables(spark, tables_dir), ["uid", "ts", "mid", "channel"]
+    bought = orders.order_table(t.order_store, t.change_entries, columns=[
+        "id", "user_id", "create_date", "create_time", "total_amount"])
+    launched = launches(spark, tables_dir).select(*columns)
+    return sales.attribute_orders(bought, launched.unionByName(t.dau_store.select(*columns)))
+
+
+def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and paid amount per product, by each order's current status."""
+    t = Tables(spark, tables_dir)
+    current = orders.merge_changes(t.order_store, t.change_entries,
+                                   columns=["id", "order_status"])
+    return sales.product_sales(sales.order_lines(t.change_entries), current)
+
+
 # ---------------------------------------------------------------- storage
 
 def compact_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:

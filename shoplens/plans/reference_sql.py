@@ -531,6 +531,48 @@ FROM (SELECT seq, i, to_json(map_from_entries(list_transform(e.rows[i].after,
 
 COUPON_ALERT_STREAM = ALERT_BACKFILL
 
+ORDER_ATTRIBUTION = f"""
+WITH launches AS (
+  SELECT uid, ts, mid, channel FROM dau_store
+  UNION ALL SELECT uid, ts, mid, channel FROM ({LAUNCHES})),
+bought AS (
+  SELECT *, CASE WHEN regexp_full_match(create_time,
+                                        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                 THEN epoch_ms(TRY_CAST(create_time AS TIMESTAMP)) END AS created
+  FROM ({ORDERS})),
+ranked AS (
+  SELECT id, user_id, create_date, total_amount, mid, channel, ts AS launch_ts,
+         row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, mid NULLS LAST,
+                                                     channel NULLS LAST) AS rn
+  FROM bought LEFT JOIN launches ON uid = user_id AND user_id <> '' AND ts <= created)
+SELECT id, user_id, create_date, total_amount, mid, channel, launch_ts FROM ranked WHERE rn = 1"""
+
+PRODUCT_SALES = f"""
+WITH images AS (
+  SELECT log_file, log_pos, i, event_type = 'DELETE' AS deleted,
+         CASE WHEN event_type = 'DELETE' THEN rows[i].before ELSE rows[i].after END AS image
+  FROM change_entries, range(1, len(rows) + 1) t(i)
+  WHERE entry_type = 'ROWDATA' AND schema_name = 'shop' AND table_name = 'order_detail'
+    AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
+changes AS (
+  SELECT log_file, log_pos, i, deleted, {", ".join(
+      f"list_filter(image, lambda x: x.name = '{c}')[1].value AS {c}"
+      for c in ("id", "order_id", "sku_id", "sku_num", "order_price"))} FROM images),
+lines AS (
+  SELECT sku_id, order_id, order_status = '1002' AS paid,
+         CASE WHEN regexp_full_match(sku_num, '[+-]?[0-9]+') THEN TRY_CAST(sku_num AS BIGINT) END AS n,
+         CASE WHEN regexp_full_match(order_price, '[+-]?[0-9]+([.][0-9]+)?')
+              THEN TRY_CAST(order_price AS DECIMAL(18,2)) END AS price
+  FROM (SELECT * FROM changes WHERE id <> ''
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY log_file DESC, log_pos DESC, i DESC) = 1) l
+  JOIN (SELECT id AS order_id, order_status FROM ({ORDER_CDC_MERGE})) o USING (order_id)
+  WHERE NOT deleted AND sku_id <> '')
+SELECT sku_id, count(DISTINCT order_id) AS orders, CAST(coalesce(sum(n), 0) AS BIGINT) AS units,
+       count(DISTINCT order_id) FILTER (paid) AS paid_orders,
+       CAST(coalesce(sum(n) FILTER (paid), 0) AS BIGINT) AS paid_units,
+       CAST(coalesce(sum(CAST(n AS DECIMAL(19,0)) * price) FILTER (paid), 0) AS DECIMAL(38,2)) AS paid_amount
+FROM lines GROUP BY sku_id"""
+
 _BY_NAME = {
     "stamp_logs": STAMP_LOGS,
     "post_rejects": POST_REJECTS,
@@ -588,6 +630,8 @@ _BY_NAME = {
     "launch_sessions": LAUNCH_SESSIONS,
     "order_history": ORDER_HISTORY,
     "topic_lateness": TOPIC_LATENESS,
+    "order_attribution": ORDER_ATTRIBUTION,
+    "product_sales": PRODUCT_SALES,
 }
 
 # Queries whose text output (JSON member order, number spelling) is compared as
