@@ -50,6 +50,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                          "failures", "policy")
 
 
+def source_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source's text volume and its target share of the mixture."""
+    docs = table(spark, folder, "documents")
+    volumes = (docs.groupBy(F.coalesce("source", F.lit("")).alias("source"))
+                   .agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")))
+    return volumes.join(mixing.source_shares(volumes).select("source", "share"), "source")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's time slot in a mixture with tempered source weights."""
     docs = table(spark, folder, "documents").select("doc_id", "source",

@@ -178,25 +178,39 @@ def test_editing_a_map_levels_shards_with_few_moves():
     assert sum(first[s] != second[s] for s in first) < 200
 
 
-@pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.3, "c": 0.2}])
+@pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.3, "c": 0.2},
+                                     {"a": 0.9492, "b": 0.0354, "c": 0.0154}])
 def test_every_prefix_of_the_mixture_is_within_a_block_of_its_weights(spark, weights):
     rng = random.Random(1)
     rows = [(i, rng.choices("abc", [8, 1, 1])[0], "x" * 10) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, slot string, text string")
-    mixed = mixing.mix(docs, weights, source_col="slot", block_chars=10, resolution=100)
+    mixed = mixing.mix(docs, weights, source_col="slot", block_chars=10)
     order = sorted((r.schedule.slot, r.schedule.source, r.row.doc_id) for r in mixed.collect())
     assert sorted(d for _, _, d in order) == list(range(3000))
-    units = {r.source: r.units / 100 for r in mixing.source_units(
+    shares = {r.source: r.share for r in mixing.source_shares(
         docs.groupBy(docs.slot.alias("source")).agg({"text": "count"})
-            .selectExpr("source", "`count(text)` * 10 AS chars"), weights, 100).collect()}
-    total, lasts = sum(units.values()), min(Counter(r[1] for r in rows).values())
+            .selectExpr("source", "`count(text)` * 10 AS chars"), weights).collect()}
+    lasts = min(Counter(r[1] for r in rows).values())
     done = Counter()
     for place, (slot, source, _) in enumerate(order):
         assert slot == place
         done[source] += 1
         if done[source] >= lasts:
             break
-        assert all(abs(done[s] - (place + 1) * u / total) < 1 for s, u in units.items())
+        assert all(abs(done[s] - (place + 1) * share) < 1 for s, share in shares.items())
+
+
+def test_lanes_stay_within_a_block_of_their_weights_over_long_schedules(spark):
+    shares = [0.0154, 0.0354, 0.9492]
+    turns = [int(90_000 * share) for share in shares]
+    slots = sorted((r.slot, r.lane, r.turn) for r in mixing.lane_schedule(
+        spark, [5, 6, 7], mixing.lane_units(shares), turns).collect())
+    done = [0, 0, 0]
+    for place, (slot, lane, turn) in enumerate(slots):
+        assert (slot, turn) == (place, done[lane - 5])
+        done[lane - 5] += 1
+        assert all(abs(n - (place + 1) * share) < 1 for n, share in zip(done, shares))
+    assert all(n >= least for n, least in zip(done, turns))
 
 
 @pytest.mark.parametrize("small, large_share", [(300, 0.9), (1500, 0.33)])
@@ -219,6 +233,7 @@ def test_mixing_odd_tables(spark):
     docs = documents(spark, texts(3, 5))
     assert mixing.mix(docs).count() == docs.count()
     assert mixing.mix(docs.limit(0)).isEmpty()
+    assert mixing.mix(docs, {}).count() == mixing.mix(docs, {"unknown": 1.0}).count() == docs.count()
 
 
 def test_sequences_follow_the_written_order(spark, tmp_path):
