@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.amounts import parse_amount
 from shoplens.functions.time import MS_PER_HOUR, text_time_ms
 from shoplens.operators.orders import CHANGE_ORDER, latest_per_id, table_changes
+from shoplens.session import materialize
 
 LINE_TABLE = "order_detail"
 LINE_FIELDS = ["order_id", "sku_id", "sku_num", "order_price"]
@@ -25,7 +26,8 @@ def attribute_orders(orders: DataFrame, launches: DataFrame) -> DataFrame:
     a valid creation time or an earlier launch keep NULLs there.
 
     Orders meet launches inside each hour of an account. What an hour hands on
-    to later ones is one launch, so no task orders an account's whole history.
+    to later ones is one launch, so no task orders an account's whole history. The
+    matched rows are stored once, as both steps read them.
     """
     first = F.struct(F.col("mid").isNull(), "mid", F.col("channel").isNull(), "channel")
     known = (launches.where(F.length("uid") > 0).groupBy("uid", "ts")
@@ -38,8 +40,9 @@ def attribute_orders(orders: DataFrame, launches: DataFrame) -> DataFrame:
     hour = F.coalesce(F.floor(F.col("ts") / MS_PER_HOUR),
                       F.pmod(F.xxhash64("order.id"), F.lit(UNMATCHED_GROUPS)))
     in_hour = Window.partitionBy("uid", "hour").orderBy("ts", F.col("order").isNotNull())
-    rows = (known.unionByName(bought, allowMissingColumns=True).withColumn("hour", hour)
-                 .withColumn("launch", F.last("launch", ignorenulls=True).over(in_hour)))
+    rows = materialize(known.unionByName(bought, allowMissingColumns=True)
+                            .withColumn("hour", hour)
+                            .withColumn("launch", F.last("launch", ignorenulls=True).over(in_hour)))
 
     before = (Window.partitionBy("uid").orderBy("hour")
                     .rowsBetween(Window.unboundedPreceding, -1))
