@@ -20,6 +20,7 @@ from shoplens.sources.counts import job_totals, read_counts
 from shoplens.sources.tables import (Tables, read_alert_table, read_dau_table, read_order_table,
                                      table_path)
 from shoplens.sources.topics import read_change_entries, read_topic
+from shoplens.sources.upsert import is_folder
 from shoplens.streaming import (alert_stream as alert_job, change_feed_relay as relay_job,
                                 dau_stream as dau_job, device_registry as registry_job,
                                 hourly_report as report_job,
@@ -32,9 +33,13 @@ from shoplens.streaming import (alert_stream as alert_job, change_feed_relay as
 NOW = "available-now"
 
 
-def _file(name: str) -> str:
-    """File name of a raw table inside the tables folder."""
-    return os.path.basename(table_path("", name))
+def _files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder of a raw table's files and, where other tables lie there too, its file name.
+
+    A raw table is a single file of the tables folder or a folder of files.
+    """
+    path = table_path(tables_dir, name)
+    return (path, None) if is_folder(spark, path) else (tables_dir, os.path.basename(path))
 
 
 def _finish(queries) -> None:
@@ -48,11 +53,12 @@ def _finish(queries) -> None:
 def dau_stream(spark: SparkSession, tables_dir: str, counts: str | None = None) -> DataFrame:
     """Rows the active-device stream appends to a table seeded with the stored rows."""
     run = run_folder(spark, "dau_stream")
+    source, pattern = _files(spark, tables_dir, "startup_msgs")
     table = f"{run}/dau"
     stored = Tables(spark, tables_dir).dau_store
     dau_job.import_stored(stored, table)
-    _finish([dau_job.start(spark, tables_dir, table, f"{run}/checkpoint", trigger=NOW,
-                           file_pattern=_file("startup_msgs"), counts_path=counts)])
+    _finish([dau_job.start(spark, source, table, f"{run}/checkpoint", trigger=NOW,
+                           file_pattern=pattern, counts_path=counts)])
     seeded = stored.select(*activity.DEVICE_DAY).distinct()
     appended = read_dau_table(spark, table).join(seeded, activity.DEVICE_DAY, "left_anti")
     return appended.select(*DAU_COLUMNS)
@@ -61,10 +67,11 @@ def dau_stream(spark: SparkSession, tables_dir: str, counts: str | None = None)
 def _run_order_stream(spark: SparkSession, tables_dir: str, counts: str | None = None) -> str:
     """Location of an order table with the stored orders, after the job has read the feed."""
     run = run_folder(spark, "order_stream")
+    source, pattern = _files(spark, tables_dir, "change_entries")
     table = f"{run}/orders"
     order_job.import_stored(Tables(spark, tables_dir).order_store, table)
-    _finish([order_job.start(spark, tables_dir, table, f"{run}/checkpoint", trigger=NOW,
-                             file_pattern=_file("change_entries"), counts_path=counts)])
+    _finish([order_job.start(spark, source, table, f"{run}/checkpoint", trigger=NOW,
+                             file_pattern=pattern, counts_path=counts)])
     return table
 
 
@@ -76,9 +83,10 @@ def order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(log_date, mid) pairs the seen-device stream writes."""
     run = run_folder(spark, "seen_devices")
+    source, pattern = _files(spark, tables_dir, "startup_msgs")
     out = f"{run}/seen"
-    _finish([seen_job.start(spark, tables_dir, out, f"{run}/checkpoint", trigger=NOW,
-                            file_pattern=_file("startup_msgs"))])
+    _finish([seen_job.start(spark, source, out, f"{run}/checkpoint", trigger=NOW,
+                            file_pattern=pattern)])
     return (spark.read.schema("mid string, log_date string").parquet(out)
                  .select("log_date", "mid"))
 
@@ -86,10 +94,11 @@ def seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_collection(spark: SparkSession, tables_dir: str, counts: str | None = None) -> DataFrame:
     """Messages the collector published: (post_id, received_at, log_date, topic, value)."""
     run = run_folder(spark, "log_collection")
+    source, pattern = _files(spark, tables_dir, "log_posts")
     topics = f"{run}/topics"
-    _finish(collector_job.start(spark, tables_dir, f"{run}/archive", topics, f"{run}/rejects",
+    _finish(collector_job.start(spark, source, f"{run}/archive", topics, f"{run}/rejects",
                                 f"{run}/checkpoint", trigger=NOW,
-                                file_pattern=_file("log_posts"), counts_path=counts))
+                                file_pattern=pattern, counts_path=counts))
     schema = ("post_id bigint, received_at timestamp, log_date string, value string, "
               "topic string")
     return (spark.read.schema(schema).parquet(topics)
@@ -107,9 +116,10 @@ def archive_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_feed_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the relay published on the order topic: (seq, row_index, value)."""
     run = run_folder(spark, "change_feed_relay")
+    source, pattern = _files(spark, tables_dir, "change_entries")
     topics = f"{run}/topics"
-    _finish([relay_job.start(spark, tables_dir, topics, f"{run}/checkpoint", trigger=NOW,
-                             file_pattern=_file("change_entries"))])
+    _finish([relay_job.start(spark, source, topics, f"{run}/checkpoint", trigger=NOW,
+                             file_pattern=pattern)])
     return (spark.read.schema("seq bigint, row_index int, value string, topic string")
                  .parquet(topics).select("seq", "row_index", "value"))
 
@@ -117,10 +127,11 @@ def change_feed_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole order table after the relay's order topic is upserted into the stored orders."""
     run = run_folder(spark, "order_topic_stream")
+    source, pattern = _files(spark, tables_dir, "change_entries")
     table, topics = f"{run}/orders", f"{run}/topics"
     order_job.import_stored(Tables(spark, tables_dir).order_store, table)
-    _finish([relay_job.start(spark, tables_dir, topics, f"{run}/relay", trigger=NOW,
-                             file_pattern=_file("change_entries"))])
+    _finish([relay_job.start(spark, source, topics, f"{run}/relay", trigger=NOW,
+                             file_pattern=pattern)])
     _finish([order_topic_job.start(spark, topics, table, f"{run}/checkpoint", trigger=NOW)])
     return read_order_table(spark, table)
 
@@ -129,8 +140,9 @@ def coupon_alert_stream(spark: SparkSession, tables_dir: str, counts: str | None
                         ) -> DataFrame:
     """The whole alert table after the alert stream has read the event topic to its end."""
     run = run_folder(spark, "coupon_alert_stream")
-    job = {"source": tables_dir, "table_path": f"{run}/alerts", "checkpoint": f"{run}/checkpoint",
-           "file_pattern": _file("event_msgs")}
+    source, pattern = _files(spark, tables_dir, "event_msgs")
+    job = {"source": source, "table_path": f"{run}/alerts", "checkpoint": f"{run}/checkpoint",
+           "file_pattern": pattern}
     _finish(alert_job.start(spark, trigger=NOW, counts_path=counts, **job))
     _finish([alert_job.close_windows(spark, **job)])
     return read_alert_table(spark, f"{run}/alerts")
@@ -139,11 +151,13 @@ def coupon_alert_stream(spark: SparkSession, tables_dir: str, counts: str | None
 def hourly_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly report after the job has read both feeds on top of the stored tables."""
     run = run_folder(spark, "hourly_report")
+    launches, changes, devices, orders = (
+        _files(spark, tables_dir, name)
+        for name in ("startup_msgs", "change_entries", "dau_store", "order_store"))
     feeds = report_job.feed_shares(
-        read_topic(spark, tables_dir, file_pattern=_file("startup_msgs")),
-        read_change_entries(spark, tables_dir, file_pattern=_file("change_entries")))
-    stored = report_job.stored_shares(spark, tables_dir, tables_dir, _file("dau_store"),
-                                      _file("order_store"))
+        read_topic(spark, launches[0], file_pattern=launches[1]),
+        read_change_entries(spark, changes[0], file_pattern=changes[1]))
+    stored = report_job.stored_shares(spark, devices[0], orders[0], devices[1], orders[1])
     _finish([report_job.start(feeds + stored, f"{run}/report", f"{run}/checkpoint", NOW)])
     return report_job.read_report(spark, f"{run}/report")
 
@@ -151,16 +165,18 @@ def hourly_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_change_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order change of the feed as published under its order id."""
     run = run_folder(spark, "order_change_topic")
-    _finish([change_topic_job.start(spark, tables_dir, f"{run}/topics", f"{run}/checkpoint",
-                                    trigger=NOW, file_pattern=_file("change_entries"))])
+    source, pattern = _files(spark, tables_dir, "change_entries")
+    _finish([change_topic_job.start(spark, source, f"{run}/topics", f"{run}/checkpoint",
+                                    trigger=NOW, file_pattern=pattern)])
     return change_topic_job.read_messages(spark, f"{run}/topics")
 
 
 def device_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every device's profile after the launch topic is read on top of the stored launches."""
     run = run_folder(spark, "device_registry")
-    stored = registry_job.stored_launches(spark, tables_dir, _file("dau_store"))
-    messages = read_topic(spark, tables_dir, file_pattern=_file("startup_msgs"))
+    stored = registry_job.stored_launches(spark, *_files(spark, tables_dir, "dau_store"))
+    source, pattern = _files(spark, tables_dir, "startup_msgs")
+    messages = read_topic(spark, source, file_pattern=pattern)
     _finish([registry_job.start(messages, stored, f"{run}/registry", f"{run}/checkpoint", NOW)])
     return registry_job.read_registry(spark, f"{run}/registry")
 

@@ -93,3 +93,13 @@ def test_a_restarted_registry_counts_no_day_twice(spark, tmp_path):
     [profile] = device_registry.read_registry(spark, table).collect()
     assert tuple(profile) == ("m1", "2026-03-01", "2026-03-03", 3, B.BASE_MS + DAY, "android",
                               "1.0.0")
+
+
+def test_a_registry_of_tables_stored_in_several_files(spark, tmp_path):
+    B.dau_rows(spark, [("m1", "u", None, None, "ios", None, None, "1", B.BASE_MS - DAY,
+                        "2026-03-01", "00")]).write.parquet(str(tmp_path / "dau_store.parquet"))
+    launches = [B.launch_json(mid, "u", B.BASE_MS) for mid in ("m1", "m2")]
+    B.topic(spark, launches).repartition(2).write.parquet(str(tmp_path / "startup_msgs.parquet"))
+    found = {r.mid: r.active_days for r in
+             stream_runs.device_registry(spark, str(tmp_path)).collect()}
+    assert found == {"m1": 2, "m2": 1}
