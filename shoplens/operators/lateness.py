@@ -16,21 +16,30 @@ BLOCK = 1 << 18
 MINUTE_MS = 60_000
 
 
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """`rows` (source, seq, ...) dealt by seq into blocks of about `BLOCK` rows, however far
+    apart their seqs lie; rows of one seq share a block. `rows` are read several times."""
+    blocks = 1 + rows.count() // BLOCK
+    return materialize(rows.repartitionByRange(blocks, "source", "seq")
+                           .withColumn("block", F.spark_partition_id()))
+
+
 def with_lateness(rows: DataFrame) -> DataFrame:
     """`rows` (source, seq, ts, ...) with late_ms: how far ts lies behind the largest ts before it.
 
-    The largest ts before a message is taken within its block of seqs, and over
+    The largest ts before a message is taken within its block of messages, and over
     the largest ts of each earlier block, so no task orders a whole topic.
     """
     before = (Window.partitionBy("source", "block").orderBy("seq")
-                    .rowsBetween(Window.unboundedPreceding, -1))
+                    .rangeBetween(Window.unboundedPreceding, -1))
     blocks_before = (Window.partitionBy("source").orderBy("block")
                            .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("block", F.floor(F.col("seq") / BLOCK))
+    rows = in_blocks(rows)
     peaks = (rows.groupBy("source", "block").agg(F.max("ts").alias("peak"))
                  .select("source", "block", F.max("peak").over(blocks_before).alias("earlier")))
     peak = F.greatest("earlier", "within")
-    return (rows.withColumn("within", F.max("ts").over(before)).join(peaks, ["source", "block"])
+    return (rows.withColumn("within", F.max("ts").over(before))
+                .join(F.broadcast(peaks), ["source", "block"])
                 .withColumn("late_ms", F.greatest(F.coalesce(peak - F.col("ts"), F.lit(0)),
                                                   F.lit(0)))
                 .drop("block", "within", "earlier"))

@@ -92,6 +92,17 @@ def test_lateness_carries_over_blocks_and_days(spark):
         ("t", "d1", 3, 1, 30_000, 30_000), ("t", "d2", 2, 1, 60_000, 60_000), ("u", "d2", 1, 0, 0, 0)]
 
 
+def test_lateness_blocks_hold_messages_with_seqs_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(lateness, "BLOCK", 100)
+    timed = spark.range(1000).select(
+        F.lit("t").alias("source"), (F.col("id") * (1 << 40)).alias("seq"),
+        (F.col("id") * 10 - F.when(F.col("id") % 7 == 0, 500).otherwise(0)).alias("ts"))
+    assert 2 <= lateness.in_blocks(timed).select("block").distinct().count() <= 11
+    late = {r.seq >> 40: r.late_ms for r in lateness.with_lateness(timed).collect()}
+    ts = [i * 10 - (500 if i % 7 == 0 else 0) for i in range(1000)]
+    assert late == {i: max(0, max(ts[:i], default=t) - t) for i, t in enumerate(ts)}
+
+
 def test_least_lateness_that_covers_99_percent(spark):
     late = spark.range(200).select(F.lit("t").alias("source"), F.lit("d").alias("day"),
                                    (F.col("id") * 1000).alias("late_ms"))
