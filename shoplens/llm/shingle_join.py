@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from shoplens.llm.text import WordHashes, mix, slices, windows
 from shoplens.session import materialize
 
 SKETCH_WORDS = 16
+# Signatures are matched slice by slice, as their shuffle is the largest of all: only
+# one slice of it lies on disk at a time.
+SIGNATURE_SLICES = 4
 # Bits of the map that tells which texts may be wanted, in rows of 4 KB.
 WANTED_BITS = 1 << 27
 MAP_ROW_BITS = 1 << 15
@@ -253,6 +257,17 @@ def _wanted(keys: DataFrame, *key: str) -> Column:
     return F.arrow_udf(marked_in, "boolean")(place)
 
 
+def _shared(signed: DataFrame, part: int) -> DataFrame:
+    """(signature, node, least) of one slice of the signatures that several sets have."""
+    # One shuffle by signature serves both the grouping and the join.
+    rows = (signed.select(F.explode("signatures").alias("signature"), "node")
+                  .where(F.pmod("signature", F.lit(SIGNATURE_SLICES)) == part)
+                  .repartition("signature"))
+    shared = (rows.groupBy("signature").agg(F.min("node").alias("least"),
+                                            F.max("node").alias("most")).where("least < most"))
+    return rows.join(shared.select("signature", "least").hint("shuffle_hash"), "signature")
+
+
 def _unsettled(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Profiled members of the signatures that sets of different components share."""
     placed = (members.select("signature", "node").join(sets, "node").join(roots, "node", "left")
@@ -269,13 +284,8 @@ def linked_profiles(docs: DataFrame, id_col: str, text_col: str, shingle_words:
     signing = Scratch(docs.sparkSession, "shingle-signatures")
     signed = signing.store(_profiles(docs, id_col, text_col, shingle_words, percent))
     profiles = materialize(signed.drop("signatures"))
-    # One shuffle by signature serves both the grouping and the join.
-    rows = (signed.select(F.explode("signatures").alias("signature"), "node")
-                  .repartition("signature"))
-    shared = (rows.groupBy("signature").agg(F.min("node").alias("least"),
-                                            F.max("node").alias("most")).where("least < most"))
-    members = scratch.store(rows.join(shared.select("signature", "least").hint("shuffle_hash"),
-                                      "signature"))
+    members = reduce(DataFrame.union, [scratch.store(_shared(signed, part))
+                                       for part in range(SIGNATURE_SLICES)])
     signing.drop()
     sketched = ["node", "n_shingles", *[f"s{i}" for i in range(SKETCH_WORDS)]]
     sets = scratch.store(profiles.where("node IS NOT NULL").dropDuplicates(["node"])
