@@ -67,3 +67,16 @@ def test_later_batches_take_figures_out_again(spark, tmp_path):
     assert {k: (*v[:2], str(v[2])) for k, v in found.items()} == {
         ("2026-03-02", "01"): (1, 0, "None"), ("2026-03-03", "06"): (1, 0, "None"),
         ("2026-03-02", "08"): (0, 1, "None"), ("2026-03-03", "09"): (0, 1, "5.00")}
+
+
+def test_a_report_on_tables_stored_in_several_files(spark, tmp_path):
+    launches = [B.launch_json(mid, "u", B.BASE_MS) for mid in ("m1", "m2")]
+    sold = [B.entry(i, [B.order(str(i), amount="2.00", create_time="2026-03-02 08:00:00")])
+            for i in (1, 2)]
+    for name, rows in {"startup_msgs": B.topic(spark, launches), "dau_store": B.dau_rows(spark, []),
+                       "change_entries": B.entries(spark, sold),
+                       "order_store": B.empty_orders(spark)}.items():
+        rows.repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = as_dict(stream_runs.hourly_report_stream(spark, str(tmp_path)))
+    assert {k: (*v[:2], str(v[2])) for k, v in found.items()} == {
+        ("2026-03-02", "00"): (2, 0, "None"), ("2026-03-02", "08"): (0, 2, "4.00")}
