@@ -11,7 +11,7 @@ by 60. Instead, events are first aggregated per device and slide-sized bucket,
 as all events of one bucket lie in the same windows. Windows are then formed
 inside the tasks that hold a device's buckets of some hours (`bucket_windows`),
 and only where enough accounts claimed coupons. Event lists, the only unbounded
-part of an alert, are gathered last and only for the windows that survive.
+part of an alert, are gathered last and only for the windows that survive throttling.
 """
 
 from __future__ import annotations
@@ -159,18 +159,22 @@ def _merged(sets: str) -> Column:
     return F.array_sort(F.array_distinct(F.flatten(sets)))
 
 
+def _kinds() -> Column:
+    """Event kinds of a window's buckets, in (ts, seq) order."""
+    return F.filter(F.flatten(F.transform("parts", lambda b: b["evs"]["event_id"])),
+                    lambda kind: kind.isNotNull())
+
+
 def device_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
     """One row per device and window holding an event: accounts, items, event kinds, click flag."""
     events = events.where(_within(LAST_TIMESTAMP_MS))
     windows = bucket_windows(bucket_activity(events, slide, with_events=True), length, slide)
-    kinds = F.filter(F.flatten(F.transform("parts", lambda b: b["evs"]["event_id"])),
-                     lambda kind: kind.isNotNull())
     return windows.select(
         "mid",
         F.timestamp_millis(F.col("window_end_ms") - length).alias("window_start"),
         F.timestamp_millis("window_end_ms").alias("window_end"),
         _merged("parts.uids").alias("uids"), _merged("parts.item_ids").alias("item_ids"),
-        kinds.alias("events"), F.exists("parts", lambda b: b["clicked"]).alias("clicked"))
+        _kinds().alias("events"), F.exists("parts", lambda b: b["clicked"]).alias("clicked"))
 
 
 def alert_key(mid: Column, ts: Column) -> Column:
@@ -180,14 +184,20 @@ def alert_key(mid: Column, ts: Column) -> Column:
 
 
 def alerting_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
-                     length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
-    """(mid, ts, alert_id, uids, item_ids) of windows that alert, before throttling."""
-    windows = bucket_windows(bucket_activity(events, slide), length, slide, min_accounts)
+                     length: int = WINDOW_MS, slide: int = SLIDE_MS,
+                     with_events: bool = False) -> DataFrame:
+    """(mid, ts, alert_id, uids, item_ids) of windows that alert, before throttling.
+
+    `with_events` adds `events`, their event kinds in (ts, seq) order.
+    """
+    windows = bucket_windows(bucket_activity(events, slide, with_events), length, slide,
+                             min_accounts)
+    lists = [_kinds().alias("events")] if with_events else []
     return (windows.where(~F.exists("parts", lambda b: b["clicked"]))
                    .select("mid", F.col("window_end_ms").alias("ts"),
                            alert_key(F.col("mid"), F.col("window_end_ms")).alias("alert_id"),
                            _merged("parts.uids").alias("uids"),
-                           _merged("parts.item_ids").alias("item_ids"))
+                           _merged("parts.item_ids").alias("item_ids"), *lists)
                    .where(F.size("uids") >= min_accounts))
 
 
@@ -293,11 +303,14 @@ def decoded_once(events: DataFrame) -> DataFrame:
 
 def flag_coupon_abuse(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                       length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
-    """Every alerting device window, stamped with ts (window end, epoch ms) and alert_id."""
-    events = decoded_once(events)
-    flagged = alerting_windows(events, min_accounts, length, slide)
-    return (with_window_events(flagged, events, ["mid", "ts"], length, slide)
-            .select("mid", "ts", "alert_id", "uids", "item_ids", "events"))
+    """Every alerting device window, stamped with ts (window end, epoch ms) and alert_id.
+
+    Without throttling many windows of a device overlap, so they take their event
+    lists from the buckets they are formed of. Looking them up would shuffle every
+    event once per window.
+    """
+    return alerting_windows(events, min_accounts, length, slide, with_events=True).select(
+        "mid", "ts", "alert_id", "uids", "item_ids", "events")
 
 
 def throttle_alerts(alerts: DataFrame) -> DataFrame:

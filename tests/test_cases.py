@@ -283,3 +283,14 @@ def test_event_lists_same_with_and_without_broadcast(spark, monkeypatch):
     shuffled = {tuple(tuple(v) if isinstance(v, list) else v for v in r)
                 for r in alerts.alert_backfill(events).select(*cols).collect()}
     assert broadcast == shuffled and broadcast
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unthrottled_windows_take_their_event_lists_without_a_join(spark):
+    events = ingest.decode_events(B.burst(spark, "a@1 b@11 c@21 a@12"))
+    flagged = alerts.flag_coupon_abuse(events)
+    assert "Join" not in _plan(flagged)
+    assert {len(r.events) for r in flagged.collect()} == {3, 4}
