@@ -32,8 +32,9 @@ SLIDE_MS = 5_000
 MIN_ACCOUNTS = 3
 MINUTE_MS = 60_000
 # Most (window, bucket) keys broadcast to the event scan when gathering event
-# lists: about 100 MB of short keys. Past it the events are shuffled instead.
-BROADCAST_KEYS = 2_000_000
+# lists: about 10 MB, as Spark's driver has to hold them several times over while
+# it prepares them. Past it the events are shuffled instead.
+BROADCAST_KEYS = 100_000
 # The event columns the alert rule reads.
 EVENT_COLUMNS = ["seq", "mid", "uid", "event_id", "item_id", "ts"]
 

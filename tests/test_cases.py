@@ -294,3 +294,12 @@ def test_unthrottled_windows_take_their_event_lists_without_a_join(spark):
     flagged = alerts.flag_coupon_abuse(events)
     assert "Join" not in _plan(flagged)
     assert {len(r.events) for r in flagged.collect()} == {3, 4}
+
+
+def test_many_alerts_are_not_broadcast(spark):
+    claims = spark.range(900).select(
+        "id", (F.col("id") % 300).cast("string").alias("mid"), F.col("id").alias("seq"),
+        F.col("id").cast("string").alias("uid"), F.lit("coupon").alias("event_id"),
+        F.lit("1").alias("item_id"), F.lit(B.BASE_MS).alias("ts"))
+    found = alerts.alert_backfill(claims)
+    assert found.count() * 60 > 100_000 and "strategy=broadcast" not in _plan(found)
