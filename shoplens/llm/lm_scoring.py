@@ -8,9 +8,9 @@ it.
 An n-gram is frequent when it makes up more than one in `FREQUENT` of the
 training tokens, so at most `FREQUENT` words and as many pairs qualify, however
 large the corpus: the filter and the table of frequent words have a fixed
-greatest size. Pairs below that share are scored by their second word alone.
-The exact counts of all rarer words stay in a table that grows with the corpus
-and is joined by shuffle.
+greatest size. All rarer words and pairs stay in a table that grows with the
+corpus and is joined by shuffle: words with their exact counts, pairs with their
+gain, which is what having seen the pair adds to the score of its second word.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.scratch import Scratch, short_lived_shuffles
 from shoplens.llm.text import WordHashes, mix, slices
 from shoplens.session import materialize
 
@@ -114,36 +115,72 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first + PAIR) + second
 
 
-def _counted(docs: DataFrame, text_col: str, model=None) -> DataFrame:
-    """(token, n): counts of words or, given the frequent words, of pairs of those."""
+def _merged_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Tokens of many texts at a time, each stretch beginning with a text."""
+    hashes, waiting, size = WordHashes(), [], 0
+    for batch in batches:
+        for _, texts in slices(batch.column(0)):
+            waiting.append(token_stream(texts, hashes)[0])
+            size += len(waiting[-1])
+            if size >= MERGED_TOKENS:
+                yield np.concatenate(waiting)
+                waiting, size = [], 0
+    if size:
+        yield np.concatenate(waiting)
+
+
+def _counted_words(docs: DataFrame, text_col: str) -> DataFrame:
+    """(token, n): counts of all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, waiting, size = WordHashes(), [], 0
-
-        def merged() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)],
-                                              ["token", "n"])
-
-        for batch in batches:
-            for _, texts in slices(batch.column(0)):
-                tokens, _ = token_stream(texts, hashes)
-                if model is not None:
-                    frequent = model.value.exact_counts(tokens) > 0
-                    both = frequent & np.concatenate(([True], frequent[:-1]))
-                    first, second = pairs(tokens)
-                    tokens = pair_hash(first[both], second[both])
-                waiting.append(tokens)
-                size += len(tokens)
-                if size >= MERGED_TOKENS:
-                    yield merged()
-                    waiting, size = [], 0
-        if size:
-            yield merged()
+        for tokens in _merged_streams(batches):
+            values, counts = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)],
+                                             ["token", "n"])
 
     return (docs.select(text_col).mapInArrow(count, "token long, n long")
                 .groupBy("token").agg(F.sum("n").alias("n")))
 
 
+def _counted_pairs(docs: DataFrame, text_col: str, shared) -> DataFrame:
+    """(token, n, chances, first, second): counts of all word pairs.
+
+    Pairs of frequent words have `chances`, the product of the first word's count
+    and one more than the second's; the others name their words instead.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _merged_streams(batches):
+            values, place, counts = np.unique(pair_hash(*pairs(tokens)), return_index=True,
+                                              return_counts=True)
+            first, second = (words[place] for words in pairs(tokens))
+            before, after = map(shared.value.exact_counts, (first, second))
+            frequent = (before > 0) & (after > 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values.view(np.int64)), pa.array(counts),
+                 pa.array(before * (after + 1.0), mask=~frequent),
+                 pa.array(first.view(np.int64), mask=frequent),
+                 pa.array(second.view(np.int64), mask=frequent)],
+                ["token", "n", "chances", "first", "second"])
+
+    columns = "token long, n long, chances double, first long, second long"
+    return (docs.select(text_col).mapInArrow(count, columns).groupBy("token")
+                .agg(F.sum("n").alias("n"), *[F.max(c).alias(c)
+                                              for c in ("chances", "first", "second")]))
+
+
+def _gains(counted: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
+    """(token, gain): what each counted pair adds to the log10 chance of its second word alone."""
+    first = vocabulary.select(F.col("token").alias("first"), F.col("n").alias("before"))
+    second = vocabulary.select(F.col("token").alias("second"), F.col("n").alias("after"))
+    rare = (counted.where("chances IS NULL").drop("chances").join(first, "first")
+                   .join(second, "second")
+                   .select("token", "n", (F.col("before") * (F.col("after") + 1.0))
+                           .alias("chances")))
+    known = counted.where("chances IS NOT NULL").select("token", "n", "chances")
+    odds = (1 - BACKOFF) / BACKOFF * total
+    return known.unionByName(rare).select(
+        "token", F.log10(1 + F.col("n") * odds / F.col("chances")).alias("gain"))
+
+
 def _arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(token, n) rows as arrays sorted by token; only for rows of a bounded number."""
     table = rows.select("token", "n").toArrow()
@@ -154,28 +191,37 @@ def _arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def train(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT
           ) -> tuple[LanguageModel, DataFrame]:
-    """(model, counts of all words) learned from every row of `docs`."""
-    context = docs.sparkSession.sparkContext
-    vocabulary = materialize(_counted(docs, text_col))
+    """(model, table of rarer words and pairs) learned from every row of `docs`.
+
+    The table has (token, n, gain): words with their count, pairs with their gain.
+    """
+    spark = docs.sparkSession
+    vocabulary = materialize(_counted_words(docs, text_col))
     totals = vocabulary.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, distinct = totals["n"] or 0, totals["v"]
     often = F.col("n") * frequent >= tokens
     words, counts = _arrays(vocabulary.where(often))
     model = LanguageModel(words, counts, None, tokens, distinct)
-    shared = context.broadcast(model)
-    both, both_counts = _arrays(_counted(docs, text_col, shared).where(often))
+    shared = spark.sparkContext.broadcast(model)
+    counted, kept = Scratch(spark, "pair-counts"), Scratch(spark, "pair-gains")
+    with short_lived_shuffles(spark):
+        all_pairs = counted.store(_counted_pairs(docs, text_col, shared))
+        both, both_counts = _arrays(all_pairs.where(often))
+        gains = kept.store(_gains(all_pairs.where(~often), vocabulary, tokens + distinct + 1))
+    counted.drop()
     least = max(1.0, tokens / frequent)
     levels = count_levels(counts, least), count_levels(both_counts, least)
     model.filter = CountFilter(int(levels[0].sum() + levels[1].sum()), least)
     model.filter.add(words, levels[0])
     model.filter.add(both, levels[1])
-    return model, vocabulary
+    rarer = vocabulary.where(~often).withColumn("gain", F.lit(None).cast("double"))
+    return model, rarer.unionByName(gains, allowMissingColumns=True)
 
 
 def score_texts(texts: list[bytes], model: LanguageModel, hashes: WordHashes
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: tokens, frequent tokens, base and model log10 sums of those; then the rare
-    tokens of all texts in order, and their number per text."""
+    """Per text: tokens, frequent tokens, base and model log10 sums of those; then the words
+    and pairs of all texts that the model does not hold, in order, and their number per text."""
     tokens, sizes = token_stream(texts, hashes)
     document = np.repeat(np.arange(len(texts)), sizes)
     distinct, place = np.unique(tokens, return_inverse=True)
@@ -185,9 +231,11 @@ def score_texts(texts: list[bytes], model: LanguageModel, hashes: WordHashes
     about = model.filter.counts(distinct)
     alone = (about[place] + 1) / total
     first, second = pairs(tokens)
-    both = np.flatnonzero(frequent & np.concatenate(([True], frequent[:-1])))
+    hashed = pair_hash(first, second)
+    both = np.flatnonzero(frequent & np.concatenate((model.exact_counts(np.array([END])) > 0,
+                                                     frequent[:-1])))
     context = np.concatenate((model.filter.counts(np.array([END])), about[place[:-1]]))[both]
-    together = model.filter.counts(pair_hash(first[both], second[both]))
+    together = model.filter.counts(hashed[both])
     follows = np.zeros(len(tokens))
     follows[both] = np.minimum(1.0, together / np.maximum(context, 1.0))
     chance = np.log10((1 - BACKOFF) * follows + BACKOFF * alone)
@@ -196,11 +244,13 @@ def score_texts(texts: list[bytes], model: LanguageModel, hashes: WordHashes
     def summed(values: np.ndarray) -> np.ndarray:
         return np.bincount(document[frequent], values[frequent], len(texts))
 
+    missing = np.column_stack((~frequent, follows == 0))
     return (sizes, summed(np.ones(len(tokens))).astype(np.int64), summed(base), summed(chance),
-            tokens[~frequent], np.bincount(document[~frequent], minlength=len(texts)))
+            np.column_stack((tokens, hashed))[missing],
+            np.bincount(document, missing.sum(axis=1), len(texts)).astype(np.int64))
 
 
-def score(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame, id_col: str = "doc_id",
+def score(docs: DataFrame, model: LanguageModel, rarer: DataFrame, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score), one row per row of `docs`.
 
@@ -229,16 +279,15 @@ def score(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame, id_col:
                               "rare array<long>")
     rows = materialize(docs.select(F.col(id_col), udf(F.col(text_col)).alias("s"))
                            .select(id_col, "s.*", F.monotonically_increasing_id().alias("row")))
-    log_total = F.log10(F.lit(float(model.tokens + model.distinct + 1)))
-    rest = (rows.select("row", F.explode("rare").alias("token")).join(vocabulary, "token", "left")
-                .withColumn("n", F.coalesce("n", F.lit(0)))
-                .groupBy("row").agg(F.count(F.lit(1)).alias("tokens"),
-                                    F.sum((F.col("n") > 0).cast("long")).alias("found"),
-                                    F.sum(F.log10(F.col("n") + 1.0) - log_total).alias("alone")))
-    alone = F.coalesce("alone", F.lit(0.0))
-    backed_off = F.coalesce("tokens", F.lit(0)) * float(np.log10(BACKOFF))
+    rest = (rows.select("row", F.explode("rare").alias("token")).join(rarer, "token")
+                .groupBy("row").agg(F.count("n").alias("found"),
+                                    F.sum(F.log10(F.col("n") + 1.0)).alias("counts"),
+                                    F.sum("gain").alias("gain")))
+    found, counts, gain = (F.coalesce(c, F.lit(0)) for c in ("found", "counts", "gain"))
+    unheld = F.col("n_tokens") - F.col("known")
+    alone = counts - unheld * float(np.log10(model.tokens + model.distinct + 1))
     return rows.drop("rare").join(rest, "row", "left").select(
-        id_col, "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        id_col, "n_tokens", (F.col("known") + found).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + alone).alias("base_score"),
-        (F.col("chance") + alone + backed_off).alias("score"))
+        (F.col("chance") + alone + unheld * float(np.log10(BACKOFF)) + gain).alias("score"))

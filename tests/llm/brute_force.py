@@ -89,6 +89,18 @@ def word_scores(rows: list[tuple[bool, str | None]]) -> list[tuple]:
             for words in tokens]
 
 
+def pair_scores(rows: list[tuple[bool, str | None]], backoff: float) -> list[float]:
+    """Each text's log10 probability by exact pair and word counts, for (held out, text) rows."""
+    tokens = [[None, *WORD.findall(lower(t)), None] for _, t in rows]
+    words = Counter(w for (held_out, _), ws in zip(rows, tokens) if not held_out for w in ws[1:])
+    pairs = Counter(p for (held_out, _), ws in zip(rows, tokens) if not held_out
+                    for p in zip(ws, ws[1:]))
+    total = sum(words.values()) + len(words) + 1
+    return [sum(math.log10((1 - backoff) * pairs[a, b] / max(1, words[a])
+                           + backoff * (words[b] + 1) / total) for a, b in zip(ws, ws[1:]))
+            for ws in tokens]
+
+
 def host_rule(url: str | None, rules: list[tuple[str, str, str]]) -> tuple:
     """(host, path, rule, the rule's verdict)."""
     host = path = ""

@@ -138,6 +138,21 @@ def test_word_scores_equal_plain_counting(spark, frequent):
     assert found == sorted((r[0] or 0, *p[:3], round(p[3], 5)) for r, p in zip(rows, plain))
 
 
+@pytest.mark.parametrize("frequent", [1, 30, 1 << 22])
+def test_every_pair_counts_however_rare(spark, frequent):
+    values = texts(6)
+    docs = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string").coalesce(2)
+    train = docs.where("doc_id % 3 <> 1")
+    found = {r.doc_id: r for r in
+             lm_scoring.score(docs, *lm_scoring.train(train, frequent=frequent)).collect()}
+    plain = brute_force.pair_scores([(i % 3 == 1, t) for i, t in enumerate(values)],
+                                    lm_scoring.BACKOFF)
+    # Only the counts of frequent words and pairs are rounded, to a factor of 2 ** 0.25.
+    rounding = 1e-9 if frequent == 1 else 2 * math.log10(2 ** 0.25)
+    assert all(abs(found[i].score - p) <= 1e-6 + rounding * found[i].n_tokens
+               for i, p in enumerate(plain))
+
+
 def test_the_model_prefers_text_in_its_own_order(spark):
     rng = random.Random(2)
     follow = {i: rng.sample(range(50), 2) for i in range(50)}
