@@ -80,3 +80,19 @@ def test_a_report_on_tables_stored_in_several_files(spark, tmp_path):
     found = as_dict(stream_runs.hourly_report_stream(spark, str(tmp_path)))
     assert {k: (*v[:2], str(v[2])) for k, v in found.items()} == {
         ("2026-03-02", "00"): (2, 0, "None"), ("2026-03-02", "08"): (0, 2, "4.00")}
+
+
+def test_a_batch_that_runs_again_makes_the_same_changes(spark, tmp_path):
+    def batch(number, devices, hour):
+        rows = [("2026-03-02", f"m{i}", hour * HOUR, f"{hour:02}") for i in range(devices)]
+        days = spark.createDataFrame(rows, "log_date string, mid string, ts long, log_hour string")
+        changes = hourly_report.take_over(hourly_report.device_shares(days), number,
+                                          str(tmp_path / "counting"))
+        return {r.hour: r[1] for r in changes.groupBy("hour").agg(F.sum("sign")).collect()}
+
+    # Few devices are looked up one by one among the stored ones, many are joined with them.
+    assert batch(0, 1000, 5) == {"05": 1000}
+    for _ in range(2):
+        assert batch(1, 10, 3) == {"05": -10, "03": 10}
+    assert batch(2, 1000, 4) == {"05": -990, "04": 990}
+    assert batch(3, 1000, 6) == {}
