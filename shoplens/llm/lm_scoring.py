@@ -8,9 +8,11 @@ it.
 An n-gram is frequent when it makes up more than one in `FREQUENT` of the
 training tokens, so at most `FREQUENT` words and as many pairs qualify, however
 large the corpus: the filter and the table of frequent words have a fixed
-greatest size. All rarer words and pairs stay in a table that grows with the
-corpus and is joined by shuffle: words with their exact counts, pairs with their
-gain, which is what having seen the pair adds to the score of its second word.
+greatest size. The exact counts of all words and pairs stay in a table that
+grows with the corpus, split into segments by hash. Texts are scored in
+stretches of about a million tokens: each asks the segments once for every
+different n-gram that the filter does not hold. N-grams and counts travel as
+packed arrays, a few bytes each, instead of as rows.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from shoplens.llm.scratch import Scratch, short_lived_shuffles
-from shoplens.llm.text import WordHashes, mix, slices
+from shoplens.llm.text import WordHashes, mix, pack, slices, unpack
 from shoplens.session import materialize
 
 FREQUENT = 1 << 22
@@ -34,8 +38,10 @@ BITS_PER_ENTRY = 12
 PROBES = 6
 # Share of probability given to the second word alone.
 BACKOFF = 0.4
-# Counts merged in a task before they are sent on.
-MERGED_TOKENS = 4_000_000
+# Tokens of a stretch of texts, whose n-grams are counted and looked up together.
+STRETCH_TOKENS = 1_000_000
+# Training text per segment of the count table.
+SEGMENT_BYTES = 32 << 20
 
 END = np.uint64(0x27D4EB2F165667C5)
 PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -84,13 +90,15 @@ def count_levels(counts: np.ndarray, least: float) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Frequent words with exact counts, the filter, and the training totals."""
+    """Frequent words with exact counts, the filter, the training totals and the number of
+    segments of the count table."""
 
     words: np.ndarray
     word_counts: np.ndarray
-    filter: CountFilter | None
+    filter: CountFilter
     tokens: int
     distinct: int
+    segments: int
 
     def exact_counts(self, hashes: np.ndarray) -> np.ndarray:
         """Counts of frequent words, 0 for all others."""
@@ -106,151 +114,222 @@ def token_stream(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np
     return np.insert(flat, np.cumsum(counts), END), counts + 1
 
 
-def pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pairs(tokens: np.ndarray, end: int | np.uint64 = END) -> tuple[np.ndarray, np.ndarray]:
     """Each token's predecessor; a text's first token follows an end token."""
-    return np.concatenate(([END], tokens[:-1])), tokens
+    return np.concatenate((np.array([end], tokens.dtype), tokens[:-1])), tokens
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first + PAIR) + second
 
 
-def _merged_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Tokens of many texts at a time, each stretch beginning with a text."""
+def _stretches(batches: Iterator[pa.RecordBatch]
+               ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """(ids, tokens, tokens per text) of many texts at a time, from batches of (id, text)."""
     hashes, waiting, size = WordHashes(), [], 0
+
+    def joined() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        ids, tokens, sizes = zip(*waiting)
+        return pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate(sizes)
+
     for batch in batches:
-        for _, texts in slices(batch.column(0)):
-            waiting.append(token_stream(texts, hashes)[0])
-            size += len(waiting[-1])
-            if size >= MERGED_TOKENS:
-                yield np.concatenate(waiting)
+        for start, texts in slices(batch.column(1)):
+            waiting.append((batch.column(0).slice(start, len(texts)),
+                            *token_stream(texts, hashes)))
+            size += len(waiting[-1][1])
+            if size >= STRETCH_TOKENS:
+                yield joined()
                 waiting, size = [], 0
-    if size:
-        yield np.concatenate(waiting)
+    if waiting:
+        yield joined()
 
 
-def _counted_words(docs: DataFrame, text_col: str) -> DataFrame:
-    """(token, n): counts of all words."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _merged_streams(batches):
-            values, counts = np.unique(tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)],
-                                             ["token", "n"])
-
-    return (docs.select(text_col).mapInArrow(count, "token long, n long")
-                .groupBy("token").agg(F.sum("n").alias("n")))
+def _by_segment(ngrams: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
+    """Where each segment's part of sorted n-grams lies, for the segments that have one."""
+    segment = (ngrams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
+    ends = np.searchsorted(segment, np.arange(segments + 1, dtype=np.uint64))
+    for k in np.flatnonzero(np.diff(ends)):
+        yield int(k), slice(ends[k], ends[k + 1])
 
 
-def _counted_pairs(docs: DataFrame, text_col: str, shared) -> DataFrame:
-    """(token, n, chances, first, second): counts of all word pairs.
+def _counted(docs: DataFrame, text_col: str, segments: int) -> DataFrame:
+    """(segment, pair, ngrams, counts, total, different): counts of all words and word pairs.
 
-    Pairs of frequent words have `chances`, the product of the first word's count
-    and one more than the second's; the others name their words instead.
+    One row per segment and kind, with its n-grams sorted.
     """
+    columns = "segment int, pair boolean, ngrams binary, counts binary"
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _merged_streams(batches):
-            values, place, counts = np.unique(pair_hash(*pairs(tokens)), return_index=True,
-                                              return_counts=True)
-            first, second = (words[place] for words in pairs(tokens))
-            before, after = map(shared.value.exact_counts, (first, second))
-            frequent = (before > 0) & (after > 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values.view(np.int64)), pa.array(counts),
-                 pa.array(before * (after + 1.0), mask=~frequent),
-                 pa.array(first.view(np.int64), mask=frequent),
-                 pa.array(second.view(np.int64), mask=frequent)],
-                ["token", "n", "chances", "first", "second"])
-
-    columns = "token long, n long, chances double, first long, second long"
-    return (docs.select(text_col).mapInArrow(count, columns).groupBy("token")
-                .agg(F.sum("n").alias("n"), *[F.max(c).alias(c)
-                                              for c in ("chances", "first", "second")]))
-
-
-def _gains(counted: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
-    """(token, gain): what each counted pair adds to the log10 chance of its second word alone."""
-    first = vocabulary.select(F.col("token").alias("first"), F.col("n").alias("before"))
-    second = vocabulary.select(F.col("token").alias("second"), F.col("n").alias("after"))
-    rare = (counted.where("chances IS NULL").drop("chances").join(first, "first")
-                   .join(second, "second")
-                   .select("token", "n", (F.col("before") * (F.col("after") + 1.0))
-                           .alias("chances")))
-    known = counted.where("chances IS NOT NULL").select("token", "n", "chances")
-    odds = (1 - BACKOFF) / BACKOFF * total
-    return known.unionByName(rare).select(
-        "token", F.log10(1 + F.col("n") * odds / F.col("chances")).alias("gain"))
-
-
-def _arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(token, n) rows as arrays sorted by token; only for rows of a bounded number."""
-    table = rows.select("token", "n").toArrow()
-    tokens = table["token"].to_numpy().view(np.uint64)
-    order = np.argsort(tokens)
-    return tokens[order], table["n"].to_numpy()[order]
+        for _, tokens, _ in _stretches(batches):
+            for pair, ngrams in ((False, tokens), (True, pair_hash(*pairs(tokens)))):
+                values, counts = np.unique(ngrams, return_counts=True)
+                rows = [(k, pair, pack(values[part]), pack(counts[part]))
+                        for k, part in _by_segment(values, segments)]
+                yield _batch(rows, [pa.int32(), pa.bool_(), pa.binary(), pa.binary()],
+                             ["segment", "pair", "ngrams", "counts"])
+
+    def merge(key: tuple, rows: pa.Table) -> pa.Table:
+        ngrams, counts = (np.concatenate([unpack(v.as_py(), kind) for v in rows[name]])
+                          for name, kind in (("ngrams", np.uint64), ("counts", np.int64)))
+        order = np.argsort(ngrams, kind="stable")
+        ngrams = ngrams[order]
+        starts = np.flatnonzero(np.concatenate(([True], ngrams[1:] != ngrams[:-1])))
+        sums = np.add.reduceat(counts[order], starts)
+        row = (*(k.as_py() for k in key), pack(ngrams[starts]), pack(sums), int(sums.sum()),
+               len(sums))
+        return pa.Table.from_batches([_batch(
+            [row], [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.int64(), pa.int64()],
+            ["segment", "pair", "ngrams", "counts", "total", "different"])])
+
+    return (docs.select(F.lit(0).alias("id"), text_col).mapInArrow(count, columns)
+                .groupBy("segment", "pair")
+                .applyInArrow(merge, f"{columns}, total long, different long"))
+
+
+def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def _frequent(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams with a count of `least` or more, sorted, and their counts."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ngrams, counts in zip(batch.column(0), batch.column(1)):
+                counts = unpack(counts.as_py(), np.int64)
+                often = counts >= least
+                ngrams = unpack(ngrams.as_py(), np.uint64)[often]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ngrams.view(np.int64)), pa.array(counts[often])], ["ngram", "n"])
+
+    found = counted.select("ngrams", "counts").mapInArrow(pick, "ngram long, n long").toArrow()
+    ngrams = found["ngram"].to_numpy().view(np.uint64)
+    order = np.argsort(ngrams)
+    return ngrams[order], found["n"].to_numpy()[order]
 
 
 def train(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT
           ) -> tuple[LanguageModel, DataFrame]:
-    """(model, table of rarer words and pairs) learned from every row of `docs`.
-
-    The table has (token, n, gain): words with their count, pairs with their gain.
-    """
+    """(model, table of exact counts) learned from every row of `docs`."""
     spark = docs.sparkSession
-    vocabulary = materialize(_counted_words(docs, text_col))
-    totals = vocabulary.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    tokens, distinct = totals["n"] or 0, totals["v"]
-    often = F.col("n") * frequent >= tokens
-    words, counts = _arrays(vocabulary.where(often))
-    model = LanguageModel(words, counts, None, tokens, distinct)
-    shared = spark.sparkContext.broadcast(model)
-    counted, kept = Scratch(spark, "pair-counts"), Scratch(spark, "pair-gains")
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    segments = max(2 * spark.sparkContext.defaultParallelism, size // SEGMENT_BYTES)
     with short_lived_shuffles(spark):
-        all_pairs = counted.store(_counted_pairs(docs, text_col, shared))
-        both, both_counts = _arrays(all_pairs.where(often))
-        gains = kept.store(_gains(all_pairs.where(~often), vocabulary, tokens + distinct + 1))
-    counted.drop()
+        counted = Scratch(spark, "ngram-counts").store(_counted(docs, text_col, segments))
+    totals = counted.where("NOT pair").agg(F.sum("total"), F.sum("different")).first()
+    tokens, distinct = (n or 0 for n in totals)
+    words, counts = _frequent(counted.where("NOT pair"), tokens / frequent)
+    both, both_counts = _frequent(counted.where("pair"), tokens / frequent)
     least = max(1.0, tokens / frequent)
     levels = count_levels(counts, least), count_levels(both_counts, least)
-    model.filter = CountFilter(int(levels[0].sum() + levels[1].sum()), least)
-    model.filter.add(words, levels[0])
-    model.filter.add(both, levels[1])
-    rarer = vocabulary.where(~often).withColumn("gain", F.lit(None).cast("double"))
-    return model, rarer.unionByName(gains, allowMissingColumns=True)
-
-
-def score_texts(texts: list[bytes], model: LanguageModel, hashes: WordHashes
-                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: tokens, frequent tokens, base and model log10 sums of those; then the words
-    and pairs of all texts that the model does not hold, in order, and their number per text."""
-    tokens, sizes = token_stream(texts, hashes)
-    document = np.repeat(np.arange(len(texts)), sizes)
-    distinct, place = np.unique(tokens, return_inverse=True)
-    exact = model.exact_counts(distinct)
-    total = model.tokens + model.distinct + 1
-    frequent = exact[place] > 0
-    about = model.filter.counts(distinct)
-    alone = (about[place] + 1) / total
-    first, second = pairs(tokens)
-    hashed = pair_hash(first, second)
-    both = np.flatnonzero(frequent & np.concatenate((model.exact_counts(np.array([END])) > 0,
-                                                     frequent[:-1])))
-    context = np.concatenate((model.filter.counts(np.array([END])), about[place[:-1]]))[both]
-    together = model.filter.counts(hashed[both])
-    follows = np.zeros(len(tokens))
-    follows[both] = np.minimum(1.0, together / np.maximum(context, 1.0))
-    chance = np.log10((1 - BACKOFF) * follows + BACKOFF * alone)
-    base = np.log10((exact[place] + 1) / total)
-
-    def summed(values: np.ndarray) -> np.ndarray:
-        return np.bincount(document[frequent], values[frequent], len(texts))
-
-    missing = np.column_stack((~frequent, follows == 0))
-    return (sizes, summed(np.ones(len(tokens))).astype(np.int64), summed(base), summed(chance),
-            np.column_stack((tokens, hashed))[missing],
-            np.bincount(document, missing.sum(axis=1), len(texts)).astype(np.int64))
-
-
-def score(docs: DataFrame, model: LanguageModel, rarer: DataFrame, id_col: str = "doc_id",
+    held = CountFilter(int(levels[0].sum() + levels[1].sum()), least)
+    held.add(words, levels[0])
+    held.add(both, levels[1])
+    return LanguageModel(words, counts, held, tokens, distinct, segments), counted
+
+
+class Stretch:
+    """The different words and pairs of a stretch of texts, and what the model holds of them."""
+
+    def __init__(self, words: np.ndarray, tokens: np.ndarray, model: LanguageModel):
+        """`tokens` are places in `words`."""
+        self.words, self.tokens, self.model = words, tokens, model
+        self.counts = model.exact_counts(words)
+        self.frequent = self.counts > 0
+        first, second = pairs(tokens.astype(np.int64), int(np.flatnonzero(words == END)[0]))
+        both, self.place = np.unique(first * len(words) + second, return_inverse=True)
+        self.first, self.second = np.divmod(both, len(words))
+        self.pairs = pair_hash(words[self.first], words[self.second])
+        held = np.flatnonzero(self.frequent[self.first] & self.frequent[self.second])
+        self.together = np.zeros(len(both))
+        self.together[held] = model.filter.counts(self.pairs[held])
+
+    def unheld(self, pair: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words or pairs that the model does not hold, and these, sorted."""
+        ngrams, held = (self.pairs, self.together > 0) if pair else (self.words, self.frequent)
+        places = np.flatnonzero(~held)
+        places = places[np.argsort(ngrams[places], kind="stable")]
+        return places, ngrams[places]
+
+    def scores(self, word_counts: np.ndarray, pair_counts: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: whether it is known, its base score and its score.
+
+        Takes the exact counts of what `unheld` names.
+        """
+        total = self.model.tokens + self.model.distinct + 1
+        counts, together = self.counts.copy(), np.zeros(len(self.pairs))
+        counts[self.unheld(False)[0]] = word_counts
+        together[self.unheld(True)[0]] = pair_counts
+        about = np.where(self.frequent, self.model.filter.counts(self.words), counts)
+        alone = BACKOFF * (about[self.second] + 1) / total
+        follows = np.where(
+            self.together > 0,
+            (1 - BACKOFF) * np.minimum(1.0, self.together / np.maximum(about[self.first], 1.0)),
+            # Relative to the second word's exact count, as the pair's own count is exact.
+            alone * (1 - BACKOFF) / BACKOFF * total * together
+            / np.maximum(counts[self.first], 1) / (counts[self.second] + 1.0))
+        return ((counts > 0)[self.tokens], np.log10((counts + 1) / total)[self.tokens],
+                np.log10(follows + alone)[self.place])
+
+
+def _encoded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(stretch, ids, sizes, words, tokens): texts as places in their stretch's list of words."""
+    columns = (StructType().add("stretch", "long").add("ids", ArrayType(docs.schema[id_col].dataType))
+               .add("sizes", "binary").add("words", "binary").add("tokens", "binary"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for ids, tokens, sizes in _stretches(batches):
+            words, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+            # Frequent words first: small numbers, which pack well.
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order))
+            packed = [pa.array([pack(v)], pa.binary())
+                      for v in (sizes.astype(np.int64), words[order], rank[place])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()),
+                                                              ids), *packed], columns.names)
+            number += 1
+
+    return docs.select(id_col, text_col).mapInArrow(encode, columns)
+
+
+def _answered(encoded: DataFrame, counted: DataFrame, shared) -> DataFrame:
+    """(stretch, segment, pair, counts): exact counts of all n-grams that the model does not hold."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, words, tokens in zip(*batch.columns):
+                stretch = Stretch(unpack(words.as_py(), np.uint64),
+                                  unpack(tokens.as_py(), np.uint32), shared.value)
+                for pair in (False, True):
+                    ngrams = stretch.unheld(pair)[1]
+                    yield _batch([(number.as_py(), k, pair, pack(ngrams[part]))
+                                  for k, part in _by_segment(ngrams, shared.value.segments)],
+                                 [pa.int64(), pa.int32(), pa.bool_(), pa.binary()],
+                                 ["stretch", "segment", "pair", "ngrams"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        ngrams, counts = np.full(1, ~np.uint64(0)), np.zeros(1, np.int64)
+        for row in known.to_pylist():
+            ngrams = np.append(unpack(row["ngrams"], np.uint64), ngrams)
+            counts = np.append(unpack(row["counts"], np.int64), counts)
+        found = []
+        for value in asked["ngrams"]:
+            wanted = unpack(value.as_py(), np.uint64)
+            place = np.searchsorted(ngrams, wanted)
+            found.append(pack(np.where(ngrams[place] == wanted, counts[place], 0)))
+        return asked.drop_columns("ngrams").append_column("counts", pa.array(found, pa.binary()))
+
+    key = ["segment", "pair"]
+    asked = encoded.select("stretch", "words", "tokens").mapInArrow(
+        ask, "stretch long, segment int, pair boolean, ngrams binary")
+    return (asked.groupBy(*key).cogroup(counted.select(*key, "ngrams", "counts").groupBy(*key))
+                 .applyInArrow(answer, "stretch long, segment int, pair boolean, counts binary"))
+
+
+def score(docs: DataFrame, model: LanguageModel, counted: DataFrame, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score), one row per row of `docs`.
 
@@ -259,35 +338,29 @@ def score(docs: DataFrame, model: LanguageModel, rarer: DataFrame, id_col: str =
     text is empty and scores its end token. Repeated rows stay; other columns
     are not read; an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
-        for column in columns:
-            parts = [score_texts(texts, shared.value, hashes) for _, texts in slices(column)]
-            parts = parts or [tuple(np.empty(0, t) for t in (int, int, float, float, np.uint64,
-                                                             int))]
-            sizes, known, base, chance, rare, counts = map(np.concatenate, zip(*parts))
-            offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            yield pa.StructArray.from_arrays(
-                [pa.array(sizes.astype(np.int64)), pa.array(known.astype(np.int64)),
-                 pa.array(base), pa.array(chance),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare.view(np.int64)))],
-                ["n_tokens", "known", "base", "chance", "rare"])
-
-    udf = F.arrow_udf(scored, "n_tokens long, known long, base double, chance double, "
-                              "rare array<long>")
-    rows = materialize(docs.select(F.col(id_col), udf(F.col(text_col)).alias("s"))
-                           .select(id_col, "s.*", F.monotonically_increasing_id().alias("row")))
-    rest = (rows.select("row", F.explode("rare").alias("token")).join(rarer, "token")
-                .groupBy("row").agg(F.count("n").alias("found"),
-                                    F.sum(F.log10(F.col("n") + 1.0)).alias("counts"),
-                                    F.sum("gain").alias("gain")))
-    found, counts, gain = (F.coalesce(c, F.lit(0)) for c in ("found", "counts", "gain"))
-    unheld = F.col("n_tokens") - F.col("known")
-    alone = counts - unheld * float(np.log10(model.tokens + model.distinct + 1))
-    return rows.drop("rare").join(rest, "row", "left").select(
-        id_col, "n_tokens", (F.col("known") + found).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + alone).alias("base_score"),
-        (F.col("chance") + alone + unheld * float(np.log10(BACKOFF)) + gain).alias("score"))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    encoded = materialize(_encoded(docs, id_col, text_col))
+    with short_lived_shuffles(spark):
+        answers = Scratch(spark, "ngram-answers").store(_answered(encoded, counted, shared))
+    columns = (StructType().add(id_col, docs.schema[id_col].dataType)
+               .add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long")
+               .add("base_score", "double").add("score", "double"))
+
+    def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
+        row, exact = texts.slice(0, 1), {False: [], True: []}
+        for part in sorted(found.to_pylist(), key=lambda r: r["segment"]):
+            exact[part["pair"]].append(unpack(part["counts"], np.int64))
+        sizes, words, tokens = (unpack(row[c][0].as_py(), t) for c, t in (
+            ("sizes", np.int64), ("words", np.uint64), ("tokens", np.uint32)))
+        known, base, chance = Stretch(words, tokens, shared.value).scores(
+            *(np.concatenate([np.empty(0, np.int64), *exact[pair]]) for pair in (False, True)))
+        document = np.repeat(np.arange(len(sizes)), sizes)
+        known, base, chance = (np.bincount(document, v, len(sizes)) for v in (known, base, chance))
+        return pa.table([row["ids"].combine_chunks().flatten(), pa.array(sizes),
+                         pa.array(known.astype(np.int64)),
+                         pa.array(np.full(len(sizes), shared.value.tokens)), pa.array(base),
+                         pa.array(chance)], columns.names)
+
+    return (encoded.groupBy("stretch").cogroup(answers.groupBy("stretch"))
+                   .applyInArrow(scored, columns))

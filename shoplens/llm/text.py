@@ -56,6 +56,19 @@ class WordHashes(dict):
         return hashes, counts
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, smallest where they are sorted or small; `unpack` restores them."""
+    # All first bytes, then all second bytes and so on: equal ones lie side by side.
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = pa.decompress(packed[8:], size, "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(width, size // width).T.copy().view(kind).ravel()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scrambling of unsigned 64-bit values."""
     values = values ^ (values >> np.uint64(32))

@@ -6,9 +6,10 @@ Texts, credentials and URLs are made up for the tests.
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
-from shoplens.llm import lm_scoring, quality_ledger, secret_scan, toxicity, url_filter
+from shoplens.llm import lm_scoring, quality_ledger, secret_scan, text, toxicity, url_filter
 from shoplens.llm.queries import secret_spans
 from tests.llm import brute_force
 
@@ -153,6 +154,45 @@ def test_every_pair_counts_however_rare(spark, frequent):
                for i, p in enumerate(plain))
 
 
+def test_counts_are_kept_in_a_few_bytes_and_not_in_rows(spark):
+    rng = random.Random(4)
+    docs = documents(spark, [" ".join(f"w{rng.randrange(3000)}" for _ in range(500))
+                             for _ in range(120)])
+    model, counted = lm_scoring.train(docs)
+    rows = counted.where("pair").collect()
+    assert len(rows) <= model.segments
+    assert sum(r.total for r in rows) == model.tokens == 120 * 501
+    assert sum(len(r.ngrams) + len(r.counts) for r in rows) < 8 * sum(r.different for r in rows)
+
+
+def test_texts_are_scored_alike_however_they_are_grouped(spark, monkeypatch):
+    docs = documents(spark, texts(7))
+
+    def scores(rows):
+        found = lm_scoring.score(rows, *lm_scoring.train(rows, frequent=30)).collect()
+        return sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 5),
+                       round(r.score, 5)) for r in found)
+
+    whole = scores(docs.coalesce(1))
+    monkeypatch.setattr(lm_scoring, "SEGMENT_BYTES", 4000)
+    assert scores(docs.repartition(7)) == whole
+
+
+def test_long_inputs_are_cut_between_texts(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "STRETCH_TOKENS", 50)
+    values = texts(8)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(values))), pa.array(values)],
+                                       ["id", "text"])
+    monkeypatch.setattr(lm_scoring, "slices", lambda column: text.slices(column, 100))
+    parts = list(lm_scoring._stretches(iter([batch, batch])))
+    assert len(parts) > 10 and [i for ids, _, _ in parts for i in ids.to_pylist()] \
+        == 2 * list(range(len(values)))
+    assert [n for _, _, sizes in parts for n in sizes] \
+        == 2 * [len((t or "").encode().split()) + 1 for t in values]
+    assert all(len(tokens) == sizes.sum() and tokens[-1] == lm_scoring.END
+               for _, tokens, sizes in parts)
+
+
 def test_the_model_prefers_text_in_its_own_order(spark):
     rng = random.Random(2)
     follow = {i: rng.sample(range(50), 2) for i in range(50)}
