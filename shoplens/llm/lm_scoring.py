@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shoplens.llm.scratch import Scratch, short_lived_shuffles
+from shoplens.llm.scratch import Scratch, short_lived_shuffles, small_batches
 from shoplens.llm.text import WordHashes, mix, pack, slices, unpack
 from shoplens.session import materialize
 
@@ -36,6 +36,10 @@ FREQUENT = 1 << 22
 STEPS_PER_DOUBLING = 2
 BITS_PER_ENTRY = 12
 PROBES = 6
+# N-grams looked up in the filter at a time, and about as many as are added up at a
+# time: they bound the working arrays.
+LOOKUPS = 1 << 16
+RANGE = 1 << 18
 # Share of probability given to the second word alone.
 BACKOFF = 0.4
 # Tokens of a stretch of texts, whose n-grams are counted and looked up together.
@@ -70,10 +74,15 @@ class CountFilter:
                 np.bitwise_or.at(self.bits, byte, bit)
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Each n-gram's count to within a level, 0 when it is not in the filter.
-
-        Levels are probed upwards until one has an unset bit.
-        """
+        """Each n-gram's count to within a level, 0 when it is not in the filter."""
+        found = np.zeros(len(hashes))
+        for start in range(0, len(hashes), LOOKUPS):
+            part = slice(start, start + LOOKUPS)
+            found[part] = self._counts(hashes[part])
+        return found
+
+    def _counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Levels are probed upwards until one has an unset bit."""
         found, left, level = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 0
         while len(left):
             level += 1
@@ -110,8 +119,10 @@ class LanguageModel:
 
 def token_stream(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes (A to Z lower-cased) of all texts, each followed by an end token, and sizes."""
-    flat, counts = hashes.flat([t.lower().split() for t in texts])
-    return np.insert(flat, np.cumsum(counts), END), counts + 1
+    # Text by text, as words take several times the room of their hashes.
+    parts = [hashes.flat([t.lower().split()])[0] for t in texts]
+    counts = np.fromiter(map(len, parts), np.int64, len(parts))
+    return np.insert(np.concatenate(parts), np.cumsum(counts), END), counts + 1
 
 
 def pairs(tokens: np.ndarray, end: int | np.uint64 = END) -> tuple[np.ndarray, np.ndarray]:
@@ -138,12 +149,40 @@ def _stretches(batches: Iterator[pa.RecordBatch]
                             *token_stream(texts, hashes)))
             size += len(waiting[-1][1])
             if size >= STRETCH_TOKENS:
-                yield joined()
-                waiting, size = [], 0
+                whole, waiting, size = joined(), [], 0
+                yield whole
+                del whole
     if waiting:
         yield joined()
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each different value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+
+
+def add_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All different n-grams, sorted, and their summed counts, from parts with sorted n-grams.
+
+    Works through one range of n-grams after another, so that only a range is
+    copied and sorted at a time.
+    """
+    longest = max((ngrams for ngrams, _ in parts), key=len)
+    cuts = longest[::max(1, RANGE // len(parts))][1:]
+    ends = [[0, *np.searchsorted(ngrams, cuts), len(ngrams)] for ngrams, _ in parts]
+    found = []
+    for k in range(len(cuts) + 1):
+        ngrams, counts = (np.concatenate([part[side][end[k]:end[k + 1]]
+                                          for part, end in zip(parts, ends)]) for side in (0, 1))
+        if len(ngrams):
+            order = np.argsort(ngrams, kind="stable")
+            ngrams = ngrams[order]
+            starts = _starts(ngrams)
+            found.append((ngrams[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)))
+    ngrams, sums = zip(*found)
+    return np.concatenate(ngrams), np.concatenate(sums)
+
+
 def _by_segment(ngrams: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
     """Where each segment's part of sorted n-grams lies, for the segments that have one."""
     segment = (ngrams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
@@ -161,22 +200,18 @@ def _counted(docs: DataFrame, text_col: str, segments: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, _ in _stretches(batches):
-            for pair, ngrams in ((False, tokens), (True, pair_hash(*pairs(tokens)))):
-                values, counts = np.unique(ngrams, return_counts=True)
-                rows = [(k, pair, pack(values[part]), pack(counts[part]))
+            for pair in (False, True):
+                values, counts = np.unique(pair_hash(*pairs(tokens)) if pair else tokens,
+                                           return_counts=True)
+                rows = [(k, pair, pack(values[part]), pack(counts[part].astype(np.uint32)))
                         for k, part in _by_segment(values, segments)]
                 yield _batch(rows, [pa.int32(), pa.bool_(), pa.binary(), pa.binary()],
                              ["segment", "pair", "ngrams", "counts"])
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        ngrams, counts = (np.concatenate([unpack(v.as_py(), kind) for v in rows[name]])
-                          for name, kind in (("ngrams", np.uint64), ("counts", np.int64)))
-        order = np.argsort(ngrams, kind="stable")
-        ngrams = ngrams[order]
-        starts = np.flatnonzero(np.concatenate(([True], ngrams[1:] != ngrams[:-1])))
-        sums = np.add.reduceat(counts[order], starts)
-        row = (*(k.as_py() for k in key), pack(ngrams[starts]), pack(sums), int(sums.sum()),
-               len(sums))
+        ngrams, sums = add_counts([(unpack(n.as_py(), np.uint64), unpack(c.as_py(), np.uint32))
+                                   for n, c in zip(rows["ngrams"], rows["counts"])])
+        row = (*(k.as_py() for k in key), pack(ngrams), pack(sums), int(sums.sum()), len(sums))
         return pa.Table.from_batches([_batch(
             [row], [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.int64(), pa.int64()],
             ["segment", "pair", "ngrams", "counts", "total", "different"])])
@@ -214,7 +249,7 @@ def train(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     segments = max(2 * spark.sparkContext.defaultParallelism, size // SEGMENT_BYTES)
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), small_batches(spark):
         counted = Scratch(spark, "ngram-counts").store(_counted(docs, text_col, segments))
     totals = counted.where("NOT pair").agg(F.sum("total"), F.sum("different")).first()
     tokens, distinct = (n or 0 for n in totals)
@@ -237,9 +272,12 @@ class Stretch:
         self.counts = model.exact_counts(words)
         self.frequent = self.counts > 0
         first, second = pairs(tokens.astype(np.int64), int(np.flatnonzero(words == END)[0]))
-        both, self.place = np.unique(first * len(words) + second, return_inverse=True)
+        self.follows = first * len(words) + second
+        del first, second
+        both = np.sort(self.follows)
+        both = both[_starts(both)]
         self.first, self.second = np.divmod(both, len(words))
-        self.pairs = pair_hash(words[self.first], words[self.second])
+        self.pairs = pair_hash(words, np.uint64(0))[self.first] + words[self.second]
         held = np.flatnonzero(self.frequent[self.first] & self.frequent[self.second])
         self.together = np.zeros(len(both))
         self.together[held] = model.filter.counts(self.pairs[held])
@@ -257,6 +295,7 @@ class Stretch:
 
         Takes the exact counts of what `unheld` names.
         """
+        place = np.unique(self.follows, return_inverse=True)[1]
         total = self.model.tokens + self.model.distinct + 1
         counts, together = self.counts.copy(), np.zeros(len(self.pairs))
         counts[self.unheld(False)[0]] = word_counts
@@ -270,7 +309,7 @@ class Stretch:
             alone * (1 - BACKOFF) / BACKOFF * total * together
             / np.maximum(counts[self.first], 1) / (counts[self.second] + 1.0))
         return ((counts > 0)[self.tokens], np.log10((counts + 1) / total)[self.tokens],
-                np.log10(follows + alone)[self.place])
+                np.log10(follows + alone)[place])
 
 
 def _encoded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -340,8 +379,9 @@ def score(docs: DataFrame, model: LanguageModel, counted: DataFrame, id_col: str
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    encoded = materialize(_encoded(docs, id_col, text_col))
-    with short_lived_shuffles(spark):
+    with small_batches(spark):
+        encoded = materialize(_encoded(docs, id_col, text_col))
+    with short_lived_shuffles(spark), small_batches(spark):
         answers = Scratch(spark, "ngram-answers").store(_answered(encoded, counted, shared))
     columns = (StructType().add(id_col, docs.schema[id_col].dataType)
                .add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.session import run_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -27,6 +28,21 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Lets Python workers get their rows in batches of about `size`.
+
+    An executor holds each batch several times over: in its own buffers, which
+    grow by doubling, and in the worker.
+    """
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
+
 class Scratch:
     """A new folder for tables that one job reads several times and then drops."""
 

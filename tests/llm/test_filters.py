@@ -5,7 +5,10 @@ Texts, credentials and URLs are made up for the tests.
 
 import math
 import random
+import tracemalloc
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -165,6 +168,40 @@ def test_counts_are_kept_in_a_few_bytes_and_not_in_rows(spark):
     assert sum(len(r.ngrams) + len(r.counts) for r in rows) < 8 * sum(r.different for r in rows)
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_stretch_takes_little_memory_per_token():
+    rng = np.random.default_rng(5)
+    values = [b" ".join(b"w%d" % n for n in rng.integers(0, 5000, 500)) for _ in range(400)]
+    (tokens, sizes), peak = peak_bytes(lambda: lm_scoring.token_stream(values, text.WordHashes()))
+    assert len(tokens) == sizes.sum() == 400 * 501 and peak < 36 * len(tokens)
+    words, places = np.unique(tokens, return_inverse=True)
+    model = lm_scoring.LanguageModel(words, np.full(len(words), 9), lm_scoring.CountFilter(9, 1.0),
+                                     len(tokens), len(words), 1)
+    stretch, peak = peak_bytes(lambda: lm_scoring.Stretch(words, places.astype(np.uint32), model))
+    assert len(stretch.pairs) == len(set(zip(places, places[1:])) | {(places[-1], places[0])})
+    assert peak < 100 * len(tokens)
+
+
+def test_counts_are_added_up_range_by_range(monkeypatch):
+    rng = np.random.default_rng(6)
+    parts = [np.unique(rng.integers(0, 90_000, n, np.uint64), return_counts=True)
+             for n in (1, 20_000, 40_000, 80_000)]
+    plain = Counter()
+    for ngrams, counts in parts:
+        plain.update(dict(zip(ngrams.tolist(), counts.tolist())))
+    monkeypatch.setattr(lm_scoring, "RANGE", 1000)
+    (ngrams, sums), peak = peak_bytes(lambda: lm_scoring.add_counts(parts))
+    assert list(zip(ngrams.tolist(), sums.tolist())) == sorted(plain.items())
+    assert peak < 40 * len(ngrams)
+
+
 def test_texts_are_scored_alike_however_they_are_grouped(spark, monkeypatch):
     docs = documents(spark, texts(7))
 
