@@ -52,14 +52,23 @@ def device_minutes(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """(mid, window, evs): per device and minute, the events of the windows ending in it.
 
     Windows are five minutes long, whole minutes, so a minute's first window
-    starts on a whole minute too.
+    starts on a whole minute too. Only coupon claims keep their account and item.
+
+    Grouping sorts the six copies of every event that a task holds. So the events
+    are first dealt out by device and hour: a backlog in a few large files is then
+    copied in as many tasks as the shuffle has partitions, and a busy device in several.
     """
-    event = F.struct("ts", "seq", "event_id", "uid", "item_id")
-    return (events.where(has_date("ts")).withColumn("event_time", F.timestamp_millis("ts"))
+    claim = F.col("event_id") == F.lit(alerts.COUPON)
+    event = F.struct("ts", "seq", "event_id", F.when(claim, F.col("uid")).alias("uid"),
+                     F.when(claim, F.col("item_id")).alias("item_id"))
+    return (events.where(has_date("ts"))
+                  .select("mid", F.timestamp_millis("ts").alias("event_time"),
+                          F.when(F.col("event_id").isNotNull(), event).alias("event"))
                   .withWatermark("event_time", watermark)
+                  .repartition("mid", F.date_trunc("hour", "event_time"))
                   .groupBy("mid", F.window("event_time", f"{REACH_MS} milliseconds",
                                            f"{alerts.MINUTE_MS} milliseconds").alias("window"))
-                  .agg(F.collect_list(F.when(F.col("event_id").isNotNull(), event)).alias("evs")))
+                  .agg(F.collect_list("event").alias("evs")))
 
 
 def _claimed(evs: Column, field: str) -> Column:

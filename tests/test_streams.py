@@ -189,6 +189,27 @@ def test_a_click_ends_a_minutes_alert_at_its_last_quiet_window(spark):
     assert [(r.ts - B.BASE_MS, r.events) for r in found] == [(30_000, ["coupon"] * 3)]
 
 
+def test_events_are_dealt_out_before_they_are_copied(spark):
+    events = ingest.decode_events(B.burst(spark, "a@1 b@2 c@3").coalesce(1))
+    plan = alert_stream.device_minutes(events)._jdf.queryExecution().optimizedPlan().toString()
+    copies = plan.index("Expand")
+    assert "RepartitionByExpression [mid" in plan[copies:]
+
+
+def test_device_minutes_keep_accounts_and_items_of_claims_only(spark):
+    rows = [(1, "m", "a", "coupon", "1", B.BASE_MS), (2, "m", "a", "coupon", "1", B.BASE_MS),
+            (3, "m", None, "coupon", None, B.BASE_MS), (4, "m", "b", "addCart", "2", B.BASE_MS),
+            (5, "m", "c", None, "3", B.BASE_MS), (6, "n", "d", None, "4", B.BASE_MS)]
+    events = spark.createDataFrame(
+        rows, "seq long, mid string, uid string, event_id string, item_id string, ts long")
+    minutes = alert_stream.device_minutes(events).collect()
+    found = {(r.mid, tuple(sorted((e.seq, e.event_id, e.uid, e.item_id) for e in r.evs)))
+             for r in minutes}
+    assert len(minutes) == 12
+    assert found == {("m", ((1, "coupon", "a", "1"), (2, "coupon", "a", "1"),
+                            (3, "coupon", None, None), (4, "addCart", None, None))), ("n", ())}
+
+
 def test_alert_stream_replay_equals_backfill(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.001")
     streamed = stream_runs.coupon_alert_stream(spark, folder)
