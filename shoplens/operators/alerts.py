device_activity: shuffle each event once instead of twice

Symptom: device_activity shuffled about four times as many bytes as it read.
Evidence: events were gathered into lists per device and five seconds in one shuffle, and the lists, as large as the events, moved again in a second one: 132 MB written and read on 1.2 million messages (32 MB of files).
Fix: events are placed by device and hour first and gathered where they then lie; only coupon claims carry their account and item. Lists for flag_coupon_abuse are built the same way.
Effect: at 1 GB of input CPU 1171 -> 1026 s, shuffle 1.33 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6276 -> 5380 s, shuffle 8.16 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1284 -> 1076 s, shuffle 1.33 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -80,23 +80,25 @@ def _check_window(length: int, slide: int) -> int:
     return length // slide
 
 
-def bucket_activity(events: DataFrame, slide: int = SLIDE_MS,
-                    with_events: bool = False) -> DataFrame:
-    """Per (mid, bucket): coupon accounts, coupon items, click flag, and optionally the events.
+def _claims_only(column: str) -> Column:
+    return F.when(F.col("event_id") == F.lit(COUPON), F.col(column)).alias(column)
+
+
+def bucket_activity(events: DataFrame, slide: int = SLIDE_MS) -> DataFrame:
+    """Per (mid, bucket): coupon accounts, coupon items and click flag.
 
     The sets are distinct values, so their size is bounded by the accounts and
     items seen, not by how many events a busy device sends.
     """
-    coupon = F.col("event_id") == F.lit(COUPON)
-    aggs = [
-        F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(coupon, F.col("item_id"))).alias("item_ids"),
-        F.coalesce(F.bool_or(F.col("event_id") == F.lit(CLICK)), F.lit(False)).alias("clicked"),
-    ]
-    if with_events:
-        aggs.append(F.array_sort(F.collect_list(F.struct("ts", "seq", "event_id"))).alias("evs"))
     return (events.where(_within(LAST_WINDOW_MS))
-                  .groupBy("mid", _bucket(F.col("ts"), slide).alias("bucket")).agg(*aggs))
+                  .groupBy("mid", _bucket(F.col("ts"), slide).alias("bucket")).agg(*_summary()))
+
+
+def _summary() -> list[Column]:
+    clicked = F.bool_or(F.col("event_id") == F.lit(CLICK))
+    return [F.collect_set(_claims_only("uid")).alias("uids"),
+            F.collect_set(_claims_only("item_id")).alias("item_ids"),
+            F.coalesce(clicked, F.lit(False)).alias("clicked")]
 
 
 # A device's buckets are spread over tasks by blocks of whole hours, so that a
@@ -105,9 +107,9 @@ COLOCATE_MS = 3_600_000
 
 
 def _in_blocks(buckets: DataFrame, reach: int, size: int) -> DataFrame:
-    """Buckets placed by (mid, _block), with copies of those near an edge in the next block.
+    """Rows of buckets placed by (mid, _block), with copies of those near an edge in the next block.
 
-    `_home` marks the one copy of a bucket that lies in its own block.
+    `_home` marks the one copy of a row that lies in its own block.
     """
     block = F.col("bucket") - F.pmod("bucket", F.lit(size))
     offset = F.col("bucket") - block
@@ -126,22 +128,40 @@ def _in_blocks(buckets: DataFrame, reach: int, size: int) -> DataFrame:
                    .repartition(parts, "mid", "_block"))
 
 
+def placed_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS,
+                    with_events: bool = False) -> DataFrame:
+    """Bucket summaries by (mid, _block), optionally with `evs`, the bucket's events in order.
+
+    Summaries are small, so they are formed before they are placed. Lists of events are
+    as large as the events: these are placed first, and listed where they then lie, so
+    that each is shuffled once.
+    """
+    _check_window(length, slide)
+    reach = length - slide
+    size = COLOCATE_MS * (1 + 2 * length // COLOCATE_MS)
+    if not with_events:
+        return _in_blocks(bucket_activity(events, slide), reach, size)
+    rows = events.where(_within(LAST_WINDOW_MS)).select(
+        "mid", _bucket(F.col("ts"), slide).alias("bucket"), "ts", "seq", "event_id",
+        _claims_only("uid"), _claims_only("item_id"))
+    in_order = F.array_sort(F.collect_list(F.struct("ts", "seq", "event_id"))).alias("evs")
+    return (_in_blocks(rows, reach, size).groupBy("mid", "_block", "_home", "bucket")
+            .agg(*_summary(), in_order))
+
+
 def bucket_windows(buckets: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS,
                    min_accounts: int = 0) -> DataFrame:
     """(mid, window_end_ms, parts): every window that holds a bucket, with its buckets in order.
 
-    A window belongs to its latest bucket, so each window is built once, from
-    that bucket and those less than a window's length before it. The summaries
-    are shuffled once, and windows are only formed after that. A bucket whose
-    windows cannot hold `min_accounts` coupon accounts forms none.
+    `buckets` come from `placed_activity`. A window belongs to its latest bucket, so each
+    window is built once, from that bucket and those less than a window's length before it,
+    without another shuffle. A bucket whose windows cannot hold `min_accounts` coupon
+    accounts forms none.
     """
-    if length <= 0 or slide <= 0 or length % slide:
-        raise ValueError("window length must be a positive multiple of the slide")
     reach = length - slide
-    size = COLOCATE_MS * (1 + 2 * length // COLOCATE_MS)
     in_order = Window.partitionBy("mid", "_block").orderBy("bucket")
-    summary = F.struct(*[c for c in buckets.columns if c != "mid"])
-    rows = (_in_blocks(buckets, reach, size)
+    summary = F.struct(*[c for c in buckets.columns if c not in ("mid", "_block", "_home")])
+    rows = (buckets
             .select("mid", "bucket", "_home",
                     F.least(F.col("bucket") + length, F.lead("bucket").over(in_order))
                      .alias("last_end"),
@@ -169,7 +189,8 @@ def _kinds() -> Column:
 def device_activity(events: DataFrame, length: int = WINDOW_MS, slide: int = SLIDE_MS) -> DataFrame:
     """One row per device and window holding an event: accounts, items, event kinds, click flag."""
     events = events.where(_within(LAST_TIMESTAMP_MS))
-    windows = bucket_windows(bucket_activity(events, slide, with_events=True), length, slide)
+    buckets = placed_activity(events, length, slide, with_events=True)
+    windows = bucket_windows(buckets, length, slide)
     return windows.select(
         "mid",
         F.timestamp_millis(F.col("window_end_ms") - length).alias("window_start"),
@@ -191,7 +212,7 @@ def alerting_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
 
     `with_events` adds `events`, their event kinds in (ts, seq) order.
     """
-    windows = bucket_windows(bucket_activity(events, slide, with_events), length, slide,
+    windows = bucket_windows(placed_activity(events, length, slide, with_events), length, slide,
                              min_accounts)
     lists = [_kinds().alias("events")] if with_events else []
     return (windows.where(~F.exists("parts", lambda b: b["clicked"]))

@@ -64,6 +64,28 @@ def test_bucketed_activity_equals_per_event_expansion(spark):
     assert got == want
 
 
+def test_event_lists_are_shuffled_once(spark):
+    events = ingest.decode_events(B.burst(spark, "a@1 b@2 c@3"))
+    for rows in (alerts.device_activity(events), alerts.flag_coupon_abuse(events)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_activity_across_an_hour_keeps_repeats_and_leaves_out_nulls(spark):
+    hour = B.BASE_MS + 3_600_000
+    rows = [(1, "m", "b", "coupon", "9", hour - 1000), (1, "m", "b", "coupon", "9", hour - 1000),
+            (2, "m", None, "coupon", None, hour - 500), (3, "m", "x", None, "8", hour - 400),
+            (4, "m", "y", "addCart", "7", hour), (5, "m", "a", "coupon", "10", hour + 1000)]
+    events = spark.createDataFrame(
+        rows, "seq long, mid string, uid string, event_id string, item_id string, ts long")
+    found = [(r.uids, r.item_ids, r.events, r.clicked)
+             for r in alerts.device_activity(events).orderBy("window_end").collect()]
+    before, after = ["coupon"] * 3, ["addCart", "coupon"]
+    assert found == [(["b"], ["9"], before, False),
+                     *[(["a", "b"], ["10", "9"], before + after, False)] * 59,
+                     (["a"], ["10"], after, False)]
+
+
 EDGE_SPECS = [
     "a@3590 b@3600 c@3605",
     "a@3310 b@3320 click@3599 c@3890",
