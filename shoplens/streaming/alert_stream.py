@@ -49,26 +49,35 @@ END_SCHEMA = "ts bigint"
 
 
 def device_minutes(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """(mid, window, evs): per device and minute, the events of the windows ending in it.
+    """(mid, window, evs, click_before, click_after): each device's windows ending in a minute.
 
     Windows are five minutes long, whole minutes, so a minute's first window
-    starts on a whole minute too. Only coupon claims keep their account and item.
+    starts on a whole minute too. `evs` are the events of all its windows but product
+    clicks, as no alert's window holds any. Of these only two times are kept: the last
+    one before the end of the minute's first window, and the first one after that. Only
+    coupon claims keep their account and item.
 
     Grouping sorts the six copies of every event that a task holds. So the events
     are first dealt out by device and hour: a backlog in a few large files is then
     copied in as many tasks as the shuffle has partitions, and a busy device in several.
     """
-    claim = F.col("event_id") == F.lit(alerts.COUPON)
+    kind = F.col("event_id")
+    claim, click = kind == F.lit(alerts.COUPON), kind == F.lit(alerts.CLICK)
     event = F.struct("ts", "seq", "event_id", F.when(claim, F.col("uid")).alias("uid"),
                      F.when(claim, F.col("item_id")).alias("item_id"))
+    minute = F.window("event_time", f"{REACH_MS} milliseconds", f"{alerts.MINUTE_MS} milliseconds")
+    clicked, first_end = F.col("clicked"), F.unix_millis("window.start") + alerts.WINDOW_MS
     return (events.where(has_date("ts"))
                   .select("mid", F.timestamp_millis("ts").alias("event_time"),
-                          F.when(F.col("event_id").isNotNull(), event).alias("event"))
+                          F.when(~click, event).alias("event"),
+                          F.when(click, F.col("ts")).alias("clicked"))
                   .withWatermark("event_time", watermark)
                   .repartition("mid", F.date_trunc("hour", "event_time"))
-                  .groupBy("mid", F.window("event_time", f"{REACH_MS} milliseconds",
-                                           f"{alerts.MINUTE_MS} milliseconds").alias("window"))
-                  .agg(F.collect_list("event").alias("evs")))
+                  .select("mid", minute.alias("window"), "event", "clicked")
+                  .groupBy("mid", "window")
+                  .agg(F.collect_list("event").alias("evs"),
+                       F.max(F.when(clicked < first_end, clicked)).alias("click_before"),
+                       F.min(F.when(clicked >= first_end, clicked)).alias("click_after")))
 
 
 def _claimed(evs: Column, field: str) -> Column:
@@ -84,7 +93,8 @@ def minute_alerts(minutes: DataFrame, min_accounts: int = alerts.MIN_ACCOUNTS) -
         return F.filter("evs", lambda e: (e["ts"] >= end - alerts.WINDOW_MS) & (e["ts"] < end))
 
     def is_alert(end: Column) -> Column:
-        clicked = F.exists(inside(end), lambda e: e["event_id"] == F.lit(alerts.CLICK))
+        clicked = (F.coalesce(F.col("click_before") >= end - alerts.WINDOW_MS, F.lit(False))
+                   | F.coalesce(F.col("click_after") < end, F.lit(False)))
         return (F.size(_claimed(inside(end), "uid")) >= min_accounts) & ~clicked
 
     last = F.unix_millis("window.end")

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import alerts, ingest
 from shoplens.plans import stream_runs
+from shoplens.schemas import ALERT_COLUMNS
 from shoplens.sources.tables import Tables, read_alert_table, read_dau_table, read_order_table
 from shoplens.sources.topics import preview_stream, read_topic, trigger_kwargs
 from shoplens.sources.upsert import read_rejects
@@ -210,6 +212,23 @@ def test_device_minutes_keep_accounts_and_items_of_claims_only(spark):
                             (3, "coupon", None, None), (4, "addCart", None, None))), ("n", ())}
 
 
+CLICKS = ["click@0 a@61 b@71 c@81", "a@1 b@2 c@3 click@54.999 click@299.999",
+          "click@355 a@56 b@57 c@58", "a@100 b@101 c@102 click@99 click@400",
+          "click@5 a@6 b@7 c@8 click@304 a@305 b@306 c@307"]
+
+
+@pytest.mark.parametrize("spec", CLICKS)
+def test_clicks_are_kept_as_times_and_still_veto(spark, spec):
+    events = ingest.decode_events(B.burst(spark, spec))
+    minutes = alert_stream.device_minutes(events)
+    kinds = {e.event_id for r in minutes.collect() for e in r.evs}
+    assert kinds == {"coupon"}
+    found = {tuple(map(str, r)) for r in
+             alert_stream.minute_alerts(minutes).select(*ALERT_COLUMNS).collect()}
+    batch = alerts.alert_backfill(events).select(*ALERT_COLUMNS)
+    assert found == {tuple(map(str, r)) for r in batch.collect()} != set()
+
+
 def test_alert_stream_replay_equals_backfill(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.001")
     streamed = stream_runs.coupon_alert_stream(spark, folder)
